@@ -22,9 +22,15 @@ def _double(text: Column) -> Column:
     return F.when(text.rlike(_JSON_NUMBER), finite(text.try_cast("double")))
 
 
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|[-.]", ""), F.lit("0"))
+
+
 def _bigint(text: Column) -> Column:
-    exact = text.try_cast("decimal(38,19)")
-    return F.when(text.rlike(_JSON_NUMBER), F.coalesce(text.try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint"))))
+    """``7``, ``7.0`` and ``0.7e1`` are whole: converting them to an integer loses none of their digits."""
+    converted = text.try_cast("decimal(19,0)").try_cast("bigint")
+    is_whole = _significant_digits(text) == _significant_digits(converted.cast("string"))
+    return F.when(text.rlike(_JSON_NUMBER), F.coalesce(text.try_cast("bigint"), F.when(is_whole, converted)))
 
 
 def _epoch_millis(text: Column) -> Column:

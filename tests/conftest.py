@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from starloom import settings
 from starloom.session import build_session
+from tests.odd_source import write_empty_source, write_odd_source
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +49,35 @@ def source(tmp_path):
 def target(tmp_path):
     """The path of a target folder that doesn't exist yet."""
     return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which small data takes the paths meant for large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(settings.ROWS_PER_TASK, "8")
+    session.conf.set(settings.INLINE_LIST_ROWS, "0")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_source(data_dir):
+    """The sample feeds at a scale that runs quickly."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_source(spark, tmp_path_factory):
+    """Feeds full of nulls, copies, ties, hot keys and corrupted lines."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_source(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_source(spark, tmp_path_factory):
+    """Feeds without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_source(folder)
+    return str(folder)

@@ -1,41 +1,14 @@
-"""Comparing Spark results with DuckDB's, and switching session settings."""
+"""Comparing Spark results with DuckDB's."""
 
 import importlib
 import importlib.util
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
-
-from starloom import settings
-
-# Settings under which small data takes the paths meant for large data: nothing is broadcast or inlined,
-# and a key with a few rows counts as hot.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    settings.ROWS_PER_TASK: "8",
-    settings.INLINE_LIST_ROWS: "0",
-}
-
-
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings inside the block only."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from pyspark.sql import DataFrame
 
 
 def sql_of(job: Callable) -> str | None:
@@ -102,3 +75,18 @@ def assert_matches_sql(result: DataFrame, source: str | Path, sql: str) -> None:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def fail_once(monkeypatch, owner: type, method: str, when: Callable[..., bool] = lambda *_, **__: True) -> list:
+    """Make the first call of a method that fits ``when`` raise ``InterruptedError``. The list records that it did."""
+    original = getattr(owner, method)
+    failures = []
+
+    def flaky(*args, **kwargs):
+        if not failures and when(*args, **kwargs):
+            failures.append(args)
+            raise InterruptedError("stopped by the test")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, method, flaky)
+    return failures

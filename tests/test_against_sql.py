@@ -1,14 +1,40 @@
 """Every job that SQL can state returns exactly what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom.jobs import JOBS
-from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings, sql_of
+from tests.support import assert_matches_sql, sql_of
 
-each_job = pytest.mark.parametrize("job", filter(sql_of, JOBS.values()), ids=lambda job: job.__name__)
+# The session and the source of each setting.
+SETTINGS = {
+    "sample": ("spark", "sample_source"),
+    "odd": ("spark", "odd_source"),
+    "odd_as_if_large": ("as_if_large", "odd_source"),
+    "empty": ("spark", "empty_source"),
+}
 
 
-@each_job
-def test_on_sample_data(spark, data_dir, job):
-    source = str(data_dir / "sf0.01")
+def _compare(job, spark, source):
     assert_matches_sql(job(spark, source), source, sql_of(job))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, started together: on so few rows one job alone leaves most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["setting"], case["job"]): pool.submit(
+            _compare, JOBS[case["job"]], *map(request.getfixturevalue, SETTINGS[case["setting"]])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [name for name, job in JOBS.items() if sql_of(job)])
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_job_matches_its_sql(comparisons, setting, job):
+    comparisons[setting, job].result()
