@@ -25,7 +25,7 @@ from starloom.plans.mart.listings import (
     top_ranked_coins_dim,
     top_ranked_price_range,
 )
-from starloom.plans.mart.load import crypto_mart_load, mart_table_previews
+from starloom.plans.mart.load import crypto_mart_load, mart_query, mart_table_previews
 from starloom.plans.mart.prices import (
     bitcoin_price_history,
     price_fact_load,
@@ -77,10 +77,11 @@ from starloom.plans.star.drills import (
 from starloom.plans.star.lake import lake_catalog_load, star_lake_load
 from starloom.plans.star.matching import catalog_match_rates, songplays_whole_second_match
 from starloom.plans.star.scheduled import star_gated_load, time_dim_from_fact
-from starloom.plans.star.upsert import star_upsert_load
+from starloom.plans.star.upsert import song_id_lookup, star_upsert_load
 from starloom.plans.star.warehouse import (
     star_table_previews,
     star_warehouse_load,
+    warehouse_query,
     warehouse_session_plays,
     warehouse_user_profiles,
 )
@@ -98,31 +99,39 @@ JOBS_BY_SUBJECT = {
         landing_file_inventory,
         log_schema_discovery,
     ),
-    "The music star": (
+    "Loads of the music star": (
+        star_upsert_load,
+        star_warehouse_load,
+        star_lake_load,
+        lake_catalog_load,
+        star_gated_load,
         star_hourly_backfill,
+    ),
+    "Dimensions of the music star": (
         users_upsert_latest_level,
-        artists_insert_first_wins,
         users_distinct_dim,
-        time_dim,
-        songs_artists_colocated,
         user_level_history,
+        artists_insert_first_wins,
         artists_distinct_load,
+        songs_artists_colocated,
+        time_dim,
+        time_dim_from_fact,
+    ),
+    "Questions to the music star": (
+        warehouse_query,
+        warehouse_session_plays,
+        warehouse_user_profiles,
+        star_table_previews,
+        song_id_lookup,
+        songplays_whole_second_match,
+        catalog_match_rates,
+    ),
+    "Drills": (
         star_upsert_resume,
         warehouse_rebuild,
         stage_run_month,
         lake_month_reload,
         artists_reload_modes,
-        lake_catalog_load,
-        star_lake_load,
-        songplays_whole_second_match,
-        catalog_match_rates,
-        star_gated_load,
-        time_dim_from_fact,
-        star_upsert_load,
-        star_warehouse_load,
-        warehouse_session_plays,
-        warehouse_user_profiles,
-        star_table_previews,
     ),
     "CSV exports and lookups": (
         event_csv_consolidate,
@@ -132,21 +141,24 @@ JOBS_BY_SUBJECT = {
         lookup_song_listeners,
     ),
     "The crypto mart": (
+        price_history_prepare,
         coin_listing_ingest,
-        top_ranked_coins_dim,
-        coins_priced_100_up,
-        top_ranked_price_range,
+        tweet_ingest,
         crypto_mart_load,
-        mart_table_previews,
-        price_history_prepare,
         price_fact_load,
         bitcoin_price_history,
         price_time_dim,
-        price_history_preview,
-        tweet_ingest,
+        top_ranked_coins_dim,
         tweet_users_dim,
         user_sentiment_dim,
     ),
+    "Questions to the crypto mart": (
+        mart_query,
+        mart_table_previews,
+        coins_priced_100_up,
+        top_ranked_price_range,
+        price_history_preview,
+    ),
     "Data quality": (
         dq_null_gate,
         dq_not_null_quarantine,

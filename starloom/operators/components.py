@@ -1,4 +1,4 @@
-"""Connected components and PageRank as repeated joins and aggregations."""
+"""Connected components as repeated joins and aggregations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +40,3 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "end"))
     roles = ends.groupBy("end").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("edges"))
     return roles.where("is_leaf = 1 AND edges > 1").isEmpty()
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of iterations over (source, target, weight) edges.
-
-    Scores start even and always sum to 1: what doesn't flow along edges, be it damped away or held by a node
-    without edges, is shared evenly by all nodes.
-    """
-    node_count = max(nodes.count(), 1)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(skew_join(edges, totals, ["source"]).selectExpr("source AS node", "target", "weight / total AS share"))
-    inflows = nodes.limit(0).select("node", F.lit(0.0).alias("inflow"))
-    even_share = 1 / node_count
-    for _ in range(iterations):
-        flow = (F.coalesce("inflow", F.lit(0.0)) + even_share) * F.col("share") * damping
-        sent = shares.join(inflows, "node", "left").select(F.col("target").alias("node"), flow.alias("flow"))
-        inflows = materialize(sent.groupBy("node").agg(F.sum("flow").alias("inflow")))
-        even_share = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0)) / node_count
-    score = F.coalesce("inflow", F.lit(0.0)) + even_share
-    return nodes.join(inflows, "node", "left").withColumn("score", score).drop("inflow")

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
+from starloom.operators.sizing import fits_broadcast
 
-# Only this many keys are split. Any other key holds less than this fraction of the rows and is joined as usual.
+# Only this many keys are split. Any other key holds less than this fraction of the work and is joined as usual.
 MAX_HOT_KEYS = 10_000
+# Keys are sized from one row in so many that a full lane shows this often. A wrong size costs time, never rows.
+_SIGHTINGS_PER_LANE = 100
+# Where each left row has more partners than this, its lanes are made narrower in proportion.
+_USUAL_PARTNERS = 100
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)``: by broadcast if ``right`` is small, else with hot keys split."""
     if fits_broadcast(right):
@@ -31,7 +30,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over a grid of tasks.
 
-    One pass over the key columns counts both sides. A side's rows of a hot key are dealt into lanes of about
+    One pass over the key columns sizes both sides. A side's rows of a hot key are dealt into lanes of about
     ``lane_rows``, and copied once per lane of the other side, so every two rows still meet exactly once.
     """
     if how not in _JOIN_TYPES:
@@ -70,19 +69,23 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows:
     spark = left.sparkSession
     lane_rows = lane_rows or settings.rows_per_task(spark)
     max_lanes = 4 * settings.shuffle_partitions(spark)
+    rate = min(_SIGHTINGS_PER_LANE / lane_rows, 1.0)
     key = F.struct(*keys).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    left_rows, right_rows = F.count_if("is_left") / rate, F.count_if(~F.col("is_left")) / rate
+    fan_out = F.greatest(F.least(right_rows, F.lit(lane_rows)) / _USUAL_PARTNERS, F.lit(1))
+
+    def lanes(side: str) -> str:
+        return f"least(greatest(ceil({side}_work / {lane_rows}), 1), {max_lanes}) AS _{side}_lanes"
+
     hottest = (
-        sides.groupBy("_key")
-        .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
-        .where(F.greatest("left_rows", "right_rows") > lane_rows)
-        .orderBy(F.greatest("left_rows", "right_rows").desc())
+        sides.sample(rate, seed=0)
+        .groupBy("_key")
+        .agg((left_rows * fan_out).alias("left_work"), right_rows.alias("right_work"))
+        .where(F.greatest("left_work", "right_work") > lane_rows)
+        .orderBy(F.greatest("left_work", "right_work").desc())
         .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            "_key",
-            f"least(greatest(ceil(left_rows / {lane_rows}), 1), {max_lanes}) AS _left_lanes",
-            f"least(greatest(ceil(right_rows / {lane_rows}), 1), {max_lanes}) AS _right_lanes",
-        )
+        .selectExpr("_key", lanes("left"), lanes("right"))
     )
     found = hottest.toArrow()
     return spark.createDataFrame(found, hottest.schema) if found.num_rows else None

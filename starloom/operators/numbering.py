@@ -1,5 +1,6 @@
 """Surrogate keys that need no shuffle and no single sorting task."""
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from starloom.storage.scratch import materialize
 _ROW_BITS = 33
 
 
-def next_id(stored: DataFrame, name: str) -> int:
-    """The id that follows the greatest stored one; 0 for an empty table."""
-    return stored.agg(F.coalesce(F.max(name) + 1, F.lit(0))).first()[0]
+def next_id(newest_first: Iterable[DataFrame], name: str) -> int:
+    """The id that follows the greatest stored one, or 0. Of a table's parts, only the newest with rows is scanned."""
+    greatest_ids = (part.agg(F.max(name)).first()[0] for part in newest_first)
+    return next((greatest + 1 for greatest in greatest_ids if greatest is not None), 0)
 
 
 def with_unique_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Add distinct ids of at least ``start``, with gaps. This costs nothing but must be the last step before a write."""
+    """Add distinct ids of at least ``start``, with gaps. This is free, but must be the last step before a write."""
     return rows.withColumn(name, F.monotonically_increasing_id() + start)
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole first row by ``order``, nulls included."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole last row by ``order``, nulls included."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max)
 
 
 def absent_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,8 +25,8 @@ def absent_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order:
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    survivors = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return survivors.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    ordered_row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    survivors = rows.groupBy(*keys).agg(pick(ordered_row).alias("_row"))
+    return survivors.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns))

@@ -7,14 +7,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom import settings
 from starloom.functions import ColumnOrName
 from starloom.functions.numbers import floor_div
+from starloom.operators.slicing import SLICE, find_cuts
 from starloom.storage.scratch import materialize
 
-_SLICE = "_slice"
 _CARRIED = "_carried"
-_MAX_CUTS = 2**15 - 1
 
 
 @dataclass(frozen=True)
@@ -32,34 +30,45 @@ class Timeline:
     @classmethod
     def by_period(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column) -> Self:
         """Cut at a ``period`` that rises with the order and holds few rows, such as the day of a minute bar."""
-        return cls(rows.withColumn(_SLICE, period), keys, order)
+        return cls(rows.withColumn(SLICE, period), keys, order)
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Drop repeated rows and, if any key is hot, cut at evenly spread rows, however they crowd in time."""
-        limit = settings.rows_per_task(rows.sparkSession)
-        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        if not total or largest <= limit:
-            return cls(rows.repartition(*keys).distinct(), keys, order)
-        rows_per_slice = max(limit // 4, 2 * total // _MAX_CUTS, 1)
-        return cls(materialize(_cut(rows, keys, order, rows_per_slice).distinct()), keys, order)
+        """Cut the hot keys, if there are any, into slices of even size."""
+        cuts = find_cuts(rows, keys, order)
+        return cls(cuts.slice(rows) if cuts else rows, keys, order)
+
+    @classmethod
+    def linked(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """The balanced timeline of the distinct rows, each with its key's ``previous`` row as a struct, or null.
+
+        A slice borrows the one row that precedes it, so this takes a single shuffle and no summaries.
+        """
+        values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+        is_own = F.lit(True)
+        if cuts := find_cuts(rows, keys, values):
+            # No cut can part a row from its copies, so where they abound each task drops its own first.
+            rows = cuts.slice(rows.distinct() if cuts.saw_copies else rows).unionByName(cuts.rows_before_slices())
+            is_own = F.expr(f"previous IS NOT NULL OR coalesce({SLICE}, 0) = 0")
+        timeline = cls(rows, keys, order)
+        row = F.struct(*values)
+        linked = rows.withColumn("previous", F.lag(row).over(timeline._inside))
+        return replace(timeline, rows=linked.where(is_own & ~row.eqNullSafe(F.col("previous"))))
 
     def frame(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.rows.drop(_SLICE)
-
-    def keep(self, condition: Column) -> Self:
-        """The timeline of the rows that meet a condition."""
-        kept = self.rows.where(condition)
-        return replace(self, rows=materialize(kept) if self._is_sliced else kept)
+        return self.rows.drop(SLICE)
 
-    def with_previous(self, name: str, *columns: str) -> Self:
-        """Add a struct of ``columns`` of the key's previous row; null for its first row."""
-        return self._with_neighbour(name, F.struct(*columns), F.lag, F.max_by)
+    def changes_of(self, column: str) -> Self:
+        """The rows of a linked timeline at which a non-null column takes a new value."""
+        changes = self.rows.where(~F.col(column).eqNullSafe(F.col("previous")[column])).drop("previous")
+        return replace(self, rows=materialize(changes) if self._is_sliced else changes)
 
     def with_next(self, name: str, *columns: str) -> Self:
         """Add a struct of ``columns`` of the key's next row; null for its last row."""
-        return self._with_neighbour(name, F.struct(*columns), F.lead, F.min_by)
+        values = F.struct(*columns)
+        inside, after = F.lead(values).over(self._inside), F.lead(_CARRIED).over(self._across)
+        return self._with(name, inside, F.min_by(values, F.struct(*self.order)), after, F.coalesce)
 
     def with_running_sum(self, name: str, value: ColumnOrName) -> Self:
         """Add the sum of a non-null value over the key's rows up to and including this one."""
@@ -71,21 +80,16 @@ class Timeline:
 
     @property
     def _is_sliced(self) -> bool:
-        return _SLICE in self.rows.columns
+        return SLICE in self.rows.columns
 
     @property
     def _inside(self) -> WindowSpec:
-        group = [*self.keys, _SLICE] if self._is_sliced else self.keys
+        group = [*self.keys, SLICE] if self._is_sliced else self.keys
         return Window.partitionBy(*group).orderBy(*self.order)
 
     @property
     def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _with_neighbour(self, name: str, values: Column, shift: Callable, outermost: Callable) -> Self:
-        inside = shift(values).over(self._inside)
-        edge = outermost(values, F.struct(*self.order))
-        return self._with(name, inside, edge, shift(_CARRIED).over(self._across), F.coalesce)
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def _with_running(self, name: str, value: ColumnOrName, aggregate: Callable, combine: Callable) -> Self:
         inside = aggregate(value).over(self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -96,37 +100,12 @@ class Timeline:
         rows = self.rows.withColumn(name, inside)
         if not self._is_sliced:
             return replace(self, rows=rows)
-        slices = [*self.keys, _SLICE]
-        summaries = self.rows.where(F.isnotnull(_SLICE)).groupBy(*slices).agg(summary.alias(_CARRIED))
+        slices = [*self.keys, SLICE]
+        summaries = self.rows.where(F.isnotnull(SLICE)).groupBy(*slices).agg(summary.alias(_CARRIED))
         rows = rows.join(summaries.withColumn(_CARRIED, carried), slices, "left")
         return replace(self, rows=rows.withColumn(name, combine(F.col(name), F.col(_CARRIED))).drop(_CARRIED))
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """Give each row the number of its key's cut points that it has reached; null if the key has none.
-
-    Cut points are rows picked by their hash, so every evaluation picks the same ones.
-    """
-    place = F.struct(*order)
-    draw = F.xxhash64(*keys, "_cut")
-    cuts = (
-        rows.select(*keys, place.alias("_cut"))
-        .where(F.pmod(draw, F.lit(rows_per_slice)) == 0)
-        .distinct()
-        .orderBy(draw, *keys, "_cut")
-        .limit(_MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(_SLICE, F.when(F.isnotnull("_cuts"), 0))
-    # A binary search: each step settles one bit of the slice number.
-    for bit in reversed(range(_MAX_CUTS.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= place
-        searched = searched.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return searched.drop("_cuts")
-
-
 def join_as_of(probes: DataFrame, quotes: DataFrame, keys: Sequence[str], time: str, probe_id: str) -> DataFrame:
     """Give each probe the other columns of its key's latest quote at or before its ``time``, or nulls.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import csv_fields, csv_unquote, is_csv_record
 from starloom.operators.constraints import Split
+from starloom.operators.sizing import on_all_cores
 from starloom.sources.music import ARRIVAL, EVENT_CSV_LINES, EXPORT_FIELDS
 from starloom.storage.tables import QUOTED_CSV, Table, Warehouse
 
@@ -26,7 +27,7 @@ def split_exported_plays(lines: DataFrame) -> Split:
     records = lines.where("line_no <> 1")
     well_formed = is_csv_record("line", len(EXPORT_FIELDS))
     names_artist = ~F.col("line").startswith(",") & ~F.col("line").startswith('"",')
-    plays = records.where(names_artist & well_formed).withColumn("fields", csv_fields("line"))
+    plays = on_all_cores(records.where(names_artist & well_formed)).withColumn("fields", csv_fields("line"))
     values = (csv_unquote(F.get("fields", place)).alias(name) for place, name in enumerate(EXPORT_FIELDS))
     return Split(plays.select(*ARRIVAL, *values), records.where(~well_formed))
 

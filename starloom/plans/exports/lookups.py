@@ -1,4 +1,7 @@
-"""Three tables of the exported plays, each laid out for the one question that it answers."""
+"""Three tables of the exported plays, each laid out for the one question that it answers.
+
+A lookup job first loads its table from ``source``. Without one, it answers from ``target`` as it is.
+"""
 
 from dataclasses import dataclass
 from functools import partial
@@ -55,11 +58,12 @@ class LookupTable:
         return Table(f"{self.name}_rejects", f"{self.table.columns}, missing_columns string")
 
 
-BY_SESSION = LookupTable("song_details", ("session_id",), "item_in_session", ("artist_name", "song_title", "song_length"))
-BY_USER_SESSION = LookupTable(
-    "user_details", ("user_id", "session_id"), "item_in_session", ("artist_name", "song_title", "first_name", "last_name")
-)
-BY_TITLE = LookupTable("event_details", ("song_title",), "user_id", ("first_name", "last_name"))
+_SONG = ("artist_name", "song_title")
+_LISTENER = ("first_name", "last_name")
+
+BY_SESSION = LookupTable("song_details", ("session_id",), "item_in_session", (*_SONG, "song_length"))
+BY_USER_SESSION = LookupTable("user_details", ("user_id", "session_id"), "item_in_session", (*_SONG, *_LISTENER))
+BY_TITLE = LookupTable("event_details", ("song_title",), "user_id", _LISTENER)
 LOOKUP_TABLES = (BY_SESSION, BY_USER_SESSION, BY_TITLE)
 
 
@@ -114,9 +118,10 @@ class PlayLookups:
         return HashedTable(self.warehouse, table.table, table.lookup_key)
 
 
-def _loaded(spark: SparkSession, source: str, target: str | None, *tables: LookupTable) -> PlayLookups:
+def _loaded(spark: SparkSession, source: str | None, target: str | None, *tables: LookupTable) -> PlayLookups:
     lookups = PlayLookups(spark, target)
-    lookups.load(source, *tables)
+    if source:
+        lookups.load(source, *tables)
     return lookups
 
 
@@ -128,21 +133,25 @@ def event_query_tables_load(spark: SparkSession, source: str, target: str | None
 
 
 def lookup_session_item(
-    spark: SparkSession, source: str, target: str | None = None, session_id: int = 338, item_in_session: int = 4
+    spark: SparkSession,
+    source: str | None = None,
+    target: str | None = None,
+    session_id: int = 338,
+    item_in_session: int = 4,
 ) -> DataFrame:
-    """Load the table keyed by session, and find the song at one position of one session."""
+    """Find the song at one position of one session, in the table keyed by session."""
     return _loaded(spark, source, target, BY_SESSION).song_at(session_id, item_in_session)
 
 
 def lookup_user_session(
-    spark: SparkSession, source: str, target: str | None = None, user_id: int = 10, session_id: int = 182
+    spark: SparkSession, source: str | None = None, target: str | None = None, user_id: int = 10, session_id: int = 182
 ) -> DataFrame:
-    """Load the table keyed by user and session, and list one session's songs in playing order."""
+    """List one session's songs in playing order, from the table keyed by user and session."""
     return _loaded(spark, source, target, BY_USER_SESSION).session_playlist(user_id, session_id)
 
 
 def lookup_song_listeners(
-    spark: SparkSession, source: str, target: str | None = None, title: str = "Lanterns Over Velmora Bay"
+    spark: SparkSession, source: str | None = None, target: str | None = None, title: str = "Lanterns Over Velmora Bay"
 ) -> DataFrame:
-    """Load the table keyed by title, and name every user who heard one title."""
+    """Name every user who heard one title, from the table keyed by title."""
     return _loaded(spark, source, target, BY_TITLE).listeners(title)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import normalise
-from starloom.operators.graphs import connected_components
+from starloom.operators.components import connected_components
 from starloom.operators.joins import skew_join
 from starloom.operators.near_match import join_within_distance
 from starloom.plans.plays import is_play, names_song
@@ -18,8 +18,9 @@ def catalog_near_matches(spark: SparkSession, source: str, max_distance: int = 2
     Case and spacing are ignored, and the title may be up to ``max_distance`` edits away.
     """
     catalog = SONG_CATALOG.read(spark, source).selectExpr("song_id", "artist_name AS artist", "title AS song")
-    played = LISTEN_LOG.read(spark, source).where(is_play() & names_song()).groupBy("artist", "song")
-    unknown = played.agg(F.count("*").alias("plays")).join(catalog.drop("song_id").distinct(), ["artist", "song"], "left_anti")
+    plays = LISTEN_LOG.read(spark, source).where(is_play() & names_song())
+    played = plays.groupBy("artist", "song").agg(F.count("*").alias("plays"))
+    unknown = played.join(catalog.drop("song_id").distinct(), ["artist", "song"], "left_anti")
     missing = materialize(unknown.withColumns({"name": normalise("artist"), "sought": normalise("song")}))
     titles = (
         catalog.where("song_id IS NOT NULL")
@@ -29,7 +30,8 @@ def catalog_near_matches(spark: SparkSession, source: str, max_distance: int = 2
     spelling = ["name", "sought"]
     near = join_within_distance(missing.select(*spelling).distinct(), titles, "name", "sought", "title", max_distance)
     nearest = near.groupBy(*spelling).agg(F.min(F.struct("distance", "song_id")).alias("nearest"))
-    return missing.join(nearest, spelling, "left").select("artist", "song", "plays", "nearest.song_id", "nearest.distance")
+    proposed = missing.join(nearest, spelling, "left")
+    return proposed.select("artist", "song", "plays", "nearest.song_id", "nearest.distance")
 
 
 def artist_identity_groups(spark: SparkSession, source: str) -> DataFrame:

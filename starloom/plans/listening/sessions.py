@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import finite, sum_or_zero
 from starloom.functions.times import from_epoch_millis
-from starloom.operators.graphs import page_rank
-from starloom.operators.joins import skew_join
-from starloom.operators.numbering import with_unique_ids
 from starloom.operators.overlap import most_similar
+from starloom.operators.page_rank import page_rank
 from starloom.operators.ranking import top_per_group
 from starloom.operators.survivors import first_per_key
 from starloom.operators.timeline import Timeline
@@ -39,21 +37,20 @@ def session_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def song_steps(log: DataFrame) -> DataFrame:
-    """How many ``transitions`` lead from each ``previous`` song to each ``current`` one within a session.
+    """How many ``transitions`` lead from each (artist, song) to each (next_artist, next_song) within a session.
 
-    Both are structs of artist and song; ``previous`` is null for the first play of a session.
+    The first play of a session comes from a null song.
     """
     order = ["ts", "artist", "song"]
     plays = timed_plays(log).where(names_song() & F.isnotnull("session_id")).select("session_id", *order)
-    ordered = Timeline.balanced(plays, ["session_id"], order).with_previous("previous", "artist", "song").frame()
-    steps = ordered.groupBy("previous", F.struct("artist", "song").alias("current"))
-    return materialize(steps.agg(F.count("*").alias("transitions")))
+    linked = Timeline.linked(plays, ["session_id"], order).frame()
+    moves = linked.selectExpr("previous.artist", "previous.song", "artist AS next_artist", "song AS next_song")
+    return materialize(moves.groupBy(*moves.columns).agg(F.count("*").alias("transitions")))
 
 
 def next_song_transitions(spark: SparkSession, source: str, followers: int = 3) -> DataFrame:
     """The songs that most often follow each song within a session, and how likely each is to."""
-    steps = song_steps(LISTEN_LOG.read(spark, source)).where("previous IS NOT NULL")
-    moves = steps.selectExpr("previous.*", "current.artist AS next_artist", "current.song AS next_song", "transitions")
+    moves = song_steps(LISTEN_LOG.read(spark, source)).where("song IS NOT NULL")
     song = ["artist", "song"]
     best = top_per_group(moves, song, [F.desc("transitions"), "next_artist", "next_song"], followers, "follower_rank")
     totals = moves.groupBy(*song).agg(F.sum("transitions").alias("total"))
@@ -64,12 +61,12 @@ def next_song_transitions(spark: SparkSession, source: str, followers: int = 3)
 
 def song_flow_rank(spark: SparkSession, source: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score songs by how much listening flows into them from other songs: PageRank over the transitions."""
-    steps = song_steps(LISTEN_LOG.read(spark, source))
-    songs = materialize(with_unique_ids(steps.select("current").distinct(), "node"))
-    arriving = skew_join(steps.where("previous IS NOT NULL"), songs.withColumnRenamed("node", "target"), ["current"])
-    edges = skew_join(arriving, songs.selectExpr("current AS previous", "node AS source"), ["previous"])
-    weighted = materialize(edges.selectExpr("source", "target", "transitions AS weight"))
-    return page_rank(songs, weighted, iterations, damping).select("current.*", "score")
+    edges = song_steps(LISTEN_LOG.read(spark, source)).selectExpr(
+        "if(song IS NOT NULL, struct(artist, song), NULL) AS source",
+        "struct(next_artist AS artist, next_song AS song) AS target",
+        "transitions AS weight",
+    )
+    return page_rank(edges, iterations, damping).select("node.*", "score")
 
 
 def similar_artists(spark: SparkSession, source: str, neighbours: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.checks import row_counts
+from starloom.operators.checks import QualityError, row_counts
 from starloom.operators.constraints import split_required
 from starloom.operators.ranking import previews
 from starloom.plans.mart import listings, prices, tweets
@@ -58,6 +58,10 @@ def _load_tweets(warehouse: Warehouse, source: str) -> None:
     warehouse.overwrite_all({tweets.TWEET_FACT: complete, REJECTED_TWEETS: incomplete, **dimensions})
 
 
+def _stored_mart(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {table.name: warehouse.read(table) for table in MART}
+
+
 def rebuild_mart(spark: SparkSession, source: str, target: str | None = None) -> dict[str, DataFrame]:
     """Drop, create and fill all staging and mart tables, and return the mart's eight by name."""
     warehouse = Warehouse(spark, target)
@@ -65,16 +69,32 @@ def rebuild_mart(spark: SparkSession, source: str, target: str | None = None) ->
     catalog.drop(STAGING + MART)
     catalog.create(STAGING + MART)
     together(spark, *(partial(load, warehouse, source) for load in (_load_prices, _load_coins, _load_tweets)))
-    return {table.name: warehouse.read(table) for table in MART}
+    return _stored_mart(warehouse)
 
 
-def crypto_mart_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the mart and check its tables: one row each with its size, and ``passed`` unless it is empty."""
-    return row_counts(rebuild_mart(spark, source, target)).withColumn("passed", F.col("row_count") > 0)
+def crypto_mart_load(spark: SparkSession, source: str, target: str | None = None, gate: bool = False) -> DataFrame:
+    """Rebuild the mart and check its tables: one row each with its size, and ``passed`` unless it is empty.
 
+    With ``gate``, an empty table raises ``QualityError`` instead.
+    """
+    report = row_counts(rebuild_mart(spark, source, target)).withColumn("passed", F.col("row_count") > 0)
+    if gate and (empty := [row.table_name for row in report.where("NOT passed").collect()]):
+        raise QualityError(f"These tables of the mart are empty: {', '.join(sorted(empty))}")
+    return report
 
-def mart_table_previews(spark: SparkSession, source: str, target: str | None = None, rows: int = 10) -> DataFrame:
-    """Rebuild the mart and show the first rows of each of its tables, to check a load by eye."""
-    tables = rebuild_mart(spark, source, target)
+
+def mart_table_previews(
+    spark: SparkSession, source: str | None = None, target: str | None = None, rows: int = 10
+) -> DataFrame:
+    """Show the first rows of each table of the mart, to check a load by eye.
+
+    With a ``source``, the mart is rebuilt first.
+    """
+    tables = rebuild_mart(spark, source, target) if source else _stored_mart(Warehouse(spark, target))
     tables[prices.PRICE_FACT.name] = tables[prices.PRICE_FACT.name].drop("crypto_id")
     return previews(tables, rows)
+
+
+def mart_query(spark: SparkSession, target: str, query: str) -> DataFrame:
+    """Run any SQL query over the staging and mart tables in ``target``."""
+    return Warehouse(spark, target).sql(STAGING + MART, query)

@@ -78,7 +78,7 @@ def price_history_prepare(spark: SparkSession, source: str, target: str | None =
 def price_fact_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append all timed bars to the history fact, continuing its numbering, and return the whole fact."""
     warehouse = Warehouse(spark, target)
-    first_id = next_id(warehouse.read_or_empty(PRICE_FACT), "crypto_id")
+    first_id = next_id([warehouse.read(PRICE_FACT)], "crypto_id") if warehouse.has_data(PRICE_FACT) else 0
     warehouse.append(PRICE_FACT, price_fact_rows(PRICE_BARS.read(spark, source), first_id))
     return warehouse.read(PRICE_FACT)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.frames import union_all
+from starloom.functions.numbers import sum_or_zero
 from starloom.moments import Moment, to_millis
 from starloom.operators.joins import skew_join
 from starloom.operators.numbering import with_dense_ids
@@ -46,25 +47,38 @@ def _neighbours(discoveries: DataFrame) -> DataFrame:
     return materialize(nearest.join(totals, "artist_no").selectExpr("artist_no", "other_no", weight))
 
 
+def _candidates(discoveries: DataFrame, picks: int) -> DataFrame:
+    """The unplayed artists that can be among a user's best by each ``method``, with their ``weight``.
+
+    A user with n artists has enough unplayed ones among the n + picks most popular, so only those are listed
+    besides the related ones. A number beyond the last artist ranks last and finds no name.
+    """
+    related = skew_join(discoveries, _neighbours(discoveries), ["artist_no"])
+    popular = f"sequence(if(place = 1, 0, place + {picks - 1}), place + {picks - 1})"
+    offers = [
+        related.selectExpr("user_id", "other_no AS artist_no", "weight"),
+        discoveries.selectExpr("user_id", f"explode({popular}) AS artist_no", "0L AS flat"),
+        discoveries.selectExpr("user_id", "artist_no", "true AS played"),
+    ]
+    return (
+        union_all(offers)
+        .groupBy("user_id", "artist_no")
+        .agg(sum_or_zero("weight").alias("weight"), F.max("flat").alias("flat"), F.count("played").alias("played"))
+        .where("played = 0")
+        .selectExpr("user_id", "artist_no", "stack(2, 'model', weight, 'baseline', flat) AS (method, weight)")
+        .where("weight IS NOT NULL")
+    )
+
+
 def recommend(plays: DataFrame, picks: int) -> DataFrame:
     """Each user's best unplayed artists by the ``method`` ``model``, and by ``baseline``, which is popularity alone."""
     first_plays = materialize(plays.groupBy("user_id", "artist").agg(F.min("ts").alias("ts")))
     by_popularity = first_plays.groupBy("artist").count().orderBy(F.desc("count"), "artist").select("artist")
     artists = materialize(with_dense_ids(by_popularity, "artist_no"))
     numbered = skew_join(first_plays, artists, ["artist"]).drop("artist")
-    discoveries = materialize(Timeline.balanced(numbered, ["user_id"], ["ts", "artist_no"]).with_running_sum("place", F.lit(1)).frame())
-
-    related = skew_join(discoveries, _neighbours(discoveries), ["artist_no"]).selectExpr("user_id", "other_no AS artist_no", "weight")
-    # A user with n artists has enough unplayed ones among the n + picks most popular, so only those are listed.
-    popular = discoveries.selectExpr("user_id", f"explode(sequence(if(place = 1, 0, place + {picks - 1}), place + {picks - 1})) AS artist_no")
-    played = discoveries.selectExpr("user_id", "artist_no", "true AS played")
-    unplayed = (
-        union_all([related, popular.where(F.col("artist_no") < artists.count()), played])
-        .groupBy("user_id", "artist_no")
-        .agg(F.expr("coalesce(sum(weight), 0) AS weight"), F.count("played").alias("played"))
-        .where("played = 0")
-        .selectExpr("user_id", "artist_no", "stack(2, 'model', weight, 'baseline', 0L) AS (method, weight)")
-    )
+    in_order = Timeline.balanced(numbered, ["user_id"], ["ts", "artist_no"])
+    discoveries = materialize(in_order.with_running_sum("place", F.lit(1)).frame().drop("ts"))
+    unplayed = _candidates(discoveries, picks)
     best = top_per_group(unplayed, ["user_id", "method"], [F.desc("weight"), "artist_no"], picks, "pick_rank")
     named = skew_join(materialize(best), artists, ["artist_no"])
     return named.selectExpr("method", "user_id", "pick_rank", "artist", f"weight / {_WEIGHT_UNIT} AS score")

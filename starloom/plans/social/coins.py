@@ -37,9 +37,10 @@ def tweet_price_as_of(spark: SparkSession, source: str) -> DataFrame:
     pair = ["currency_name"]
     delivered = PRICE_BARS.read(spark, source)
     hits = _hits_by_pair(spark, source).select(*pair, "id_str", "hit_id", "created_at")
-    about_coins = skew_join(hits, materialize(delivered.select(*pair).distinct()), pair, "left_semi")
+    discussed = materialize(delivered.select(*pair).distinct().join(hits.select(*pair).distinct(), pair))
+    about_coins = skew_join(hits, discussed, pair, "left_semi")
     tweets = latest_hits(about_coins, "created_at", per="currency_name").drop("hit_id")
-    quotes = settled_bars(delivered).selectExpr(
+    quotes = settled_bars(skew_join(delivered, discussed, pair, "left_semi")).selectExpr(
         *pair, "price_timestamp + INTERVAL 1 MINUTE AS created_at", "price_timestamp", "price_close"
     )
     return join_as_of(tweets, quotes, pair, "created_at", "tweet_id")

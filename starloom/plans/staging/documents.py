@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checks import require_balance
 from starloom.operators.constraints import Split, cut_to_widths
+from starloom.operators.sizing import on_all_cores
 from starloom.sources.json_fields import Field, columns_of, extract_fields
 from starloom.sources.music import EVENT_FIELDS, LOG_JSON_LINES, SONG_FIELDS, SONG_JSON_DOCS, SONG_TEXT_WIDTHS
 from starloom.storage.scratch import cached
@@ -34,10 +35,10 @@ def stage_json(
     origin = documents.drop(text).schema.toDDL()
     staging = Table(name, f"{origin}, {columns_of(fields)}")
     rejects = Table(f"{name}_rejects", f"{origin}, {text} string, reason string, bad_field string")
-    typed = cut_to_widths(extract_fields(documents, text, fields), widths or {})
+    typed = cut_to_widths(extract_fields(on_all_cores(documents), text, fields), widths or {})
     with cached(typed.withColumn(text, F.when(F.isnotnull("reason"), F.col(text)))) as parsed:
-        warehouse.overwrite_all({staging: parsed.where("reason IS NULL"), rejects: parsed.where("reason IS NOT NULL")})
-    stored = Split(warehouse.read(staging), warehouse.read(rejects))
+        staged = warehouse.refresh(staging, parsed.where("reason IS NULL"))
+        stored = Split(staged, warehouse.refresh(rejects, parsed.where("reason IS NOT NULL")))
     require_balance(documents, *stored)
     return stored
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starloom.frames import union_all
 from starloom.functions.numbers import sum_or_zero
 from starloom.functions.text import matches_pattern
+from starloom.operators.sizing import on_all_cores
 from starloom.sources.crypto import PRICE_CSV_LINES
-from starloom.sources.json_fields import explode_keys
+from starloom.sources.json_fields import count_keys
 from starloom.sources.music import EVENT_CSV_LINES, LOG_JSON_LINES, SONG_JSON_DOCS
 
 # Each unparsed feed, its text column, and the patterns by which loads pick its files.
@@ -23,7 +24,9 @@ LANDING_PATTERNS = (
 
 def count_by_pattern(records: DataFrame, text: str, patterns: Sequence[str]) -> DataFrame:
     """The files, records and bytes that each pattern finds. Patterns are tried once per file, not per record."""
-    sizes = records.groupBy("source_file").agg(F.count("*").alias("records"), F.sum(F.octet_length(text)).alias("bytes"))
+    sizes = records.groupBy("source_file").agg(
+        F.count("*").alias("records"), F.sum(F.octet_length(text)).alias("bytes")
+    )
     totals = []
     for pattern in patterns:
         found = matches_pattern("source_file", pattern)
@@ -40,13 +43,17 @@ def count_by_pattern(records: DataFrame, text: str, patterns: Sequence[str]) ->
 
 def landing_file_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Count the files, records and bytes (without line ends) that each load's file pattern finds."""
-    return union_all(count_by_pattern(feed.read(spark, source), text, patterns) for feed, text, patterns in LANDING_PATTERNS)
+    return union_all(
+        count_by_pattern(feed.read(spark, source), text, patterns) for feed, text, patterns in LANDING_PATTERNS
+    )
 
 
 def log_schema_discovery(spark: SparkSession, source: str) -> DataFrame:
     """List the top-level keys and value types that the raw logs really hold, and where each was first seen."""
-    keys = explode_keys(LOG_JSON_LINES.read(spark, source), "line")
-    per_file = keys.groupBy("field_name", "json_type", "source_file").count()
+    lines = on_all_cores(LOG_JSON_LINES.read(spark, source).select("source_file", "line"))
+    per_file = count_keys(lines, "line")
     return per_file.groupBy("field_name", "json_type").agg(
-        F.sum("count").alias("line_count"), F.count("*").alias("file_count"), F.min("source_file").alias("first_file")
+        F.sum("documents").alias("line_count"),
+        F.count("*").alias("file_count"),
+        F.min("source_file").alias("first_file"),
     )

@@ -3,20 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import floor_div, floor_to
+from starloom.functions.numbers import floor_to
 from starloom.functions.times import DAY_MS, HOUR_MS, from_epoch_millis
 from starloom.moments import Moment, to_millis
 from starloom.operators.timeline import Timeline
 from starloom.plans.plays import is_play, user_number
 from starloom.plans.star.scheduled import FACT_COLUMNS, fact_rows
 from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
+from starloom.storage import files
 from starloom.storage.merging import MergeTable
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, Warehouse
 
 # A run is named by the start of its hour and a folder by the start of its period, both in epoch milliseconds.
 SONGPLAYS = Table("songplays", f"{FACT_COLUMNS}, run bigint, period bigint", ("period",))
-FINISHED_RUNS = Table("finished_runs", "run bigint, staged_rows bigint, rejected_rows bigint, period bigint", ("period",))
+FINISHED_RUNS = Table(
+    "finished_runs", "run bigint, staged_rows bigint, rejected_rows bigint, period bigint", ("period",)
+)
 
 _RUN_LOG_PERIOD_MS = 100 * DAY_MS
 
@@ -39,9 +42,9 @@ class HourlyLoads:
     """
 
     def __init__(self, spark: SparkSession, target: str | None = None, folder_hours: int = 24):
-        warehouse = Warehouse(spark, target)
-        self.songplays = MergeTable(warehouse, SONGPLAYS)
-        self.finished = MergeTable(warehouse, FINISHED_RUNS)
+        self.warehouse = Warehouse(spark, target)
+        self.songplays = MergeTable(self.warehouse, SONGPLAYS)
+        self.finished = MergeTable(self.warehouse, FINISHED_RUNS)
         self.period_ms = folder_hours * HOUR_MS
 
     def run(self, log: DataFrame, catalog: DataFrame, first_hour: Moment | None, last_hour: Moment | None) -> None:
@@ -54,7 +57,7 @@ class HourlyLoads:
         )
         replaced = _within("run", first_hour, last_hour)
         facts = fact_rows(owned, catalog).withColumns({"run": run, "period": floor_to("ts", self.period_ms)})
-        self.songplays.replace_where(replaced & self._may_hold(first_hour, last_hour), facts)
+        self.songplays.replace_where(replaced, facts, self._stored_folders(first_hour, last_hour))
         self.finished.replace_where(replaced, counts.withColumn("period", floor_to("run", _RUN_LOG_PERIOD_MS)))
 
     def latest_run(self) -> Moment | None:
@@ -65,15 +68,23 @@ class HourlyLoads:
         """Per finished run, the rows it staged and rejected, and the fact rows stored for it and up to it."""
         stored = self.songplays.read().groupBy("run").agg(F.count("*").alias("fact_rows"))
         runs = materialize(self.finished.read().join(stored, "run", "left").fillna(0, "fact_rows"))
-        totals = Timeline.by_period(runs, [], ["run"], F.col("period")).with_running_sum("fact_rows_so_far", "fact_rows")
-        return totals.frame().select(
+        in_order = Timeline.by_period(runs, [], ["run"], F.col("period"))
+        totals = in_order.with_running_sum("fact_rows_so_far", "fact_rows").frame()
+        return totals.select(
             from_epoch_millis("run").alias("run_hour"), "staged_rows", "rejected_rows", "fact_rows", "fact_rows_so_far"
         )
 
-    def _may_hold(self, first_hour: Moment | None, last_hour: Moment | None) -> Column:
-        """The fact folders that overlap a range of hours."""
-        overlaps = _within("period", None, last_hour)
-        return overlaps & (F.col("period") > to_millis(first_hour) - self.period_ms) if first_hour else overlaps
+    def _stored_folders(self, first_hour: Moment | None, last_hour: Moment | None) -> list[str]:
+        """The fact folders that overlap a range of hours, told from their names."""
+
+        def overlaps(folder: str) -> bool:
+            start = int(folder.removeprefix("period="))
+            ends_before = first_hour and start + self.period_ms <= to_millis(first_hour)
+            begins_after = last_hour and start > to_millis(last_hour)
+            return not (ends_before or begins_after)
+
+        self.songplays.recover()
+        return list(filter(overlaps, files.names(self.warehouse.spark, self.warehouse.path(SONGPLAYS), "period=*")))
 
 
 def star_hourly_backfill(

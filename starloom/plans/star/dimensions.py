@@ -72,7 +72,9 @@ def artists_insert_first_wins(
     return warehouse.read(ARTISTS)
 
 
-def artists_distinct_load(spark: SparkSession, source: str, target: str | None = None, mode: str = LoadMode.APPEND) -> DataFrame:
+def artists_distinct_load(
+    spark: SparkSession, source: str, target: str | None = None, mode: str = LoadMode.APPEND
+) -> DataFrame:
     """Insert every version of every artist, after the stored rows (``append``) or instead of them (``truncate``)."""
     warehouse = Warehouse(spark, target)
     warehouse.load(ARTISTS, model.distinct_artists(SONG_CATALOG.read(spark, source)), mode)
@@ -121,9 +123,8 @@ def user_level_history(spark: SparkSession, source: str, target: str | None = No
     order = ["ts", *ARRIVAL]
     events = user_events(LISTEN_LOG.read(spark, source)).where("level IS NOT NULL").select("user_id", "level", *order)
     periods = (
-        Timeline.balanced(events, ["user_id"], order)
-        .with_previous("before", "level")
-        .keep(~F.col("level").eqNullSafe(F.col("before.level")))
+        Timeline.linked(events, ["user_id"], order)
+        .changes_of("level")
         .with_running_sum("version", F.lit(1))
         .with_next("after", "ts")
         .frame()

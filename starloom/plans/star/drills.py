@@ -27,17 +27,19 @@ def star_upsert_resume(
 ) -> DataFrame:
     """Stop the keyed star's load between writing and committing, restart it, and count each table both times.
 
-    The log files that sort before ``stop_at`` are committed; the rest are written but must stay unseen.
+    The log files that sort before ``stop_at`` are committed. Of the rest, the plays and the file names are written
+    and must stay unseen: the restart would double the former, or skip the files on account of the latter.
     """
     stopped = upsert.UpsertStar(spark, target)
     stopped.load_catalog(source)
-    stopped.load_log(stopped.new_log(source).where(F.col("source_file") < stop_at))
-    stopped.write_log(stopped.new_log(source))
+    stopped.load_log(source, before=stop_at)
+    if pending := stopped.log_additions(source):
+        stopped.ledger.write({table: pending[table] for table in (upsert.SONGPLAYS, upsert.LOADED_LOG_FILES)})
     at_stop = {table: stopped.read(table) for table in upsert.STAR}
 
     restarted = upsert.UpsertStar(spark, stopped.ledger.warehouse.root)
     restarted.load_catalog(source)
-    restarted.load_log(restarted.new_log(source))
+    restarted.load_log(source)
 
     def compare(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
         both = before.withColumn("is_final", F.lit(False)).union(after.withColumn("is_final", F.lit(True)))

@@ -17,15 +17,21 @@ SELECT user_id, f.first_name, f.last_name, f.gender, l.level
 FROM placed f JOIN placed l USING (user_id) WHERE f.from_start = 1 AND l.from_end = 1
 """
 
-STAR_UPSERT_LOAD = f"""
-WITH songs AS (
-    SELECT * FROM song_catalog WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY source_file) = 1
-), named AS (
+_NAMED_SONGS = f"""(
+    WITH songs AS (
+        SELECT * FROM song_catalog WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY source_file) = 1
+    )
     SELECT song_id, artist_id, title, duration, name FROM songs JOIN ({ARTISTS_INSERT_FIRST_WINS}) USING (artist_id)
-)
+)"""
+
+SONG_ID_LOOKUP = f"""
+SELECT song_id, artist_id, name AS artist_name, duration FROM {_NAMED_SONGS} WHERE title = 'Lanterns Over Velmora Bay'
+"""
+
+STAR_UPSERT_LOAD = f"""
 SELECT ts AS start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
-FROM {LOADABLE_PLAYS} LEFT JOIN named ON song = title AND artist = name AND length = duration
+FROM {LOADABLE_PLAYS} LEFT JOIN {_NAMED_SONGS} ON song = title AND artist = name AND length = duration
 QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY song_id) = 1
 """
 

@@ -67,7 +67,7 @@ class Lake:
 
     def load_songplays(self, plays: DataFrame) -> None:
         """Replace the fact, matching against the songs as stored. All rows of one play share its id."""
-        narrow = plays.select(*ARRIVAL, "ts", "user_id", "level", "session_id", "location", "user_agent", "song")
+        narrow = plays.select(*ARRIVAL, *model.PLAY_DETAILS, "song")
         # The join may shuffle, so a recomputed task has to hand out the same ids: its rows get a fixed order.
         numbered = with_unique_ids(narrow.sortWithinPartitions("line_no", "source_file"), "songplay_id").drop(*ARRIVAL)
         matched = match_catalog(numbered, self.tables.read(self.songs), MatchRule.TITLE, keep_unmatched=False)

@@ -15,6 +15,7 @@ from starloom.storage.tables import Table
 PROFILE = ("first_name", "last_name", "gender")
 PROFILE_COLUMNS = "first_name string, last_name string, gender string, level string"
 CALENDAR_COLUMNS = "hour int, day int, week int, month int, year int"
+PLAY_DETAILS = ("ts", "user_id", "level", "session_id", "location", "user_agent")
 PLAY_DETAIL_COLUMNS = (
     "level string, song_id string, artist_id string, session_id bigint, location string, user_agent string"
 )
@@ -87,6 +88,13 @@ def fold_users(sightings: DataFrame) -> DataFrame:
     The result is a sighting again, so batches may be folded in any order, and more than once.
     """
     ends = sightings.groupBy("user_id").agg(
-        F.min(F.struct("first_place", *PROFILE)).alias("first"), F.max(F.struct("last_place", "level")).alias("last")
+        F.min(F.struct("first_place.*", *PROFILE)).alias("first"),
+        F.max(F.struct("last_place.*", "level")).alias("last"),
+    )
+    return ends.select(
+        "user_id",
+        *(f"first.{name}" for name in PROFILE),
+        "last.level",
+        F.col("first").dropFields(*PROFILE).alias("first_place"),
+        F.col("last").dropFields("level").alias("last_place"),
     )
-    return ends.select("user_id", "first.*", "last.*")

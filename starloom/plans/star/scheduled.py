@@ -46,7 +46,7 @@ DEFAULT_RUN_TIME = "2019-02-01"
 def fact_rows(log: DataFrame, catalog: DataFrame, rule: MatchRule = MatchRule.TITLE_ARTIST_LENGTH) -> DataFrame:
     """One row per usable play and matching catalogue row, or one without ids, keyed by a hash of session and second."""
     plays = split_plays(log, "session_id").passing
-    narrow = plays.select("ts", "user_id", "level", "session_id", "location", "user_agent", *PLAY_KEY)
+    narrow = plays.select(*model.PLAY_DETAILS, *PLAY_KEY)
     matched = model.with_start_second(match_catalog(narrow, catalog, rule, keep_unmatched=True))
     keyed = matched.withColumn("playid", F.md5(F.concat(F.col("session_id").cast("string"), F.col("start_time").cast("string"))))
     names = {"user_id": "userid", "song_id": "songid", "artist_id": "artistid", "session_id": "sessionid"}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import all_of
 from starloom.functions.times import Weekday, from_epoch_millis
 from starloom.operators.constraints import split_required
 from starloom.operators.joins import skew_join
@@ -10,9 +11,11 @@ from starloom.operators.numbering import next_id, with_unique_ids
 from starloom.operators.survivors import absent_rows, first_per_key
 from starloom.plans.plays import split_plays
 from starloom.plans.star import model
-from starloom.plans.star.matching import CATALOG_KEY, MatchRule, match_catalog
+from starloom.plans.star.matching import CATALOG_KEY, PLAY_KEY, MatchRule, match_catalog
 from starloom.plans.star.model import ARTISTS, REJECTED_PLAYS, REJECTED_SONGS, SONGS, TIME, USERS
+from starloom.sources.feed import Feed
 from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS, LISTEN_LOG, SONG_CATALOG
+from starloom.steps import together
 from starloom.storage.ledger import Ledger
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, Warehouse
@@ -32,6 +35,7 @@ class UpsertStar:
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         self.ledger = Ledger(Warehouse(spark, target))
+        self._song_lookup: DataFrame | None = None
 
     def read(self, table: Table) -> DataFrame:
         """A table's committed rows. A load stores only the users it saw, and reading folds them."""
@@ -39,10 +43,15 @@ class UpsertStar:
             return USERS.by_name(model.fold_users(self.ledger.read(USER_SIGHTINGS)))
         return self.ledger.read(table)
 
+    def named_songs(self) -> DataFrame:
+        """The stored songs, each with the ``artist_name`` of its stored artist."""
+        names = self.read(ARTISTS).selectExpr("artist_id", "name AS artist_name")
+        return skew_join(self.read(SONGS).drop("year"), names, ["artist_id"])
+
     def load_catalog(self, source: str) -> None:
         """Add the songs and artists of new catalogue files. The first row of an id stays for good."""
-        catalog = SONG_CATALOG.read_except(self.spark, source, self.read(LOADED_SONG_FILES))
-        if catalog.isEmpty():
+        catalog = self._new_rows(SONG_CATALOG, source, LOADED_SONG_FILES)
+        if catalog is None:
             return
         complete, incomplete = split_required(catalog, "song_id", "artist_id")
         songs = model.song_rows(complete, "source_file")
@@ -54,36 +63,44 @@ class UpsertStar:
             LOADED_SONG_FILES: catalog,
         }
         self.ledger.commit(self.ledger.write(additions))
-
-    def new_log(self, source: str) -> DataFrame:
-        """The events of the log files that are not committed yet."""
-        return LISTEN_LOG.read_except(self.spark, source, self.read(LOADED_LOG_FILES))
-
-    def load_log(self, log: DataFrame) -> None:
-        """Add the plays, users and times of some whole, new log files."""
-        if not log.isEmpty():
-            self.ledger.commit(self.write_log(log))
-
-    def write_log(self, log: DataFrame) -> int:
-        """Do all of ``load_log`` but the commit, and return the number of the load."""
+        self._song_lookup = None
+
+    def load_log(self, source: str, before: str | None = None) -> None:
+        """Add the plays, users and times of the new log files, or of those that sort ``before`` a name."""
+        if additions := self.log_additions(source, before):
+            self.ledger.commit(self.ledger.write(additions))
+
+    def log_additions(self, source: str, before: str | None = None) -> dict[Table, DataFrame]:
+        """What ``load_log`` would add to each table; nothing if every log file is committed."""
+        log = self._new_rows(LISTEN_LOG, source, LOADED_LOG_FILES)
+        if log is None:
+            return {}
+        if before:
+            log = log.where(F.col("source_file") < before)
         plays, unusable = split_plays(log)
-        lines = plays.drop("auth", "item_in_session", "method", "page", "registration", "status", *model.PROFILE)
-        matched = match_catalog(lines, self._song_lookup(), MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True)
-        facts = matched.drop("song", "artist", "length").distinct().withColumnRenamed("ts", "start_time")
-        additions = {
-            SONGPLAYS: with_unique_ids(facts, "songplay_id", next_id(self.read(SONGPLAYS), "songplay_id")),
+        facts, times = together(self.spark, lambda: self._facts(plays), lambda: self._absent_times(plays))
+        return {
+            SONGPLAYS: facts,
             USER_SIGHTINGS: model.fold_users(model.user_sightings(plays, ARRIVAL)),
-            TIME: model.time_rows(self._absent_times(plays), Weekday.MONDAY_ZERO),
+            TIME: model.time_rows(times, Weekday.MONDAY_ZERO),
             REJECTED_PLAYS: unusable,
             LOADED_LOG_FILES: log.select("source_file").distinct(),
         }
-        return self.ledger.write(additions)
 
-    def _song_lookup(self) -> DataFrame:
-        """One stored song per title, artist name and duration, so that a play never multiplies."""
-        names = self.read(ARTISTS).selectExpr("artist_id", "name AS artist_name")
-        named = skew_join(self.read(SONGS).drop("year"), names, ["artist_id"])
-        return materialize(first_per_key(named, CATALOG_KEY, ["song_id"]))
+    def _new_rows(self, feed: Feed, source: str, loaded_files: Table) -> DataFrame | None:
+        if not self.ledger.warehouse.has_data(loaded_files):
+            return feed.read(self.spark, source)
+        return feed.read_except(self.spark, source, self.read(loaded_files))
+
+    def _facts(self, plays: DataFrame) -> DataFrame:
+        """One row per line. The lookup has one song per title, artist and duration, so a play never multiplies."""
+        if self._song_lookup is None:
+            self._song_lookup = materialize(first_per_key(self.named_songs(), CATALOG_KEY, ["song_id"]))
+        lines = plays.select(*ARRIVAL, *model.PLAY_DETAILS, *PLAY_KEY)
+        matched = match_catalog(lines, self._song_lookup, MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True)
+        facts = matched.drop(*PLAY_KEY).distinct().withColumnRenamed("ts", "start_time")
+        first_id = next_id(self.ledger.newest_first(SONGPLAYS), "songplay_id")
+        return with_unique_ids(facts, "songplay_id", first_id)
 
     def _absent_times(self, plays: DataFrame) -> DataFrame:
         """The times of plays that aren't stored yet. Only the stored rows of the same period are compared."""
@@ -94,13 +111,36 @@ class UpsertStar:
         return times.join(self.read(TIME).where(F.col("start_time").between(*period)), "start_time", "left_anti")
 
 
-def star_upsert_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def star_upsert_load(
+    spark: SparkSession, source: str, target: str | None = None, before: str | None = None
+) -> DataFrame:
     """Load new catalogue and log files into the keyed star and return its plays.
 
-    A play gets the ids of the song with its title, artist and length, or nulls. Files that an earlier
-    run committed are skipped, so the job can be repeated or restarted at will.
+    A play gets the ids of the song with its title, artist and length, or nulls. Files that an earlier run
+    committed are skipped, so the job can be repeated or restarted at will. To commit a long backlog in
+    portions, name in ``before`` the log file or folder at which this run is to stop.
     """
     star = UpsertStar(spark, target)
     star.load_catalog(source)
-    star.load_log(star.new_log(source))
+    star.load_log(source, before)
     return star.read(SONGPLAYS)
+
+
+def song_id_lookup(
+    spark: SparkSession,
+    source: str | None = None,
+    target: str | None = None,
+    title: str = "Lanterns Over Velmora Bay",
+    artist: str | None = None,
+    length: float | None = None,
+) -> DataFrame:
+    """Find the ids of a song in the keyed star by its title and, if given, its artist and length.
+
+    New catalogue files of ``source`` are loaded first. Without one, the answer comes from ``target`` as it is.
+    """
+    star = UpsertStar(spark, target)
+    if source:
+        star.load_catalog(source)
+    sought = zip(CATALOG_KEY, (title, artist, length), strict=True)
+    found = star.named_songs().where(all_of(F.col(name) == value for name, value in sought if value is not None))
+    return found.select("song_id", "artist_id", "artist_name", "duration")

@@ -17,7 +17,9 @@ from starloom.steps import together
 from starloom.storage.catalog import Catalog
 from starloom.storage.tables import Table, Warehouse
 
-SONGPLAY = Table("songplay", f"songplay_id bigint, start_time timestamp_ntz, user_id bigint, {model.PLAY_DETAIL_COLUMNS}")
+SONGPLAY = Table(
+    "songplay", f"songplay_id bigint, start_time timestamp_ntz, user_id bigint, {model.PLAY_DETAIL_COLUMNS}"
+)
 STAR = (SONGPLAY, USERS, SONGS, ARTISTS, TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR)
 
@@ -27,7 +29,7 @@ PROFILES_OF_USER = "SELECT user_id, first_name, last_name, gender FROM users WHE
 
 def songplay_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct plays that match the catalogue on title and artist, numbered from 0."""
-    plays = split_plays(log).passing.select("ts", "user_id", "level", "session_id", "location", "user_agent", *PLAY_KEY)
+    plays = split_plays(log).passing.select(*model.PLAY_DETAILS, *PLAY_KEY)
     distinct = match_catalog(plays, catalog, MatchRule.TITLE_ARTIST, keep_unmatched=False).drop(*PLAY_KEY).distinct()
     return with_dense_ids(distinct, "songplay_id").withColumn("start_time", from_epoch_millis("ts"))
 
@@ -92,21 +94,43 @@ def star_warehouse_load(spark: SparkSession, source: str, target: str | None = N
     return _rebuilt(spark, source, target).tables.read(SONGPLAY)
 
 
-def star_table_previews(spark: SparkSession, source: str, target: str | None = None, rows: int = 5) -> DataFrame:
-    """Rebuild the warehouse star and show the first rows of each of its tables, to check a load by eye."""
-    tables = _rebuilt(spark, source, target).tables
+def star_table_previews(
+    spark: SparkSession, source: str | None = None, target: str | None = None, rows: int = 5
+) -> DataFrame:
+    """Show the first rows of each table of the warehouse star, to check a load by eye.
+
+    With a ``source``, the star is rebuilt first.
+    """
+    tables = _rebuilt(spark, source, target).tables if source else Warehouse(spark, target)
     return previews({table.name: tables.read(table).drop("songplay_id") for table in STAR}, rows)
 
 
-def warehouse_session_plays(spark: SparkSession, source: str, target: str | None = None, session_id: int = 987) -> DataFrame:
-    """Rebuild the warehouse's ``songplay`` table and ask it, in SQL, for the plays of one session."""
+def warehouse_query(spark: SparkSession, target: str, query: str) -> DataFrame:
+    """Run any SQL query over the staging and star tables that the warehouse in ``target`` holds."""
+    return StarWarehouse(spark, target).sql(query)
+
+
+def warehouse_session_plays(
+    spark: SparkSession, source: str | None = None, target: str | None = None, session_id: int = 987
+) -> DataFrame:
+    """Ask the warehouse, in SQL, for the plays of one session.
+
+    With a ``source``, its ``songplay`` table is rebuilt first.
+    """
     warehouse = StarWarehouse(spark, target)
-    warehouse.tables.overwrite(SONGPLAY, songplay_rows(LISTEN_LOG.read(spark, source), _cut_catalog(spark, source)))
+    if source:
+        warehouse.tables.overwrite(SONGPLAY, songplay_rows(LISTEN_LOG.read(spark, source), _cut_catalog(spark, source)))
     return warehouse.sql(PLAYS_OF_SESSION, session=session_id)
 
 
-def warehouse_user_profiles(spark: SparkSession, source: str, target: str | None = None, user_id: int = 53) -> DataFrame:
-    """Rebuild the warehouse's ``users`` table and ask it, in SQL, for one user: a row per stored profile."""
+def warehouse_user_profiles(
+    spark: SparkSession, source: str | None = None, target: str | None = None, user_id: int = 53
+) -> DataFrame:
+    """Ask the warehouse, in SQL, for one user: a row per stored profile.
+
+    With a ``source``, its ``users`` table is rebuilt first.
+    """
     warehouse = StarWarehouse(spark, target)
-    warehouse.tables.overwrite(USERS, model.distinct_users(LISTEN_LOG.read(spark, source)))
+    if source:
+        warehouse.tables.overwrite(USERS, model.distinct_users(LISTEN_LOG.read(spark, source)))
     return warehouse.sql(PROFILES_OF_USER, user=user_id)

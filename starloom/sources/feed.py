@@ -9,10 +9,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starloom.frames import literal_frame
 from starloom.operators.joins import skew_join
-from starloom.sources.raw_files import RawFiles, relative_path
+from starloom.sources.raw_files import RawFiles
 from starloom.storage import files
 from starloom.storage.tables import Table
 
+MAX_NAMED_FILES = 20_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,18 +39,21 @@ class Feed:
         pattern = f"{files.escape_glob(prefix)}*"
         return self._read_raw(spark, source, [pattern] if files.any_match(spark, source, pattern) else [])
 
-    def read_except(self, spark: SparkSession, source: str, known_files: DataFrame) -> DataFrame:
-        """The rows whose ``source_file`` isn't in ``known_files``. Known raw files aren't opened."""
-        if self._is_table(spark, source):
+    def read_except(self, spark: SparkSession, source: str, known_files: DataFrame) -> DataFrame | None:
+        """The rows whose ``source_file`` isn't in ``known_files``; None if there are none.
+
+        Up to ``MAX_NAMED_FILES`` new files are asked for by name, so the scan skips the known ones.
+        A larger backlog is told from the known files by a join.
+        """
+        new_files = self._file_names(spark, source).join(known_files, "source_file", "left_anti")
+        names = [name for (name,) in new_files.limit(MAX_NAMED_FILES + 1).collect()]
+        if not names:
+            return None
+        if len(names) > MAX_NAMED_FILES:
             return skew_join(self.read(spark, source), known_files, ["source_file"], "left_anti")
-        if known_files.isEmpty():
-            return self.read(spark, source)
-        listing = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=self.raw.name_pattern)
-        present = listing.load(files.join(files.escape_glob(source), self.raw.folder))
-        names = present.select(relative_path(spark, "_metadata.file_path", source).alias("source_file"))
-        # These are file names only, a part of the listing that Spark holds in memory for any scan.
-        new = names.join(known_files, "source_file", "left_anti").collect()
-        return self._read_raw(spark, source, [files.escape_glob(name) for (name,) in new])
+        if self._is_table(spark, source):
+            return self.read(spark, source).where(F.col("source_file").isin(names))
+        return self._read_raw(spark, source, [files.escape_glob(name) for name in names])
 
     def stream(
         self, spark: SparkSession, reader: DataStreamReader, source: str, columns: Sequence[str]
@@ -68,6 +73,11 @@ class Feed:
     def _is_table(self, spark: SparkSession, source: str) -> bool:
         return files.exists(spark, self._table_path(source))
 
+    def _file_names(self, spark: SparkSession, source: str) -> DataFrame:
+        if self._is_table(spark, source):
+            return self.read(spark, source).select("source_file").distinct()
+        return self.raw.names(spark, source)
+
     def _read_raw(self, spark: SparkSession, source: str, patterns: list[str]) -> DataFrame:
         if not patterns:
             return literal_frame(spark, [], self.columns)

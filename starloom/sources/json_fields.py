@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from starloom.functions.numbers import finite
-from starloom.functions.times import FIRST_CALENDAR_MS, LAST_CALENDAR_MS, from_epoch_millis, parse_time
+from starloom.functions.times import FIRST_CALENDAR_MS, LAST_CALENDAR_MS, from_epoch_micros, parse_time
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
+_PLAIN_WHOLE_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.0++)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
@@ -30,12 +31,14 @@ def _bigint(text: Column) -> Column:
     """``7``, ``7.0`` and ``0.7e1`` are whole: converting them to an integer loses none of their digits."""
     converted = text.try_cast("decimal(19,0)").try_cast("bigint")
     is_whole = _significant_digits(text) == _significant_digits(converted.cast("string"))
-    return F.when(text.rlike(_JSON_NUMBER), F.coalesce(text.try_cast("bigint"), F.when(is_whole, converted)))
+    # Nearly all numbers take the first branch, which needs no decimal arithmetic.
+    plain = F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return plain.when(text.rlike(_JSON_NUMBER) & is_whole, converted)
 
 
 def _epoch_millis(text: Column) -> Column:
     in_calendar = text.try_cast("double").between(FIRST_CALENDAR_MS, LAST_CALENDAR_MS)
-    return F.when(in_calendar, from_epoch_millis(_bigint(text)))
+    return F.when(in_calendar, from_epoch_micros(_bigint(text) * 1000))
 
 
 # Each kind of field, with its column type and its conversion from text. A conversion gives null on failure.
@@ -67,6 +70,11 @@ class Field:
         """The top-level key at which the path starts."""
         return re.split(r"[.\[]", self.path, maxsplit=1)[0]
 
+    @property
+    def is_plain_text(self) -> bool:
+        """Whether the value is text at the top level of the document."""
+        return self.kind == "string" and self.path == self.key
+
 
 def columns_of(fields: Sequence[Field]) -> str:
     """The DDL of the columns that fields fill."""
@@ -95,16 +103,19 @@ def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataF
     Keys are case-sensitive. Numbers may be quoted, and the empty string counts as a missing number.
     The reason is ``blank``, ``not_object`` or ``bad_value``; ``bad_field`` is the first unusable path.
     """
-    keys = dict.fromkeys(field.key for field in fields)
-    declared = StructType([*(StructField(key, VariantType()) for key in keys), StructField(_SEAL, StringType())])
-    parsed = _with_json_object(rows, text, declared, "_object")
+    # A variant keeps nested values and every digit of a number, but costs more than plain text.
+    variants = {field.key for field in fields if not field.is_plain_text}
+    keys = dict.fromkeys([*(field.key for field in fields), _SEAL])
+    declared = StructType([StructField(key, VariantType() if key in variants else StringType()) for key in keys])
+
+    def text_of(field: Field) -> Column:
+        value = F.col("_object")[field.key]
+        below = "$" + field.path.removeprefix(field.key)
+        return F.try_variant_get(value, below, "string") if field.key in variants else value
+
     texts = {f"_text_{i}": field for i, field in enumerate(fields)}
-    parsed = parsed.withColumns(
-        {
-            name: F.try_variant_get(F.col("_object")[field.key], "$" + field.path.removeprefix(field.key), "string")
-            for name, field in texts.items()
-        }
-    )
+    parsed = _with_json_object(rows, text, declared, "_object")
+    parsed = parsed.withColumns({name: text_of(field) for name, field in texts.items()})
     typed = parsed.withColumns({field.column: _KINDS[field.kind][1](F.col(name)) for name, field in texts.items()})
     unusable = [
         F.when((F.col(name) != "") & F.isnull(field.column), field.path)
@@ -119,18 +130,29 @@ def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataF
     )
 
 
-def explode_keys(rows: DataFrame, text: str) -> DataFrame:
-    """One row per top-level ``field_name`` of each JSON object, with the ``json_type`` of its value."""
+def count_keys(rows: DataFrame, text: str) -> DataFrame:
+    """In how many ``documents`` each top-level ``field_name`` has each ``json_type``, per value of the other columns.
+
+    Most documents have the same keys and types, so they are counted by shape before any is taken apart.
+    """
 
     def mark_strings(column: str) -> Column:
         """Start every string with ``s``, which tells it from other values once all are read as text."""
         return F.regexp_replace(column, _JSON_STRING, '"s$1')
 
+    def type_of(value: Column) -> Column:
+        json_type = F.when(value.isNull(), "null")
+        for start, name in _TYPE_BY_FIRST_CHARACTER.items():
+            json_type = json_type.when(value.startswith(start), name)
+        return json_type.otherwise("number")
+
+    origin = rows.drop(text).columns
     parsed = _with_json_object(rows, text, MapType(StringType(), StringType()), "_object", mark_strings)
-    entries = parsed.withColumn("_key", F.explode(F.array_distinct(F.map_keys("_object"))))
-    json_type = F.when(F.isnull("_start"), "null")
-    for start, name in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(F.col("_start") == start, name)
-    return entries.withColumn("_start", F.expr("left(_object[_key], 1)")).select(
-        *rows.columns, F.expr("substr(_key, 2) AS field_name"), json_type.otherwise("number").alias("json_type")
+    types = F.transform(F.map_values("_object"), type_of)
+    shapes = parsed.groupBy(*origin, F.map_keys("_object").alias("_keys"), types.alias("_types")).count()
+    return (
+        shapes.select("*", F.posexplode("_keys").alias("_place", "_key"))
+        .where("array_position(_keys, _key) = _place + 1")
+        .groupBy(*origin, F.expr("substr(_key, 2) AS field_name"), F.expr("_types[_place] AS json_type"))
+        .agg(F.sum("count").alias("documents"))
     )

@@ -13,9 +13,9 @@ from starloom.storage.scratch import materialize
 _SPLIT = ["source_file", "_split_start"]
 
 
-def relative_path(spark: SparkSession, uri: str, source: str) -> Column:
-    """The part of the file URIs in column ``uri`` that follows the folder ``source``."""
-    encoded = F.regexp_replace(uri, r"\A[A-Za-z0-9+.-]+:(//[^/]*)?", "")
+def _relative_path(spark: SparkSession, source: str) -> Column:
+    """The path of a scanned row's file below the folder ``source``."""
+    encoded = F.regexp_replace("_metadata.file_path", r"\A[A-Za-z0-9+.-]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(files.absolute(spark, source).rstrip("/")) + 2))
 
@@ -51,9 +51,15 @@ class RawFiles:
         """The records of all fitting files at any depth below ``paths``, as a batch or a stream."""
         reader = reader.format(self.file_format).schema(self.scanned_columns).options(**self.options)
         rows = reader.options(recursiveFileLookup="true", pathGlobFilter=self.name_pattern).load(paths)
-        source_file = relative_path(rows.sparkSession, "_metadata.file_path", source)
+        source_file = _relative_path(rows.sparkSession, source)
         return rows.withColumns({"source_file": source_file, "_split_start": F.col("_metadata.file_block_start")})
 
+    def names(self, spark: SparkSession, source: str) -> DataFrame:
+        """The ``source_file`` of every file that isn't empty, from the listing alone."""
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=self.name_pattern)
+        listed = reader.load(files.join(files.escape_glob(source), self.folder)).where("length > 0")
+        return listed.select(_relative_path(spark, source).alias("source_file"))
+
     def finish(self, scanned: DataFrame) -> DataFrame:
         """Parse a batch of scanned records and, if the feed has line numbers, add ``line_no``."""
         if self.numbered:

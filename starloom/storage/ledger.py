@@ -1,6 +1,6 @@
 """Loads that change several tables at once, all or nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -42,8 +42,18 @@ class Ledger:
 
     def read(self, table: Table) -> DataFrame:
         """The rows committed so far. Later commits don't change the returned frame."""
-        committed = set(map(int, self.loads.entries("committed")))
+        committed = self._committed()
         latest = max(committed, default=0)
         abandoned = sorted(set(range(1, latest)) - committed)
         visible = (F.col(LOAD_NO) <= latest) & ~F.col(LOAD_NO).isin(abandoned)
         return self.warehouse.read_or_empty(_by_load(table)).where(visible).drop(LOAD_NO)
+
+    def newest_first(self, table: Table) -> Iterator[DataFrame]:
+        """The rows that each committed load added to a table, from the latest load backwards."""
+        for load_no in sorted(self._committed(), reverse=True):
+            folder = f"{LOAD_NO}={load_no}"
+            if files.any_match(self.warehouse.spark, self.warehouse.path(table), folder):
+                yield self.warehouse.read_partitions(_by_load(table), [folder]).drop(LOAD_NO)
+
+    def _committed(self) -> set[int]:
+        return set(map(int, self.loads.entries("committed")))

@@ -1,7 +1,7 @@
 """Upserts on plain partitioned folders, which have no MERGE statement."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from typing import Any
 
@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
-from starloom.frames import literal_frame
+from starloom.frames import literal_frame, union_all
+from starloom.steps import together
 from starloom.storage import files
 from starloom.storage.tables import Table, Warehouse
 
@@ -19,48 +20,56 @@ BUCKET = "bucket"
 
 
 class MergeTable:
-    """A table that is changed by rewriting only the partitions a batch touches.
+    """A table, partitioned by dates or numbers, that is changed by rewriting only the partitions a batch touches.
 
-    It has one partition column, a non-null date or number. New contents go to a journal before they replace
-    the old ones, so a change that is cut off is finished by the next one and no stored row is lost. A change
-    with a ``batch_id`` is applied once, however often it is replayed. One writer may work at a time.
+    New contents go to a journal before they replace the old ones, so a change that is cut off is finished by the
+    next one and no stored row is lost. A change with a ``batch_id`` is applied once, however often it is replayed.
+    One writer may work at a time.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table):
-        (self.partition,) = table.partition_by
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.table = table
         self.journal = files.Markers(self.spark, files.join(warehouse.root, "_journal", table.name))
         self._pending = Warehouse(self.spark, self.journal.folder)
-        self._new_rows = Table("rows", table.columns)
-        self._replaced = Table("replaced", f"{self.partition} string")
+        # The new rows of a change, and one further row that names each partition which it replaces.
+        self._change = Table("change", f"{table.columns}, replaced_folder string")
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.warehouse.read_or_empty(self.table)
 
+    def folders_of(self, rows: DataFrame) -> set[str]:
+        """The folders of the partitions that rows fall in."""
+        partitions = rows.select(*self.table.partition_by).distinct()
+        return {folder for (folder,) in partitions.select(self.table.partition_folder()).collect()}
+
     def merge(self, batch: DataFrame, combine: Transform, batch_id: int | None = None) -> None:
         """Store ``combine`` of a batch and the rows of the partitions it falls in: one row for each key."""
         batch = self.table.by_name(batch)
-        self.change(lambda _: batch, lambda stored: combine(stored.unionByName(batch)), batch_id)
+        self.change(lambda: self.folders_of(batch), lambda stored: combine(stored.unionByName(batch)), batch_id)
+
+    def replace_where(self, condition: Column, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+        """Take out the stored rows that meet a condition and put in ``rows``.
 
-    def replace_where(self, condition: Column, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Take out the stored rows that meet a condition and put in ``rows``."""
+        A caller who knows the ``folders`` that such stored rows can lie in saves the search for them.
+        """
         rows = self.table.by_name(rows)
-        self.change(
-            lambda stored: stored.where(condition).unionByName(rows),
-            lambda stored: stored.where(~condition.eqNullSafe(True)).unionByName(rows),
-            batch_id,
-        )
 
-    def change(self, locate: Transform, rewrite: Transform, batch_id: int | None = None) -> None:
+        def locate() -> set[str]:
+            losing = self.folders_of(self.read().where(condition)) if folders is None else folders
+            return self.folders_of(rows).union(losing)
+
+        self.change(locate, lambda stored: stored.where(~condition.eqNullSafe(True)).unionByName(rows))
+
+    def change(self, locate: Callable[[], set[str]], rewrite: Transform, batch_id: int | None = None) -> None:
         """Replace some partitions by ``rewrite`` of their rows.
 
-        ``locate`` gets the stored rows and returns rows from every partition that will lose or gain any.
+        ``locate`` names the folder of every partition that will lose or gain a row.
         """
         entry = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
-        finished = self._finish_interrupted()
+        finished = self.recover()
         if entry in finished:
             return
         if not finished and (self.journal.has("table", "new") or not self.warehouse.has_data(self.table)):
@@ -68,20 +77,15 @@ class MergeTable:
             self.journal.mark("table", "new")
             self.warehouse.overwrite(self.table, rewrite(literal_frame(self.spark, [], self.table.columns)))
             self.journal.mark(entry, "done")
-            return
-        stored = self.read()
-        touched = self._partitions_of(locate(stored))
-        contents = rewrite(stored.where(F.col(self.partition).cast("string").isin(*touched)))
-        replaced = literal_frame(self.spark, [(value,) for value in touched], self._replaced.columns)
-        self._pending.overwrite_all({self._new_rows: contents, self._replaced: replaced})
-        self.journal.mark(entry, "ready")
-        self._publish(entry)
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partition values that rows fall in, as text. There is one per folder."""
-        return {value for (value,) in rows.select(F.col(self.partition).cast("string")).distinct().collect()}
-
-    def _finish_interrupted(self) -> set[str]:
+        elif folders := locate():
+            contents = self.table.by_name(rewrite(self.warehouse.read_partitions(self.table, folders)))
+            replaced = literal_frame(self.spark, [(folder,) for folder in folders], "replaced_folder string")
+            self._pending.overwrite(self._change, union_all([contents, replaced.coalesce(1)]))
+            self.journal.mark(entry, "ready")
+            self._publish(entry)
+
+    def recover(self) -> set[str]:
+        """Finish the change that was cut off, if there is one, and return the names of all finished changes."""
         finished = self.journal.entries("done")
         interrupted = self.journal.entries("ready") - finished
         for entry in interrupted:
@@ -89,10 +93,17 @@ class MergeTable:
         return finished | interrupted
 
     def _publish(self, entry: str) -> None:
-        rows = self._pending.read(self._new_rows)
-        self.warehouse.overwrite_partitions(self.table, rows)
-        for vacated in self._partitions_of(self._pending.read(self._replaced)) - self._partitions_of(rows):
-            self.warehouse.overwrite_partition(self.table, rows.limit(0), **{self.partition: vacated})
+        change = self._pending.read(self._change)
+        folders = change.groupBy(F.coalesce("replaced_folder", self.table.partition_folder()).alias("folder"))
+        without_rows = folders.agg(F.every(F.isnotnull("replaced_folder")).alias("is_empty")).where("is_empty")
+        _, vacated = together(
+            self.spark,
+            lambda: self.warehouse.overwrite_partitions(self.table, change.where("replaced_folder IS NULL")),
+            without_rows.collect,
+        )
+        for row in vacated:
+            partition = dict(level.split("=") for level in row.folder.split("/"))
+            self.warehouse.overwrite_partition(self.table, change.limit(0), **partition)
         self.journal.mark(entry, "done")
 
 

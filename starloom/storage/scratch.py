@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from starloom.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_scratch_folders", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,10 +31,27 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = files.join(_shared_folder(spark), f"starloom-{uuid.uuid4().hex}")
     system, made_here = files.hadoop_path(spark, folder)
     system.mkdirs(made_here)
-    system.deleteOnExit(made_here)
+    if (short_lived := _short_lived.get()) is None:
+        system.deleteOnExit(made_here)
+    else:
+        short_lived.append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch folders made inside the block end with it, so that a job which never stops piles up none."""
+    made_here: list[str] = []
+    outer = _short_lived.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made_here:
+            system, path = files.hadoop_path(spark, folder)
+            system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back.
 

@@ -1,12 +1,12 @@
 """Declared tables, and the folder that stores them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,9 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+# What Spark calls a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _FULL_PRECISION_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -75,6 +78,11 @@ class Table:
         """The table's columns, taken from ``rows`` in order and converted to the declared types."""
         return self.by_name(rows.toDF(*self.schema.names))
 
+    def partition_folder(self) -> Column:
+        """The folder, like ``year=2018/month=11``, in which a row is stored. Partition values are numbers or dates."""
+        levels = (f"'{name}=' || coalesce(string(`{name}`), '{_NULL_PARTITION}')" for name in self.partition_by)
+        return F.concat_ws("/", *map(F.expr, levels))
+
 
 class Warehouse:
     """A folder with one sub-folder per table. Without a root, it lasts as long as the application."""
@@ -93,8 +101,14 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows, with partition columns restored to their declared place and type."""
-        reader = self.spark.read.format(table.file_format.name).options(**table.file_format.options)
-        return reader.schema(table.schema).load(files.escape_glob(self.path(table))).select(*table.schema.names)
+        return self._scan(table, files.escape_glob(self.path(table)))
+
+    def read_partitions(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows of the partitions whose folders fit one of some patterns, like ``year=2018``. No other is listed."""
+        pattern = "{" + ",".join(sorted(folders)) + "}"
+        if not folders or not files.any_match(self.spark, self.path(table), pattern):
+            return literal_frame(self.spark, [], table.columns)
+        return self._scan(table, files.join(files.escape_glob(self.path(table)), pattern), basePath=self.path(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The stored rows, or none if the table has not been written yet."""
@@ -139,6 +153,11 @@ class Warehouse:
         writer = complete.drop(*table.partition_by).write.format(table.file_format.name)
         writer.options(**table.file_format.options).mode("overwrite").save(folder)
 
+    def _scan(self, table: Table, pattern: str, **options: str) -> DataFrame:
+        reader = self.spark.read.format(table.file_format.name).options(**table.file_format.options, **options)
+        rows = reader.schema(table.schema).load(pattern)
+        return rows.select(*table.schema.names) if table.partition_by else rows
+
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = table.by_name(rows)

@@ -1,7 +1,7 @@
 """Jobs that keep tables current as files arrive.
 
 No row is dropped for lateness, so there is no watermark and Spark's state store stays empty. The state is the
-stored tables themselves, of which a batch reads and rewrites only the partitions that it touches.
+stored tables themselves: a batch appends to the large ones, and of the others rewrites only the partitions it touches.
 
 By default a job loads what has arrived and stops, which suits a scheduler. With an ``interval`` such as
 ``"5 minutes"`` it keeps running. ``files_per_batch`` bounds the size of a batch.

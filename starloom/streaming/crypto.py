@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import MINUTE_MS, floor_time, week_start
-from starloom.plans.markets.bars import candle, settled_bars
+from starloom.plans.markets.bars import candle, last_corrections, settled_bars
 from starloom.sources.crypto import BAR_VALUE_COLUMNS, PRICE_BARS, TWEET_HITS
-from starloom.steps import together
 from starloom.storage.merging import MergeTable
 from starloom.storage.tables import Table, Warehouse
-from starloom.streaming.runner import History, follow
+from starloom.streaming.history import History, history_table
+from starloom.streaming.runner import follow
 
 CANDLE_MS = 15 * MINUTE_MS
 
 CANDLES = Table(
-    "price_candles", f"currency_name string, window_start timestamp_ntz, {BAR_VALUE_COLUMNS}, bars bigint, week date", ("week",)
+    "price_candles",
+    f"currency_name string, window_start timestamp_ntz, {BAR_VALUE_COLUMNS}, bars bigint, week date",
+    ("week",),
 )
+DELIVERED_BARS = history_table("delivered_bars", PRICE_BARS.columns)
 
 # A tweet is found again only for some days, so a batch touches the few latest weeks of first runs.
 TWEETS = Table(
@@ -29,25 +32,25 @@ _CANDLE_KEY = ["currency_name", "window_start", "week"]
 
 
 def _with_window(bars: DataFrame) -> DataFrame:
-    return bars.withColumns({"window_start": floor_time("price_timestamp", CANDLE_MS), "week": week_start("price_timestamp")})
+    return bars.withColumn("window_start", floor_time("price_timestamp", CANDLE_MS))
 
 
 def load_candles(warehouse: Warehouse, delivered: DataFrame, batch_id: int) -> None:
     """Recompute the candles that a batch touches from all their bars. A correction may also remove a candle."""
-    history = History(warehouse, "delivered_bars", PRICE_BARS.columns)
-    bars = delivered.where("price_timestamp IS NOT NULL").withColumn("day", F.col("price_timestamp").cast("date"))
-    touched = _with_window(bars).select(*_CANDLE_KEY).distinct()
-    settled = _with_window(settled_bars(history.earlier(bars, batch_id).unionByName(bars)))
-    candles = settled.groupBy(*_CANDLE_KEY).agg(*candle(), F.count("*").alias("bars")).join(touched, _CANDLE_KEY, "left_semi")
+    history = History(warehouse, DELIVERED_BARS, batch_id)
+    day = F.col("price_timestamp").cast("date")
+    earlier = _with_window(history.earlier(delivered.where(day.isNotNull()).withColumn("day", day)))
+    arrived = _with_window(history.record(last_corrections(delivered).withColumn("day", day)))
+    touched = arrived.select(*_CANDLE_KEY).distinct()
+    bars = settled_bars(earlier.join(touched, _CANDLE_KEY, "left_semi").unionByName(arrived))
+    windows = _with_window(bars).withColumn("week", week_start("price_date")).groupBy(*_CANDLE_KEY)
+    candles = windows.agg(*candle(), F.count("*").alias("bars"))
 
     def swap(stored: DataFrame) -> DataFrame:
         return stored.join(touched, _CANDLE_KEY, "left_anti").unionByName(candles)
 
-    together(
-        warehouse.spark,
-        lambda: MergeTable(warehouse, CANDLES).change(lambda _: touched, swap, batch_id),
-        lambda: history.record(bars, batch_id),
-    )
+    table = MergeTable(warehouse, CANDLES)
+    table.change(lambda: table.folders_of(arrived), swap, batch_id)
 
 
 def stream_price_candles(
@@ -64,9 +67,11 @@ def stream_price_candles(
 
 
 def _fold_tweets(rows: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("search_term", "text", "likes", "retweets", "author_id", "hit_id"), "hit_id")
     folded = rows.groupBy("tweet_id").agg(
-        latest.alias("latest"), F.sum("hits").alias("hits"), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
+        F.max(F.struct("hit_id", "search_term", "text", "likes", "retweets", "author_id")).alias("latest"),
+        F.sum("hits").alias("hits"),
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
     )
     return folded.select("*", "latest.*", week_start("first_run").alias("first_week"))
 
@@ -85,11 +90,13 @@ def load_tweets(warehouse: Warehouse, hits: DataFrame, batch_id: int) -> None:
         "run_date AS last_run",
         "hit_id",
     ).withColumn("first_week", week_start("first_run"))
-    MergeTable(warehouse, TWEETS).change(
-        lambda stored: stored.join(tweets.select("tweet_id").distinct(), "tweet_id", "left_semi").unionByName(tweets),
-        lambda stored: _fold_tweets(stored.unionByName(tweets)),
-        batch_id,
-    )
+    table = MergeTable(warehouse, TWEETS)
+
+    def locate() -> set[str]:
+        known = table.read().join(tweets.select("tweet_id").distinct(), "tweet_id", "left_semi")
+        return table.folders_of(known.unionByName(tweets))
+
+    table.change(locate, lambda stored: _fold_tweets(stored.unionByName(tweets)), batch_id)
 
 
 def stream_tweet_latest(

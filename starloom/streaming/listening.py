@@ -4,42 +4,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import finite, floor_div, floor_to, sum_or_zero
-from starloom.functions.times import HOUR_MS, MINUTE_MS, from_epoch_millis, utc_date
+from starloom.functions.times import HOUR_MS, MINUTE_MS, from_epoch_millis, utc_date, week_start
 from starloom.plans.plays import timed_plays, user_plays
 from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS, LISTEN_LOG
-from starloom.steps import together
 from starloom.storage.merging import MergeTable
 from starloom.storage.tables import Table, Warehouse
-from starloom.streaming.runner import History, follow
+from starloom.streaming.history import History, history_table
+from starloom.streaming.runner import follow
 
 # The longest pause within a spell.
 SPELL_GAP_MS = 30 * MINUTE_MS
 
-HOURLY_PLAYS = Table("hourly_plays", "hour_start timestamp_ntz, level string, plays bigint, seconds double, month date", ("month",))
-SPELLS = Table("listening_spells", "user_id string, first_ts bigint, last_ts bigint, plays bigint, last_day date", ("last_day",))
+HOURLY_PLAYS = Table(
+    "hourly_plays", "hour_start timestamp_ntz, level string, plays bigint, seconds double, month date", ("month",)
+)
+COUNTED_LINES = history_table("counted_lines", f"{ARRIVAL_COLUMNS}, hour_ms bigint, level string, length double")
+SPELLS = Table(
+    "listening_spells", "user_id string, first_ts bigint, last_ts bigint, plays bigint, last_week date", ("last_week",)
+)
+COUNTED_PLAYS = history_table("counted_plays", "user_id string, ts bigint")
 
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start", "level", "month").agg(F.sum("plays").alias("plays"), sum_or_zero("seconds").alias("seconds"))
+    hours = rows.groupBy("hour_start", "level", "month")
+    return hours.agg(F.sum("plays").alias("plays"), sum_or_zero("seconds").alias("seconds"))
 
 
 def load_hourly_plays(warehouse: Warehouse, log: DataFrame, batch_id: int) -> None:
     """Add the plays on lines that no earlier batch held to the totals of their hours."""
-    history = History(warehouse, "counted_lines", ARRIVAL_COLUMNS)
-    plays = timed_plays(log).select(*ARRIVAL, "ts", "level", "length", utc_date("ts").alias("day")).distinct()
-    lines = plays.select(*ARRIVAL, "day")
-    additions = plays.join(history.earlier(lines, batch_id), list(ARRIVAL), "left_anti").select(
-        from_epoch_millis(floor_to("ts", HOUR_MS)).alias("hour_start"),
+    when = (floor_to("ts", HOUR_MS).alias("hour_ms"), utc_date("ts").alias("day"))
+    lines = timed_plays(log).select(*ARRIVAL, "level", "length", *when)
+    unseen = History(warehouse, COUNTED_LINES, batch_id).record_unseen(lines, list(ARRIVAL))
+    additions = unseen.select(
+        from_epoch_millis("hour_ms").alias("hour_start"),
         "level",
         F.lit(1).alias("plays"),
         finite("length").alias("seconds"),
         F.trunc("day", "month").alias("month"),
     )
-    together(
-        warehouse.spark,
-        lambda: MergeTable(warehouse, HOURLY_PLAYS).merge(additions, _add_up_hours, batch_id),
-        lambda: history.record(lines, batch_id),
-    )
+    MergeTable(warehouse, HOURLY_PLAYS).merge(additions, _add_up_hours, batch_id)
 
 
 def stream_hourly_plays(
@@ -65,34 +68,35 @@ def _join_spells(spells: DataFrame) -> DataFrame:
         .withColumn("spell_no", F.count_if("starts_anew").over(in_order))
         .groupBy("user_id", "spell_no")
         .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("plays").alias("plays"))
-        .withColumn("last_day", utc_date("last_ts"))
+        .withColumn("last_week", week_start(utc_date("last_ts")))
     )
 
 
+def _spell_pieces(plays: DataFrame) -> DataFrame:
+    """Plays in a slot as long as the gap belong to one spell, so an aggregation reduces even the busiest user."""
+    slots = plays.groupBy("user_id", floor_div("ts", SPELL_GAP_MS).alias("slot"), F.col("week").alias("last_week"))
+    pieces = slots.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("plays"))
+    return pieces.drop("slot")
+
+
+def _spells_near(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """The stored spells that a play may extend: those of its user within a day of it."""
+    earliest = plays.agg(F.min("ts")).first()[0] or 0
+    recent = stored.where(F.col("last_week") >= week_start(utc_date(F.lit(earliest - SPELL_GAP_MS))))
+    same_user = recent.join(plays.select("user_id", "day").distinct(), "user_id")
+    return same_user.where(F.col("day").between(utc_date("first_ts") - 1, utc_date("last_ts") + 1))
+
+
 def load_spells(warehouse: Warehouse, log: DataFrame, batch_id: int) -> None:
     """Let the plays that no earlier batch held start, extend or join the stored spells."""
-    history = History(warehouse, "counted_plays", "user_id string, ts bigint")
-    plays = user_plays(log).select("user_id", "ts", utc_date("ts").alias("day")).distinct()
-    # Plays in a slot as long as the gap belong to one spell, so an aggregation reduces even the busiest user.
-    pieces = (
-        plays.join(history.earlier(plays, batch_id), ["user_id", "ts"], "left_anti")
-        .groupBy("user_id", floor_div("ts", SPELL_GAP_MS).alias("slot"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("plays"), F.max("day").alias("last_day"))
-        .drop("slot")
-    )
+    delivered = user_plays(log).select("user_id", "ts", utc_date("ts").alias("day"))
+    plays = History(warehouse, COUNTED_PLAYS, batch_id).record_unseen(delivered, ["user_id", "ts"])
+    spells = MergeTable(warehouse, SPELLS)
 
-    def near_pieces(stored: DataFrame) -> DataFrame:
-        active = plays.select("user_id", "day").distinct()
-        recent = stored.where(F.col("last_day") >= F.date_sub(F.lit(plays.agg(F.min("day")).first()[0]), 1))
-        near = recent.join(active, "user_id").where(F.col("day").between(utc_date("first_ts") - 1, F.col("last_day") + 1))
-        return near.drop("day").unionByName(pieces)
+    def locate() -> set[str]:
+        return spells.folders_of(_spells_near(spells.read(), plays).select("last_week").union(plays.select("week")))
 
-    spells = MergeTable(warehouse, SPELLS)
-    together(
-        warehouse.spark,
-        lambda: spells.change(near_pieces, lambda stored: _join_spells(stored.unionByName(pieces)), batch_id),
-        lambda: history.record(plays, batch_id),
-    )
+    spells.change(locate, lambda stored: _join_spells(stored.unionByName(_spell_pieces(plays))), batch_id)
 
 
 def stream_listening_spells(
@@ -106,5 +110,8 @@ def stream_listening_spells(
     warehouse = Warehouse(spark, target)
     follow(LISTEN_LOG, source, ["user_id", "ts", "page"], warehouse, SPELLS.name, load_spells, files_per_batch, interval)
     return warehouse.read_or_empty(SPELLS).select(
-        "user_id", from_epoch_millis("first_ts").alias("started_at"), from_epoch_millis("last_ts").alias("ended_at"), "plays"
+        "user_id",
+        from_epoch_millis("first_ts").alias("started_at"),
+        from_epoch_millis("last_ts").alias("ended_at"),
+        "plays",
     )

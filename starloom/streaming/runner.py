@@ -1,15 +1,13 @@
-"""Following a feed batch by batch, and remembering what earlier batches held."""
+"""Following a feed batch by batch."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.functions.times import week_start
 from starloom.sources.feed import Feed
 from starloom.storage import files
-from starloom.storage.scratch import cached
-from starloom.storage.tables import Table, Warehouse
+from starloom.storage.scratch import short_lived_scratch
+from starloom.storage.tables import Warehouse
 
 LoadBatch = Callable[[Warehouse, DataFrame, int], None]
 
@@ -34,8 +32,8 @@ def follow(
     stream, finish = feed.stream(warehouse.spark, reader, source, columns)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(finish(batch)) as rows:
-            load_batch(warehouse, rows, batch_id)
+        with short_lived_scratch(warehouse.spark):
+            load_batch(warehouse, finish(batch), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = files.join(warehouse.root, "_checkpoints", name)
@@ -44,24 +42,3 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-class History:
-    """What each batch held, by event ``day``. A batch writes folders of its own, so replaying it doubles nothing."""
-
-    def __init__(self, warehouse: Warehouse, name: str, columns: str):
-        self.warehouse = warehouse
-        self.table = Table(name, f"{columns}, day date, week date, batch_id bigint", ("week", "batch_id"), ("day",))
-
-    def earlier(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that earlier batches held for the days which this batch touches."""
-        if not self.warehouse.has_data(self.table):
-            return batch.limit(0)
-        touched = batch.select("day", week_start("day").alias("week")).distinct().collect()
-        near = F.col("week").isin({row.week for row in touched}) & F.col("day").isin({row.day for row in touched})
-        return self.warehouse.read(self.table).where(near & (F.col("batch_id") < batch_id)).select(*batch.columns)
-
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Remember a batch."""
-        placed = batch.withColumns({"week": week_start("day"), "batch_id": F.lit(batch_id)})
-        self.warehouse.overwrite_partitions(self.table, placed)

@@ -3,46 +3,67 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.times import from_epoch_millis, utc_date
 from starloom.operators.survivors import first_per_key
 from starloom.plans.plays import split_plays
 from starloom.plans.star import model
-from starloom.plans.star.matching import CATALOG_KEY, MatchRule, match_catalog
+from starloom.plans.star.matching import CATALOG_KEY, PLAY_KEY, MatchRule, match_catalog
 from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS, LISTEN_LOG, SONG_CATALOG
 from starloom.steps import together
 from starloom.storage.merging import HashedTable, MergeTable
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, Warehouse
+from starloom.streaming.history import History, history_table
 from starloom.streaming.runner import follow
 
-SONGPLAYS = Table(
+SONGPLAYS = history_table(
     "songplays",
     "session_id bigint, start_time timestamp_ntz, user_id bigint, level string, song_id string, artist_id string, "
-    f"location string, user_agent string, {ARRIVAL_COLUMNS}, day date",
-    ("day",),
+    f"location string, user_agent string, {ARRIVAL_COLUMNS}",
 )
 REJECTED_PLAYS = Table("rejected_plays", f"{model.REJECTED_PLAYS.columns}, batch_id bigint", ("batch_id",))
 
+_EVENT_KEY = ["start_time", "session_id"]
 _EVENT_PLACE = f"struct<ts bigint, {ARRIVAL_COLUMNS}>"
 USERS = Table("users", f"{model.USERS.columns}, first_place {_EVENT_PLACE}, last_place {_EVENT_PLACE}")
 
 
 def song_lookup(catalog: DataFrame) -> DataFrame:
     """The first catalogue row for each title, artist and duration."""
-    return first_per_key(catalog.select(*CATALOG_KEY, "source_file", "song_id", "artist_id"), CATALOG_KEY, ["source_file"])
+    entries = catalog.select(*CATALOG_KEY, "source_file", "song_id", "artist_id")
+    return first_per_key(entries, CATALOG_KEY, ["source_file"]).drop("source_file")
+
+
+def _add_first_lines(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
+    """Append the events that are new. Stored folders are rewritten only if files came out of order.
+
+    In that case an event's first line is appended, and the later line that stood for it is taken out.
+    """
+    fact = MergeTable(warehouse, SONGPLAYS)
+    fact.recover()
+    history = History(warehouse, SONGPLAYS, batch_id)
+    earlier = history.earlier(lines)
+    stored_lines = earlier.select(*_EVENT_KEY, F.struct(*ARRIVAL).alias("stored_line"))
+    compared = first_per_key(lines, _EVENT_KEY, ARRIVAL).join(stored_lines, _EVENT_KEY, "left")
+    added = history.record(compared.where(F.isnull("stored_line") | (F.struct(*ARRIVAL) < F.col("stored_line"))))
+    fact.change(
+        lambda: fact.folders_of(earlier.join(added, _EVENT_KEY, "left_semi")),
+        lambda stored: stored.join(added, _EVENT_KEY, "left_anti"),
+        batch_id,
+    )
 
 
 def load_songplays(warehouse: Warehouse, log: DataFrame, batch_id: int, songs: DataFrame) -> None:
-    """Merge a batch's plays into the fact, where the first line of each session and time stands for the event."""
+    """Add a batch's plays to the fact, where the first line of each session and time stands for the event."""
     plays, unusable = split_plays(log, "session_id")
-    facts = match_catalog(plays, songs, MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True).withColumns(
-        {"start_time": from_epoch_millis("ts"), "day": utc_date("ts")}
-    )
-    first_lines = partial(first_per_key, keys=["start_time", "session_id"], order=ARRIVAL)
+    narrow = plays.select(*ARRIVAL, *model.PLAY_DETAILS, *PLAY_KEY)
+    matched = match_catalog(narrow, songs, MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True)
+    lines = matched.withColumns({"start_time": from_epoch_millis("ts"), "day": utc_date("ts")}).drop("ts", *PLAY_KEY)
     together(
         warehouse.spark,
-        lambda: MergeTable(warehouse, SONGPLAYS).merge(facts, first_lines, batch_id),
+        lambda: _add_first_lines(warehouse, lines, batch_id),
         lambda: warehouse.overwrite_partition(REJECTED_PLAYS, unusable, batch_id=batch_id),
     )
 
@@ -58,7 +79,7 @@ def stream_songplays_load(
     warehouse = Warehouse(spark, target)
     load = partial(load_songplays, songs=materialize(song_lookup(SONG_CATALOG.read(spark, source))))
     follow(LISTEN_LOG, source, ["*"], warehouse, SONGPLAYS.name, load, files_per_batch, interval)
-    return warehouse.read_or_empty(SONGPLAYS).drop(*ARRIVAL, "day")
+    return warehouse.read_or_empty(SONGPLAYS).drop(*ARRIVAL, "day", *SONGPLAYS.partition_by)
 
 
 def load_users(warehouse: Warehouse, log: DataFrame, batch_id: int) -> None:

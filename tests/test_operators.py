@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.frames import literal_frame
 from starloom.operators.checks import Check, QualityError, enforce, require_balance, run_checks
+from starloom.operators.components import connected_components
 from starloom.operators.correlation import correlate_series
-from starloom.operators.graphs import connected_components
 from starloom.operators.joins import salted_join, skew_join
 from starloom.operators.near_match import join_within_distance
 from starloom.operators.numbering import with_dense_ids
@@ -69,11 +69,12 @@ def test_timeline_equals_one_window(as_if_large, random, cut):
     rows = literal_frame(as_if_large, values, "key string, at int, n int, value int")
     keys, order = ["key"], ["at", "n"]
     timeline = Timeline.balanced(rows, keys, order) if cut == "balanced" else Timeline.by_period(rows, keys, order, F.expr("at DIV 70"))
-    sliced = timeline.with_previous("a", "n").with_next("b", "n").with_running_sum("c", "value").with_running_max("d", "value")
+    sliced = timeline.with_next("b", "n").with_running_sum("c", "value").with_running_max("d", "value").frame()
+    linked = Timeline.linked(rows, keys, order).frame().selectExpr("n", "previous.n AS a")
     whole = Window.partitionBy(*keys).orderBy(*order)
     plain = (F.lag("n"), F.lead("n"), F.sum("value"), F.max("value"))
     expected = rows.select("n", *(column.over(whole) for column in plain))
-    assert_same_rows(rows_of(sliced.frame().selectExpr("n", "a.n AS a", "b.n AS b", "c", "d")), rows_of(expected))
+    assert_same_rows(rows_of(sliced.join(linked, "n").selectExpr("n", "a", "b.n AS b", "c", "d")), rows_of(expected))
 
 
 def test_balanced_timeline_cuts_a_single_instant_into_small_slices(as_if_large):

@@ -14,7 +14,7 @@ from starloom.plans.mart.prices import price_fact_load, price_history_prepare
 from starloom.plans.staging.documents import stage_log_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
 from starloom.sources.crypto import BAR_VALUES
-from starloom.sources.json_fields import Field, explode_keys
+from starloom.sources.json_fields import Field, count_keys
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
 from tests.rows import as_json, deliver, land, play
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
@@ -114,7 +114,7 @@ def test_whole_numbers_are_exact_to_64_bits(spark, source):
 
 def test_a_repeated_key_is_discovered_once(spark):
     lines = literal_frame(spark, [('{"a": 1, "a": 2, "b": {"c": 1, "c": 2}, "t": "true"}',)], "line string")
-    assert rows_of(explode_keys(lines, "line"), "field_name", "json_type") == [("a", "number"), ("b", "object"), ("t", "string")]
+    assert rows_of(count_keys(lines, "line")) == [("a", "number", 1), ("b", "object", 1), ("t", "string", 1)]
 
 
 def test_price_csv_is_staged_by_position(spark, source):
