@@ -63,8 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=plain)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **_option(parameter))
-        command.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, **_option(parameter))
+        command.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     return parser
 

@@ -15,6 +15,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """The value itself, as a column of its own that the optimizer treats as given.
+
+    Otherwise a later filter is moved in front of the projection, and repeats the whole expression at each use.
+    """
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starloom import settings
 from starloom.storage.scratch import materialize
 
+_RESULT_COLUMNS = "a string, b string, common bigint, correlation double"
+
 
 def correlate_series(points: DataFrame, min_common: int, series_per_block: int = 128) -> DataFrame:
     """Pearson correlations of every two ``series`` (text) over the ``day`` numbers on which both have a ``value``.
@@ -22,7 +24,8 @@ def correlate_series(points: DataFrame, min_common: int, series_per_block: int =
     series = materialize(points.groupBy("series").agg(F.collect_list(F.struct("day", "value")).alias("points")))
     blocks = max(math.ceil(series.count() / series_per_block), 1)
     tiles = (
-        series.selectExpr("*", f"pmod(xxhash64(series), {blocks}) AS block", f"explode(sequence(0, {blocks - 1})) AS other")
+        series.withColumn("block", F.pmod(F.xxhash64("series"), F.lit(blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .selectExpr("series", "points", "block", "least(block, other) AS low", "greatest(block, other) AS high")
         .repartition(min(blocks * (blocks + 1) // 2, settings.shuffle_partitions(spark)), "low", "high")
     )
@@ -52,4 +55,4 @@ def correlate_series(points: DataFrame, min_common: int, series_per_block: int =
         columns = [names.take(a), names.take(b), counts[a, b].astype("int64"), pa.array(matrix[a, b], from_pandas=True)]
         return pa.table(columns, names=["a", "b", "common", "correlation"])
 
-    return tiles.groupBy("low", "high").applyInArrow(correlate_tile, "a string, b string, common bigint, correlation double")
+    return tiles.groupBy("low", "high").applyInArrow(correlate_tile, _RESULT_COLUMNS)

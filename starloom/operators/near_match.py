@@ -20,15 +20,17 @@ def join_within_distance(
     pieces = max_distance + 1
     own_pieces = [_signature(block, entry_text, pieces, piece) for piece in range(pieces)]
     sought_pieces = [_signature(block, probe_text, pieces, *place) for place in _places(max_distance)]
-    indexed = entries.where(F.isnotnull(entry_text)).selectExpr("*", f"explode(array({', '.join(own_pieces)})) AS _piece")
-    seeking = probes.where(F.isnotnull(probe_text)).selectExpr(
-        "*", f"explode(array_distinct(array({', '.join(sought_pieces)}))) AS _piece"
-    )
+    indexed = _by_piece(entries.where(F.isnotnull(entry_text)), own_pieces)
+    seeking = _by_piece(probes.where(F.isnotnull(probe_text)), sought_pieces)
     candidates = skew_join(seeking, indexed.withColumnRenamed(block, "_block"), ["_piece"])
     measured = candidates.withColumn("distance", F.levenshtein(probe_text, entry_text, max_distance))
     return measured.where((F.col(block) == F.col("_block")) & (F.col("distance") >= 0)).drop("_piece", "_block")
 
 
+def _by_piece(rows: DataFrame, signatures: list[str]) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array_distinct(array({', '.join(signatures)}))) AS _piece")
+
+
 def _places(max_distance: int) -> Iterator[tuple[int, int, int]]:
     """Each piece, by how much the probe may be longer than the entry, and how far the piece may have moved."""
     for piece in range(max_distance + 1):

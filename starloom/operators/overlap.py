@@ -34,7 +34,7 @@ def most_similar(memberships: DataFrame, k: int, small_group: int = 128) -> Data
         pairs = _LargeGroups(materialize(skew_join(members, large, ["group"]))).add_to(small_pairs, k)
 
     scored = pairs.where(F.col("shared") >= MIN_SHARED).withColumn("jaccard", F.expr("shared / (sizes - shared)"))
-    both_ways = scored.selectExpr("inline(array(struct(a AS id, b AS other_id), struct(b AS id, a AS other_id)))", "shared", "jaccard")
+    both_ways = scored.selectExpr("stack(2, a, b, b, a) AS (id, other_id)", "shared", "jaccard")
     best = materialize(top_per_group(both_ways, ["id"], [F.desc("jaccard"), "other_id"], k, "rank"))
     named = skew_join(best, items.selectExpr("id AS other_id", "item AS other"), ["other_id"]).join(items, "id")
     return named.select("item", "rank", "other", "shared", "jaccard")
@@ -65,7 +65,8 @@ class _LargeGroups:
         largest = F.max(F.struct("crowd", "group"))
         self.items = materialize(members.groupBy("id", "size").agg(profile.alias("profile"), largest.alias("largest")))
         placed = skew_join(members.select("id", "group"), self.items, ["id"])
-        self.groups = materialize(placed.selectExpr("profile", "group", "group = largest.group AS is_largest").distinct())
+        groups = placed.selectExpr("profile", "group", "group = largest.group AS is_largest")
+        self.groups = materialize(groups.distinct())
         lesser = self.groups.where("NOT is_largest")
         met = salted_join(
             lesser.selectExpr("group", "profile AS profile_a"),
@@ -80,7 +81,8 @@ class _LargeGroups:
         candidates = small_pairs.unionByName(self._best_strangers(k))
         pairs = materialize(candidates.groupBy("a", "b", "sizes").agg(F.max("shared").alias("shared")))
         for side in "ab":
-            profiles = self.items.selectExpr(f"id AS {side}", f"profile AS profile_{side}", f"largest AS largest_{side}")
+            names = (f"id AS {side}", f"profile AS profile_{side}", f"largest AS largest_{side}")
+            profiles = self.items.selectExpr(*names)
             pairs = skew_join(pairs, profiles, [side], "left")
         pairs = skew_join(pairs, self.overlaps, ["profile_a", "profile_b"], "left").withColumns(
             {
@@ -98,7 +100,8 @@ class _LargeGroups:
         smallest = top_per_group(self.items, ["profile"], ["size", "id"], k + 1, "rank")
         partners = materialize(smallest.selectExpr("profile AS profile_b", "id AS other_id", "size AS other_size"))
         offers = skew_join(self.overlaps, partners, ["profile_b"])
-        paired = salted_join(self.items.withColumnRenamed("profile", "profile_a"), offers, ["profile_a"], lane_rows=_PROFILES_PER_LANE)
+        seekers = self.items.withColumnRenamed("profile", "profile_a")
+        paired = salted_join(seekers, offers, ["profile_a"], lane_rows=_PROFILES_PER_LANE)
         return paired.where("id <> other_id").selectExpr(
             "least(id, other_id) AS a", "greatest(id, other_id) AS b", "size + other_size AS sizes", "0L AS shared"
         )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import settings
+from starloom.functions import computed_once
 
 SLICE = "_slice"
 
@@ -40,7 +41,7 @@ class Cuts:
             further = f"{SLICE} + {1 << bit}"
             step = f"if(try_element_at(_cuts, {further}) < _place, {further}, {SLICE})"
             searched = searched.withColumn(SLICE, F.expr(step))
-        return searched.drop("_cuts", "_place")
+        return searched.drop("_cuts", "_place").withColumn(SLICE, computed_once(SLICE))
 
     def rows_before_slices(self) -> DataFrame:
         """Each cut as a row, with the number of the slice that begins right after it."""

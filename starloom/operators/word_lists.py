@@ -8,8 +8,10 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starloom import settings
+from starloom.functions import computed_once
 from starloom.functions.text import words
 from starloom.operators.joins import skew_join
 from starloom.storage.scratch import materialize
@@ -57,7 +59,8 @@ def _join_polar_words(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         .agg(F.count_if("is_positive").alias("_positive"), F.count_if(~F.col("is_positive")).alias("_negative"))
     )
     languages = lexicon.select("lang", F.lit(0).alias("_none")).distinct()
-    counted = skew_join(skew_join(keyed, languages, ["lang"], "left"), materialize(counts), ["lang", "_text_key"], "left")
+    supported = skew_join(keyed, languages, ["lang"], "left")
+    counted = skew_join(supported, materialize(counts), ["lang", "_text_key"], "left")
     return counted.select(
         *texts.columns,
         F.coalesce("_positive", "_none").cast("int").alias("positive_words"),
@@ -71,27 +74,37 @@ def match_terms(texts: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     Returns the unique ``key`` with last_term, first_term and term_count. A term listed twice counts once.
     """
     listing = F.struct("term_no", "term")
-    needles = terms.groupBy(F.lower("term").alias("needle")).agg(F.min(listing).alias("first"), F.max(listing).alias("last"))
+    ends = (F.min(listing).alias("first"), F.max(listing).alias("last"))
+    needles = terms.groupBy(F.lower("term").alias("needle")).agg(*ends)
     haystacks = texts.where(F.isnotnull("text")).select(key, F.lower("text").alias("haystack"))
-    short = _short_list(needles.select(F.to_json(F.struct("*"))))
+    listed = _as_constant(needles)
+    found = _join_terms(materialize(haystacks), needles, key) if listed is None else _scan_terms(haystacks, listed, key)
+    return found.selectExpr(key, "last.term AS last_term", "first.term AS first_term", "int(terms) AS term_count")
+
+
+def _as_constant(entries: DataFrame) -> Column | None:
+    """A short list as one array of structs; None for a long one."""
+    short = _short_list(entries.select(F.to_json(F.struct("*"))))
     if short is None:
-        found = _join_terms(materialize(haystacks), needles).groupBy(key)
-        summary = found.agg(F.max("last").alias("last"), F.min("first").alias("first"), F.count("*").alias("terms"))
-    else:
-        listed = F.from_json(F.lit(f"[{','.join(entry for (entry,) in short)}]"), f"array<{needles.schema.simpleString()}>")
-        # Exploding one value keeps the optimizer from lower-casing the text again for every term.
-        once = haystacks.withColumn("haystack", F.explode(F.array("haystack")))
-        matches = F.filter(listed, lambda term: F.contains("haystack", term["needle"]))
-        found = once.select(key, F.explode(F.array(matches)).alias("found")).where("size(found) > 0")
-        summary = found.selectExpr(key, "array_max(found.last) AS last", "array_min(found.first) AS first", "size(found) AS terms")
-    return summary.selectExpr(key, "last.term AS last_term", "first.term AS first_term", "CAST(terms AS INT) AS term_count")
-
-
-def _join_terms(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
+        return None
+    return F.from_json(F.lit(f"[{','.join(entry for (entry,) in short)}]"), ArrayType(entries.schema))
+
+
+def _scan_terms(haystacks: DataFrame, needles: Column, key: str) -> DataFrame:
+    """Try every term on every text."""
+    once = haystacks.withColumn("haystack", computed_once("haystack"))
+    matches = F.filter(needles, lambda term: F.contains("haystack", term["needle"]))
+    found = once.select(key, computed_once(matches).alias("found")).where("size(found) > 0")
+    ends = ("array_max(found.last) AS last", "array_min(found.first) AS first")
+    return found.selectExpr(key, *ends, "size(found) AS terms")
+
+
+def _join_terms(haystacks: DataFrame, needles: DataFrame, key: str) -> DataFrame:
     """Find terms by their first few characters among each text's short substrings, then confirm them whole."""
     anchored = materialize(needles.withColumn("anchor", F.substring("needle", 1, _ANCHOR_LENGTH)))
     lengths = [length for (length,) in anchored.select(F.length("anchor")).distinct().collect()]
     substrings = [F.regexp_extract_all("haystack", F.lit(rf"(?s)(?=(.{{{length}}}))"), 1) for length in lengths or [0]]
-    (key,) = set(haystacks.columns) - {"haystack"}
     anchors = haystacks.select(key, F.explode(F.array_distinct(F.concat(*substrings))).alias("anchor"))
-    return skew_join(anchors, anchored, ["anchor"]).join(haystacks, key).where(F.contains("haystack", "needle"))
+    found = skew_join(anchors, anchored, ["anchor"]).join(haystacks, key).where(F.contains("haystack", "needle"))
+    ends = (F.max("last").alias("last"), F.min("first").alias("first"))
+    return found.groupBy(key).agg(*ends, F.count("*").alias("terms"))

@@ -36,13 +36,17 @@ def upgrade_funnel(spark: SparkSession, source: str) -> DataFrame:
         return materialize(visits.groupBy("user_id", "week_start", "started_at").agg(F.min("ts").alias("reached_at")))
 
     started = steps.where(is_play()).select(
-        "user_id", week_start(utc_date("ts")).alias("week_start"), F.col("ts").alias("started_at"), F.col("ts").alias("reached_at")
+        "user_id",
+        week_start(utc_date("ts")).alias("week_start"),
+        F.col("ts").alias("started_at"),
+        F.col("ts").alias("reached_at"),
     )
     saw_upgrade = advance(started, UPGRADE_PAGE)
     upgraded = advance(saw_upgrade, SUBMIT_UPGRADE_PAGE)
 
     stages = {"free_listeners": started, "saw_upgrade": saw_upgrade, "upgraded": upgraded}
-    counts = tagged_union("stage", stages).groupBy("week_start").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
+    users_per_stage = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
+    counts = tagged_union("stage", stages).groupBy("week_start").agg(*users_per_stage)
     waits = upgraded.select("week_start", ((F.col("reached_at") - F.col("started_at")) / HOUR_MS).alias("hours"))
     medians = exact_median(waits, ["week_start"], "hours").withColumnRenamed("median", "median_hours")
     return counts.join(medians, "week_start", "left")
@@ -70,7 +74,8 @@ def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
     longest = max(_ACTIVE_SPANS)
     days = user_events(LISTEN_LOG.read(spark, source)).select("user_id", utc_date("ts").alias("day")).distinct()
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
-    tallies = days.withColumn("stays_latest", F.least(until_next, F.lit(longest))).groupBy("day", "stays_latest").count()
+    stays = days.withColumn("stays_latest", F.least(until_next, F.lit(longest)))
+    tallies = stays.groupBy("day", "stays_latest").count()
     return (
         tallies.withColumn("age", F.expr("explode(sequence(0, stays_latest - 1))"))
         .groupBy(F.date_add("day", "age").alias("activity_date"))

@@ -96,7 +96,7 @@ def approx_heavy_songs(spark: SparkSession, source: str, min_share: float = 0.00
         f"approx_top_k(concat(lpad(length(artist), 10, '0'), artist, song), {most_reported}, {tracked}) AS top",
         "count(*) AS total_plays",
     )
-    heavy = sketched.selectExpr("inline(top)", "total_plays").where(F.col("count") >= F.col("total_plays") * reported_share)
+    heavy = sketched.selectExpr("inline(top)", "total_plays").where(f"count >= total_plays * {reported_share}D")
     return heavy.withColumn("cut", F.expr("int(left(item, 10))")).selectExpr(
         "substr(item, 11, cut) AS artist", "substr(item, 11 + cut) AS song", "count AS estimated_plays", "total_plays"
     )

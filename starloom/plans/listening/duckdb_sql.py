@@ -6,7 +6,8 @@ _LISTENERS = "count(DISTINCT nullif(user_id, '')) AS listeners"
 _NAMED_PLAYS = f"(SELECT * FROM {PLAYS} WHERE artist IS NOT NULL AND song IS NOT NULL)"
 
 TOP_SONGS_WEEKLY = f"""
-SELECT week_start, (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, artist, song))::INT AS chart_position,
+SELECT week_start,
+    (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, artist, song))::INT AS chart_position,
     artist, song, plays, listeners
 FROM (
     SELECT date_trunc('week', epoch_ms(ts))::DATE AS week_start, artist, song, count(*) AS plays, {_LISTENERS}

@@ -42,7 +42,8 @@ def price_hourly_filled(spark: SparkSession, source: str) -> DataFrame:
     filled = (
         traded.withColumn("idle", F.coalesce(until_next - 1, F.lit(0)))
         .withColumn("stretch", F.expr(f"explode(sequence(0, idle, {_HOURS_PER_STRETCH}))"))
-        .withColumn("hours_stale", F.expr(f"explode(sequence(stretch, least(stretch + {_HOURS_PER_STRETCH - 1}, idle)))"))
+        .withColumn("stretch_end", F.least(F.col("stretch") + (_HOURS_PER_STRETCH - 1), "idle"))
+        .withColumn("hours_stale", F.explode(F.sequence("stretch", "stretch_end")))
     )
     return filled.select(
         "currency_name",

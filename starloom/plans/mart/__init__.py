@@ -1 +1 @@
-"""The crypto mart: minute prices, coin listings and tweets, prepared and loaded into three facts and five dimensions."""
+"""The crypto mart: minute prices, coin listings and tweets, loaded into three facts and five dimensions."""

@@ -30,7 +30,8 @@ PREPARED_PRICES = Table(PRICE_BARS.raw.folder, f"{BAR_COLUMNS}, pair string", ("
 PRICE_FACT = Table("crypto_historical_info_fact_table", f"crypto_id bigint, {BAR_COLUMNS}")
 BITCOIN_PRICES = Table("bitcoin_historical_price", BAR_COLUMNS, sort_by=("price_timestamp",))
 PRICE_TIMES = Table(
-    "crypto_price_timestamp", "price_timestamp timestamp_ntz, hours int, day int, week int, month int, year int, weekday int"
+    "crypto_price_timestamp",
+    "price_timestamp timestamp_ntz, hours int, day int, week int, month int, year int, weekday int",
 )
 
 
@@ -57,9 +58,13 @@ def price_fact_rows(bars: DataFrame, first_id: int = 0) -> DataFrame:
     return with_dense_ids(bars.where("price_timestamp IS NOT NULL").drop("line_no"), "crypto_id", first_id)
 
 
+def _timed_bars_of(bars: DataFrame, pair: str) -> DataFrame:
+    return bars.where((F.col("currency_name") == pair) & F.isnotnull("price_timestamp"))
+
+
 def single_pair_rows(bars: DataFrame, pair: str = BITCOIN_PAIR) -> DataFrame:
     """The distinct timed bars of one pair."""
-    return BITCOIN_PRICES.by_name(bars.where((F.col("currency_name") == pair) & F.isnotnull("price_timestamp"))).distinct()
+    return BITCOIN_PRICES.by_name(_timed_bars_of(bars, pair)).distinct()
 
 
 def price_time_rows(bars: DataFrame) -> DataFrame:
@@ -83,7 +88,9 @@ def price_fact_load(spark: SparkSession, source: str, target: str | None = None)
     return warehouse.read(PRICE_FACT)
 
 
-def bitcoin_price_history(spark: SparkSession, source: str, target: str | None = None, after: Moment = "2019-01-01") -> DataFrame:
+def bitcoin_price_history(
+    spark: SparkSession, source: str, target: str | None = None, after: Moment = "2019-01-01"
+) -> DataFrame:
     """Store all distinct bitcoin bars, and return those that are later than ``after``."""
     stored = Warehouse(spark, target).refresh(BITCOIN_PRICES, single_pair_rows(PRICE_BARS.read(spark, source)))
     return stored.where(F.col("price_timestamp") > time_literal(after))
@@ -96,6 +103,7 @@ def price_time_dim(spark: SparkSession, source: str, target: str | None = None)
 
 def price_history_preview(spark: SparkSession, source: str, pair: str = "ethusd", rows: int = 100) -> DataFrame:
     """Show the earliest bars of one pair as they were delivered, repeats and corrections included."""
-    bars = PRICE_BARS.read(spark, source).where((F.col("currency_name") == pair) & F.isnotnull("price_timestamp"))
+    bars = _timed_bars_of(PRICE_BARS.read(spark, source), pair)
     earliest = bars.orderBy("price_timestamp", "line_no").limit(rows)
-    return earliest.select("currency_name", "price_timestamp", "price_close", "price_high", "price_low", "price_open", "volume")
+    values = ("price_close", "price_high", "price_low", "price_open", "volume")
+    return earliest.select("currency_name", "price_timestamp", *values)

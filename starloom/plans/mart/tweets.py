@@ -41,7 +41,9 @@ _TWEET_COLUMNS = (
     f"tweet_id string, {_AUTHOR_COLUMNS}, text string, likes bigint, retweets bigint, "
     "tweet_date {date_type}, tweet_location string, source string, sentiment string, search_term string"
 )
-TWEET_DOCUMENTS = Table("tweet_documents", f"{_TWEET_COLUMNS.format(date_type='string')}, hit_id bigint", file_format=JSON)
+TWEET_DOCUMENTS = Table(
+    "tweet_documents", f"{_TWEET_COLUMNS.format(date_type='string')}, hit_id bigint", file_format=JSON
+)
 STAGED_TWEETS = Table("staged_tweets", _TWEET_COLUMNS.format(date_type="timestamp_ntz"))
 TWEET_FACT = Table("crypto_tweet_fact_table", STAGED_TWEETS.columns)
 TWEET_USERS = Table("crypto_tweet_users", f"{_AUTHOR_COLUMNS.format(date_type='timestamp_ntz')}, source string")

@@ -49,13 +49,16 @@ def fit_forecast(history: DataFrame) -> Column:
     """The expression that predicts a day's range; the mean of the last month if there is too little to fit."""
     if history.count() < _MIN_TRAINING_DAYS:
         return F.col("usual_range")
-    examples = history.select(array_to_vector(F.col("features")).alias("features"), F.sqrt("actual_range").alias("label"))
+    examples = history.withColumns({"features": array_to_vector(F.col("features")), "label": F.sqrt("actual_range")})
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    root = sum((F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    root = sum(terms, F.lit(model.intercept))
     return F.greatest(root, F.lit(0.0)) ** 2
 
 
-def price_range_forecast(spark: SparkSession, source: str, target: str | None = None, cutoff: Moment = "2019-01-15") -> DataFrame:
+def price_range_forecast(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: Moment = "2019-01-15"
+) -> DataFrame:
     """Forecast each pair's daily log range from the cut-off on, with one model fitted on all pairs before it.
 
     The report compares its mean absolute error with that of repeating the previous day.

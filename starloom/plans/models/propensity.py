@@ -1,5 +1,7 @@
 """Which free users are likely to subscribe next month."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +36,8 @@ def free_users_at(log: DataFrame, month: Moment) -> DataFrame:
             (F.count_if(~past & (F.col("page") == SUBMIT_UPGRADE_PAGE)) > 0).alias("upgraded"),
         )
     )
-    features = F.expr(
-        f"array(ln(events), log1p(visits), sqrt(visits / (events + 10)), log1p(({start} - double(last_seen)) / {DAY_MS}))"
-    )
+    idle_days = f"({start} - double(last_seen)) / {DAY_MS}"
+    features = F.expr(f"array(ln(events), log1p(visits), sqrt(visits / (events + 10)), log1p({idle_days}))")
     return materialize(users.where("level = 'free'").select("user_id", "upgraded", features.alias("features")))
 
 
@@ -47,12 +48,14 @@ def with_probability(users: DataFrame, examples: DataFrame) -> DataFrame:
         return users.withColumn("probability", F.lit((upgraded + 1) / (total + 2)))
     inputs = {"features": array_to_vector(F.col("features")), "label": F.col("upgraded").cast("double")}
     model = LogisticRegression(regParam=0.05, maxIter=15).fit(examples.withColumns(inputs))
-    return model.transform(users.withColumns(inputs)).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    scored = model.transform(users.withColumns(inputs))
+    return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
     """The exact chance that a user who upgraded scores above one who didn't, ties counting half."""
-    tallies = scored.groupBy("probability").agg(F.expr("count_if(upgraded) AS yes"), F.expr("count_if(NOT upgraded) AS no"))
+    outcomes = (F.expr("count_if(upgraded) AS yes"), F.expr("count_if(NOT upgraded) AS no"))
+    tallies = scored.groupBy("probability").agg(*outcomes)
     timeline = Timeline.by_period(tallies, [], ["probability"], F.floor(F.col("probability") * 100_000))
     return timeline.with_running_sum("no_up_to", "no").frame().selectExpr(
         "coalesce(sum(yes + no), 0) AS users",
@@ -61,13 +64,16 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_propensity(spark: SparkSession, source: str, target: str | None = None, month: Moment = "2019-01-01") -> DataFrame:
+def upgrade_propensity(
+    spark: SparkSession, source: str, target: str | None = None, month: Moment = "2019-01-01"
+) -> DataFrame:
     """Predict which of the users who are free when ``month`` begins will subscribe in it, beside what they did.
 
     The model learns the same question one month earlier, so nothing from ``month`` on affects a probability.
     """
     log = LISTEN_LOG.read(spark, source)
-    users, examples = together(spark, lambda: free_users_at(log, month), lambda: free_users_at(log, add_months(month, -1)))
+    months = (month, add_months(month, -1))
+    users, examples = together(spark, *(partial(free_users_at, log, start) for start in months))
     scored = with_probability(users, examples).select("user_id", "probability", "upgraded")
     publish_report(Warehouse(spark, target), REPORT, area_under_roc(scored))
     return scored

@@ -95,6 +95,6 @@ def artist_recommendations(
     is_past = F.col("ts") < to_millis(cutoff)
     picked = recommend(plays.where(is_past), picks)
     hits = picked.join(plays.where(~is_past).select("user_id", "artist").distinct(), ["user_id", "artist"])
-    figures = hits.selectExpr("count_if(method = 'model') AS model_hits", "count_if(method = 'baseline') AS baseline_hits")
+    figures = hits.selectExpr(*(f"count_if(method = '{method}') AS {method}_hits" for method in ("model", "baseline")))
     publish_report(Warehouse(spark, target), REPORT, figures)
     return picked.where("method = 'model'").drop("method")

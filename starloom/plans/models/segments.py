@@ -16,7 +16,9 @@ from starloom.storage.scratch import cached, materialize
 from starloom.storage.tables import Table, Warehouse
 
 HABITS = ("log_plays", "variety", "paid_share", "evening_share")
-REPORT = Table("listener_segments_report", "segment int, users bigint, " + ", ".join(f"{name} double" for name in HABITS))
+REPORT = Table(
+    "listener_segments_report", "segment int, users bigint, " + ", ".join(f"{name} double" for name in HABITS)
+)
 
 _EVENING_FROM_HOUR = 18
 # A habit that varies less than this differs between users by floating-point error alone.
@@ -52,6 +54,7 @@ def listener_segments(
 ) -> DataFrame:
     """Give every listener their habits and a segment, and report each segment's size and mean habits."""
     segmented = with_segments(materialize(listening_habits(LISTEN_LOG.read(spark, source))), segments, starts)
-    figures = segmented.groupBy("segment").agg(F.count("*").alias("users"), *(F.avg(name).alias(name) for name in HABITS))
+    mean_habits = (F.avg(name).alias(name) for name in HABITS)
+    figures = segmented.groupBy("segment").agg(F.count("*").alias("users"), *mean_habits)
     publish_report(Warehouse(spark, target), REPORT, figures)
     return segmented

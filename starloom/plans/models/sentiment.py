@@ -58,7 +58,8 @@ def tweet_sentiment_model(spark: SparkSession, source: str, target: str | None =
     """
     warehouse = Warehouse(spark, target)
     labels = TWEET_LABELS.read(spark, source).withColumnRenamed("id_str", "tweet_id")
-    data_split = F.expr("CASE WHEN sentiment IS NULL THEN 'unlabelled' WHEN right(tweet_id, 1) IN ('0', '5') THEN 'test' ELSE 'train' END")
+    is_held_out = F.expr("right(tweet_id, 1) IN ('0', '5')")
+    data_split = F.when(F.isnull("sentiment"), "unlabelled").when(is_held_out, "test").otherwise("train")
     latest = latest_hits(TWEET_HITS.read(spark, source), "text", "lang")
     tweets = materialize(latest.join(labels, "tweet_id", "left").withColumn("data_split", data_split))
 

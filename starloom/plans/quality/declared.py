@@ -20,7 +20,15 @@ from starloom.storage.tables import Table, Warehouse
 
 # The widths, in characters, that a SQL warehouse declares for the columns which these values are loaded into.
 DECLARED_WIDTHS = {
-    LISTEN_LOG: {"first_name": 25, "last_name": 25, "gender": 1, "level": 8, "artist": 256, "song": 256, "user_agent": 256},
+    LISTEN_LOG: {
+        "first_name": 25,
+        "last_name": 25,
+        "gender": 1,
+        "level": 8,
+        "artist": 256,
+        "song": 256,
+        "user_agent": 256,
+    },
     SONG_CATALOG: {"artist_id": 50, "artist_name": 256, "title": 256},
     PRICE_BARS: {"currency_name": 15},
     TWEET_HITS: {"text": 380},
@@ -105,5 +113,7 @@ def dq_foreign_keys(spark: SparkSession, source: str, users_loaded_from: str = "
 
 def dq_column_widths(spark: SparkSession, source: str) -> DataFrame:
     """Count the values that are longer than their column's declared width, in characters and in bytes."""
-    overflows = {feed.name: width_overflows(feed.read(spark, source), widths) for feed, widths in DECLARED_WIDTHS.items()}
+    overflows = {
+        feed.name: width_overflows(feed.read(spark, source), widths) for feed, widths in DECLARED_WIDTHS.items()
+    }
     return tagged_union("table_name", overflows)

@@ -4,7 +4,8 @@ from starloom.plans.duckdb_sql import DAILY_CLOSES, LABELLED_HITS, SETTLED_BARS,
 
 _TWEETS_PER_TERM = f"(SELECT * FROM {LABELLED_HITS} {latest_hit_per('search_term, id_str')})"
 _TWEETS_PER_PAIR = f"""(
-    SELECT *, lower(search_term) || 'usd' AS currency_name FROM {LABELLED_HITS} {latest_hit_per("currency_name, id_str")}
+    SELECT *, lower(search_term) || 'usd' AS currency_name
+    FROM {LABELLED_HITS} {latest_hit_per("currency_name, id_str")}
 )"""
 
 TWEET_TERM_MATCH = f"""

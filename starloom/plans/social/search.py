@@ -19,13 +19,15 @@ MAX_TWEETS_PER_TERM = 5000
 def latest_hits(hits: DataFrame, *columns: ColumnOrName, per: str | None = None) -> DataFrame:
     """``tweet_id``, ``hit_id`` and some columns of each tweet's latest hit, or of its latest for each ``per``."""
     keys = ["tweet_id", per] if per else ["tweet_id"]
-    return last_per_key(hits.withColumnRenamed("id_str", "tweet_id").select(*keys, "hit_id", *columns), keys, ["hit_id"])
+    chosen = hits.withColumnRenamed("id_str", "tweet_id").select(*keys, "hit_id", *columns)
+    return last_per_key(chosen, keys, ["hit_id"])
 
 
 def tweet_term_match(spark: SparkSession, source: str) -> DataFrame:
     """Search every tweet's whole text for all listed terms, and tag it with the last and the first that match."""
     tweets = latest_hits(TWEET_HITS.read(spark, source), "text")
-    return match_terms(tweets, SEARCH_TERMS.read(spark, source), "tweet_id").withColumnRenamed("last_term", "search_term")
+    matches = match_terms(tweets, SEARCH_TERMS.read(spark, source), "tweet_id")
+    return matches.withColumnRenamed("last_term", "search_term")
 
 
 def tweet_term_cap(
@@ -35,7 +37,8 @@ def tweet_term_cap(
     if not 0 < cap <= MAX_TWEETS_PER_TERM:
         raise ValueError(f"The cap must be from 1 to {MAX_TWEETS_PER_TERM} tweets, not {cap}")
     until = time_literal(to_datetime(run_day).date() - timedelta(days=1))
-    tweets = latest_hits(TWEET_HITS.read(spark, source), "created_at", per="search_term").where(F.col("created_at") < until)
+    found = latest_hits(TWEET_HITS.read(spark, source), "created_at", per="search_term")
+    tweets = found.where(F.col("created_at") < until)
     newest = top_per_group(tweets, ["search_term"], [F.desc("created_at"), F.desc("tweet_id")], cap, "recency_rank")
     return newest.select("search_term", "recency_rank", "tweet_id", "created_at")
 

@@ -49,7 +49,8 @@ def sentiment_by_term_day(spark: SparkSession, source: str) -> DataFrame:
     labelled = with_sentiment(tweets.where("created_at IS NOT NULL"), SENTIMENT_LEXICON.read(spark, source))
     classes = {"positive": POSITIVE, "negative": NEGATIVE, "mixed": MIXED, "neutral": NEUTRAL, "undetected": UNDETECTED}
     days = labelled.groupBy("search_term", F.col("created_at").cast("date").alias("tweet_date")).agg(
-        F.count("*").alias("tweets"), *(F.count_if(F.col("sentiment") == label).alias(name) for name, label in classes.items())
+        F.count("*").alias("tweets"),
+        *(F.count_if(F.col("sentiment") == label).alias(name) for name, label in classes.items()),
     )
     return days.withColumn("net_sentiment", F.expr("try_divide(positive - negative, tweets - undetected)"))
 

@@ -21,7 +21,8 @@ def stage_log_folder(
     spark: SparkSession, source: str, run_date: Moment, target: str | None = None, template: str = MONTH_TEMPLATE
 ) -> DataFrame:
     """Stage the log files that ``template`` selects for a run. The folder decides, not the time of an event."""
-    return Warehouse(spark, target).refresh(STAGED_RUN, LISTEN_LOG.read_under(spark, source, fill_template(template, run_date)))
+    selected = LISTEN_LOG.read_under(spark, source, fill_template(template, run_date))
+    return Warehouse(spark, target).refresh(STAGED_RUN, selected)
 
 
 def stage_price_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

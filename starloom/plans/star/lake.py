@@ -89,14 +89,18 @@ class Lake:
         return days.agg(F.count("*").alias("plays"), F.count_distinct("session_id").alias("sessions"))
 
 
-def lake_catalog_load(spark: SparkSession, source: str, target: str | None = None, artist_folders: bool = False) -> DataFrame:
+def lake_catalog_load(
+    spark: SparkSession, source: str, target: str | None = None, artist_folders: bool = False
+) -> DataFrame:
     """Turn the catalogue into the lake's songs and artists tables, and return the songs as read back."""
     lake = Lake(spark, target, artist_folders)
     lake.load_catalog(source)
     return lake.tables.read(lake.songs)
 
 
-def star_lake_load(spark: SparkSession, source: str, target: str | None = None, artist_folders: bool = False) -> DataFrame:
+def star_lake_load(
+    spark: SparkSession, source: str, target: str | None = None, artist_folders: bool = False
+) -> DataFrame:
     """Replace all five tables of the lake star and return its plays, one row per play and song of that title."""
     lake = Lake(spark, target, artist_folders)
     plays = LISTEN_LOG.read(spark, source).where(is_play())

@@ -73,9 +73,10 @@ def catalog_match_rates(spark: SparkSession, source: str) -> DataFrame:
         exact.select(F.inline(F.array(*map(under, MatchRule))), "plays", "entries")
         .groupBy("match_rule", "_title", "_artist", "_length")
         .agg(*totals)
-        .selectExpr("match_rule", "plays", "if(_title IS NULL OR _artist IS NULL OR _length IS NULL, 0, entries) AS entries")
+        .withColumn("entries", F.expr("if(_title IS NULL OR _artist IS NULL OR _length IS NULL, 0, entries)"))
+        .select("match_rule", "plays", "entries")
     )
-    every_rule = literal_frame(spark, [(rule.value, 0, 0) for rule in MatchRule], "match_rule string, plays bigint, entries bigint")
+    every_rule = literal_frame(spark, [(rule.value, 0, 0) for rule in MatchRule], per_key.schema.toDDL())
     return (
         per_key.union(every_rule)
         .groupBy("match_rule")

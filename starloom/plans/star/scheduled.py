@@ -48,7 +48,7 @@ def fact_rows(log: DataFrame, catalog: DataFrame, rule: MatchRule = MatchRule.TI
     plays = split_plays(log, "session_id").passing
     narrow = plays.select(*model.PLAY_DETAILS, *PLAY_KEY)
     matched = model.with_start_second(match_catalog(narrow, catalog, rule, keep_unmatched=True))
-    keyed = matched.withColumn("playid", F.md5(F.concat(F.col("session_id").cast("string"), F.col("start_time").cast("string"))))
+    keyed = matched.withColumn("playid", F.expr("md5(string(session_id) || string(start_time))"))
     names = {"user_id": "userid", "song_id": "songid", "artist_id": "artistid", "session_id": "sessionid"}
     return keyed.withColumnsRenamed(names)
 
@@ -95,7 +95,8 @@ def star_gated_load(
         ARTISTS: model.distinct_artists(catalog),
         TIME: _times_of_fact(warehouse),
     }
-    carry_out(*(partial(warehouse.load, table, table.by_position(rows), LoadMode.TRUNCATE) for table, rows in dimensions.items()))
+    reload = partial(warehouse.load, mode=LoadMode.TRUNCATE)
+    carry_out(*(partial(reload, table, table.by_position(rows)) for table, rows in dimensions.items()))
     report = run_checks(spark, {table.name: warehouse.read(table) for table in STAR}, checks)
     enforce(with_retry(report.collect, retry_delay_seconds)())
     return warehouse.read(SONGPLAYS).drop("run")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from starloom.functions import computed_once
 from starloom.functions.numbers import finite
 from starloom.functions.times import FIRST_CALENDAR_MS, LAST_CALENDAR_MS, from_epoch_micros, parse_time
 
@@ -91,8 +92,7 @@ def _with_json_object(
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), rewrite(text), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    # Filters aren't pushed through explode, where they would parse the text once for every field they use.
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(sealed, ArrayType(item), _STRICT_JSON))))
+    parsed = rows.withColumn(name, computed_once(F.from_json(sealed, ArrayType(item), _STRICT_JSON)))
     is_single = (F.size(name) == 2) & (F.get(name, 1)[_SEAL] == seal)
     return parsed.withColumn(name, F.when(is_single, F.get(name, 0)))
 

@@ -108,7 +108,8 @@ def stream_listening_spells(
 ) -> DataFrame:
     """Keep each user's spells of listening without a pause of over 30 minutes, whatever the session ids say."""
     warehouse = Warehouse(spark, target)
-    follow(LISTEN_LOG, source, ["user_id", "ts", "page"], warehouse, SPELLS.name, load_spells, files_per_batch, interval)
+    columns = ["user_id", "ts", "page"]
+    follow(LISTEN_LOG, source, columns, warehouse, SPELLS.name, load_spells, files_per_batch, interval)
     return warehouse.read_or_empty(SPELLS).select(
         "user_id",
         from_epoch_millis("first_ts").alias("started_at"),

@@ -13,7 +13,8 @@ from tests.rows import deliver
 
 LONG = "𝄞é" * 140
 ARTISTS = ["Quartet", "Quartet", "quartet ", "Żółć", "😀", "～", 'The "Q", Jr.', "", LONG, None]
-TITLES = ["Harbour", "Harbour", "harbour", "Har\tbour ", "Hárbour", "Harb", "a", "ab", "", "x\r\ny\\", LONG, LONG[:256], None]
+TITLES = ["Harbour", "Harbour", "harbour", "Har\tbour ", "Hárbour", "Harb", "a", "ab", "", "x\r\ny\\"]
+TITLES += [LONG, LONG[:256], None]
 LENGTHS = [218.2, 218.2, 218.9, 0.0, -0.5, 1e20, nan, inf, None]
 USERS = ["7", "7", "7", "007", "53", "10", "9" * 18, "9" * 19, "", "unknown", "7\n", " 7", "-1", "٧", None]
 PAGES = ["NextSong"] * 8 + ["Home", "Upgrade", "Submit Upgrade", "nextsong", None]
@@ -29,16 +30,20 @@ LOG_FILES += ["2019/01/2019-02-30-a", "undated"]
 JSON_NUMBERS = ["7", "7", "7.0", '"7"', '"7.00"', "null", '""', "-0", "1e2"] * 5
 JSON_NUMBERS += ["7.5", '" 7"', '"n/a"', "true", "[]", "2147483648", "9223372036854775808", "253402300800000", '"NaN"']
 JSON_TEXTS = ['"Quartet"', '" padded "', '""', "null", r'"é\n\"\\\/😀"', json.dumps(LONG)]
-NOT_OBJECTS = ["", " \t", "\r", "[]", "null", "7", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", "[{}]", "{'a':1}", '{"a":01}']
+NOT_OBJECTS = ["", " \t", "\r", "[]", "null", "7", '"{}"']
+NOT_OBJECTS += ["{", "{} x", "{}{}", "{},{}", "{}]", "[{}]", "{'a':1}", '{"a":01}']
 
-CSV_TEXTS = ["Quartet", " ", "", '""', '"a,""b"""', '"two\nlines"', '"cr\r\nlf\r"', "back\\", '"\\"""', "#x", '""""""', "ü😀"]
+CSV_TEXTS = ["Quartet", " ", "", '""', '"a,""b"""', '"two\nlines"', '"cr\r\nlf\r"']
+CSV_TEXTS += ["back\\", '"\\"""', "#x", '""""""', "ü😀"]
 CSV_TITLES = [*CSV_TEXTS, "Lanterns Over Velmora Bay", '"Lanterns Over Velmora Bay"', "lanterns over velmora bay"]
 CSV_NUMBERS = ["1.5", "-2", "+3.", ".5", "1e-3", "1E+2", "", " 1", "NaN", "Infinity", "1d", "0x10", "halted"]
 
 
 class _OddFeeds(Random):
     def moment(self) -> datetime:
-        return self.choice(DAYS) + timedelta(minutes=self.choice(range(0, 150, 10)), milliseconds=self.choice([0, 0, 1, 999]))
+        return self.choice(DAYS) + timedelta(
+            minutes=self.choice(range(0, 150, 10)), milliseconds=self.choice([0, 0, 1, 999])
+        )
 
     def maybe(self, value):
         return value if self.random() < 0.9 else None
@@ -109,7 +114,11 @@ class _OddFeeds(Random):
                 }
                 line = ",".join(fields.values())
                 broken = ["", line + ",", line[: len(line) // 2], '"open' + line, 'in"side' + line, '"a"b' + line]
-                yield {"source_file": f"event_data/{name}", "line_no": line_no, "line": self.choice([line] * 30 + broken)}
+                yield {
+                    "source_file": f"event_data/{name}",
+                    "line_no": line_no,
+                    "line": self.choice([line] * 30 + broken),
+                }
 
     def price_csv_lines(self) -> Iterator[dict]:
         headers = {
@@ -121,7 +130,10 @@ class _OddFeeds(Random):
             "headless.csv": None,
         }
         for name, header in headers.items():
-            lines = [",".join(self.choices([*CSV_NUMBERS, "1541079000123", "9" * 15], k=self.randrange(9))) for _ in range(60)]
+            lines = [
+                ",".join(self.choices([*CSV_NUMBERS, "1541079000123", "9" * 15], k=self.randrange(9)))
+                for _ in range(60)
+            ]
             for line_no, line in enumerate([header, *lines, header], start=1):
                 if line is not None:
                     yield {"source_file": f"crypto_data/{name}", "line_no": line_no, "line": line}
@@ -138,7 +150,12 @@ class _OddFeeds(Random):
         yield {"currency_name": "oneusd", "line_no": 1, "price_timestamp": DAYS[-1]} | dict.fromkeys(crypto.PRICES, 1.0)
 
     def coin(self) -> dict | None:
-        added = ["2017-09-30T00:00:00.123456Z", "2019-03-10T02:30:00-03:30", "2017-09-30T00:00:00", "2017-02-30T00:00:00Z"]
+        added = [
+            "2017-09-30T00:00:00.123456Z",
+            "2019-03-10T02:30:00-03:30",
+            "2017-09-30T00:00:00",
+            "2017-02-30T00:00:00Z",
+        ]
         usd = {"price": self.choice([100.0, 99.9, 0.3, -0.3, 1e19, nan, inf, None]), "volume_24h": self.choice(PRICES)}
         return self.maybe(
             {
@@ -159,8 +176,14 @@ class _OddFeeds(Random):
     def tweet_hits(self) -> Iterator[dict]:
         words = ["GOOD", "good!", "bad", "goodish", "good2bad", "Schön", "schon", "BTC", "a.c", "abc", "🚀", "\n", LONG]
         for hit_id in self.sample(range(10**6), 500):
-            written = datetime(2018, 12, 21) + timedelta(days=self.randrange(43), minutes=self.choice([0, 1, 2, 1439.5]))
-            author = {"id": self.maybe(self.randrange(14)), "screen_name": self.choice(ARTISTS), "created_at": self.moment()}
+            written = datetime(2018, 12, 21) + timedelta(
+                days=self.randrange(43), minutes=self.choice([0, 1, 2, 1439.5])
+            )
+            author = {
+                "id": self.maybe(self.randrange(14)),
+                "screen_name": self.choice(ARTISTS),
+                "created_at": self.moment(),
+            }
             yield {
                 "hit_id": hit_id,
                 "run_date": written.date() + timedelta(days=self.randrange(4)),
@@ -185,7 +208,8 @@ class _OddFeeds(Random):
             yield {"term_no": term_no, "term": term}
 
     def sentiment_lexicon(self) -> Iterator[dict]:
-        for word, lang, is_positive in [("good", "en", True), ("bad", "en", False), ("schön", "de", True), ("bad", "de", True)]:
+        entries = [("good", "en", True), ("bad", "en", False), ("schön", "de", True), ("bad", "de", True)]
+        for word, lang, is_positive in entries:
             yield {"word": word, "lang": lang, "is_positive": is_positive}
 
 

@@ -76,7 +76,8 @@ def song(file: str, **changes) -> dict:
 def bar(line_no: int, minutes: float, price: float | None, **changes) -> dict:
     """A minute bar whose four prices are equal."""
     prices = dict.fromkeys(("price_open", "price_close", "price_high", "price_low"), price)
-    return {"currency_name": "btcusd", "line_no": line_no, "price_timestamp": at(minutes), "volume": 1.0} | prices | changes
+    place = {"currency_name": "btcusd", "line_no": line_no, "price_timestamp": at(minutes)}
+    return place | prices | {"volume": 1.0} | changes
 
 
 def hit(hit_id: int, id_str: str, text: str | None = "", **changes) -> dict:

@@ -16,18 +16,30 @@ SKIPPED = datetime(2019, 3, 10, 2, 30, 5, 123456)
 
 CASES = {
     "parse_digits": (numbers.parse_digits, "string", {"007": 7, "9" * 19: None, "7\n": None, "-1": None, "": None}),
-    "parse_decimal": (numbers.parse_decimal, "string", {"-1.5e2": -150.0, ".5": 0.5, "NaN": None, "1d": None, " 1": None}),
+    "parse_decimal": (
+        numbers.parse_decimal,
+        "string",
+        {"-1.5e2": -150.0, ".5": 0.5, "NaN": None, "1d": None, " 1": None},
+    ),
     "non_negative": (numbers.non_negative, "double", {0.0: 0.0, -1.0: None, nan: None, inf: None}),
     "toward_zero": (numbers.toward_zero, "double", {218.9: 218.0, -1.9: -1.0, 1e20: 1e20, nan: None}),
     "whole_number": (numbers.whole_number, "double", {218.9: Decimal(218), -1.9: Decimal(-1), 1e18: None, nan: None}),
     "floor_div": (lambda c: numbers.floor_div(c, 1000), "bigint", {-1: -1, 999: 0, 2**62 + 96: (2**62 + 96) // 1000}),
-    "from_epoch_millis": (times.from_epoch_millis, "bigint", {-1: datetime(1969, 12, 31, 23, 59, 59, 999000), 2**62: None}),
+    "from_epoch_millis": (
+        times.from_epoch_millis,
+        "bigint",
+        {-1: datetime(1969, 12, 31, 23, 59, 59, 999000), 2**62: None},
+    ),
     "utc_date": (times.utc_date, "bigint", {-1: date(1969, 12, 31), 1541105830796: date(2018, 11, 1)}),
     "utc_hour": (times.utc_hour, "bigint", {-1: 23, 1541105830796: 20}),
     "epoch_micros": (times.epoch_micros, "timestamp_ntz", {SKIPPED: 1552185005123456}),
     "floor_time": (lambda c: times.floor_time(c, times.HOUR_MS), "timestamp_ntz", {SKIPPED: datetime(2019, 3, 10, 2)}),
     "format_seconds": (times.format_seconds, "timestamp_ntz", {SKIPPED: "2019-03-10 02:30:05"}),
-    "week_start": (times.week_start, "date", {date(2019, 1, 6): date(2018, 12, 31), date(2019, 1, 7): date(2019, 1, 7)}),
+    "week_start": (
+        times.week_start,
+        "date",
+        {date(2019, 1, 6): date(2018, 12, 31), date(2019, 1, 7): date(2019, 1, 7)},
+    ),
     "weekdays": (
         lambda c: F.concat_ws(" ", *(weekday.of(c) for weekday in times.Weekday)),
         "date",
@@ -57,8 +69,16 @@ CASES = {
     "words": (text.words, "string", {"SCHÖN, good2bad!": ["schön", "good", "bad"], None: []}),
     "normalise": (text.normalise, "string", {" A\t\n É ": "a é "}),
     "file_stem": (text.file_stem, "string", {"a.b/btcusd.v2.csv": "btcusd", ".csv": ""}),
-    "one_folder": (lambda c: text.matches_pattern(c, "a/*.json"), "string", {"a/b.json": True, "a/b/c.json": False, "a/bxjson": False}),
-    "any_depth": (lambda c: text.matches_pattern(c, "a/**.json"), "string", {"a/b/c.json": True, "a/b.json.bak": False}),
+    "one_folder": (
+        lambda c: text.matches_pattern(c, "a/*.json"),
+        "string",
+        {"a/b.json": True, "a/b/c.json": False, "a/bxjson": False},
+    ),
+    "any_depth": (
+        lambda c: text.matches_pattern(c, "a/**.json"),
+        "string",
+        {"a/b/c.json": True, "a/b.json.bak": False},
+    ),
     "is_csv_record": (
         lambda c: text.is_csv_record(c, 2),
         "string",

@@ -24,7 +24,8 @@ def test_the_preview_takes_pair_and_length(spark, source):
 
 
 def test_an_old_response_never_replaces_a_newer_document(spark, tmp_path, target):
-    for number, coins in {2: [{"id": 1, "name": "New"}], 1: [{"id": 1, "name": "Old"}, {"id": 2, "name": "Gone"}]}.items():
+    responses = {2: [{"id": 1, "name": "New"}], 1: [{"id": 1, "name": "Old"}, {"id": 2, "name": "Gone"}]}
+    for number, coins in responses.items():
         deliver(tmp_path / str(number), COIN_LISTINGS, [{"response_id": number, "fetched_at": NOON, "coins": coins}])
         fact = coin_listing_ingest(spark, str(tmp_path / str(number)), target)
     assert rows_of(fact, "crypto_id", "name") == [(1, "New"), (2, "Gone")]
@@ -39,7 +40,10 @@ def test_a_later_hit_replaces_the_stored_document(spark, tmp_path, target):
         deliver(tmp_path / name, TWEET_HITS, hits)
         deliver(tmp_path / name, SENTIMENT_LEXICON, [{"word": "good", "lang": "en", "is_positive": True}])
         documents = tweet_ingest(spark, str(tmp_path / name), target)
-    assert rows_of(documents, "tweet_id", "search_term", "sentiment") == [("a", "ETH", "POSITIVE"), ("b", "BTC", "POSITIVE")]
+    assert rows_of(documents, "tweet_id", "search_term", "sentiment") == [
+        ("a", "ETH", "POSITIVE"),
+        ("b", "BTC", "POSITIVE"),
+    ]
     assert spark.read.json(f"{target}/tweet_documents").count() == 2
 
 

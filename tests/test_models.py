@@ -37,7 +37,8 @@ def test_sentiment_model_is_accurate_and_can_be_loaded(spark, large_source, targ
     )
     correct = []
     for (tweet_id, data_split, guess), (id_str, text, _, label) in zip(predicted, tweets, strict=True):
-        assert (tweet_id, data_split) == (id_str, "unlabelled" if not label else "test" if id_str[-1] in "05" else "train")
+        assert tweet_id == id_str
+        assert data_split == ("unlabelled" if not label else "test" if id_str[-1] in "05" else "train")
         if data_split == "test" and text:
             correct.append(guess == label)
     assert np.mean(correct) >= 0.8
@@ -51,13 +52,19 @@ def test_sentiment_model_is_accurate_and_can_be_loaded(spark, large_source, targ
 @pytest.mark.parametrize(("labels", "expected"), [({}, "NEUTRAL"), ({"1": "MIXED"}, "MIXED")])
 def test_sentiment_model_never_learns_from_test_labels(spark, source, labels, expected):
     deliver(source, TWEET_HITS, [hit(1, "1", "good"), hit(2, "5", "bad"), hit(3, "7", None, lang=None)])
-    deliver(source, TWEET_LABELS, [{"id_str": key, "sentiment": label} for key, label in (labels | {"5": "NEGATIVE"}).items()])
+    with_test_label = labels | {"5": "NEGATIVE"}
+    deliver(source, TWEET_LABELS, [{"id_str": key, "sentiment": label} for key, label in with_test_label.items()])
     assert rows_of(sentiment.tweet_sentiment_model(spark, source), "predicted") == [(expected,)] * 3
 
 
+ARTIST_PLAYS = f"""
+SELECT user_id, artist, moment < '2019-01-15' FROM {USER_EVENTS} WHERE page = 'NextSong' AND artist IS NOT NULL
+"""
+
+
 def _count_hits(spark, source, target):
     """Check the shape of the recommendations, and count the hits of the model and of popularity by hand."""
-    _, plays = run_duckdb(source, f"SELECT user_id, artist, moment < '2019-01-15' FROM {USER_EVENTS} WHERE page = 'NextSong' AND artist IS NOT NULL")
+    _, plays = run_duckdb(source, ARTIST_PLAYS)
     later = {(user, artist) for user, artist, is_past in plays if not is_past}
     played, picked = defaultdict(set), defaultdict(list)
     for user, artist, _ in filter(lambda row: row[2], plays):
@@ -107,8 +114,12 @@ def test_propensity_ranks_upgraders_higher(spark, large_source, target):
 
 
 def test_propensity_ignores_everything_after_the_cutoff(spark, sample_source, source):
-    LISTEN_LOG.read(spark, sample_source).where(F.col("ts") < to_millis("2019-01-01")).write.parquet(f"{source}/listen_log.parquet")
-    full, cut = (rows_of(propensity.upgrade_propensity(spark, folder), "user_id", "probability") for folder in (sample_source, source))
+    past = LISTEN_LOG.read(spark, sample_source).where(F.col("ts") < to_millis("2019-01-01"))
+    past.write.parquet(f"{source}/listen_log.parquet")
+    full, cut = (
+        rows_of(propensity.upgrade_propensity(spark, folder), "user_id", "probability")
+        for folder in (sample_source, source)
+    )
     assert len({probability for _, probability in full}) > 1
     assert_same_rows(full, cut)
 
@@ -153,7 +164,9 @@ def test_equal_listeners_share_a_segment(spark, source):
 
 
 RANGES = f"""
-WITH days AS (SELECT currency_name, price_date, ln(max(price_close) / min(price_close)) AS swing FROM {SETTLED_BARS} GROUP BY ALL)
+WITH days AS (
+    SELECT currency_name, price_date, ln(max(price_close) / min(price_close)) AS swing FROM {SETTLED_BARS} GROUP BY ALL
+)
 SELECT t.currency_name, t.price_date, y.swing, t.swing
 FROM days t JOIN days y ON y.currency_name = t.currency_name AND y.price_date = t.price_date - 1
 WHERE t.price_date >= '2019-01-15'
@@ -171,9 +184,11 @@ def test_range_forecast_beats_repeating_the_previous_day(spark, large_source, ta
 
 def test_range_forecast_uses_only_earlier_bars(spark, sample_source, source):
     shaken = F.expr("price_close * if(price_timestamp >= TIMESTAMP_NTZ '2019-01-15', 1 + line_no % 3, 1)")
-    PRICE_BARS.read(spark, sample_source).withColumn("price_close", shaken).write.parquet(f"{source}/price_bars.parquet")
+    bars = PRICE_BARS.read(spark, sample_source).withColumn("price_close", shaken)
+    bars.write.parquet(f"{source}/price_bars.parquet")
+    first_day = F.col("price_date") == date(2019, 1, 15)
     calm, wild = (
-        rows_of(price_range.price_range_forecast(spark, folder).where(F.col("price_date") == date(2019, 1, 15)), "currency_name", "predicted_range")
+        rows_of(price_range.price_range_forecast(spark, folder).where(first_day), "currency_name", "predicted_range")
         for folder in (sample_source, source)
     )
     assert calm
@@ -183,9 +198,14 @@ def test_range_forecast_uses_only_earlier_bars(spark, sample_source, source):
 @pytest.mark.parametrize("name", ["odd_source", "empty_source"])
 def test_models_cope_with_awkward_input(request, spark, name):
     source = request.getfixturevalue(name)
-    assert {guess for (guess,) in rows_of(sentiment.tweet_sentiment_model(spark, source), "predicted")} <= {"POSITIVE", "NEGATIVE", "MIXED"}
+    guesses = rows_of(sentiment.tweet_sentiment_model(spark, source), "predicted")
+    assert {guess for (guess,) in guesses} <= {"POSITIVE", "NEGATIVE", "MIXED"}
     users = rows_of(propensity.upgrade_propensity(spark, source))
-    assert_same_rows([(user, upgraded) for user, p, upgraded in users if 0 <= p <= 1], run_duckdb(source, FREE_AT_NEW_YEAR)[1])
-    assert_same_rows([user[:5] for user in rows_of(segments.listener_segments(spark, source))], run_duckdb(source, HABITS)[1])
+    assert_same_rows(
+        [(user, upgraded) for user, p, upgraded in users if 0 <= p <= 1], run_duckdb(source, FREE_AT_NEW_YEAR)[1]
+    )
+    assert_same_rows(
+        [user[:5] for user in rows_of(segments.listener_segments(spark, source))], run_duckdb(source, HABITS)[1]
+    )
     days = rows_of(price_range.price_range_forecast(spark, source))
     assert_same_rows([day[:4] for day in days if isfinite(day[4]) and day[4] >= 0], run_duckdb(source, RANGES)[1])

@@ -18,7 +18,10 @@ from starloom.operators.joins import salted_join, skew_join
 from starloom.operators.near_match import join_within_distance
 from starloom.operators.numbering import with_dense_ids
 from starloom.operators.overlap import most_similar
+from starloom.operators.page_rank import page_rank
 from starloom.operators.ranking import exact_median, top_per_group
+from starloom.operators.sizing import on_all_cores
+from starloom.operators.slicing import MAX_CUTS, find_cuts
 from starloom.operators.timeline import Timeline, with_trailing
 from starloom.operators.word_lists import match_terms
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -68,7 +71,10 @@ def test_timeline_equals_one_window(as_if_large, random, cut):
     values = [(random.choice("aaaab" + str(n)), random.choice([500, n]), n, random.randrange(99)) for n in range(900)]
     rows = literal_frame(as_if_large, values, "key string, at int, n int, value int")
     keys, order = ["key"], ["at", "n"]
-    timeline = Timeline.balanced(rows, keys, order) if cut == "balanced" else Timeline.by_period(rows, keys, order, F.expr("at DIV 70"))
+    if cut == "balanced":
+        timeline = Timeline.balanced(rows, keys, order)
+    else:
+        timeline = Timeline.by_period(rows, keys, order, F.expr("at DIV 70"))
     sliced = timeline.with_next("b", "n").with_running_sum("c", "value").with_running_max("d", "value").frame()
     linked = Timeline.linked(rows, keys, order).frame().selectExpr("n", "previous.n AS a")
     whole = Window.partitionBy(*keys).orderBy(*order)
@@ -83,6 +89,40 @@ def test_balanced_timeline_cuts_a_single_instant_into_small_slices(as_if_large):
     assert max(Counter(slices.collect()).values()) < 50
 
 
+def test_a_timeline_with_the_most_cuts_is_planned_and_exact(as_if_large):
+    rows = as_if_large.range(3 * MAX_CUTS).selectExpr("'hot' AS key", "id")
+    assert find_cuts(rows, ["key"], ["id"]).most_per_key == MAX_CUTS
+    counted = Timeline.balanced(rows, ["key"], ["id"]).with_running_sum("place", F.lit(1)).frame()
+    assert counted.where("place = id + 1").count() == 3 * MAX_CUTS
+
+
+def test_linking_drops_copies_before_they_meet_in_one_task(as_if_large):
+    rows = as_if_large.range(3000).selectExpr("'hot' AS key", "least(id, 2) AS at")
+    linked = Timeline.linked(rows, ["key"], ["at"]).frame()
+    assert rows_of(linked.selectExpr("at", "previous.at AS before")) == [(0, None), (1, 0), (2, 1)]
+    assert find_cuts(rows, ["key"], ["at"]).saw_copies
+
+
+def test_page_rank_of_a_hub_with_more_edges_than_one_task_takes(as_if_large):
+    edges = [(None, 99, 1), *((0, leaf, leaf) for leaf in range(1, 41)), *((leaf, 0, 1) for leaf in range(1, 21))]
+    nodes = [*range(41), 99]
+    weights = np.zeros((100, 100))
+    for source, target, weight in edges[1:]:
+        weights[source, target] = weight
+    weights = weights[np.ix_(nodes, nodes)]
+    weights[~weights.any(axis=1)] = 1
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(7):
+        scores = 0.4 / len(nodes) + 0.6 * scores @ (weights / weights.sum(axis=1, keepdims=True))
+    ranked = page_rank(literal_frame(as_if_large, edges, "source int, target int, weight int"), 7, 0.6)
+    assert_same_rows(rows_of(ranked), zip(nodes, scores.tolist(), strict=True))
+
+
+def test_only_inputs_too_small_for_the_cluster_are_dealt_out(spark):
+    tiny, small, large = (on_all_cores(spark.range(rows, numPartitions=1)) for rows in (10, 10**6, 10**13))
+    assert ["Exchange" in plan_of(rows) for rows in (tiny, small, large)] == [False, True, False]
+
+
 def test_trailing_mean_leaves_out_the_row_exactly_one_span_back(spark, random):
     values = {clock: random.choice([1e-4, 3.0, 1e12]) for clock in random.sample(range(-60, 60), 70)}
     rows = literal_frame(spark, [("a", *item) for item in values.items()], "key string, clock bigint, value double")
@@ -114,7 +154,12 @@ def test_dense_ids_follow_the_sort_and_tell_copies_apart(spark):
 
 def test_connected_components_follow_long_chains(session, random):
     chain = random.sample(range(300), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((1000 + leaf, 2000) for leaf in range(50)), (3000, 3000), (1000, 2000)]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *((1000 + leaf, 2000) for leaf in range(50)),
+        (3000, 3000),
+        (1000, 2000),
+    ]
     roots = connected_components(literal_frame(session, links, "a int, b int"))
     expected = [*((node, 0) for node in range(1, 300)), *((node, 1000) for node in [*range(1001, 1050), 2000])]
     assert_same_rows(rows_of(roots), expected)
@@ -124,7 +169,9 @@ def test_connected_components_follow_long_chains(session, random):
 def test_most_similar_is_exact_wherever_groups_count_as_large(spark, random, small_group):
     items = [f"item {number}" for number in range(70)]
     sizes = [70, 66, 40, 14, 13, *random.choices(range(1, 9), k=25)]
-    memberships = [(item, group) for group, size in enumerate(sizes) for item in random.sample(items[: max(size, 35)], size)]
+    memberships = [
+        (item, group) for group, size in enumerate(sizes) for item in random.sample(items[: max(size, 35)], size)
+    ]
     sets = defaultdict(set)
     for item, group in memberships:
         sets[item].add(group)
@@ -157,7 +204,9 @@ def test_edit_distance_join_finds_every_near_pair(spark, random, max_distance):
     entries = literal_frame(spark, [(0, text) for text in texts], "block int, entry string")
     found = join_within_distance(probes, entries, "block", "probe", "entry", max_distance).distinct()
     measured = ((a, b, _edit_distance(a, b)) for a, b in product(texts, texts))
-    assert_same_rows(rows_of(found, "probe", "entry", "distance"), [pair for pair in measured if pair[2] <= max_distance])
+    assert_same_rows(
+        rows_of(found, "probe", "entry", "distance"), [pair for pair in measured if pair[2] <= max_distance]
+    )
 
 
 @pytest.mark.parametrize("series_per_block", [4, 100])
@@ -176,7 +225,9 @@ def test_correlations_use_common_days_only(spark, random, series_per_block):
 
 def test_terms_are_found_at_the_end_of_long_texts(session):
     texts = literal_frame(session, [(1, "x" * 100_000 + "Token Market"), (2, ""), (3, None)], "id int, text string")
-    terms = literal_frame(session, [(1, "token"), (2, ""), (3, "TOKEN market"), (4, "tokens")], "term_no bigint, term string")
+    terms = literal_frame(
+        session, [(1, "token"), (2, ""), (3, "TOKEN market"), (4, "tokens")], "term_no bigint, term string"
+    )
     assert rows_of(match_terms(texts, terms, "id")) == [(1, "TOKEN market", "token", 3), (2, "", "", 1)]
 
 
@@ -188,7 +239,11 @@ def test_checks_report_all_and_stop_at_the_first_mismatch(spark):
         Check("no answer", "SELECT max(id) FROM users WHERE id > 5"),
     ]
     report = run_checks(spark, tables, checks)
-    assert rows_of(report, "check_no", "actual", "passed", "stops_run") == [(1, 2, True, False), (2, 1, False, True), (3, None, False, False)]
+    assert rows_of(report, "check_no", "actual", "passed", "stops_run") == [
+        (1, 2, True, False),
+        (2, 1, False, True),
+        (3, None, False, False),
+    ]
     with pytest.raises(QualityError, match=r"users\.id\) expected 0, found 1"):
         enforce(report.collect())
     enforce(run_checks(spark, tables, checks[:1]).collect())

@@ -52,7 +52,9 @@ def test_listener_estimates_are_close(spark, any_source):
 
 def _assert_heavy_songs(spark, source):
     _, counted = run_duckdb(
-        source, "SELECT artist, song, count(*) FROM listen_log WHERE page = 'NextSong' AND artist || song IS NOT NULL GROUP BY ALL"
+        source,
+        """SELECT artist, song, count(*) FROM listen_log
+        WHERE page = 'NextSong' AND artist || song IS NOT NULL GROUP BY ALL""",
     )
     exact = {(artist, song): plays for artist, song, plays in counted}
     total = sum(exact.values())
@@ -80,18 +82,23 @@ def test_heavy_songs_stand_out_of_more_songs_than_the_sketch_holds(spark, source
 def test_volume_quantiles_are_close_in_rank(spark, any_source):
     _, exact = run_duckdb(
         any_source,
-        "SELECT currency_name, list(volume ORDER BY volume) FROM price_bars WHERE isfinite(volume) AND volume >= 0 GROUP BY 1 ORDER BY 1",
+        """SELECT currency_name, list(volume ORDER BY volume) FROM price_bars
+        WHERE isfinite(volume) AND volume >= 0 GROUP BY 1 ORDER BY 1""",
     )
-    for (pair, count, *estimates), (name, volumes) in zip(rows_of(approx_volume_quantiles(spark, any_source)), exact, strict=True):
+    estimated = rows_of(approx_volume_quantiles(spark, any_source))
+    for (pair, count, *estimates), (name, volumes) in zip(estimated, exact, strict=True):
         assert (pair, count) == (name, len(volumes))
         slack = 0.002 * count + 1
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in volumes
-            assert bisect_left(volumes, estimate) + 1 - slack <= quantile * count <= bisect_right(volumes, estimate) + slack
+            first, last = bisect_left(volumes, estimate) + 1, bisect_right(volumes, estimate)
+            assert first - slack <= quantile * count <= last + slack
 
 
 def test_the_cap_and_run_day_are_parameters(spark, source):
-    deliver(source, TWEET_HITS, [hit(n, str(n), created_at=at(minutes)) for n, minutes in enumerate([0, 719, 719, 720])])
+    deliver(
+        source, TWEET_HITS, [hit(n, str(n), created_at=at(minutes)) for n, minutes in enumerate([0, 719, 719, 720])]
+    )
     assert rows_of(tweet_term_cap(spark, source, 2, "2018-11-07"), "recency_rank", "tweet_id") == [(1, "2"), (2, "1")]
     with pytest.raises(ValueError, match="5000"):
         tweet_term_cap(spark, source, cap=5001)
@@ -101,7 +108,11 @@ def test_the_cap_and_run_day_are_parameters(spark, source):
 def test_an_external_model_scores_each_text_once_and_may_refuse(request, source, tmp_path, session):
     spark = request.getfixturevalue(session)
     retweets = [hit(n, f"retweet {n}", "same") for n in range(30)]
-    deliver(source, TWEET_HITS, [*retweets, hit(30, "a", "same", lang="ja"), hit(31, "b", "x", lang=None), hit(32, "c", None)])
+    deliver(
+        source,
+        TWEET_HITS,
+        [*retweets, hit(30, "a", "same", lang="ja"), hit(31, "b", "x", lang=None), hit(32, "c", None)],
+    )
     calls = tmp_path / "calls"
 
     def model(text, lang):
@@ -118,6 +129,10 @@ def test_an_external_model_scores_each_text_once_and_may_refuse(request, source,
 
 def test_a_broken_model_is_not_mistaken_for_a_refusal(spark, source):
     deliver(source, TWEET_HITS, [hit(1, "a", "🚀"), hit(2, "b", "🚀📉"), hit(3, "c", "📉", lang="und")])
-    assert rows_of(tweet_sentiment_external_model(spark, source), "sentiment") == [("MIXED",), ("POSITIVE",), (UNDETECTED,)]
+    assert rows_of(tweet_sentiment_external_model(spark, source), "sentiment") == [
+        ("MIXED",),
+        ("POSITIVE",),
+        (UNDETECTED,),
+    ]
     with pytest.raises(Exception, match="ZeroDivisionError"):
         tweet_sentiment_external_model(spark, source, lambda: lambda text, lang: 1 / 0)

@@ -23,7 +23,8 @@ from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
 @pytest.fixture(scope="module")
 def both_forms(spark, data_dir, tmp_path_factory):
     """The smallest sample as raw files and as tables. Files can't hold a line twice, so the log is renumbered."""
-    sample, raw, tables = data_dir / "sf0.001", tmp_path_factory.mktemp("raw") / "a+b c%", tmp_path_factory.mktemp("tables")
+    sample = data_dir / "sf0.001"
+    raw, tables = tmp_path_factory.mktemp("raw") / "a+b c%", tmp_path_factory.mktemp("tables")
 
     def rows(name):
         return pq.read_table(sample / f"{name}.parquet").to_pylist()
@@ -96,7 +97,12 @@ def test_a_run_without_a_folder_empties_the_staging_table(spark, source, target)
 
 
 def test_paths_reach_nested_values_in_the_given_order(spark, source, target):
-    land(source, "log_data/a.json", '{"device": {"os": "x"}, "trials": [4, "5"], "at": "2018-11-01T21:05:00Z"}', '{"trials": [1, 1.5]}')
+    land(
+        source,
+        "log_data/a.json",
+        '{"device": {"os": "x"}, "trials": [4, "5"], "at": "2018-11-01T21:05:00Z"}',
+        '{"trials": [1, 1.5]}',
+    )
     paths = [Field("trials[1]", "trial", "int"), Field("device.os", "os"), Field("at", "seen", "time")]
     stage_log_json(spark, source, target, paths)
     staged = stage_log_json(spark, source, target, paths)
@@ -109,7 +115,11 @@ def test_paths_reach_nested_values_in_the_given_order(spark, source, target):
 def test_whole_numbers_are_exact_to_64_bits(spark, source):
     numbers = ["9007199254740993.0", '"9223372036854775807"', "-9223372036854775808", "9223372036854775808", '"1e-99"']
     land(source, "log_data/a.json", *(f'{{"sessionId": {number}}}' for number in numbers))
-    assert rows_of(stage_log_json(spark, source), "line_no", "session_id") == [(1, 2**53 + 1), (2, 2**63 - 1), (3, -(2**63))]
+    assert rows_of(stage_log_json(spark, source), "line_no", "session_id") == [
+        (1, 2**53 + 1),
+        (2, 2**63 - 1),
+        (3, -(2**63)),
+    ]
 
 
 def test_a_repeated_key_is_discovered_once(spark):
@@ -118,7 +128,13 @@ def test_a_repeated_key_is_discovered_once(spark):
 
 
 def test_price_csv_is_staged_by_position(spark, source):
-    land(source, "a.csv", "volume,high,x,x,x,x,x", "2018-11-01 21:05:00,1,2,3,4,5,a", "2018-11-01T22:05:00.5+01:00,,,,,0.25,b")
+    land(
+        source,
+        "a.csv",
+        "volume,high,x,x,x,x,x",
+        "2018-11-01 21:05:00,1,2,3,4,5,a",
+        "2018-11-01T22:05:00.5+01:00,,,,,0.25,b",
+    )
     assert rows_of(stage_price_csv(spark, source)) == [
         (datetime(2018, 11, 1, 21, 5), 1.0, 2.0, 3.0, 4.0, 5.0, "a"),
         (datetime(2018, 11, 1, 21, 5, 0, 500000), None, None, None, None, 0.25, "b"),
@@ -131,7 +147,9 @@ def test_prepared_prices_are_a_source_for_the_mart(spark, source, target):
     price_history_prepare(spark, source, target)
     assert price_history_prepare(spark, source, target).count() == 2
     assert {folder.name for folder in Path(target, "price_history").glob("pair=*")} == {"pair=btcusd", "pair=ethusd"}
-    assert rows_of(price_fact_load(spark, target)) == [(0, datetime(1970, 1, 1, 0, 1), 1.0, 2.0, 3.0, 0.5, 7.0, "btcusd")]
+    assert rows_of(price_fact_load(spark, target)) == [
+        (0, datetime(1970, 1, 1, 0, 1), 1.0, 2.0, 3.0, 0.5, 7.0, "btcusd")
+    ]
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_source):
@@ -139,4 +157,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_source):
     assert "EqualTo(page,NextSong)" in plan
     assert "user_agent" not in plan
     assert "WindowGroupLimit" in plan
-    assert "StringStartsWith(source_file,log_data/2018/" in plan_of(LISTEN_LOG.read_under(spark, sample_source, "log_data/2018/"))
+    one_year = LISTEN_LOG.read_under(spark, sample_source, "log_data/2018/")
+    assert "StringStartsWith(source_file,log_data/2018/" in plan_of(one_year)

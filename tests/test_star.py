@@ -19,7 +19,11 @@ from tests.support import assert_matches_sql, fail_once, plan_of, rows_of, sql_o
 @pytest.fixture
 def music(spark, source):
     """One user who upgrades, a title that three catalogue rows share, and one row of each kind that is unusable."""
-    catalog = [song("A"), song("B", song_id="S2", duration=218.9), song("C", song_id="S3", artist_id="A2", artist_name="Trio")]
+    catalog = [
+        song("A"),
+        song("B", song_id="S2", duration=218.9),
+        song("C", song_id="S3", artist_id="A2", artist_name="Trio"),
+    ]
     deliver(source, SONG_CATALOG, [*catalog, song("D", song_id=None, title="Keyless")])
     events = [play(1), play(2, 1, level="paid", song="Unlisted"), play(3, 2, page="Home", user_id="2")]
     deliver(source, LISTEN_LOG, [*events, play(4, 3, user_id="", song="Unlisted")])
@@ -27,7 +31,10 @@ def music(spark, source):
 
 
 def test_keyed_star_tables(spark, music, target):
-    assert rows_of(upsert.star_upsert_load(spark, music, target), "level", "song_id") == [("free", "S1"), ("paid", None)]
+    assert rows_of(upsert.star_upsert_load(spark, music, target), "level", "song_id") == [
+        ("free", "S1"),
+        ("paid", None),
+    ]
     star = upsert.UpsertStar(spark, target)
     assert rows_of(star.read(model.USERS)) == [(1, "Ama", None, None, "paid")]
     assert rows_of(star.read(model.TIME)) == [(NOON, 12, 5, 45, 11, 2018, 0), (at(1), 12, 5, 45, 11, 2018, 0)]
@@ -64,7 +71,8 @@ def test_warehouse_star_tables(spark, music, target):
     stored = warehouse.StarWarehouse(spark, target)
     assert rows_of(stored.sql("SELECT user_id, level FROM users")) == [(1, "free"), (1, "paid"), (2, "free")]
     assert rows_of(stored.sql("SELECT weekday, count(*) FROM time GROUP BY 1")) == [(1, 4)]
-    assert rows_of(stored.sql("SELECT song_id FROM songs JOIN artists USING (artist_id) WHERE name = :name", name="Trio")) == [("S3",)]
+    by_artist = "SELECT song_id FROM songs JOIN artists USING (artist_id) WHERE name = :name"
+    assert rows_of(stored.sql(by_artist, name="Trio")) == [("S3",)]
     assert stored.sql("SELECT * FROM artists WHERE name = :name", name="' OR '' = '").isEmpty()
 
 
@@ -86,7 +94,11 @@ def test_lake_star_tables(spark, music, target):
     assert rows_of(plays.groupBy("songplay_id").count(), "count") == [(3,), (3,)]
     time = Warehouse(spark, target).read(lake.TIME)
     assert rows_of(plays.join(time, "start_time"), "weekday") == [("Mon",)] * 6
-    assert rows_of(Warehouse(spark, target).read(lake.USERS), "user_id", "level") == [("", "free"), ("1", "free"), ("1", "paid")]
+    assert rows_of(Warehouse(spark, target).read(lake.USERS), "user_id", "level") == [
+        ("", "free"),
+        ("1", "free"),
+        ("1", "paid"),
+    ]
     for folder in ("songplays/year=2018/month=11", "time/year=2018/month=11", "songs/year=2001"):
         assert Path(target, folder).is_dir()
 
@@ -135,7 +147,11 @@ def test_a_step_that_fails_after_writing_is_retried_without_doubling(spark, musi
 
 
 def test_gates_name_the_first_mismatch(spark, music):
-    checks = [*scheduled.NULL_KEY_CHECKS, Check.no_nulls("songplays", "songid"), Check("size", "SELECT count(*) FROM songs")]
+    checks = [
+        *scheduled.NULL_KEY_CHECKS,
+        Check.no_nulls("songplays", "songid"),
+        Check("size", "SELECT count(*) FROM songs"),
+    ]
     with pytest.raises(QualityError, match=r"songplays\.songid\) expected 0, found 1"):
         scheduled.star_gated_load(spark, music, checks=checks)
     with pytest.raises(QualityError, match=r"songs\.songid\) expected 0, found 1"):

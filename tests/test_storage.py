@@ -33,11 +33,16 @@ def warehouse(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", [PARQUET, JSON, CSV, QUOTED_CSV], ids=["parquet", "json", "csv", "quoted"])
 def test_round_trip_is_exact(spark, warehouse, file_format):
-    table = Table("t", "part int, text string, number double, local timestamp_ntz, instant timestamp", ("part",), (), file_format)
+    table = Table(
+        "t", "part int, text string, number double, local timestamp_ntz, instant timestamp", ("part",), (), file_format
+    )
     moment = datetime(2019, 3, 10, 2, 30, 0, 123456)
     texts = [' "a", b ', "two\nlines", "cr\r\nlf\r", "back\\", '\\"', "#😀", '""', None]
     numbers = [0.1 + 0.2, 1e-320, -1e300, nan, inf, -inf, 5.0, None]
-    rows = [(len(text) if text else None, text, number, moment, moment.replace(tzinfo=UTC)) for text, number in zip(texts, numbers, strict=True)]
+    rows = [
+        (len(text) if text else None, text, number, moment, moment.replace(tzinfo=UTC))
+        for text, number in zip(texts, numbers, strict=True)
+    ]
     assert_same_rows(rows_of(warehouse.refresh(table, literal_frame(spark, rows, table.columns))), rows)
 
 

@@ -47,7 +47,10 @@ def test_a_late_play_joins_spells_across_midnight(spark, source, target):
     deliver(source, LISTEN_LOG, [play(1, 690), play(2, 750), play(3, 780.001)])
     assert stream_listening_spells(spark, source, target).count() == 3
     deliver(source, LISTEN_LOG, [play(4, 720), play(5, 690)])
-    assert rows_of(stream_listening_spells(spark, source, target)) == [("1", at(690), at(750), 3), ("1", at(780.001), at(780.001), 1)]
+    assert rows_of(stream_listening_spells(spark, source, target)) == [
+        ("1", at(690), at(750), 3),
+        ("1", at(780.001), at(780.001), 1),
+    ]
 
 
 def test_a_correction_can_remove_a_candle(spark, source, target):
@@ -57,12 +60,21 @@ def test_a_correction_can_remove_a_candle(spark, source, target):
     assert rows_of(stream_price_candles(spark, source, target), "window_start", "price_close") == [(NOON, 5.0)]
 
 
-def test_a_batch_leaves_other_days_untouched_and_sets_unusable_plays_aside(spark, source, target):
+def test_a_batch_leaves_stored_plays_untouched_and_sets_unusable_ones_aside(spark, source, target):
     deliver(source, SONG_CATALOG, [song("A")])
     deliver(source, LISTEN_LOG, [play(1), play(2, session_id=None)])
     stream_songplays_load(spark, source, target)
-    first_day = set(Path(target, "songplays", "day=2018-11-05").iterdir())
-    deliver(source, LISTEN_LOG, [play(3, 1440), play(4, ts=None, user_id="")])
-    assert stream_songplays_load(spark, source, target).count() == 2
-    assert set(Path(target, "songplays", "day=2018-11-05").iterdir()) == first_day
-    assert rows_of(spark.read.parquet(f"{target}/rejected_plays"), "line_no", "missing_columns") == [(2, "session_id"), (4, "ts,user_id")]
+    (first_file,) = Path(target, "songplays").rglob("*.parquet")
+    deliver(source, LISTEN_LOG, [play(3, 1440), play(4, ts=None, user_id=""), play(5, level="paid"), play(6, 1)])
+    assert rows_of(stream_songplays_load(spark, source, target), "level") == [("free",)] * 3
+    assert first_file.exists()
+    rejected = spark.read.parquet(f"{target}/rejected_plays")
+    assert rows_of(rejected, "line_no", "missing_columns") == [(2, "session_id"), (4, "ts,user_id")]
+
+
+def test_an_earlier_line_that_comes_later_takes_the_place_of_the_stored_one(spark, source, target):
+    deliver(source, SONG_CATALOG, [song("A")])
+    for line_no, level in ((2, "paid"), (1, "free"), (3, "paid")):
+        deliver(source, LISTEN_LOG, [play(line_no, level=level)])
+        fact = stream_songplays_load(spark, source, target)
+    assert rows_of(fact, "level", "song_id") == [("free", "S1")]
