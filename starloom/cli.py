@@ -72,7 +72,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then store or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    if not arguments.keys() & {"source", "target"}:
+        parser.error("give --source to load from, or --target to answer from")
     job, output, master = (arguments.pop(name) for name in ("job", "output", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)

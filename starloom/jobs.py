@@ -54,6 +54,7 @@ from starloom.plans.social.sentiment import (
     tweet_sentiment_external_model,
     tweet_sentiment_lexicon,
 )
+from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.staging.documents import stage_log_json, stage_log_rejects, stage_song_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
 from starloom.plans.staging.landing import landing_file_inventory, log_schema_discovery
@@ -98,6 +99,7 @@ JOBS_BY_SUBJECT = {
         stage_price_csv,
         landing_file_inventory,
         log_schema_discovery,
+        music_feeds_compact,
     ),
     "Loads of the music star": (
         star_upsert_load,

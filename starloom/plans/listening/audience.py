@@ -8,7 +8,7 @@ from starloom.functions.times import HOUR_MS, utc_date, week_start
 from starloom.operators.joins import skew_join
 from starloom.operators.ranking import exact_median
 from starloom.plans.plays import SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play, user_events, user_plays
-from starloom.sources.music import LISTEN_LOG
+from starloom.sources.music import UNNUMBERED_LOG
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, Warehouse
 
@@ -21,7 +21,7 @@ _ACTIVE_SPANS = (1, 7, 28)
 
 def upgrade_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Follow listeners from their first free play to the upgrade page and on to subscribing, by starting week."""
-    events = user_events(LISTEN_LOG.read(spark, source))
+    events = user_events(UNNUMBERED_LOG.read(spark, source))
     is_free_play = is_play() & (F.col("level") == "free")
     # One pass keeps each user's first free play and every visit to the two pages.
     steps = materialize(
@@ -54,7 +54,7 @@ def upgrade_funnel(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, source: str) -> DataFrame:
     """For the listeners who first played in a week, how many played again in each later week."""
-    weeks = user_plays(LISTEN_LOG.read(spark, source)).select("user_id", week_start(utc_date("ts")).alias("week"))
+    weeks = user_plays(UNNUMBERED_LOG.read(spark, source)).select("user_id", week_start(utc_date("ts")).alias("week"))
     # A user has one row per week here, however much they play.
     cohorts = weeks.distinct().withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     return (
@@ -72,7 +72,7 @@ def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
     how long they remain the latest, so only those tallies are spread over the following dates, not the users.
     """
     longest = max(_ACTIVE_SPANS)
-    days = user_events(LISTEN_LOG.read(spark, source)).select("user_id", utc_date("ts").alias("day")).distinct()
+    days = user_events(UNNUMBERED_LOG.read(spark, source)).select("user_id", utc_date("ts").alias("day")).distinct()
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
     stays = days.withColumn("stays_latest", F.least(until_next, F.lit(longest)))
     tallies = stays.groupBy("day", "stays_latest").count()
@@ -98,6 +98,6 @@ def listeners_by_period(daily_sketches: DataFrame) -> DataFrame:
 
 def approx_listeners(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one HyperLogLog sketch of each day's listeners, and estimate days, weeks and months from those."""
-    days = user_plays(LISTEN_LOG.read(spark, source)).groupBy(utc_date("ts").alias("day"))
+    days = user_plays(UNNUMBERED_LOG.read(spark, source)).groupBy(utc_date("ts").alias("day"))
     sketches = days.agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch"))
     return listeners_by_period(Warehouse(spark, target).refresh(DAILY_SKETCHES, sketches))

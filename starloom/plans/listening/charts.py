@@ -10,7 +10,7 @@ from starloom.functions.times import Weekday, utc_date, utc_hour, week_start
 from starloom.operators.joins import skew_join
 from starloom.operators.ranking import top_per_group
 from starloom.plans.plays import is_play, names_song, timed_plays, user_or_null
-from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import SONG_CATALOG, UNNUMBERED_LOG
 from starloom.storage.scratch import materialize
 
 _MAX_SKETCH_ITEMS = 1_000_000
@@ -22,7 +22,7 @@ def _plays_and_listeners() -> list[Column]:
 
 def top_songs_weekly(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
     """Chart the most played songs of each week, with their numbers of listeners."""
-    plays = timed_plays(LISTEN_LOG.read(spark, source)).where(names_song())
+    plays = timed_plays(UNNUMBERED_LOG.read(spark, source)).where(names_song())
     songs = plays.groupBy(week_start(utc_date("ts")).alias("week_start"), "artist", "song").agg(*_plays_and_listeners())
     chart = top_per_group(songs, ["week_start"], [F.desc("plays"), "artist", "song"], places, "chart_position")
     return chart.select("week_start", "chart_position", "artist", "song", "plays", "listeners")
@@ -33,7 +33,7 @@ def plays_time_cube(spark: SparkSession, source: str) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 for these three dimensions where they are summed over.
     """
-    plays = timed_plays(LISTEN_LOG.read(spark, source)).withColumns(
+    plays = timed_plays(UNNUMBERED_LOG.read(spark, source)).withColumns(
         {"weekday": Weekday.SUNDAY_ZERO.of(utc_date("ts")), "hour": utc_hour("ts"), "user_id": user_or_null()}
     )
     # The cube copies each row eight times, so the log is first reduced to one row per user and cell.
@@ -60,7 +60,7 @@ def artist_monthly_plays(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
         .agg(F.min("artist_id").alias("artist_id"))
     )
-    plays = timed_plays(LISTEN_LOG.read(spark, source)).select("song", "artist", "user_id", "ts")
+    plays = timed_plays(UNNUMBERED_LOG.read(spark, source)).select("song", "artist", "user_id", "ts")
     monthly = materialize(
         skew_join(plays, credits, ["song", "artist"])
         .groupBy("artist_id", F.trunc(utc_date("ts"), "month").alias("month_start"))
@@ -90,7 +90,7 @@ def approx_heavy_songs(spark: SparkSession, source: str, min_share: float = 0.00
     tracked = math.ceil(50 / min_share)
     if tracked > _MAX_SKETCH_ITEMS:
         raise ValueError(f"A share of {min_share} is too small for a sketch; count the songs exactly")
-    plays = LISTEN_LOG.read(spark, source).where(is_play() & names_song())
+    plays = UNNUMBERED_LOG.read(spark, source).where(is_play() & names_song())
     # The sketch takes one text. The artist's length in front lets it be cut apart again, whatever it holds.
     sketched = plays.selectExpr(
         f"approx_top_k(concat(lpad(length(artist), 10, '0'), artist, song), {most_reported}, {tracked}) AS top",

@@ -8,21 +8,15 @@ from starloom.functions.numbers import is_finite, non_negative, sum_or_zero
 from starloom.sources.crypto import BAR_VALUES, PRICE_BARS, PRICES
 
 
-def last_corrections(delivered: DataFrame) -> DataFrame:
-    """The row with the highest ``line_no`` for each pair and minute."""
-    minutes = delivered.where("price_timestamp IS NOT NULL").groupBy("currency_name", "price_timestamp")
-    # Rows that tie in line_no are copies, so picking column by column gives one whole row, by hash aggregation.
-    values = (F.max_by(name, "line_no").alias(name) for name in BAR_VALUES)
-    return minutes.agg(*values, F.max("line_no").alias("line_no"))
-
-
 def settled_bars(delivered: DataFrame) -> DataFrame:
     """The last correction of each pair's minute, with its ``price_date``, if all prices are finite and positive."""
     plausible = all_of(is_finite(name) & (F.col(name) > 0) for name in PRICES)
     # An implausible bar loses its close, so a report that needs no other price doesn't have to shuffle any.
-    latest = last_corrections(delivered.withColumn("price_close", F.when(plausible, F.col("price_close"))))
-    usable = latest.where("price_close IS NOT NULL").drop("line_no")
-    return usable.withColumn("price_date", F.col("price_timestamp").cast("date"))
+    marked = delivered.withColumn("price_close", F.when(plausible, F.col("price_close")))
+    minutes = marked.where("price_timestamp IS NOT NULL").groupBy("currency_name", "price_timestamp")
+    # Rows that tie in line_no are copies, so picking column by column gives one whole row, by hash aggregation.
+    latest = minutes.agg(*(F.max_by(name, "line_no").alias(name) for name in BAR_VALUES))
+    return latest.where("price_close IS NOT NULL").withColumn("price_date", F.col("price_timestamp").cast("date"))
 
 
 def read_bars(spark: SparkSession, source: str) -> DataFrame:

@@ -95,3 +95,8 @@ SELECT entry.key AS field_name,
 FROM {_objects("log_json_lines", "line")} lines, json_each(lines.doc) entry
 GROUP BY ALL
 """
+
+MUSIC_FEEDS_COMPACT = """
+SELECT 'listen_log' AS feed, count(DISTINCT source_file) AS file_count, count(*) AS row_count FROM listen_log
+UNION ALL SELECT 'song_catalog', count(DISTINCT source_file), count(*) FROM song_catalog
+"""

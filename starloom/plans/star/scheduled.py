@@ -14,7 +14,7 @@ from starloom.plans.plays import is_play, split_plays
 from starloom.plans.star import model
 from starloom.plans.star.matching import PLAY_KEY, MatchRule, match_catalog
 from starloom.plans.star.model import REJECTED_STAGED_SONGS, STAGING_EVENTS, STAGING_SONGS
-from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import SONG_CATALOG, UNNUMBERED_LOG
 from starloom.steps import Step, together, with_retry
 from starloom.storage.tables import LoadMode, Table, Warehouse
 
@@ -80,7 +80,7 @@ def star_gated_load(
 
     prefix = fill_template(log_template, run_time) if log_template else None
     carry_out(
-        partial(warehouse.overwrite, STAGING_EVENTS, LISTEN_LOG.read_under(spark, source, prefix)),
+        partial(warehouse.overwrite, STAGING_EVENTS, UNNUMBERED_LOG.read_under(spark, source, prefix)),
         partial(warehouse.overwrite, STAGING_SONGS, SONG_CATALOG.read(spark, source)),
     )
     log, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
@@ -110,6 +110,6 @@ def time_dim_from_fact(
     Columns go to the table by position and take its types, which turns month and weekday into text.
     """
     warehouse = Warehouse(spark, target)
-    facts = fact_rows(LISTEN_LOG.read(spark, source), SONG_CATALOG.read(spark, source))
+    facts = fact_rows(UNNUMBERED_LOG.read(spark, source), SONG_CATALOG.read(spark, source))
     warehouse.overwrite_partition(SONGPLAYS, facts, run=to_millis(run_time))
     return warehouse.refresh(TIME, TIME.by_position(_times_of_fact(warehouse)))

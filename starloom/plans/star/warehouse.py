@@ -12,7 +12,7 @@ from starloom.plans.plays import split_plays
 from starloom.plans.star import model
 from starloom.plans.star.matching import PLAY_KEY, MatchRule, match_catalog
 from starloom.plans.star.model import ARTISTS, REJECTED_STAGED_PLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from starloom.sources.music import LISTEN_LOG, SONG_CATALOG, SONG_TEXT_WIDTHS
+from starloom.sources.music import SONG_CATALOG, SONG_TEXT_WIDTHS, UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.catalog import Catalog
 from starloom.storage.tables import Table, Warehouse
@@ -53,7 +53,7 @@ class StarWarehouse:
 
     def stage(self, source: str) -> None:
         """Refill both staging tables. Catalogue text is cut to the width of its columns."""
-        log = LISTEN_LOG.read(self.spark, source)
+        log = UNNUMBERED_LOG.read(self.spark, source)
         self.tables.overwrite_all({STAGING_EVENTS: log, STAGING_SONGS: _cut_catalog(self.spark, source)})
 
     def fill(self) -> None:
@@ -119,7 +119,8 @@ def warehouse_session_plays(
     """
     warehouse = StarWarehouse(spark, target)
     if source:
-        warehouse.tables.overwrite(SONGPLAY, songplay_rows(LISTEN_LOG.read(spark, source), _cut_catalog(spark, source)))
+        log, catalog = UNNUMBERED_LOG.read(spark, source), _cut_catalog(spark, source)
+        warehouse.tables.overwrite(SONGPLAY, songplay_rows(log, catalog))
     return warehouse.sql(PLAYS_OF_SESSION, session=session_id)
 
 
@@ -132,5 +133,5 @@ def warehouse_user_profiles(
     """
     warehouse = StarWarehouse(spark, target)
     if source:
-        warehouse.tables.overwrite(USERS, model.distinct_users(LISTEN_LOG.read(spark, source)))
+        warehouse.tables.overwrite(USERS, model.distinct_users(UNNUMBERED_LOG.read(spark, source)))
     return warehouse.sql(PROFILES_OF_USER, user=user_id)

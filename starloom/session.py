@@ -12,8 +12,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No job adds classes to its session, and with one class loader all sessions and streams share generated code.
+    # These three let steps, batches and sessions share generated code instead of compiling it again.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -24,6 +24,11 @@ class Feed:
     columns: str
     raw: RawFiles
 
+    @property
+    def table(self) -> Table:
+        """The feed as the Parquet table of a source folder."""
+        return Table(f"{self.name}.parquet", self.columns)
+
     def read(self, spark: SparkSession, source: str, raw_pattern: str | None = None) -> DataFrame:
         """All rows. ``raw_pattern``, a glob below the source, narrows which raw files are read."""
         if self._is_table(spark, source):
@@ -68,7 +73,7 @@ class Feed:
         return scanned, lambda batch: self._finish(batch).select(*columns)
 
     def _table_path(self, source: str) -> str:
-        return files.join(source, f"{self.name}.parquet")
+        return files.join(source, self.table.name)
 
     def _is_table(self, spark: SparkSession, source: str) -> bool:
         return files.exists(spark, self._table_path(source))
@@ -85,4 +90,4 @@ class Feed:
         return self._finish(self.raw.scan(spark.read, source, paths))
 
     def _finish(self, scanned: DataFrame) -> DataFrame:
-        return Table(self.name, self.columns).by_name(self.raw.finish(scanned))
+        return self.table.by_name(self.raw.finish(scanned))

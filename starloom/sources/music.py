@@ -1,5 +1,7 @@
 """The music app's feeds: event logs, the song catalogue and daily CSV exports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,11 @@ LISTEN_LOG = Feed(
     RawFiles("log_data", "*.json", "text", "line string", parse=_parse_events, numbered=True),
 )
 
+# The same events without line numbers. Raw files then take a single pass, with nothing stored in between.
+UNNUMBERED_LOG = Feed(
+    LISTEN_LOG.name, f"source_file string, {columns_of(EVENT_FIELDS)}", replace(LISTEN_LOG.raw, numbered=False)
+)
+
 SONG_JSON_DOCS = Feed(
     "song_json_docs",
     "source_file string, body string",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import MINUTE_MS, floor_time, week_start
-from starloom.plans.markets.bars import candle, last_corrections, settled_bars
+from starloom.plans.markets.bars import candle, settled_bars
 from starloom.sources.crypto import BAR_VALUE_COLUMNS, PRICE_BARS, TWEET_HITS
 from starloom.storage.merging import MergeTable
 from starloom.storage.tables import Table, Warehouse
@@ -38,9 +38,8 @@ def _with_window(bars: DataFrame) -> DataFrame:
 def load_candles(warehouse: Warehouse, delivered: DataFrame, batch_id: int) -> None:
     """Recompute the candles that a batch touches from all their bars. A correction may also remove a candle."""
     history = History(warehouse, DELIVERED_BARS, batch_id)
-    day = F.col("price_timestamp").cast("date")
-    earlier = _with_window(history.earlier(delivered.where(day.isNotNull()).withColumn("day", day)))
-    arrived = _with_window(history.record(last_corrections(delivered).withColumn("day", day)))
+    timed = delivered.where("price_timestamp IS NOT NULL").withColumn("day", F.col("price_timestamp").cast("date"))
+    earlier, arrived = _with_window(history.earlier(timed)), _with_window(history.record(timed))
     touched = arrived.select(*_CANDLE_KEY).distinct()
     bars = settled_bars(earlier.join(touched, _CANDLE_KEY, "left_semi").unionByName(arrived))
     windows = _with_window(bars).withColumn("week", week_start("price_date")).groupBy(*_CANDLE_KEY)

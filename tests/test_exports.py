@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from starloom.plans.exports.consolidate import event_csv_consolidate
-from starloom.plans.exports.lookups import BY_SESSION, PlayLookups, event_query_tables_load
+from starloom.plans.exports.lookups import BY_SESSION, PlayLookups, event_query_tables_load, lookup_song_listeners
 from starloom.sources.music import EXPORT_FIELDS
 from tests.rows import land
 from tests.support import plan_of, rows_of
@@ -36,7 +36,7 @@ def test_the_last_line_wins_in_whatever_order_files_are_loaded(spark, tmp_path,
     lookups = PlayLookups(spark, target)
     assert [row.song_title for row in lookups.session_playlist(1, 3).collect()] == ["Opening", "Corrected"]
     assert rows_of(lookups.song_at(3, 10), "song_title") == [("Corrected",)]
-    assert rows_of(lookups.listeners("Keyless"), "user_id") == [(1,)]
+    assert rows_of(lookup_song_listeners(spark, target=target, title="Keyless"), "user_id") == [(1,)]
 
 
 def test_a_lookup_opens_one_bucket_of_sorted_files(spark, sample_source, target):

@@ -3,8 +3,11 @@
 import json
 from datetime import date
 
+import pytest
+
+from starloom.operators.checks import QualityError
 from starloom.plans.mart.listings import coin_listing_ingest
-from starloom.plans.mart.load import MART, crypto_mart_load, mart_table_previews
+from starloom.plans.mart.load import MART, crypto_mart_load, mart_query, mart_table_previews
 from starloom.plans.mart.prices import price_fact_load, price_history_preview
 from starloom.plans.mart.tweets import tweet_ingest
 from starloom.sources.crypto import COIN_LISTINGS, PRICE_BARS, SENTIMENT_LEXICON, TWEET_HITS
@@ -47,6 +50,12 @@ def test_a_later_hit_replaces_the_stored_document(spark, tmp_path, target):
     assert spark.read.json(f"{target}/tweet_documents").count() == 2
 
 
+def test_the_gate_names_empty_tables_and_leaves_them_queryable(spark, empty_source, target):
+    with pytest.raises(QualityError, match="empty: bitcoin_historical_price, "):
+        crypto_mart_load(spark, empty_source, target, gate=True)
+    assert rows_of(mart_query(spark, target, "SELECT count(*) FROM user_sentiment")) == [(0,)]
+
+
 def test_a_second_rebuild_gives_the_same_mart(spark, odd_source, target):
     shown = rows_of(mart_table_previews(spark, odd_source, target, rows=3))
     assert [row[:2] for row in shown] == sorted((table.name, n) for table in MART for n in (1, 2, 3))

@@ -11,12 +11,13 @@ import pytest
 from starloom.frames import literal_frame
 from starloom.jobs import JOBS
 from starloom.plans.mart.prices import price_fact_load, price_history_prepare
+from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.staging.documents import stage_log_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
 from starloom.sources.crypto import BAR_VALUES
 from starloom.sources.json_fields import Field, count_keys
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
-from tests.rows import as_json, deliver, land, play
+from tests.rows import as_json, deliver, land, play, song
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
 
 
@@ -90,6 +91,19 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, source):
     assert rows_of(LOG_JSON_LINES.read(session, source)) == expected
 
 
+@pytest.mark.parametrize("max_named_files", [0, 100], ids=["joined", "named"])
+def test_compaction_adds_each_raw_file_once(spark, source, target, monkeypatch, max_named_files):
+    monkeypatch.setattr("starloom.sources.feed.MAX_NAMED_FILES", max_named_files)
+    land(source, "song_data/A/A/A/a.json", json.dumps(song("A")))
+    land(source, "log_data/b.json", as_json(play(1)))
+    land(source, "log_data/empty.json")
+    music_feeds_compact(spark, source, target)
+    land(source, "log_data/a.json", as_json(play(1, 1)), as_json(play(2, 2)))
+    for _ in range(2):
+        assert rows_of(music_feeds_compact(spark, source, target)) == [("listen_log", 2, 3), ("song_catalog", 1, 1)]
+    assert rows_of(LISTEN_LOG.read(spark, target)) == rows_of(LISTEN_LOG.read(spark, source))
+
+
 def test_a_run_without_a_folder_empties_the_staging_table(spark, source, target):
     land(source, "log_data/2018/11/a.json", as_json(play(1)))
     assert stage_log_folder(spark, source, "2018-11-15", target).count() == 1

@@ -42,6 +42,18 @@ def test_keyed_star_tables(spark, music, target):
     assert rows_of(star.read(model.REJECTED_SONGS), "title", "missing_columns") == [("Keyless", "song_id")]
 
 
+def test_a_song_is_looked_up_by_as_much_as_is_known(spark, music, target):
+    assert upsert.song_id_lookup(spark, music, target, "Harbour").count() == 3
+    stored_only = upsert.song_id_lookup(spark, None, target, "Harbour", "Quartet", 218.9)
+    assert rows_of(stored_only) == [("S2", "A1", "Quartet", 218.9)]
+
+
+def test_play_ids_stay_unique_after_a_load_without_plays(spark, music, target):
+    deliver(music, LISTEN_LOG, [play(1, file="2018/12/a", page="Home"), play(1, 5, file="2019/01/a")])
+    for before, plays in (("log_data/2018/12", 2), ("log_data/2019", 2), (None, 3)):
+        assert len(set(rows_of(upsert.star_upsert_load(spark, music, target, before), "songplay_id"))) == plays
+
+
 def test_keyed_star_loads_only_new_raw_files_and_survives_a_stop(spark, source, target, monkeypatch):
     land(source, "song_data/A/A/A/a.json", json.dumps(song("A")))
     land(source, "log_data/2018/11/a.json", as_json(play(1)), as_json(play(2, 1)))

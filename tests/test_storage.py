@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from starloom import settings
 from starloom.frames import literal_frame
+from starloom.steps import together
 from starloom.storage import files
 from starloom.storage.catalog import Catalog
 from starloom.storage.ledger import Ledger
 from starloom.storage.merging import HashedTable, MergeTable
-from starloom.storage.scratch import materialize, scratch_folder
+from starloom.storage.scratch import materialize, scratch_folder, short_lived_scratch
 from starloom.storage.tables import CSV, JSON, PARQUET, QUOTED_CSV, Table, Warehouse
 from tests.support import assert_same_rows, fail_once, rows_of
 
@@ -63,6 +64,13 @@ def test_merge_rewrites_only_touched_partitions(spark, warehouse):
     assert rows_of(table.read()) == [(1, 1, 1)]
 
 
+def test_merge_finds_the_partition_of_nulls_again(spark, warehouse):
+    table = MergeTable(warehouse, TOTALS)
+    for _ in range(2):
+        table.merge(literal_frame(spark, [(1, 1, None), (2, 1, -1)], TOTALS.columns), add_up)
+    assert rows_of(table.read()) == [(1, 2, None), (2, 2, -1)]
+
+
 def test_merge_keeps_rows_that_were_stored_by_other_means(spark, warehouse):
     batch = literal_frame(spark, [(1, 1, 1)], TOTALS.columns)
     warehouse.overwrite(TOTALS, batch)
@@ -134,6 +142,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(files.absolute(spark, shared) in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_tables_end_with_their_block_and_no_others_do(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        made = [scratch_folder(spark), *together(spark, lambda: scratch_folder(spark))]
+        assert all(files.exists(spark, folder) for folder in made)
+    assert not any(files.exists(spark, folder) for folder in made)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
