@@ -17,6 +17,11 @@ def to_datetime(moment: Moment) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def current_hour() -> datetime:
+    """The start of the hour that it is now."""
+    return to_datetime(datetime.now(UTC)).replace(minute=0, second=0, microsecond=0)
+
+
 def to_millis(moment: Moment) -> int:
     """A moment as epoch milliseconds."""
     return (to_datetime(moment) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)

@@ -92,16 +92,19 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows:
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    # The salt doesn't depend on row order, so a recomputed task deals alike. Its partition id separates copies.
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+    """Put each row in one lane of its own side and in every lane of the other.
+
+    Rows are dealt by their place, which parts even exact copies. Hot rows are sorted first, as in Spark's own
+    round-robin shuffle, so that a task which is recomputed after the loss of an executor deals alike.
+    """
+    own_lanes, other_lanes = F.col(f"_{own}_lanes"), F.col(f"_{other}_lanes")
     return (
         rows.withColumn("_key", F.struct(*keys))
         .join(F.broadcast(hot), "_key", "left")
+        .drop("_key")
         .fillna(1, ["_left_lanes", "_right_lanes"])
-        .select(
-            *rows.columns,
-            "_right_lanes",
-            F.pmod(salt, F.col(f"_{own}_lanes")).alias(f"_{own}_lane"),
-            F.explode(F.sequence(F.lit(0), F.col(f"_{other}_lanes") - 1)).alias(f"_{other}_lane"),
-        )
+        .sortWithinPartitions(F.when(own_lanes > 1, F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))))
+        .withColumn(f"_{own}_lane", F.pmod(F.xxhash64(F.monotonically_increasing_id()), own_lanes))
+        .withColumn(f"_{other}_lane", F.explode(F.sequence(F.lit(0), other_lanes - 1)))
+        .drop("_left_lanes")
     )

@@ -1,6 +1,6 @@
 """An exact join on edit distance that never compares all texts of a block with each other."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +18,13 @@ def join_within_distance(
     The result has a column ``distance``, and a pair occurs once for each piece that found it.
     """
     pieces = max_distance + 1
-    own_pieces = [_signature(block, entry_text, pieces, piece) for piece in range(pieces)]
-    sought_pieces = [_signature(block, probe_text, pieces, *place) for place in _places(max_distance)]
-    indexed = _by_piece(entries.where(F.isnotnull(entry_text)), own_pieces)
-    seeking = _by_piece(probes.where(F.isnotnull(probe_text)), sought_pieces)
+    indexed = _by_piece(entries, block, entry_text, pieces, [(piece, 0, 0) for piece in range(pieces)])
+    seeking = _by_piece(probes, block, probe_text, pieces, _places(max_distance))
     candidates = skew_join(seeking, indexed.withColumnRenamed(block, "_block"), ["_piece"])
     measured = candidates.withColumn("distance", F.levenshtein(probe_text, entry_text, max_distance))
     return measured.where((F.col(block) == F.col("_block")) & (F.col("distance") >= 0)).drop("_piece", "_block")
 
 
-def _by_piece(rows: DataFrame, signatures: list[str]) -> DataFrame:
-    return rows.selectExpr("*", f"explode(array_distinct(array({', '.join(signatures)}))) AS _piece")
-
-
 def _places(max_distance: int) -> Iterator[tuple[int, int, int]]:
     """Each piece, by how much the probe may be longer than the entry, and how far the piece may have moved."""
     for piece in range(max_distance + 1):
@@ -40,7 +34,11 @@ def _places(max_distance: int) -> Iterator[tuple[int, int, int]]:
                 yield piece, growth, shift
 
 
-def _signature(block: str, text: str, pieces: int, piece: int, growth: int = 0, shift: int = 0) -> str:
-    length = f"(length(`{text}`) - ({growth}))"
-    start, end = (f"CAST({length} * {bound} DIV {pieces} AS INT)" for bound in (piece, piece + 1))
-    return f"xxhash64(`{block}`, {length}, {piece}, substr(`{text}`, {start} + ({shift}) + 1, {end} - {start}))"
+def _by_piece(rows: DataFrame, block: str, text: str, pieces: int, places: Iterable[tuple[int, int, int]]) -> DataFrame:
+    """One row for each text and place, with a hash of what stands there as ``_piece``."""
+    listed = ", ".join(f"({piece}, {growth}, {shift})" for piece, growth, shift in places)
+    placed = rows.where(F.isnotnull(text)).selectExpr("*", f"inline(array({listed})) AS (_no, _growth, _shift)")
+    start, end = (f"int(_length * {bound} DIV {pieces})" for bound in ("_no", "(_no + 1)"))
+    piece = F.expr(f"substr(`{text}`, {start} + _shift + 1, {end} - {start})")
+    sized = placed.withColumn("_length", F.length(text) - F.col("_growth"))
+    return sized.select(*rows.columns, F.xxhash64(block, "_length", "_no", piece).alias("_piece"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom import settings
 from starloom.frames import union_all
 from starloom.functions import ColumnOrName
+from starloom.operators.joins import skew_join
 from starloom.operators.timeline import Timeline
 from starloom.storage.scratch import materialize
 
@@ -56,5 +57,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     tallies = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_times")))
     totals = tallies.groupBy(*keys).agg(F.sum("_times").alias("_total"))
     counted = Timeline.balanced(tallies, keys, [value]).with_running_sum("_up_to", "_times").frame()
-    middle = counted.join(totals, list(keys)).where("2 * _up_to >= _total AND 2 * (_up_to - _times) <= _total")
+    middle = skew_join(counted, totals, keys).where("2 * _up_to >= _total AND 2 * (_up_to - _times) <= _total")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

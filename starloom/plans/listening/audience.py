@@ -7,6 +7,7 @@ from starloom.frames import tagged_union
 from starloom.functions.times import HOUR_MS, utc_date, week_start
 from starloom.operators.joins import skew_join
 from starloom.operators.ranking import exact_median
+from starloom.operators.sketches import sketch_per_key
 from starloom.plans.plays import SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, is_play, user_events, user_plays
 from starloom.sources.music import UNNUMBERED_LOG
 from starloom.storage.scratch import materialize
@@ -98,6 +99,7 @@ def listeners_by_period(daily_sketches: DataFrame) -> DataFrame:
 
 def approx_listeners(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one HyperLogLog sketch of each day's listeners, and estimate days, weeks and months from those."""
-    days = user_plays(UNNUMBERED_LOG.read(spark, source)).groupBy(utc_date("ts").alias("day"))
-    sketches = days.agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch"))
+    plays = user_plays(UNNUMBERED_LOG.read(spark, source)).withColumn("day", utc_date("ts"))
+    days = sketch_per_key(plays, ["day"], f"hll_sketch_agg(user_id, {_SKETCH_PRECISION})", "hll_union_agg(sketch)")
+    sketches = days.withColumnRenamed("row_count", "plays")
     return listeners_by_period(Warehouse(spark, target).refresh(DAILY_SKETCHES, sketches))

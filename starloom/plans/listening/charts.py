@@ -9,6 +9,7 @@ from starloom.functions.numbers import finite, sum_or_zero
 from starloom.functions.times import Weekday, utc_date, utc_hour, week_start
 from starloom.operators.joins import skew_join
 from starloom.operators.ranking import top_per_group
+from starloom.operators.sketches import sketch_per_key
 from starloom.plans.plays import is_play, names_song, timed_plays, user_or_null
 from starloom.sources.music import SONG_CATALOG, UNNUMBERED_LOG
 from starloom.storage.scratch import materialize
@@ -68,7 +69,8 @@ def artist_monthly_plays(spark: SparkSession, source: str) -> DataFrame:
     )
     totals = monthly.groupBy("month_start").agg(F.sum("plays").alias("total"))
     before = F.lag(F.struct("month_start", "plays")).over(Window.partitionBy("artist_id").orderBy("month_start"))
-    compared = monthly.withColumn("before", before).join(totals, "month_start")
+    # The calendar bounds the totals, and a shuffle by month would put all of a month's artists in one task.
+    compared = monthly.withColumn("before", before).join(F.broadcast(totals), "month_start")
     return compared.selectExpr(
         "artist_id",
         "month_start",
@@ -92,11 +94,13 @@ def approx_heavy_songs(spark: SparkSession, source: str, min_share: float = 0.00
         raise ValueError(f"A share of {min_share} is too small for a sketch; count the songs exactly")
     plays = UNNUMBERED_LOG.read(spark, source).where(is_play() & names_song())
     # The sketch takes one text. The artist's length in front lets it be cut apart again, whatever it holds.
-    sketched = plays.selectExpr(
-        f"approx_top_k(concat(lpad(length(artist), 10, '0'), artist, song), {most_reported}, {tracked}) AS top",
-        "count(*) AS total_plays",
+    song = "concat(lpad(length(artist), 10, '0'), artist, song)"
+    build, merge = f"approx_top_k_accumulate({song}, {tracked})", f"approx_top_k_combine(sketch, {tracked})"
+    heavy = (
+        sketch_per_key(plays, [], build, merge)
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "row_count AS total_plays")
+        .where(F.col("count") >= F.col("total_plays") * reported_share)
     )
-    heavy = sketched.selectExpr("inline(top)", "total_plays").where(f"count >= total_plays * {reported_share}D")
     return heavy.withColumn("cut", F.expr("int(left(item, 10))")).selectExpr(
         "substr(item, 11, cut) AS artist", "substr(item, 11 + cut) AS song", "count AS estimated_plays", "total_plays"
     )

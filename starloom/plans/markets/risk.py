@@ -7,14 +7,15 @@ from starloom.functions.numbers import non_negative
 from starloom.functions.times import epoch_micros, from_epoch_micros
 from starloom.operators.correlation import correlate_series
 from starloom.operators.joins import skew_join
+from starloom.operators.sketches import sketch_per_key
 from starloom.operators.timeline import Timeline
 from starloom.plans.markets.bars import daily_closes, days_of_pair, last_close, read_bars
 from starloom.sources.crypto import PRICE_BARS
 from starloom.storage.scratch import materialize
 
 _PERCENTILES = (50, 90, 99)
-# An estimate's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# A KLL sketch of this size takes about 100 kB, and 99 in 100 of its ranks are off by less than 0.07 % of the rows.
+_SKETCH_SIZE = 4096
 
 
 def daily_moves(bars: DataFrame) -> DataFrame:
@@ -79,7 +80,6 @@ def pair_return_correlation(spark: SparkSession, source: str, min_common_days: i
 def approx_volume_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Each pair's median, 90th and 99th percentile of the volume of all delivered bars, from a mergeable summary."""
     traded = PRICE_BARS.read(spark, source).where(F.isnotnull(non_negative("volume")))
-    quantiles = F.percentile_approx("volume", [percent / 100 for percent in _PERCENTILES], _RANK_ACCURACY)
-    pairs = traded.groupBy("currency_name").agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
-    named = (F.get("quantiles", place).alias(f"p{percent}") for place, percent in enumerate(_PERCENTILES))
-    return pairs.select("currency_name", "row_count", *named)
+    build, merge = f"kll_sketch_agg_double(volume, {_SKETCH_SIZE})", f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"
+    quantiles = (f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}" for percent in _PERCENTILES)
+    return sketch_per_key(traded, ["currency_name"], build, merge).selectExpr("currency_name", "row_count", *quantiles)

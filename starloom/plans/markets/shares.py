@@ -23,6 +23,7 @@ def coin_market_share_daily(spark: SparkSession, source: str) -> DataFrame:
     markets = daily.groupBy("listing_date").agg(F.sum("market_cap").alias("market"))
     previous_rank = F.lag("cmc_rank").over(Window.partitionBy("crypto_id").orderBy("listing_date"))
     ranked = daily.withColumn("rank_gain", previous_rank.cast("bigint") - F.col("cmc_rank"))
-    return ranked.join(markets, "listing_date").select(
+    # The calendar bounds the markets, and a shuffle by date would put all of a date's coins in one task.
+    return ranked.join(F.broadcast(markets), "listing_date").select(
         *daily.columns, F.try_divide("market_cap", "market").alias("market_share"), "rank_gain"
     )

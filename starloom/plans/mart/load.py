@@ -41,7 +41,7 @@ def _load_prices(warehouse: Warehouse, source: str) -> None:
     }
     together(
         warehouse.spark,
-        lambda: warehouse.overwrite(prices.PRICE_FACT, prices.price_fact_rows(timed)),
+        lambda: prices.append_price_fact(warehouse, timed),
         lambda: warehouse.overwrite_all(others),
     )
 

@@ -10,7 +10,7 @@ from starloom.moments import Moment, time_literal
 from starloom.operators.joins import skew_join
 from starloom.operators.numbering import next_id, with_dense_ids
 from starloom.sources.crypto import BAR_COLUMNS, BAR_VALUES, PRICE_BARS, PRICE_CSV_LINES
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, short_lived_scratch
 from starloom.storage.tables import CSV, Table, Warehouse
 
 BITCOIN_PAIR = "btcusd"
@@ -53,9 +53,12 @@ def parse_downloads(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_fact_rows(bars: DataFrame, first_id: int = 0) -> DataFrame:
-    """Every bar that has a time, repeats and corrections included, numbered without gaps."""
-    return with_dense_ids(bars.where("price_timestamp IS NOT NULL").drop("line_no"), "crypto_id", first_id)
+def append_price_fact(warehouse: Warehouse, bars: DataFrame) -> None:
+    """Add every bar that has a time, repeats and corrections included, continuing the fact's ids without gaps."""
+    first_id = next_id([warehouse.read(PRICE_FACT)], "crypto_id") if warehouse.has_data(PRICE_FACT) else 0
+    timed = bars.where("price_timestamp IS NOT NULL").drop("line_no")
+    with short_lived_scratch(warehouse.spark):
+        warehouse.append(PRICE_FACT, with_dense_ids(timed, "crypto_id", first_id))
 
 
 def _timed_bars_of(bars: DataFrame, pair: str) -> DataFrame:
@@ -83,8 +86,7 @@ def price_history_prepare(spark: SparkSession, source: str, target: str | None =
 def price_fact_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append all timed bars to the history fact, continuing its numbering, and return the whole fact."""
     warehouse = Warehouse(spark, target)
-    first_id = next_id([warehouse.read(PRICE_FACT)], "crypto_id") if warehouse.has_data(PRICE_FACT) else 0
-    warehouse.append(PRICE_FACT, price_fact_rows(PRICE_BARS.read(spark, source), first_id))
+    append_price_fact(warehouse, PRICE_BARS.read(spark, source))
     return warehouse.read(PRICE_FACT)
 
 

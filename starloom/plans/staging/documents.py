@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.checks import require_balance
 from starloom.operators.constraints import Split, cut_to_widths
 from starloom.operators.sizing import on_all_cores
-from starloom.sources.json_fields import Field, columns_of, extract_fields
+from starloom.sources.json_fields import Field, columns_of, extract_fields, with_json_paths
 from starloom.sources.music import EVENT_FIELDS, LOG_JSON_LINES, SONG_FIELDS, SONG_JSON_DOCS, SONG_TEXT_WIDTHS
 from starloom.storage.scratch import cached
 from starloom.storage.tables import Table, Warehouse
@@ -43,22 +43,38 @@ def stage_json(
     return stored
 
 
-def _stage_log(spark: SparkSession, source: str, target: str | None, paths: Sequence[Field]) -> Split:
+def _stage_log(
+    spark: SparkSession, source: str, target: str | None, paths: Sequence[Field], paths_file: str | None
+) -> Split:
+    if paths_file:
+        listed = spark.read.schema("jsonpaths array<string>").json(paths_file, multiLine=True, mode="FAILFAST")
+        paths = with_json_paths(paths, listed.first().jsonpaths or [])
     return stage_json(Warehouse(spark, target), "staged_log", LOG_JSON_LINES.read(spark, source), "line", paths)
 
 
 def stage_log_json(
-    spark: SparkSession, source: str, target: str | None = None, paths: Sequence[Field] = EVENT_PATHS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    paths: Sequence[Field] = EVENT_PATHS,
+    paths_file: str | None = None,
 ) -> DataFrame:
-    """Refill the typed event table from raw log lines through an ordered list of paths, and return it."""
-    return _stage_log(spark, source, target, paths).passing
+    """Refill the typed event table from raw log lines through an ordered list of paths, and return it.
+
+    A ``paths_file`` like ``{"jsonpaths": ["$['artist']", ...]}`` says, by position, where each column's value lies.
+    """
+    return _stage_log(spark, source, target, paths, paths_file).passing
 
 
 def stage_log_rejects(
-    spark: SparkSession, source: str, target: str | None = None, paths: Sequence[Field] = EVENT_PATHS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    paths: Sequence[Field] = EVENT_PATHS,
+    paths_file: str | None = None,
 ) -> DataFrame:
     """Stage the raw log lines and return the quarantine: each unusable line with its place and the reason."""
-    return _stage_log(spark, source, target, paths).offending
+    return _stage_log(spark, source, target, paths, paths_file).offending
 
 
 def stage_song_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekday
-from starloom.moments import Moment, fill_template, to_millis
+from starloom.moments import Moment, current_hour, fill_template, to_millis
 from starloom.operators.checks import Check, enforce, run_checks
 from starloom.operators.constraints import split_required
 from starloom.plans.plays import is_play, split_plays
@@ -40,8 +40,6 @@ NULL_KEY_CHECKS = (
     Check.no_nulls("songplays", "userid"),
 )
 
-DEFAULT_RUN_TIME = "2019-02-01"
-
 
 def fact_rows(log: DataFrame, catalog: DataFrame, rule: MatchRule = MatchRule.TITLE_ARTIST_LENGTH) -> DataFrame:
     """One row per usable play and matching catalogue row, or one without ids, keyed by a hash of session and second."""
@@ -61,7 +59,7 @@ def star_gated_load(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    run_time: Moment = DEFAULT_RUN_TIME,
+    run_time: Moment | None = None,
     log_template: str | None = None,
     match_rule: str = MatchRule.TITLE_ARTIST_LENGTH,
     retry_delay_seconds: float = 30.0,
@@ -69,10 +67,12 @@ def star_gated_load(
 ) -> DataFrame:
     """Carry out one scheduled run and return all stored plays, or raise ``QualityError`` at the gate.
 
-    ``log_template``, such as ``log_data/{year}/{month}/``, limits the run to its own log files. Every step
-    replaces what it writes, so a step that fails is tried once more, and a whole run may be repeated.
+    A run is named by ``run_time``, by default the current hour. It appends the plays of all log files, unless a
+    ``log_template`` such as ``log_data/{year}/{month}/{date}`` limits it to its own. Every step replaces what it
+    writes, so a step that fails is tried once more, and a whole run may be repeated under the same time.
     """
     warehouse = Warehouse(spark, target)
+    run_time = run_time or current_hour()
     write_for_run = partial(warehouse.overwrite_partition, run=to_millis(run_time))
 
     def carry_out(*steps: Step) -> None:
@@ -103,7 +103,7 @@ def star_gated_load(
 
 
 def time_dim_from_fact(
-    spark: SparkSession, source: str, target: str | None = None, run_time: Moment = DEFAULT_RUN_TIME
+    spark: SparkSession, source: str, target: str | None = None, run_time: Moment | None = None
 ) -> DataFrame:
     """Store a run's plays, then refill the time table from the stored fact: one row per fact row.
 
@@ -111,5 +111,5 @@ def time_dim_from_fact(
     """
     warehouse = Warehouse(spark, target)
     facts = fact_rows(UNNUMBERED_LOG.read(spark, source), SONG_CATALOG.read(spark, source))
-    warehouse.overwrite_partition(SONGPLAYS, facts, run=to_millis(run_time))
+    warehouse.overwrite_partition(SONGPLAYS, facts, run=to_millis(run_time or current_hour()))
     return warehouse.refresh(TIME, TIME.by_position(_times_of_fact(warehouse)))

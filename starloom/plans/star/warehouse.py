@@ -15,6 +15,7 @@ from starloom.plans.star.model import ARTISTS, REJECTED_STAGED_PLAYS, SONGS, STA
 from starloom.sources.music import SONG_CATALOG, SONG_TEXT_WIDTHS, UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.catalog import Catalog
+from starloom.storage.scratch import short_lived_scratch
 from starloom.storage.tables import Table, Warehouse
 
 SONGPLAY = Table(
@@ -66,11 +67,12 @@ class StarWarehouse:
             TIME: model.time_rows(model.distinct_times(log), Weekday.SUNDAY_ZERO),
             REJECTED_STAGED_PLAYS: split_plays(log).offending,
         }
-        together(
-            self.spark,
-            lambda: self.tables.overwrite(SONGPLAY, songplay_rows(log, catalog)),
-            lambda: self.tables.overwrite_all(others),
-        )
+        together(self.spark, lambda: self.fill_songplay(log, catalog), lambda: self.tables.overwrite_all(others))
+
+    def fill_songplay(self, log: DataFrame, catalog: DataFrame) -> None:
+        """Rebuild the fact alone."""
+        with short_lived_scratch(self.spark):
+            self.tables.overwrite(SONGPLAY, songplay_rows(log, catalog))
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL over the stored tables, with ``:name`` markers bound to ``parameters``."""
@@ -119,8 +121,7 @@ def warehouse_session_plays(
     """
     warehouse = StarWarehouse(spark, target)
     if source:
-        log, catalog = UNNUMBERED_LOG.read(spark, source), _cut_catalog(spark, source)
-        warehouse.tables.overwrite(SONGPLAY, songplay_rows(log, catalog))
+        warehouse.fill_songplay(UNNUMBERED_LOG.read(spark, source), _cut_catalog(spark, source))
     return warehouse.sql(PLAYS_OF_SESSION, session=session_id)
 
 

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from starloom.functions.times import FIRST_CALENDAR_MS, LAST_CALENDAR_MS, from_e
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 _PLAIN_WHOLE_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.0++)?\z"
+_DOTTED_PATH = r"\$(\.[^.\[\]*]+(\[[0-9]+\])*)+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
@@ -28,13 +29,19 @@ def _significant_digits(number: Column) -> Column:
     return F.btrim(F.regexp_replace(number, r"[eE].*|[-.]", ""), F.lit("0"))
 
 
-def _bigint(text: Column) -> Column:
-    """``7``, ``7.0`` and ``0.7e1`` are whole: converting them to an integer loses none of their digits."""
+def _whole_decimal(text: Column) -> Column:
+    """``0.7e1`` is whole: converting it to an integer loses none of its digits."""
     converted = text.try_cast("decimal(19,0)").try_cast("bigint")
     is_whole = _significant_digits(text) == _significant_digits(converted.cast("string"))
-    # Nearly all numbers take the first branch, which needs no decimal arithmetic.
-    plain = F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
-    return plain.when(text.rlike(_JSON_NUMBER) & is_whole, converted)
+    return F.when(text.rlike(_JSON_NUMBER) & is_whole, converted)
+
+
+def _bigint(text: Column) -> Column:
+    """Nearly all whole numbers are written like ``7`` or ``7.0``, and need no decimal arithmetic."""
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    # Inside a lambda, the rare case stays out of the generated code, which it would make too long for the JIT.
+    rare = F.transform(F.array(text), _whole_decimal)[0]
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), plain).otherwise(rare)
 
 
 def _epoch_millis(text: Column) -> Column:
@@ -82,6 +89,16 @@ def columns_of(fields: Sequence[Field]) -> str:
     return ", ".join(f"`{field.column}` {_KINDS[field.kind][0]}" for field in fields)
 
 
+def with_json_paths(fields: Sequence[Field], json_paths: Sequence[str]) -> list[Field]:
+    """The fields, in order, each read from one JSONPath like ``$.device.os`` or ``$['tags'][0]`` instead."""
+    if len(json_paths) != len(fields):
+        raise ValueError(f"{len(json_paths)} paths can't fill {len(fields)} columns")
+    dotted = [re.sub(r"""\[(['"])([^.\[\]]+)\1\]""", r".\2", path) for path in json_paths]
+    if unusable := [path for path in dotted if not re.fullmatch(_DOTTED_PATH, path)]:
+        raise ValueError(f"A path must name one value by plain keys and positions: {unusable}")
+    return [replace(field, path=path.removeprefix("$.")) for field, path in zip(fields, dotted, strict=True)]
+
+
 def _with_json_object(
     rows: DataFrame, text: str, item: StructType | MapType, name: str, rewrite: Callable[[str], Column] = F.col
 ) -> DataFrame:

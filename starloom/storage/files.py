@@ -62,6 +62,10 @@ class Markers:
         """Whether an entry has reached a state."""
         return exists(self.spark, join(self.folder, f"{entry}.{state}"))
 
-    def entries(self, state: str) -> set[str]:
-        """All entries that have reached a state."""
-        return {name.removesuffix(f".{state}") for name in names(self.spark, self.folder, f"*.{state}")}
+    def has_any(self, state: str) -> bool:
+        """Whether any entry has reached a state."""
+        return any_match(self.spark, self.folder, f"*.{state}")
+
+    def entries(self, state: str, pattern: str = "*") -> set[str]:
+        """The entries that fit a glob pattern and have reached a state."""
+        return {name.removesuffix(f".{state}") for name in names(self.spark, self.folder, f"{pattern}.{state}")}

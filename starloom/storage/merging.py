@@ -68,11 +68,11 @@ class MergeTable:
 
         ``locate`` names the folder of every partition that will lose or gain a row.
         """
-        entry = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
-        finished = self.recover()
-        if entry in finished:
+        entry = f"single-{uuid.uuid4().hex}" if batch_id is None else f"batch-{batch_id}"
+        self.recover(batch_id)
+        if self.journal.has(entry, "done"):
             return
-        if not finished and (self.journal.has("table", "new") or not self.warehouse.has_data(self.table)):
+        if self._is_new():
             # A new table has nothing to lose, so its first contents skip the journal.
             self.journal.mark("table", "new")
             self.warehouse.overwrite(self.table, rewrite(literal_frame(self.spark, [], self.table.columns)))
@@ -84,13 +84,16 @@ class MergeTable:
             self.journal.mark(entry, "ready")
             self._publish(entry)
 
-    def recover(self) -> set[str]:
-        """Finish the change that was cut off, if there is one, and return the names of all finished changes."""
-        finished = self.journal.entries("done")
-        interrupted = self.journal.entries("ready") - finished
-        for entry in interrupted:
+    def recover(self, batch_id: int | None = None) -> None:
+        """Finish the change that was cut off, if there is one. Of a stream's batches, only the current one can be."""
+        suspects = "*" if batch_id is None else f"{{single-*,batch-{batch_id}}}"
+        for entry in self.journal.entries("ready", suspects) - self.journal.entries("done", suspects):
             self._publish(entry)
-        return finished | interrupted
+
+    def _is_new(self) -> bool:
+        """Whether the table holds nothing, or only what its unfinished first change left behind."""
+        began_empty = self.journal.has("table", "new") or not self.warehouse.has_data(self.table)
+        return began_empty and not self.journal.has_any("done")
 
     def _publish(self, entry: str) -> None:
         change = self._pending.read(self._change)

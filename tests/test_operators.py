@@ -37,6 +37,16 @@ def session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session in which every join is a plain shuffle, so a row's partition shows where it was sent."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxSinglePartitionBytes", "0")
+    return session
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(as_if_large, random, how):
     def side(keys, value):
@@ -47,17 +57,30 @@ def test_salted_join_equals_plain_join(as_if_large, random, how):
     assert_same_rows(rows_of(salted_join(left, right, ["key"], how)), rows_of(left.join(right, "key", how)))
 
 
-def test_salted_join_spreads_a_hot_key_and_its_copies(as_if_large):
-    session = as_if_large.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    copies = session.range(32_000, numPartitions=32).select(F.lit("hot").alias("key"))
-    joined = salted_join(copies, literal_frame(session, [("hot", 1)], "key string, value int"), ["key"], lane_rows=100)
+@pytest.mark.parametrize("input_tasks", [1, 32])
+def test_salted_join_spreads_a_hot_key_and_its_copies(shuffling, input_tasks):
+    copies = shuffling.range(32_000, numPartitions=input_tasks).select(F.lit("hot").alias("key"))
+    lookup = literal_frame(shuffling, [("hot", 1)], "key string, value int")
+    joined = salted_join(copies, lookup, ["key"], lane_rows=100)
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 32_000
     assert max(per_task) < 32_000 / 2
 
 
+def test_salted_join_deals_alike_when_a_recomputed_task_gets_its_rows_in_another_order(shuffling, random):
+    rows = [(key, n % 200) for n in range(600) for key in ("hot", str(n))]
+    lookup = literal_frame(shuffling, [("hot",)], "key string")
+
+    def placement():
+        one_task = literal_frame(shuffling, random.sample(rows, len(rows)), "key string, value int").coalesce(1)
+        joined = salted_join(one_task, lookup, ["key"], "left", lane_rows=50)
+        return rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    first_attempt = placement()
+    assert len({task for key, _, task in first_attempt if key == "hot"}) > 1
+    assert placement() == first_attempt
+
+
 def test_skew_join_broadcasts_only_within_the_size_limit(spark, as_if_large):
     for session, is_broadcast in ((spark, True), (as_if_large, False)):
         assert ("Broadcast" in plan_of(skew_join(session.range(9), session.range(9), ["id"]))) is is_broadcast

@@ -15,7 +15,7 @@ from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.staging.documents import stage_log_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
 from starloom.sources.crypto import BAR_VALUES
-from starloom.sources.json_fields import Field, count_keys
+from starloom.sources.json_fields import Field, count_keys, with_json_paths
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
 from tests.rows import as_json, deliver, land, play, song
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
@@ -126,6 +126,20 @@ def test_paths_reach_nested_values_in_the_given_order(spark, source, target):
         Field("a", "a", "money")
 
 
+def test_a_paths_file_fills_the_columns_by_position(spark, source):
+    land(source, "log_data/a.json", '{"who": {"first name": "Ama"}, "trials": [4, 5]}')
+    land(source, "paths.json", json.dumps({"jsonpaths": ["$['who']['first name']", "$.trials[1]"]}, indent=1))
+    columns = [Field("unused", "name"), Field("unused", "trial", "int")]
+    staged = stage_log_json(spark, source, paths=columns, paths_file=f"{source}/paths.json")
+    assert rows_of(staged, "name", "trial") == [("Ama", 5)]
+
+
+@pytest.mark.parametrize("json_paths", [[], ["$.a[*]"], ["$..a"], ["$['a.b']"], ["a"]])
+def test_paths_that_name_no_single_value_are_refused(json_paths):
+    with pytest.raises(ValueError, match="path"):
+        with_json_paths([Field("a", "a")], json_paths)
+
+
 def test_whole_numbers_are_exact_to_64_bits(spark, source):
     numbers = ["9007199254740993.0", '"9223372036854775807"', "-9223372036854775808", "9223372036854775808", '"1e-99"']
     land(source, "log_data/a.json", *(f'{{"sessionId": {number}}}' for number in numbers))
