@@ -34,16 +34,16 @@ def matches_pattern(path: ColumnOrName, pattern: str) -> Column:
     return as_column(path).rlike(rf"(?s)\A{expression}\z")
 
 
-def is_csv_record(line: ColumnOrName, field_count: int) -> Column:
-    """Whether a text is exactly ``field_count`` well-formed CSV fields."""
-    return as_column(line).rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{field_count - 1}}}\z")
-
-
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a well-formed CSV record, still in their quotes."""
+    """The fields of a CSV record, still in their quotes, as far as they are well formed."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
 
 
+def is_csv_record(line: ColumnOrName, fields: ColumnOrName, field_count: int) -> Column:
+    """Whether the ``csv_fields`` of a text number exactly ``field_count`` and make up all of it."""
+    return (F.size(fields) == field_count) & (F.array_join(fields, ",") == as_column(line))
+
+
 def csv_unquote(field: Column) -> Column:
     """The value of a well-formed CSV field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

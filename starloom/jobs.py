@@ -75,14 +75,15 @@ from starloom.plans.star.drills import (
     star_upsert_resume,
     warehouse_rebuild,
 )
-from starloom.plans.star.lake import lake_catalog_load, star_lake_load
+from starloom.plans.star.lake import lake_catalog_load, lake_plays_load, star_lake_load
 from starloom.plans.star.matching import catalog_match_rates, songplays_whole_second_match
 from starloom.plans.star.scheduled import star_gated_load, time_dim_from_fact
-from starloom.plans.star.upsert import song_id_lookup, star_upsert_load
+from starloom.plans.star.upsert import keyed_star_query, song_id_lookup, star_upsert_load
 from starloom.plans.star.warehouse import (
     star_table_previews,
     star_warehouse_load,
     warehouse_query,
+    warehouse_reset,
     warehouse_session_plays,
     warehouse_user_profiles,
 )
@@ -104,8 +105,10 @@ JOBS_BY_SUBJECT = {
     "Loads of the music star": (
         star_upsert_load,
         star_warehouse_load,
+        warehouse_reset,
         star_lake_load,
         lake_catalog_load,
+        lake_plays_load,
         star_gated_load,
         star_hourly_backfill,
     ),
@@ -124,6 +127,7 @@ JOBS_BY_SUBJECT = {
         warehouse_session_plays,
         warehouse_user_profiles,
         star_table_previews,
+        keyed_star_query,
         song_id_lookup,
         songplays_whole_second_match,
         catalog_match_rates,

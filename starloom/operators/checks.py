@@ -23,8 +23,8 @@ class Check:
 
     @classmethod
     def no_nulls(cls, table: str, column: str) -> "Check":
-        """The check that a column holds no null."""
-        return cls(f"{table}.{column}", f"SELECT count_if(`{column}` IS NULL) FROM `{table}`")
+        """The check that a column holds no null. Where it passes, Parquet's statistics answer it without a scan."""
+        return cls(f"{table}.{column}", f"SELECT count(*) FROM `{table}` WHERE `{column}` IS NULL")
 
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -28,6 +28,7 @@ def with_dense_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Add the ids ``start``, ``start + 1``, ... without gaps. Sorted rows are numbered in their order.
 
     The rows are stored with their place first, so a lost task can't make the counts and the ids disagree.
+    What is collected and broadcast is two numbers per task, less than Spark keeps to schedule it.
     """
     placed = materialize(with_unique_ids(rows, name)).withColumn("_task", F.shiftright(name, _ROW_BITS))
     sizes = sorted(placed.groupBy("_task").count().collect())

@@ -47,7 +47,7 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
 
 
 def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` that goes from ``id`` to ``target``. The edges of a hub are dealt into lanes, one per task.
+    """Per ``id`` and ``lane``, a list of what ``share`` goes to which ``target``. Lanes bound the lists of a hub.
 
     Each node also has a route to itself without a share, along which its earlier reaches are carried.
     """
@@ -58,13 +58,15 @@ def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
         F.col("target_id").alias("target"),
         (F.col("weight") / F.col("total") * damping).alias("share"),
     )
-    return materialize(union_all([flowing, nodes.selectExpr("id", "0 AS lane", "id AS target")]))
+    routes = union_all([flowing, nodes.selectExpr("id", "0 AS lane", "id AS target")])
+    return materialize(routes.groupBy("id", "lane").agg(F.collect_list(F.struct("target", "share")).alias("routes")))
 
 
 def _follow(reached: DataFrame, routes: DataFrame, reaches: Sequence[str]) -> DataFrame:
     """Go on from the first of some consecutive reaches and store the others. The steps share one shuffle of routes."""
     for step in range(1, len(reaches)):
-        sent = reached.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).join(routes, ["id", "lane"])
+        in_lanes = reached.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        sent = in_lanes.join(routes, ["id", "lane"]).select("*", F.inline("routes"))
         carried = (f"max(if(share IS NULL, {name}, NULL)) AS {name}" for name in ("lanes", *reaches[1:step]))
         arrived = f"coalesce(sum({reaches[step - 1]} * share), 0) AS {reaches[step]}"
         reached = sent.groupBy(F.col("target").alias("id")).agg(*map(F.expr, (*carried, arrived)))

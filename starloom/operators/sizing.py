@@ -1,5 +1,6 @@
 """Choices that depend on how large a frame is. They use the optimizer's estimate, so they run no job."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 # Spark's default size of a file split, and the least input that is worth a task of its own.
@@ -7,22 +8,27 @@ _SPLIT_BYTES = 128 * 2**20
 _LEAST_TASK_BYTES = 64 * 2**10
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer assumes: for a plain scan, the files' size times the share of columns read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_estimated_bytes(scans.apply(place)) for place in range(scans.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal rows out before costly parsing if their files are too small to occupy the cluster.
+    """Deal rows out before costly work if their files are too small to occupy the cluster.
 
     An input that gives every core a whole split is left alone, so the bulk of a large load is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = _scanned_bytes(rows)
     tasks = min(size // _LEAST_TASK_BYTES, cores)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TASKS_PER_MERGE = 1024
+TASKS_PER_MERGE = 1024
 
 
 def sketch_per_key(rows: DataFrame, keys: Sequence[str], build: str, merge: str) -> DataFrame:
@@ -14,7 +14,7 @@ def sketch_per_key(rows: DataFrame, keys: Sequence[str], build: str, merge: str)
     ``build`` is the SQL aggregate that sketches rows, and ``merge`` the one that unites the column ``sketch``.
     A hot key occurs in every task, so the tasks' sketches are first merged in batches, and then the batches'.
     """
-    batched = rows.withColumn("_batch", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+    batched = rows.withColumn("_batch", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}"))
     batches = batched.groupBy(*keys, "_batch").agg(F.count("*").alias("row_count"), F.expr(build).alias("sketch"))
     # Without keys, the constant makes no rows give no sketch, which is safer than an empty one.
     merged = batches.groupBy(*keys, F.lit(True).alias("_any"))

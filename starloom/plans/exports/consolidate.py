@@ -1,14 +1,17 @@
 """Parsing the daily exports and merging their plays into one fully quoted CSV data set."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import computed_once
 from starloom.functions.text import csv_fields, csv_unquote, is_csv_record
-from starloom.operators.constraints import Split
 from starloom.operators.sizing import on_all_cores
 from starloom.sources.music import ARRIVAL, EVENT_CSV_LINES, EXPORT_FIELDS
+from starloom.storage.scratch import cached
 from starloom.storage.tables import QUOTED_CSV, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,21 +25,26 @@ CONSOLIDATED = Table(
 MALFORMED = Table("malformed_records", EVENT_CSV_LINES.columns)
 
 
-def split_exported_plays(lines: DataFrame) -> Split:
-    """The records that name an artist, with their fields as text, and the lines that aren't records at all."""
-    records = lines.where("line_no <> 1")
-    well_formed = is_csv_record("line", len(EXPORT_FIELDS))
-    names_artist = ~F.col("line").startswith(",") & ~F.col("line").startswith('"",')
-    plays = on_all_cores(records.where(names_artist & well_formed)).withColumn("fields", csv_fields("line"))
-    values = (csv_unquote(F.get("fields", place)).alias(name) for place, name in enumerate(EXPORT_FIELDS))
-    return Split(plays.select(*ARRIVAL, *values), records.where(~well_formed))
+@contextmanager
+def exported_plays(warehouse: Warehouse, source: str) -> Iterator[DataFrame]:
+    """Set aside the lines that aren't records, and give the records that name an artist, with their fields as text.
+
+    Each line is parsed once for all uses inside the block.
+    """
+    lines = EVENT_CSV_LINES.read(warehouse.spark, source).where("line_no <> 1")
+    records = on_all_cores(lines).withColumn("fields", computed_once(csv_fields("line")))
+    malformed_line = F.when(~is_csv_record("line", "fields", len(EXPORT_FIELDS)), F.col("line")).alias("line")
+    values = (csv_unquote(F.get("fields", EXPORT_FIELDS.index(name))).alias(name) for name in CONSOLIDATED.schema.names)
+    with cached(records.select(*ARRIVAL, malformed_line, *values)) as parsed:
+        warehouse.overwrite(MALFORMED, parsed.where("line IS NOT NULL"))
+        yield parsed.where("line IS NULL AND artist <> ''").drop("line")
 
 
 def event_csv_consolidate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the plays of all daily exports as CSV with eleven quoted columns, and return them as read back."""
     warehouse = Warehouse(spark, target)
-    plays, malformed = split_exported_plays(EVENT_CSV_LINES.read(spark, source))
-    warehouse.overwrite_all({CONSOLIDATED: plays, MALFORMED: malformed})
+    with exported_plays(warehouse, source) as plays:
+        warehouse.overwrite(CONSOLIDATED, plays)
     # No value was null when it was written; the reader just can't tell an empty field from a missing one.
     written = warehouse.read(CONSOLIDATED).fillna("")
     logger.info("Wrote %d plays to %s", written.count(), warehouse.path(CONSOLIDATED))

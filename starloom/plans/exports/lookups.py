@@ -13,11 +13,10 @@ from starloom.frames import union_all
 from starloom.functions.numbers import parse_decimal, parse_digits
 from starloom.operators.constraints import split_required
 from starloom.operators.survivors import last_per_key
-from starloom.plans.exports.consolidate import MALFORMED, split_exported_plays
-from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS, EVENT_CSV_LINES
+from starloom.plans.exports.consolidate import exported_plays
+from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS
 from starloom.steps import together
 from starloom.storage.merging import HashedTable
-from starloom.storage.scratch import cached
 from starloom.storage.tables import Table, Warehouse
 
 _TYPES = {
@@ -67,6 +66,17 @@ BY_TITLE = LookupTable("event_details", ("song_title",), "user_id", _LISTENER)
 LOOKUP_TABLES = (BY_SESSION, BY_USER_SESSION, BY_TITLE)
 
 
+def _typed(plays: DataFrame) -> DataFrame:
+    return plays.select(
+        *ARRIVAL,
+        *(parse_digits(name).alias(name) for name in ("session_id", "item_in_session", "user_id")),
+        F.col("song").alias("song_title"),
+        F.col("artist").alias("artist_name"),
+        parse_decimal("length", "float").alias("song_length"),
+        *_LISTENER,
+    )
+
+
 class PlayLookups:
     """Loads the lookup tables of a target folder and answers from them, opening one bucket per question."""
 
@@ -76,25 +86,9 @@ class PlayLookups:
 
     def load(self, source: str, *tables: LookupTable) -> None:
         """Upsert the exports into tables, creating them if absent. The last line of a primary key wins."""
-        plays, malformed = split_exported_plays(EVENT_CSV_LINES.read(self.spark, source))
-        typed = plays.select(
-            *ARRIVAL,
-            *(parse_digits(name).alias(name) for name in ("session_id", "item_in_session", "user_id")),
-            F.col("song").alias("song_title"),
-            F.col("artist").alias("artist_name"),
-            parse_decimal("length", "float").alias("song_length"),
-            "first_name",
-            "last_name",
-        )
-        with cached(typed):
-            steps = [partial(self.warehouse.overwrite, MALFORMED, malformed)]
-            for table in tables:
-                keys = {name: F.nullif(F.col(name).cast("string"), F.lit("")) for name in table.primary_key}
-                usable, unusable = split_required(typed, **keys)
-                last_write = partial(last_per_key, keys=table.primary_key, order=ARRIVAL)
-                steps.append(partial(self._stored(table).merge, usable, last_write))
-                steps.append(partial(self.warehouse.overwrite, table.rejects, unusable))
-            together(self.spark, *steps)
+        with exported_plays(self.warehouse, source) as plays:
+            typed = _typed(plays)
+            together(self.spark, *(partial(self._upsert, table, typed) for table in tables))
 
     def read(self, table: LookupTable) -> DataFrame:
         """All rows of a table."""
@@ -114,6 +108,15 @@ class PlayLookups:
         """Everybody who heard a title, once each."""
         return self._stored(BY_TITLE).lookup(title).select("user_id", *BY_TITLE.values)
 
+    def _upsert(self, table: LookupTable, plays: DataFrame) -> None:
+        keys = {name: F.nullif(name, F.lit("")) if _TYPES[name] == "string" else name for name in table.primary_key}
+        usable, unusable = split_required(plays, **keys)
+        together(
+            self.spark,
+            lambda: self._stored(table).merge(usable, partial(last_per_key, keys=table.primary_key, order=ARRIVAL)),
+            lambda: self.warehouse.overwrite(table.rejects, unusable),
+        )
+
     def _stored(self, table: LookupTable) -> HashedTable:
         return HashedTable(self.warehouse, table.table, table.lookup_key)
 

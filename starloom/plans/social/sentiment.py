@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
+from starloom.operators.sizing import on_all_cores
 from starloom.operators.word_lists import count_polar_words
 from starloom.plans.social.search import latest_hits
 from starloom.sources.crypto import SENTIMENT_LEXICON, TWEET_HITS
@@ -90,7 +91,7 @@ def with_model_sentiment(tweets: DataFrame, load_model: Callable[[], Model]) ->
 
     text = F.coalesce("text", F.lit("")).alias("text")
     keyed = materialize(tweets.withColumn("_question", F.sha2(F.to_json(F.struct(text, "lang")), 256)))
-    questions = keyed.select("_question", text, "lang").distinct()
+    questions = on_all_cores(keyed.select("_question", text, "lang").distinct())
     answers = materialize(questions.mapInArrow(score, "_question string, sentiment string"))
     return skew_join(keyed, answers, ["_question"]).drop("_question")
 

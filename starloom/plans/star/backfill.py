@@ -1,5 +1,8 @@
 """Hourly runs of the scheduled fact load, any number at a time, each replacing only its own rows."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +27,32 @@ FINISHED_RUNS = Table(
 _RUN_LOG_PERIOD_MS = 100 * DAY_MS
 
 
-def _within(millis: str, first_hour: Moment | None, last_hour: Moment | None) -> Column:
-    """Whether a time lies in a range of whole hours. Plain comparisons, which reach the Parquet scan."""
-    inside = F.isnotnull(millis)
-    if first_hour:
-        inside &= F.col(millis) >= to_millis(first_hour) // HOUR_MS * HOUR_MS
-    if last_hour:
-        inside &= F.col(millis) < (to_millis(last_hour) // HOUR_MS + 1) * HOUR_MS
-    return inside
+@dataclass(frozen=True)
+class Hours:
+    """The time from ``start`` to just before ``end``, both whole hours in epoch milliseconds, or None if open."""
+
+    start: int | None
+    end: int | None
+
+    @classmethod
+    def spanning(cls, first: Moment | None, last: Moment | None) -> Self:
+        """From the hour in which one moment lies through the hour of another."""
+        start = to_millis(first) // HOUR_MS * HOUR_MS if first else None
+        end = (to_millis(last) // HOUR_MS + 1) * HOUR_MS if last else None
+        return cls(start, end)
+
+    def hold(self, millis: str) -> Column:
+        """Whether a time lies within. Plain comparisons, which reach the Parquet scan."""
+        inside = F.isnotnull(millis)
+        if self.start is not None:
+            inside &= F.col(millis) >= self.start
+        if self.end is not None:
+            inside &= F.col(millis) < self.end
+        return inside
+
+    def overlap(self, start: int, length: int) -> bool:
+        """Whether any part of another period lies within."""
+        return (self.start is None or self.start < start + length) and (self.end is None or start < self.end)
 
 
 class HourlyLoads:
@@ -47,22 +68,23 @@ class HourlyLoads:
         self.finished = MergeTable(self.warehouse, FINISHED_RUNS)
         self.period_ms = folder_hours * HOUR_MS
 
-    def run(self, log: DataFrame, catalog: DataFrame, first_hour: Moment | None, last_hour: Moment | None) -> None:
-        """Carry out all runs from the first hour to the last in one pass. Either end may be open."""
-        owned = log.where(_within("ts", first_hour, last_hour))
+    def run(self, log: DataFrame, catalog: DataFrame, hours: Hours) -> None:
+        """Carry out the runs of some hours in one pass."""
+        owned = log.where(hours.hold("ts"))
         run = floor_to("ts", HOUR_MS)
         unusable = is_play() & (F.isnull("session_id") | F.isnull(user_number()))
         counts = owned.groupBy(run.alias("run")).agg(
             F.count("*").alias("staged_rows"), F.count_if(unusable).alias("rejected_rows")
         )
-        replaced = _within("run", first_hour, last_hour)
+        replaced = hours.hold("run")
         facts = fact_rows(owned, catalog).withColumns({"run": run, "period": floor_to("ts", self.period_ms)})
-        self.songplays.replace_where(replaced, facts, self._stored_folders(first_hour, last_hour))
+        self.songplays.replace_where(replaced, facts, self._stored_folders(hours))
         self.finished.replace_where(replaced, counts.withColumn("period", floor_to("run", _RUN_LOG_PERIOD_MS)))
 
-    def latest_run(self) -> Moment | None:
+    def latest_run(self) -> Hours | None:
         """The hour of the latest finished run."""
-        return self.finished.read().agg(from_epoch_millis(F.max("run"))).first()[0]
+        (start,) = self.finished.read().agg(F.max("run")).first()
+        return None if start is None else Hours(start, start + HOUR_MS)
 
     def report(self) -> DataFrame:
         """Per finished run, the rows it staged and rejected, and the fact rows stored for it and up to it."""
@@ -74,17 +96,11 @@ class HourlyLoads:
             from_epoch_millis("run").alias("run_hour"), "staged_rows", "rejected_rows", "fact_rows", "fact_rows_so_far"
         )
 
-    def _stored_folders(self, first_hour: Moment | None, last_hour: Moment | None) -> list[str]:
-        """The fact folders that overlap a range of hours, told from their names."""
-
-        def overlaps(folder: str) -> bool:
-            start = int(folder.removeprefix("period="))
-            ends_before = first_hour and start + self.period_ms <= to_millis(first_hour)
-            begins_after = last_hour and start > to_millis(last_hour)
-            return not (ends_before or begins_after)
-
+    def _stored_folders(self, hours: Hours) -> list[str]:
+        """The fact folders that overlap some hours, told from their names."""
         self.songplays.recover()
-        return list(filter(overlaps, files.names(self.warehouse.spark, self.warehouse.path(SONGPLAYS), "period=*")))
+        folders = files.names(self.warehouse.spark, self.warehouse.path(SONGPLAYS), "period=*")
+        return [name for name in folders if hours.overlap(int(name.removeprefix("period=")), self.period_ms)]
 
 
 def star_hourly_backfill(
@@ -102,7 +118,7 @@ def star_hourly_backfill(
     """
     loads = HourlyLoads(spark, target, folder_hours)
     catalog = SONG_CATALOG.read(spark, source)
-    loads.run(LISTEN_LOG.read(spark, source), catalog, first_hour, last_hour)
+    loads.run(LISTEN_LOG.read(spark, source), catalog, Hours.spanning(first_hour, last_hour))
     if repeat_latest and (latest := loads.latest_run()):
-        loads.run(LISTEN_LOG.read(spark, source), catalog, latest, latest)
+        loads.run(LISTEN_LOG.read(spark, source), catalog, latest)
     return loads.report()

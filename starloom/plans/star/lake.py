@@ -13,7 +13,7 @@ from starloom.plans.plays import is_play, timed_plays
 from starloom.plans.star import model
 from starloom.plans.star.matching import MatchRule, match_catalog
 from starloom.plans.star.model import ARTISTS
-from starloom.sources.music import ARRIVAL, LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import ARRIVAL, LISTEN_LOG, SONG_CATALOG, UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.tables import Table, Warehouse
 
@@ -111,3 +111,16 @@ def star_lake_load(
 
     together(spark, load_songs_then_plays, lambda: lake.load_users_and_time(plays))
     return lake.tables.read(SONGPLAYS)
+
+
+def lake_plays_load(
+    spark: SparkSession, source: str, target: str | None = None, month: Moment | None = None
+) -> DataFrame:
+    """Replace the lake's table of all timed plays, or only one ``month`` of it, and count each stored day."""
+    lake = Lake(spark, target)
+    log = UNNUMBERED_LOG.read(spark, source)
+    if month:
+        lake.reload_month(log, month)
+    else:
+        lake.load_plays(log)
+    return lake.daily_plays()

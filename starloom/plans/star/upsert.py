@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import all_of
+from starloom.frames import run_sql
 from starloom.functions.times import Weekday, from_epoch_millis
 from starloom.operators.constraints import split_required
 from starloom.operators.joins import skew_join
@@ -43,10 +43,10 @@ class UpsertStar:
             return USERS.by_name(model.fold_users(self.ledger.read(USER_SIGHTINGS)))
         return self.ledger.read(table)
 
-    def named_songs(self) -> DataFrame:
-        """The stored songs, each with the ``artist_name`` of its stored artist."""
+    def with_artist_names(self, songs: DataFrame) -> DataFrame:
+        """Give each song the ``artist_name`` of its stored artist."""
         names = self.read(ARTISTS).selectExpr("artist_id", "name AS artist_name")
-        return skew_join(self.read(SONGS).drop("year"), names, ["artist_id"])
+        return skew_join(songs.drop("year"), names, ["artist_id"])
 
     def load_catalog(self, source: str) -> None:
         """Add the songs and artists of new catalogue files. The first row of an id stays for good."""
@@ -95,7 +95,8 @@ class UpsertStar:
     def _facts(self, plays: DataFrame) -> DataFrame:
         """One row per line. The lookup has one song per title, artist and duration, so a play never multiplies."""
         if self._song_lookup is None:
-            self._song_lookup = materialize(first_per_key(self.named_songs(), CATALOG_KEY, ["song_id"]))
+            songs = self.with_artist_names(self.read(SONGS))
+            self._song_lookup = materialize(first_per_key(songs, CATALOG_KEY, ["song_id"]))
         lines = plays.select(*ARRIVAL, *model.PLAY_DETAILS, *PLAY_KEY)
         matched = match_catalog(lines, self._song_lookup, MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True)
         facts = matched.drop(*PLAY_KEY).distinct().withColumnRenamed("ts", "start_time")
@@ -141,6 +142,15 @@ def song_id_lookup(
     star = UpsertStar(spark, target)
     if source:
         star.load_catalog(source)
-    sought = zip(CATALOG_KEY, (title, artist, length), strict=True)
-    found = star.named_songs().where(all_of(F.col(name) == value for name, value in sought if value is not None))
+    found = star.with_artist_names(star.read(SONGS).where(F.col("title") == title))
+    if artist is not None:
+        found = found.where(F.col("artist_name") == artist)
+    if length is not None:
+        found = found.where(F.col("duration") == length)
     return found.select("song_id", "artist_id", "artist_name", "duration")
+
+
+def keyed_star_query(spark: SparkSession, target: str, query: str) -> DataFrame:
+    """Run any SQL query over the committed rows of the keyed star in ``target``."""
+    star = UpsertStar(spark, target)
+    return run_sql(spark, {table.name: star.read(table) for table in STAR}, query)

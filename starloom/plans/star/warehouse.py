@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.times import Weekday, from_epoch_millis
+from starloom.operators.checks import row_counts
 from starloom.operators.constraints import cut_to_widths
 from starloom.operators.numbering import with_dense_ids
 from starloom.operators.ranking import previews
@@ -31,7 +32,9 @@ PROFILES_OF_USER = "SELECT user_id, first_name, last_name, gender FROM users WHE
 def songplay_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct plays that match the catalogue on title and artist, numbered from 0."""
     plays = split_plays(log).passing.select(*model.PLAY_DETAILS, *PLAY_KEY)
-    distinct = match_catalog(plays, catalog, MatchRule.TITLE_ARTIST, keep_unmatched=False).drop(*PLAY_KEY).distinct()
+    # Copies in the catalogue would multiply the plays only to be dropped again.
+    entries = catalog.select("title", "artist_name", "song_id", "artist_id").distinct()
+    distinct = match_catalog(plays, entries, MatchRule.TITLE_ARTIST, keep_unmatched=False).drop(*PLAY_KEY).distinct()
     return with_dense_ids(distinct, "songplay_id").withColumn("start_time", from_epoch_millis("ts"))
 
 
@@ -96,6 +99,13 @@ def star_warehouse_load(spark: SparkSession, source: str, target: str | None = N
     return _rebuilt(spark, source, target).tables.read(SONGPLAY)
 
 
+def warehouse_reset(spark: SparkSession, target: str) -> DataFrame:
+    """Drop the warehouse's seven tables with all their rows, create them empty, and count what each then holds."""
+    warehouse = StarWarehouse(spark, target)
+    warehouse.reset()
+    return row_counts({table.name: warehouse.tables.read(table) for table in TABLES})
+
+
 def star_table_previews(
     spark: SparkSession, source: str | None = None, target: str | None = None, rows: int = 5
 ) -> DataFrame:

@@ -24,6 +24,7 @@ def _number_lines(rows: DataFrame) -> DataFrame:
     """Number each file's rows from 1 without sorting them, however many tasks read the file.
 
     A task numbers the rows of a split consecutively, so only one summary row per split needs a window.
+    The summaries are stored, so that the optimizer knows their size and can join them without moving the rows.
     """
     placed = materialize(rows)
     earlier = Window.partitionBy("source_file").orderBy("_split_start")
@@ -32,7 +33,7 @@ def _number_lines(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.max("_place").alias("_last"))
         .select(*_SPLIT, (F.sum("_lines").over(earlier) - F.col("_last")).alias("_offset"))
     )
-    return placed.join(offsets, _SPLIT).withColumn("line_no", F.col("_place") + F.col("_offset"))
+    return placed.join(materialize(offsets), _SPLIT).withColumn("line_no", F.col("_place") + F.col("_offset"))
 
 
 @dataclass(frozen=True, eq=False)

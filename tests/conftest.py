@@ -12,10 +12,13 @@ from tests.odd_source import write_empty_source, write_odd_source
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, with daylight saving, so that no result can depend on the zone."""
+    """A session in a time zone far from UTC, with daylight saving, so that no result can depend on the zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # Thousands of tiny queries end before the optimizing compiler would pay off.

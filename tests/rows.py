@@ -23,7 +23,9 @@ def deliver(source: str | Path, feed: Feed, rows: Iterable[Mapping]) -> None:
     folder = Path(source) / f"{feed.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(feed.columns)))
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    # The file gets its name once it is complete, since a stream may be watching.
+    pq.write_table(table, folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def land(source: str | Path, name: str, *lines: str) -> None:

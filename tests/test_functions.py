@@ -80,10 +80,11 @@ CASES = {
         {"a/b/c.json": True, "a/b.json.bak": False},
     ),
     "is_csv_record": (
-        lambda c: text.is_csv_record(c, 2),
+        lambda c: text.is_csv_record(c, text.csv_fields(c), 2),
         "string",
         {",": True, '"a,""b",c': True, '"' + 'x""' * 100_000 + '",': True, "a": False, 'a"b,c': False, '"a"b,c': False},
     ),
+    "csv_with_a_broken_tail": (lambda c: text.is_csv_record(c, text.csv_fields(c), 2), "string", {'a,b,"c': False}),
     "csv_fields": (
         lambda c: F.transform(text.csv_fields(c), text.csv_unquote),
         "string",

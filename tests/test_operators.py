@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from starloom.operators.overlap import most_similar
 from starloom.operators.page_rank import page_rank
 from starloom.operators.ranking import exact_median, top_per_group
 from starloom.operators.sizing import on_all_cores
+from starloom.operators.sketches import sketch_per_key
 from starloom.operators.slicing import MAX_CUTS, find_cuts
 from starloom.operators.timeline import Timeline, with_trailing
 from starloom.operators.word_lists import match_terms
@@ -141,6 +143,13 @@ def test_page_rank_of_a_hub_with_more_edges_than_one_task_takes(as_if_large):
     assert_same_rows(rows_of(ranked), zip(nodes, scores.tolist(), strict=True))
 
 
+def test_sketches_are_merged_across_batches_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.sketches.TASKS_PER_MERGE", 3)
+    rows = spark.range(1000, numPartitions=10).selectExpr("int(id > 0) AS key", "id DIV 10 AS value")
+    merged = sketch_per_key(rows, ["key"], "hll_sketch_agg(value)", "hll_union_agg(sketch)")
+    assert rows_of(merged.select("key", "row_count", F.hll_sketch_estimate("sketch"))) == [(0, 1, 1), (1, 999, 100)]
+
+
 def test_only_inputs_too_small_for_the_cluster_are_dealt_out(spark):
     tiny, small, large = (on_all_cores(spark.range(rows, numPartitions=1)) for rows in (10, 10**6, 10**13))
     assert ["Exchange" in plan_of(rows) for rows in (tiny, small, large)] == [False, True, False]
@@ -175,6 +184,16 @@ def test_dense_ids_follow_the_sort_and_tell_copies_apart(spark):
     assert "Window" not in plan_of(numbered)
 
 
+def test_dense_ids_have_no_gaps_when_every_task_fails_once(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("stopped by the test")
+
+    rows = spark.range(30_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    assert rows_of(with_dense_ids(rows, "n")) == [(n, n) for n in range(30_000)]
+
+
 def test_connected_components_follow_long_chains(session, random):
     chain = random.sample(range(300), 300)
     links = [

@@ -74,6 +74,8 @@ def test_keyed_star_loads_only_new_raw_files_and_survives_a_stop(spark, source,
     assert len(set(rows_of(plays, "songplay_id"))) == 3
     assert rows_of(plays, "song_id") == [("S1",)] * 3
     assert rows_of(star.read(model.USERS), "first_name", "level") == [("Ama", "paid")]
+    plays_by_level = "SELECT users.level, count(*) FROM songplays JOIN users USING (user_id) GROUP BY 1"
+    assert rows_of(upsert.keyed_star_query(spark, target, plays_by_level)) == [("paid", 3)]
     assert star.read(model.TIME).count() == 2
 
 
@@ -88,6 +90,11 @@ def test_warehouse_star_tables(spark, music, target):
     assert stored.sql("SELECT * FROM artists WHERE name = :name", name="' OR '' = '").isEmpty()
 
 
+def test_a_reset_empties_a_loaded_warehouse(spark, music, target):
+    warehouse.StarWarehouse(spark, target).stage(music)
+    assert rows_of(warehouse.warehouse_reset(spark, target)) == sorted((table.name, 0) for table in warehouse.TABLES)
+
+
 def test_warehouse_ids_have_no_gaps(as_if_large, odd_source):
     ids = rows_of(warehouse.star_warehouse_load(as_if_large, odd_source), "songplay_id")
     assert ids and ids == [(n,) for n in range(len(ids))]
@@ -121,6 +128,14 @@ def test_artist_folders_hold_the_same_songs(spark, odd_source, target):
     assert any(Path(target).glob("songs/year=0/artist_id=A*"))
 
 
+def test_late_plays_reach_only_the_reloaded_month(spark, source, target):
+    deliver(source, LISTEN_LOG, [play(1), play(2, 30 * 24 * 60)])
+    lake.lake_plays_load(spark, source, target)
+    deliver(source, LISTEN_LOG, [play(3), play(4, 30 * 24 * 60)])
+    days = lake.lake_plays_load(spark, source, target, month="2018-12-01")
+    assert rows_of(days, "month", "plays") == [(11, 1), (12, 2)]
+
+
 def test_reloading_a_month_without_plays_empties_it(spark, source, target):
     deliver(source, LISTEN_LOG, [play(1), play(2, 30 * 24 * 60)])
     stored, log = lake.Lake(spark, target), LISTEN_LOG.read(spark, source)

@@ -1,6 +1,8 @@
 """The streams end in the same tables however their input is batched, ordered or interrupted."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,22 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_source, source,
     assert_matches_sql(job(spark, source, target), source, sql_of(job))
 
 
+def test_with_an_interval_a_stream_keeps_loading_until_it_is_stopped(spark, source, target):
+    deliver(source, LISTEN_LOG, [play(1)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_users_upsert, spark, source, target, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(source, LISTEN_LOG, [play(2, 1, level="paid")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "level") == [("paid",)]
+
+
 def test_a_late_play_joins_spells_across_midnight(spark, source, target):
     deliver(source, LISTEN_LOG, [play(1, 690), play(2, 750), play(3, 780.001)])
     assert stream_listening_spells(spark, source, target).count() == 3
