@@ -26,7 +26,9 @@ DOWNLOAD_NAMES = {
 }
 
 # The folder that the feed of price bars reads, so the target of the preparation is a source for the mart.
-PREPARED_PRICES = Table(PRICE_BARS.raw.folder, f"{BAR_COLUMNS}, pair string", ("pair",), file_format=CSV)
+PREPARED_PRICES = Table(
+    PRICE_BARS.raw.folder, f"{BAR_COLUMNS}, pair string", ("pair",), file_format=CSV, keeps_order=True
+)
 PRICE_FACT = Table("crypto_historical_info_fact_table", f"crypto_id bigint, {BAR_COLUMNS}")
 BITCOIN_PRICES = Table("bitcoin_historical_price", BAR_COLUMNS, sort_by=("price_timestamp",))
 PRICE_TIMES = Table(
@@ -36,13 +38,18 @@ PRICE_TIMES = Table(
 
 
 def parse_downloads(lines: DataFrame) -> DataFrame:
-    """Bars from the lines of price files, each file read by its own header. An unreadable field gives null."""
+    """Bars from the lines of price files, each file read by its own header. An unreadable field gives null.
+
+    They are sorted by ``pair``, the currency as a folder name, and then as delivered: a later bar corrects an earlier.
+    """
     lines = lines.where(F.col("source_file").endswith(".csv"))
     places = (F.array_position(F.split("line", ","), name).cast("int").alias(name) for name in DOWNLOAD_NAMES.values())
     headers = materialize(lines.where("line_no = 1").select("source_file", F.col("line").alias("header"), *places))
     records = (
         skew_join(lines.where("line_no <> 1 AND line <> ''"), headers, ["source_file"], "left")
         .where("NOT line <=> header")
+        .withColumn("pair", F.url_encode(file_stem("source_file")))
+        .orderBy("pair", "source_file", "line_no")
         .withColumn("fields", F.split("line", ","))
     )
     texts = {column: F.get("fields", F.col(name) - 1) for column, name in DOWNLOAD_NAMES.items()}
@@ -50,6 +57,7 @@ def parse_downloads(lines: DataFrame) -> DataFrame:
         from_epoch_millis(parse_digits(texts["price_timestamp"], max_digits=14)).alias("price_timestamp"),
         *(parse_decimal(texts[name]).alias(name) for name in BAR_VALUES),
         file_stem("source_file").alias("currency_name"),
+        "pair",
     )
 
 
@@ -79,7 +87,7 @@ def price_time_rows(bars: DataFrame) -> DataFrame:
 
 def price_history_prepare(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rewrite the downloaded price files as uniform CSV, one folder per pair, and return it as read back."""
-    bars = parse_downloads(PRICE_CSV_LINES.read(spark, source)).withColumn("pair", F.url_encode("currency_name"))
+    bars = parse_downloads(PRICE_CSV_LINES.read(spark, source))
     return Warehouse(spark, target).refresh(PREPARED_PRICES, bars).drop("pair").fillna("", "currency_name")
 
 

@@ -29,6 +29,7 @@ _PRICE_HISTORY_FILES = RawFiles(
     {"header": "true", "enforceSchema": "true", "escape": '"'},
     parse=_parse_bar_times,
     numbered=True,
+    joins_parts=True,
 )
 
 

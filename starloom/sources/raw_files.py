@@ -11,6 +11,7 @@ from starloom.storage import files
 from starloom.storage.scratch import materialize
 
 _SPLIT = ["source_file", "_split_start"]
+_PART_NAME = r"/part-[0-9]+-[^/]*\z"
 
 
 def _relative_path(spark: SparkSession, source: str) -> Column:
@@ -20,14 +21,15 @@ def _relative_path(spark: SparkSession, source: str) -> Column:
     return F.substr(path, F.lit(len(files.absolute(spark, source).rstrip("/")) + 2))
 
 
-def _number_lines(rows: DataFrame) -> DataFrame:
+def _number_lines(rows: DataFrame, joins_parts: bool) -> DataFrame:
     """Number each file's rows from 1 without sorting them, however many tasks read the file.
 
     A task numbers the rows of a split consecutively, so only one summary row per split needs a window.
     The summaries are stored, so that the optimizer knows their size and can join them without moving the rows.
     """
     placed = materialize(rows)
-    earlier = Window.partitionBy("source_file").orderBy("_split_start")
+    whole_file = F.regexp_replace("source_file", _PART_NAME, "") if joins_parts else F.col("source_file")
+    earlier = Window.partitionBy(whole_file).orderBy(F.length("source_file"), *_SPLIT)
     offsets = (
         placed.groupBy(*_SPLIT)
         .agg(F.count("*").alias("_lines"), F.max("_place").alias("_last"))
@@ -38,7 +40,10 @@ def _number_lines(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class RawFiles:
-    """Where a feed's files lie below the source folder, how Spark scans them, and how rows are parsed."""
+    """Where a feed's files lie below the source folder, how Spark scans them, and how rows are parsed.
+
+    With ``joins_parts``, the part files that Spark wrote into one folder are numbered as if they were one file.
+    """
 
     folder: str
     name_pattern: str
@@ -47,6 +52,7 @@ class RawFiles:
     options: Mapping[str, str] = field(default_factory=dict)
     parse: Callable[[DataFrame], DataFrame] | None = None
     numbered: bool = False
+    joins_parts: bool = False
 
     def scan(self, reader: DataFrameReader | DataStreamReader, source: str, paths: str | list[str]) -> DataFrame:
         """The records of all fitting files at any depth below ``paths``, as a batch or a stream."""
@@ -66,4 +72,4 @@ class RawFiles:
         if self.numbered:
             scanned = scanned.withColumn("_place", F.monotonically_increasing_id())
         parsed = self.parse(scanned) if self.parse else scanned
-        return _number_lines(parsed) if self.numbered else parsed
+        return _number_lines(parsed, self.joins_parts) if self.numbered else parsed

@@ -57,13 +57,17 @@ class LoadMode(StrEnum):
 
 @dataclass(frozen=True)
 class Table:
-    """The name, columns (as DDL) and layout of a stored table."""
+    """The name, columns (as DDL) and layout of a stored table.
+
+    Rows for a table that ``keeps_order`` must come sorted by its partition columns, and are written as they come.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     file_format: FileFormat = PARQUET
+    keeps_order: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -161,7 +165,7 @@ class Warehouse:
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         rows = table.by_name(rows)
-        if table.partition_by:
+        if table.partition_by and not table.keeps_order:
             # Unlike repartition, rebalance splits a hot partition over tasks and merges the small ones.
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:

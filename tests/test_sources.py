@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from starloom.plans.mart.prices import price_fact_load, price_history_prepare
 from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.staging.documents import stage_log_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
-from starloom.sources.crypto import BAR_VALUES
+from starloom.sources.crypto import BAR_VALUES, PRICE_BARS, PRICE_CSV_LINES
 from starloom.sources.json_fields import Field, count_keys, with_json_paths
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
 from tests.rows import as_json, deliver, land, play, song
@@ -180,6 +181,20 @@ def test_prepared_prices_are_a_source_for_the_mart(spark, source, target):
     ]
 
 
+def test_corrections_keep_their_order_when_a_prepared_pair_fills_several_files(spark, source, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    lines = ["time,open,close,high,low,volume", *(f"{n % 3 * 86_400_000},1,{n},1,1,1" for n in range(1, 3001))]
+    rows = [{"source_file": "btcusd.csv", "line_no": n, "line": line} for n, line in enumerate(lines, start=1)]
+    Random(1).shuffle(rows)
+    for part in range(4):
+        deliver(source, PRICE_CSV_LINES, rows[part::4])
+    price_history_prepare(session, source, target)
+    assert len(list(Path(target).glob("price_history/pair=btcusd/*.csv"))) > 1
+    assert rows_of(PRICE_BARS.read(spark, target), "line_no", "price_close") == [(n, n) for n in range(1, 3001)]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_source):
     plan = plan_of(JOBS["top_songs_weekly"](spark, sample_source))
     assert "EqualTo(page,NextSong)" in plan
