@@ -38,7 +38,7 @@ from starloom.plans.models.price_range import price_range_forecast
 from starloom.plans.models.propensity import upgrade_propensity
 from starloom.plans.models.recommendations import artist_recommendations
 from starloom.plans.models.segments import listener_segments
-from starloom.plans.models.sentiment import tweet_sentiment_model
+from starloom.plans.models.sentiment import tweet_sentiment_model, tweet_sentiment_rescore
 from starloom.plans.quality.declared import (
     dq_column_widths,
     dq_foreign_keys,
@@ -216,6 +216,7 @@ JOBS_BY_SUBJECT = {
         artist_recommendations,
         listener_segments,
         tweet_sentiment_model,
+        tweet_sentiment_rescore,
     ),
     "Streams": (
         stream_price_candles,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import salted_join, skew_join
 from starloom.operators.numbering import with_unique_ids
 from starloom.operators.ranking import top_per_group
+from starloom.steps import together
 from starloom.storage.scratch import materialize
 
 MIN_SHARED = 2
@@ -21,11 +22,14 @@ def most_similar(memberships: DataFrame, k: int, small_group: int = 128) -> Data
     """
     distinct = materialize(memberships.select("item", "group").distinct())
     sizes = distinct.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_SHARED)
-    # Ids rise with the items, so they break ties as the items would and are cheaper to shuffle.
-    items = materialize(with_unique_ids(sizes.orderBy("item"), "id"))
-    members = skew_join(distinct, items, ["item"]).drop("item")
     crowds = distinct.groupBy("group").agg(F.count("*").alias("crowd"))
-    large = materialize(crowds.where(F.col("crowd") > small_group))
+    items, large = together(
+        memberships.sparkSession,
+        # Ids rise with the items, so they break ties as the items would and are cheaper to shuffle.
+        lambda: materialize(with_unique_ids(sizes.orderBy("item"), "id")),
+        lambda: materialize(crowds.where(F.col("crowd") > small_group)),
+    )
+    members = skew_join(distinct, items, ["item"]).drop("item")
 
     if large.isEmpty():
         pairs = _count_small_groups(members)

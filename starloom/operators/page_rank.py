@@ -18,6 +18,8 @@ from starloom.operators.numbering import with_unique_ids
 from starloom.storage.scratch import materialize
 
 _STEPS_PER_TABLE = 5
+# A lane's routes are one row, and readers hold thousands of rows at a time.
+_MAX_LANE_ROUTES = 2000
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -41,7 +43,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a compact ``id``, the ``total`` weight of its edges, and how many ``lanes`` they fill."""
     ends = edges.selectExpr("stack(2, source, double(weight), target, double(NULL)) AS (node, weight)")
-    lanes = F.expr(f"int(count(weight) DIV {settings.rows_per_task(edges.sparkSession)}) + 1 AS lanes")
+    lane_routes = min(settings.rows_per_task(edges.sparkSession), _MAX_LANE_ROUTES)
+    lanes = F.expr(f"int(count(weight) DIV {lane_routes}) + 1 AS lanes")
     nodes = ends.where("node IS NOT NULL").groupBy("node").agg(F.sum("weight").alias("total"), lanes)
     return materialize(with_unique_ids(nodes, "id"))
 

@@ -74,3 +74,9 @@ def tweet_sentiment_model(spark: SparkSession, source: str, target: str | None =
         lambda: publish_report(warehouse, REPORT, figures),
     )
     return classified.select("tweet_id", "data_split", "predicted")
+
+
+def tweet_sentiment_rescore(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Label all tweets with the classifier that an earlier training saved in ``target``."""
+    tweets = latest_hits(TWEET_HITS.read(spark, source), "text", "lang")
+    return classify(load_classifier(target), tweets).select("tweet_id", "predicted")

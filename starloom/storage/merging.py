@@ -113,7 +113,7 @@ class MergeTable:
 class HashedTable:
     """A merge table whose partition ``bucket`` is a hash of the lookup key.
 
-    A lookup opens one bucket and, as files are sorted, skips the row groups of other keys. A hot key makes
+    A lookup lists one bucket and, as files are sorted, skips the row groups of other keys. A hot key makes
     its bucket's files more numerous, not larger. The number of buckets is fixed by the first load.
     """
 
@@ -133,8 +133,9 @@ class HashedTable:
         """The rows of one value of the lookup key."""
         given = zip(self.lookup_key, key, strict=True)
         values = {name: F.lit(value).cast(self.table.schema[name].dataType) for name, value in given}
-        rows = self.stored.read().where(F.col(BUCKET) == self._bucket(*values.values()))
-        for name, value in values.items():
+        (bucket,) = self.stored.spark.range(1, numPartitions=1).select(self._bucket(*values.values())).first()
+        rows = self.stored.warehouse.read_partitions(self.stored.table, [f"{BUCKET}={bucket}"])
+        for name, value in {BUCKET: bucket, **values}.items():
             rows = rows.where(F.col(name) == value)
         return rows.drop(BUCKET)
 

@@ -41,9 +41,8 @@ CSV_NUMBERS = ["1.5", "-2", "+3.", ".5", "1e-3", "1E+2", "", " 1", "NaN", "Infin
 
 class _OddFeeds(Random):
     def moment(self) -> datetime:
-        return self.choice(DAYS) + timedelta(
-            minutes=self.choice(range(0, 150, 10)), milliseconds=self.choice([0, 0, 1, 999])
-        )
+        day = self.choice(DAYS)
+        return day + timedelta(minutes=self.choice(range(0, 150, 10)), milliseconds=self.choice([0, 0, 1, 999]))
 
     def maybe(self, value):
         return value if self.random() < 0.9 else None
@@ -176,9 +175,8 @@ class _OddFeeds(Random):
     def tweet_hits(self) -> Iterator[dict]:
         words = ["GOOD", "good!", "bad", "goodish", "good2bad", "Schön", "schon", "BTC", "a.c", "abc", "🚀", "\n", LONG]
         for hit_id in self.sample(range(10**6), 500):
-            written = datetime(2018, 12, 21) + timedelta(
-                days=self.randrange(43), minutes=self.choice([0, 1, 2, 1439.5])
-            )
+            offset = timedelta(days=self.randrange(43), minutes=self.choice([0, 1, 2, 1439.5]))
+            written = datetime(2018, 12, 21) + offset
             author = {
                 "id": self.maybe(self.randrange(14)),
                 "screen_name": self.choice(ARTISTS),

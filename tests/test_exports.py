@@ -1,4 +1,4 @@
-"""The consolidated CSV and the lookup tables as they lie on disk."""
+"""The consolidated CSV and the lookup tables as they lie on disk. The records, also the broken ones, are made up."""
 
 from pathlib import Path
 
@@ -28,6 +28,11 @@ def test_every_field_is_quoted_and_malformed_records_are_kept_apart(spark, sourc
     assert rows_of(spark.read.parquet(f"{target}/malformed_records"), "line") == [("too,short",)]
 
 
+def test_exports_with_windows_line_ends_and_a_byte_order_mark_are_read(spark, source):
+    land(source, "event_data/a.csv", f"\ufeff{HEADER}\r", record(0, "Harbour") + "\r", record(1, '"A, B"') + "\r", "")
+    assert rows_of(event_csv_consolidate(spark, source), "song", "user_id") == [("A, B", "1"), ("Harbour", "1")]
+
+
 def test_the_last_line_wins_in_whatever_order_files_are_loaded(spark, tmp_path, target):
     land(tmp_path / "new", "event_data/b.csv", HEADER, record(10, "Corrected"), record("#REF", "Keyless"))
     land(tmp_path / "old", "event_data/a.csv", HEADER, record(10, "Wrong"), record(2, "Opening"))
@@ -45,6 +50,7 @@ def test_a_lookup_opens_one_bucket_of_sorted_files(spark, sample_source, target)
     plan = plan_of(lookups.song_at(338, 4))
     assert "PartitionFilters: [isnotnull(bucket" in plan
     assert "EqualTo(session_id,338)" in plan
+    assert len({Path(file).parent for file in lookups.song_at(338, 4).inputFiles()}) == 1
     stored = list(Path(target, BY_SESSION.name).glob("bucket=*/*.parquet"))
     assert len(stored) > 1
     for file in stored:

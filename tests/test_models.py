@@ -47,6 +47,8 @@ def test_sentiment_model_is_accurate_and_can_be_loaded(spark, large_source, targ
     unlabelled = literal_frame(spark, [tweet[:3] for tweet in tweets], "id string, text string, lang string")
     rescored = sentiment.classify(sentiment.load_classifier(target), unlabelled)
     assert rows_of(rescored, "id", "predicted") == [(tweet_id, guess) for tweet_id, _, guess in predicted]
+    relabelled = sentiment.tweet_sentiment_rescore(spark, large_source, target)
+    assert rows_of(relabelled) == rows_of(rescored, "id", "predicted")
 
 
 @pytest.mark.parametrize(("labels", "expected"), [({}, "NEUTRAL"), ({"1": "MIXED"}, "MIXED")])

@@ -1,4 +1,7 @@
-"""Raw files are read to the same rows as Parquet deliveries, and jobs run on them from end to end."""
+"""Raw files are read to the same rows as Parquet deliveries, and jobs run on them from end to end.
+
+The files that the tests land, with their names and deliberately broken lines, are made up.
+"""
 
 import json
 from collections import defaultdict
