@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = links.toDF("a", "b").where("a <> b")
     edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        earlier, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        release(earlier, halfway)
     return edges
 
 

@@ -3,8 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-# Spark's default size of a file split, and the least input that is worth a task of its own.
-_SPLIT_BYTES = 128 * 2**20
+# The least input that is worth a task of its own.
 _LEAST_TASK_BYTES = 64 * 2**10
 
 
@@ -30,5 +29,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _scanned_bytes(rows)
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks = min(size // _LEAST_TASK_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size < cores * split_bytes else rows

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from starloom.storage import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_scratch_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -48,19 +50,32 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
         for folder in made_here:
-            system, path = files.hadoop_path(spark, folder)
-            system.delete(path, True)
+            _delete(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch table and read them back.
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    system, path = files.hadoop_path(spark, own_folder)
+    system.delete(path, True)
+
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write rows to a scratch table, with any ``options`` of the Parquet writer, and read them back.
 
     This cuts the lineage, fixes values that are not deterministic, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = files.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    folder = scratch_folder(spark)
+    path = files.join(folder, "rows")
+    rows.write.options(**options).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk of frames that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _delete(table.sparkSession, _folder_of.pop(table))
 
 
 @contextmanager
