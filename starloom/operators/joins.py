@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import settings
 from starloom.operators.sizing import fits_broadcast
+from starloom.storage.scratch import materialize
 
 # Only this many keys are split. Any other key holds less than this fraction of the work and is joined as usual.
 MAX_HOT_KEYS = 10_000
@@ -87,8 +88,8 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows:
         .limit(MAX_HOT_KEYS)
         .selectExpr("_key", lanes("left"), lanes("right"))
     )
-    found = hottest.toArrow()
-    return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
+    found = materialize(hottest)
+    return None if found.isEmpty() else found
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
