@@ -85,6 +85,15 @@ def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     return np.ndarray(len(data) + 1, f"{byte_order}u8", padded, strides=(1,))
 
 
+def hash_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``, from eight bytes at a time and the number of bytes that are left."""
+    chunks = (ends - starts + 7) // 8
+    places = np.repeat(starts, chunks) + 8 * ranges(0, chunks)
+    left = (np.repeat(ends, chunks) - places).astype(np.uint64)
+    values = eight_bytes_at(data)[places] << 8 * (8 - np.minimum(left, 8))
+    return run_sums(mix(mix(values) + left * GOLDEN), chunks)
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
     """The same rows in order, in tables that end with the row at which ``column`` reaches ``size`` bytes."""
     held, room = [], size

@@ -1,6 +1,7 @@
 """What the corpus operators share: what a document is, what a word is, and how steps are stored."""
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
@@ -30,6 +31,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(source, f"{name}.parquet"))
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """The full URI under which tasks reach a Hadoop path through Arrow's file systems."""
+    system, located = files.hadoop_path(spark, path)
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(located).toUri().toASCIIString())
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -64,6 +71,22 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def using(value: ColumnOrName, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` with the value computed once, even if it is used for every element of an array."""
+    return F.transform(F.array(value), lambda computed: function(computed))[0]
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with a new text, and its length in ``n_chars`` if they have that column."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else changed
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the rows don't have yet."""
+    return free_name(rows, f"_{name}") if name.lower() in map(str.lower, rows.columns) else name
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute a step once into a table in the shared folder, where it survives the loss of any executor."""
     with _settings(rows.sparkSession, _STEP_SETTINGS):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName, as_column
+from starloom.llm.corpus import using
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def covered(spans: ColumnOrName) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
 
 
-def gaps(spans: ColumnOrName, length: Column) -> Column:
+def _gaps(spans: ColumnOrName, length: Column) -> Column:
     """What sorted, disjoint spans leave of ``0..length``: one span before each of them, and one after the last."""
     spans = as_column(spans)
 
@@ -46,7 +47,19 @@ def gaps(spans: ColumnOrName, length: Column) -> Column:
 
 def cut_out(text: ColumnOrName, spans: ColumnOrName, mark: str = "") -> Column:
     """The text with ``mark`` in place of each of its sorted, disjoint spans. Those of a binary text count bytes."""
-    text = as_column(text)
-    left = gaps(spans, F.length(text))
-    parts = F.transform(left, lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]).cast("string"))
-    return F.array_join(parts, mark)
+
+    def parts(whole: Column) -> Column:
+        left = _gaps(spans, F.length(whole))
+        return F.transform(left, lambda gap: whole.substr(gap["start"] + 1, gap["end"] - gap["start"]).cast("string"))
+
+    return F.array_join(using(text, parts), mark)
+
+
+def items_outside(items: ColumnOrName, spans: ColumnOrName) -> Column:
+    """The elements of an array that lie in none of the sorted, disjoint spans."""
+
+    def runs(whole: Column) -> Column:
+        left = _gaps(spans, F.size(whole))
+        return F.transform(left, lambda gap: F.slice(whole, gap["start"] + 1, gap["end"] - gap["start"]))
+
+    return F.flatten(using(items, runs))

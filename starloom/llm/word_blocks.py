@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, eight_bytes_at, flat_bytes, mix, number_distinct, ranges, rebatch, run_sums
+from starloom.llm.arrays import flat_bytes, hash_strings, number_distinct, rebatch
 from starloom.llm.corpus import store
 from starloom.llm.packed import PACKED, keep
 
@@ -53,10 +53,4 @@ def word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[offsets] = False
     starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-
-    # A word is hashed eight bytes at a time, each with the number of bytes that are left.
-    chunks = (ends - starts + 7) // 8
-    places = np.repeat(starts, chunks) + 8 * ranges(0, chunks)
-    left = (np.repeat(ends, chunks) - places).astype(np.uint64)
-    values = eight_bytes_at(data)[places] << 8 * (8 - np.minimum(left, 8))
-    return run_sums(mix(mix(values) + left * GOLDEN), chunks), np.diff(np.searchsorted(starts, offsets))
+    return hash_strings(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
