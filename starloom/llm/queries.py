@@ -1,12 +1,20 @@
 """Each corpus operator applied, with production parameters, to the tables of a source folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_table
+from starloom.llm.decontamination import find_contamination
 from starloom.llm.language_model import score_documents
+from starloom.llm.lines import remove_duplicate_lines
+from starloom.llm.mixing import mixing_plan
 from starloom.llm.near_duplicates import similarity_classes
+from starloom.llm.personal_data import FORMATS, IDENTIFIER, find_personal_data
+from starloom.llm.quality import judge_quality
 from starloom.llm.repeats import remove_repeats
+from starloom.llm.spans import or_none
+from starloom.llm.token_files import read_token_files, tokenizer_file, write_token_files
+from starloom.storage.scratch import scratch_folder
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -27,3 +35,90 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document with a trigram model that is learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_documents(read_table(spark, source, "documents"), held_out)
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Return every document without the lines that are within one edit of an earlier line of the corpus."""
+    return remove_duplicate_lines(read_table(spark, source, "documents"), max_edits=1)
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Report how much of each document lies in 13-word windows of the benchmark, and a digest of the items hit."""
+    report = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return report.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def vetted_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The texts that ``labels`` calls good and not toxic, each with its language as the ``domain`` to learn."""
+    vetted = read_table(spark, source, "labels").where("quality = 1 AND toxic = 0")
+    examples = read_table(spark, source, "documents").join(vetted, "doc_id", "left_semi")
+    return examples.select("text", F.col("lang").alias("domain"))
+
+
+def language_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """Plan a mixture of the corpus's own size in which languages weigh as the square roots of their shares."""
+    plan = mixing_plan(read_table(spark, source, "documents"), vetted_languages(spark, source))
+    ranked = F.transform(F.map_entries("membership"), lambda entry: F.struct(entry["value"], entry["key"].alias("key")))
+    return plan.select(
+        *("doc_id", "n_tokens"),
+        F.array_max(ranked)["key"].alias("main_domain"),
+        F.to_json("membership").alias("membership"),
+        *("rate", "copies"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its basic counts, its probability of being good, and the verdict."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(read_table(spark, source, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
+
+
+def checked_token_files(docs: DataFrame, target: str | None = None) -> DataFrame:
+    """Write token files, read them back, and give each document's place in them and a checksum of its ids.
+
+    Without a ``target`` the files last as long as the application.
+    """
+    target = target or scratch_folder(docs.sparkSession)
+    write_token_files(docs, target, tokenizer_file("word_bpe_49k.json"), end_id=2, by_word=True)
+    decoded = read_token_files(docs.sparkSession, target)
+    return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_file_contents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write all documents as token files and report what reading them back finds."""
+    return checked_token_files(read_table(spark, source, "documents"), target)
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Count each document's personal data by kind and list its spans, with a digest of those of a fixed format."""
+    docs = read_table(spark, source, "documents")
+    span = F.struct(F.array_position(F.lit(list(FORMATS)), F.col("kind")).alias("order"), "start", "end", "kind")
+    found = find_personal_data(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    fixed = [kind for kind in FORMATS if kind != IDENTIFIER]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(or_none("spans"), lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = {kind: F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS}
+    return (
+        docs.select("doc_id")
+        .dropna()
+        .distinct()
+        .join(found, "doc_id", "left")
+        .select(
+            *("doc_id", *(counts[kind] for kind in fixed)),
+            F.sha2(listed(of_kinds(*fixed)), 256).alias("base_sha256"),
+            listed(of_kinds(*FORMATS)).alias("spans"),
+            counts[IDENTIFIER],
+        )
+    )
