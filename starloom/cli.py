@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -35,14 +35,12 @@ _SPECIAL_OPTIONS = {
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if parameter.name in _SPECIAL_OPTIONS:
         return _SPECIAL_OPTIONS[parameter.name]
-    if parameter.default is parameter.empty:
-        return {"required": True}
-    option = {"help": f"default: {parameter.default}"}
+    option = {"required": True} if parameter.default is parameter.empty else {"help": f"default: {parameter.default}"}
     if parameter.annotation is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     types = (parameter.annotation, *get_args(parameter.annotation))
     option["type"] = next((number for number in (int, float) if number in types), str)
-    return option | {"nargs": "*"} if isinstance(parameter.default, tuple) else option
+    return option | {"nargs": "*"} if get_origin(parameter.annotation) is Sequence else option
 
 
 def summary(job: Callable[..., DataFrame]) -> str:

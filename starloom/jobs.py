@@ -19,13 +19,15 @@ from starloom.plans.markets.risk import (
 )
 from starloom.plans.markets.series import price_daily_candles, price_hourly_filled, price_moving_average
 from starloom.plans.markets.shares import coin_market_share_daily
+from starloom.plans.mart.daily import mart_daily_refresh, mart_refresh
 from starloom.plans.mart.listings import (
     coin_listing_ingest,
     coins_priced_100_up,
     top_ranked_coins_dim,
     top_ranked_price_range,
 )
-from starloom.plans.mart.load import crypto_mart_load, mart_query, mart_table_previews
+from starloom.plans.mart.load import crypto_mart_load
+from starloom.plans.mart.overview import coin_overview_publish
 from starloom.plans.mart.prices import (
     bitcoin_price_history,
     price_fact_load,
@@ -33,6 +35,7 @@ from starloom.plans.mart.prices import (
     price_history_preview,
     price_time_dim,
 )
+from starloom.plans.mart.stored import mart_query, mart_table_previews
 from starloom.plans.mart.tweets import tweet_ingest, tweet_users_dim, user_sentiment_dim
 from starloom.plans.models.price_range import price_range_forecast
 from starloom.plans.models.propensity import upgrade_propensity
@@ -47,6 +50,7 @@ from starloom.plans.quality.declared import (
     dq_primary_keys,
 )
 from starloom.plans.quality.delivery import dq_log_delivery, dq_price_bars
+from starloom.plans.quality.stored import mart_audit, warehouse_audit
 from starloom.plans.social.coins import sentiment_vs_price, tweet_price_as_of
 from starloom.plans.social.search import top_authors_per_term, tweet_term_cap, tweet_term_match
 from starloom.plans.social.sentiment import (
@@ -58,7 +62,9 @@ from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.staging.documents import stage_log_json, stage_log_rejects, stage_song_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
 from starloom.plans.staging.landing import landing_file_inventory, log_schema_discovery
+from starloom.plans.staging.responses import stage_responses
 from starloom.plans.star.backfill import star_hourly_backfill
+from starloom.plans.star.backlog import raw_backlog_load
 from starloom.plans.star.dimensions import (
     artists_distinct_load,
     artists_insert_first_wins,
@@ -71,14 +77,16 @@ from starloom.plans.star.dimensions import (
 from starloom.plans.star.drills import (
     artists_reload_modes,
     lake_month_reload,
+    songplays_late_catalog_repair,
     stage_run_month,
     star_upsert_resume,
     warehouse_rebuild,
 )
 from starloom.plans.star.lake import lake_catalog_load, lake_plays_load, star_lake_load
 from starloom.plans.star.matching import catalog_match_rates, songplays_whole_second_match
+from starloom.plans.star.reconcile import warehouse_lake_reconcile
 from starloom.plans.star.scheduled import star_gated_load, time_dim_from_fact
-from starloom.plans.star.upsert import keyed_star_query, song_id_lookup, star_upsert_load
+from starloom.plans.star.upsert import keyed_star_query, song_id_lookup, songplays_repair, star_upsert_load
 from starloom.plans.star.warehouse import (
     star_table_previews,
     star_warehouse_load,
@@ -98,12 +106,15 @@ JOBS_BY_SUBJECT = {
         stage_song_json,
         stage_log_folder,
         stage_price_csv,
+        stage_responses,
         landing_file_inventory,
         log_schema_discovery,
         music_feeds_compact,
     ),
     "Loads of the music star": (
         star_upsert_load,
+        raw_backlog_load,
+        songplays_repair,
         star_warehouse_load,
         warehouse_reset,
         star_lake_load,
@@ -134,6 +145,8 @@ JOBS_BY_SUBJECT = {
     ),
     "Drills": (
         star_upsert_resume,
+        songplays_late_catalog_repair,
+        mart_daily_refresh,
         warehouse_rebuild,
         stage_run_month,
         lake_month_reload,
@@ -151,6 +164,8 @@ JOBS_BY_SUBJECT = {
         coin_listing_ingest,
         tweet_ingest,
         crypto_mart_load,
+        mart_refresh,
+        coin_overview_publish,
         price_fact_load,
         bitcoin_price_history,
         price_time_dim,
@@ -173,6 +188,9 @@ JOBS_BY_SUBJECT = {
         dq_column_widths,
         dq_price_bars,
         dq_log_delivery,
+        warehouse_audit,
+        mart_audit,
+        warehouse_lake_reconcile,
     ),
     "Listening reports": (
         upgrade_funnel,

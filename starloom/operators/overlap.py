@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by Jaccard similarity, without pairing the members of large groups."""
+"""Exact nearest neighbours by Jaccard similarity, without a table of the pairs of large groups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,19 @@ from starloom.steps import together
 from starloom.storage.scratch import materialize
 
 MIN_SHARED = 2
+# An item's membership in at most so many of the largest groups is a bitmap, which bounds the size of its row.
+MAX_BITMAP_GROUPS = 1024
 
-_PROFILES_PER_LANE = 2000
+# Two bits of each number stay free, so that no arithmetic on it overflows.
+_WORD_BITS = 62
+_ROWS_PER_LANE = 2000
 
 
 def most_similar(memberships: DataFrame, k: int, small_group: int = 128) -> DataFrame:
     """For each ``item``, the ``k`` others whose sets of ``group`` are most alike, among those sharing at least two.
 
     Returns item, rank, other, shared and jaccard; ties go to the lesser item. Groups of at most ``small_group``
-    items are counted directly, at a fixed cost per row. Larger ones are counted exactly by ``_LargeGroups``.
+    items are counted pair by pair, at a fixed cost per row. The largest of the others are searched by ``_Bitmaps``.
     """
     distinct = materialize(memberships.select("item", "group").distinct())
     sizes = distinct.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_SHARED)
@@ -31,81 +35,111 @@ def most_similar(memberships: DataFrame, k: int, small_group: int = 128) -> Data
     )
     members = skew_join(distinct, items, ["item"]).drop("item")
 
-    if large.isEmpty():
-        pairs = _count_small_groups(members)
+    if large_groups := large.count():
+        bitmaps = _Bitmaps(members, large, min(large_groups, MAX_BITMAP_GROUPS))
+        pairs = _pairs_in_small_groups(skew_join(members, large, ["group"], "left_anti"))
+        if large_groups > MAX_BITMAP_GROUPS:
+            others = large.join(bitmaps.bits, "group", "left_anti")
+            pairs = pairs.union(_pairs_by_join(materialize(skew_join(members, others, ["group"], "left_semi"))))
+        best = bitmaps.best(_counted(pairs), k)
     else:
-        small_pairs = _count_small_groups(skew_join(members, large, ["group"], "left_anti"))
-        pairs = _LargeGroups(materialize(skew_join(members, large, ["group"]))).add_to(small_pairs, k)
-
-    scored = pairs.where(F.col("shared") >= MIN_SHARED).withColumn("jaccard", F.expr("shared / (sizes - shared)"))
-    both_ways = scored.selectExpr("stack(2, a, b, b, a) AS (id, other_id)", "shared", "jaccard")
-    best = materialize(top_per_group(both_ways, ["id"], [F.desc("jaccard"), "other_id"], k, "rank"))
+        best = _best(_both_ways(_counted(_pairs_in_small_groups(members))), k)
     named = skew_join(best, items.selectExpr("id AS other_id", "item AS other"), ["other_id"]).join(items, "id")
     return named.select("item", "rank", "other", "shared", "jaccard")
 
 
-def _count_small_groups(members: DataFrame) -> DataFrame:
-    """Items ``a < b``, the sum of their ``sizes`` and how many of these groups they have ``shared``."""
+def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
+    """Items ``a < b`` and the sum of their ``sizes``, once for each of these groups that they share."""
     groups = members.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("id", "size"))).alias("members"))
     return (
         groups.select("members", F.posexplode("members").alias("place", "one"))
         .selectExpr("one", "explode(slice(members, place + 2, size(members))) AS other")
         .selectExpr("one.id AS a", "other.id AS b", "one.size + other.size AS sizes")
-        .groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("shared"))
     )
 
 
-class _LargeGroups:
-    """Counts shared large groups between profiles, not between items.
+def _pairs_by_join(members: DataFrame) -> DataFrame:
+    """The same for groups that are too large for one row."""
+    others = members.selectExpr("group", "id AS b", "size AS other_size")
+    met = salted_join(members, others, ["group"], lane_rows=_ROWS_PER_LANE)
+    return met.where("id < b").selectExpr("id AS a", "b", "size + other_size AS sizes")
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    similar = pairs.where(F.col("shared") >= MIN_SHARED).withColumn("jaccard", F.expr("shared / (sizes - shared)"))
+    return similar.selectExpr("stack(2, a, b, b, a) AS (id, other_id)", "shared", "jaccard")
 
-    A profile is a set of large groups; all items with that set overlap alike. Each profile's largest group is
-    never paired but looked up, because two profiles that share two groups must share one of their other groups.
-    So a group that holds nearly all items costs one lookup per candidate.
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return materialize(top_per_group(scored, ["id"], [F.desc("jaccard"), "other_id"], k, "rank"))
+
+
+class _Bitmaps:
+    """The largest groups as bits, the smallest of them first, and each item's bitmap of them.
+
+    Items that share no other group are found by a search. A few likely partners give each item a lower bound on its
+    ``k``-th best similarity. A better partner must then share one of the item's first few bits, and is counted only
+    at the first bit that the two share, where the bitmaps tell their overlap on the spot.
     """
 
-    def __init__(self, members: DataFrame):
-        profile = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
-        largest = F.max(F.struct("crowd", "group"))
-        self.items = materialize(members.groupBy("id", "size").agg(profile.alias("profile"), largest.alias("largest")))
-        placed = skew_join(members.select("id", "group"), self.items, ["id"])
-        groups = placed.selectExpr("profile", "group", "group = largest.group AS is_largest")
-        self.groups = materialize(groups.distinct())
-        lesser = self.groups.where("NOT is_largest")
-        met = salted_join(
-            lesser.selectExpr("group", "profile AS profile_a"),
-            lesser.selectExpr("group", "profile AS profile_b"),
-            ["group"],
-            lane_rows=_PROFILES_PER_LANE,
+    def __init__(self, members: DataFrame, large: DataFrame, count: int):
+        largest = large.orderBy(F.desc("crowd"), "group").limit(count)
+        in_order = largest.agg(F.sort_array(F.collect_list(F.struct("crowd", "group"))).alias("groups"))
+        self.bits = materialize(in_order.select(F.posexplode("groups.group").alias("bit", "group")))
+        self.words = [f"word_{start // _WORD_BITS}" for start in range(0, count, _WORD_BITS)]
+        words = (
+            F.expr(f"bit_or(if(bit DIV {_WORD_BITS} = {place}, shiftleft(1L, bit % {_WORD_BITS}), 0L)) AS {word}")
+            for place, word in enumerate(self.words)
         )
-        self.overlaps = materialize(met.groupBy("profile_a", "profile_b").agg(F.count("*").alias("lesser_shared")))
-
-    def add_to(self, small_pairs: DataFrame, k: int) -> DataFrame:
-        """Add the pairs that large groups alone can lift into a top ``k``, and complete every pair's count."""
-        candidates = small_pairs.unionByName(self._best_strangers(k))
-        pairs = materialize(candidates.groupBy("a", "b", "sizes").agg(F.max("shared").alias("shared")))
-        for side in "ab":
-            names = (f"id AS {side}", f"profile AS profile_{side}", f"largest AS largest_{side}")
-            profiles = self.items.selectExpr(*names)
-            pairs = skew_join(pairs, profiles, [side], "left")
-        pairs = skew_join(pairs, self.overlaps, ["profile_a", "profile_b"], "left").withColumns(
-            {
-                "group": F.least("largest_a", "largest_b")["group"],
-                "profile": F.expr("CASE largest_a <= largest_b WHEN true THEN profile_b WHEN false THEN profile_a END"),
-            }
+        placed = members.join(F.broadcast(self.bits), "group").groupBy("id", "size")
+        self.items = materialize(placed.agg(F.sort_array(F.collect_list("bit")).alias("bits"), *words))
+        self.common = [f"({word} & other_{word})" for word in self.words]
+        self.overlap = " + ".join(f"bit_count({both})" for both in self.common)
+
+    def best(self, counted: DataFrame, k: int) -> DataFrame:
+        """Each item's best partners, given the ``counted`` pairs of all other groups."""
+        own = skew_join(materialize(counted), self.items.selectExpr("id AS a", *self.words), ["a"], "left")
+        both = skew_join(own, self._as_others(self.items).withColumnRenamed("other_id", "b"), ["b"], "left")
+        known = _both_ways(both.withColumn("shared", F.expr(f"shared + coalesce({self.overlap}, 0)")))
+
+        # Of the items with one bitmap, those with the fewest groups have the smallest unions and beat all others.
+        seekers = self.items.where(F.size("bits") >= MIN_SHARED)
+        smallest = top_per_group(seekers, self.words, ["size", "id"], k + 1, "rank")
+        partners = materialize(self._as_others(smallest, "explode(bits) AS bit", "size(bits) / size AS purity"))
+        likely = top_per_group(partners, ["bit"], [F.desc("purity"), "other_id"], 8 * k, "rank")
+        so_far = self._merged(known, self._search(seekers.withColumn("probes", F.lit(1)), likely), k)
+
+        bounds = so_far.where(F.col("rank") == k).selectExpr("id", "jaccard AS bound")
+        needed = f"greatest({MIN_SHARED}, ceil(bound * size - 1e-6))"
+        probing = seekers.join(bounds, "id", "left").fillna(0.0, "bound")
+        found = self._search(probing.withColumn("probes", F.expr(f"int(size(bits) - {needed} + 1)")), partners)
+        return self._merged(so_far, found.where("jaccard >= bound"), k)
+
+    def _as_others(self, items: DataFrame, *also: str) -> DataFrame:
+        return items.selectExpr(*(f"{name} AS other_{name}" for name in ("id", "size", *self.words)), *also)
+
+    def _search(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        """Score the partners whose first bit in common with an item is among that item's first ``probes``."""
+        first_common = " ".join(
+            f"WHEN {both} <> 0 THEN {place * _WORD_BITS} + bit_count({both} ^ ({both} - 1)) - 1"
+            for place, both in enumerate(self.common)
         )
-        looked_up = skew_join(pairs, self.groups, ["profile", "group"], "left")
-        return looked_up.selectExpr(
-            "a", "b", "sizes", "shared + coalesce(lesser_shared, 0) + if(is_largest IS NULL, 0, 1) AS shared"
+        probes = seekers.where("probes > 0").withColumn("bit", F.expr("explode(slice(bits, 1, probes))")).drop("bits")
+        return (
+            salted_join(probes, partners, ["bit"], lane_rows=_ROWS_PER_LANE)
+            .where(f"bit = CASE {first_common} END")
+            .withColumn("shared", F.expr(self.overlap).cast("bigint"))
+            .where(F.col("shared") >= MIN_SHARED)
+            .withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
         )
 
-    def _best_strangers(self, k: int) -> DataFrame:
-        """Within a profile, the items with the fewest groups have the smallest unions and beat all others."""
-        smallest = top_per_group(self.items, ["profile"], ["size", "id"], k + 1, "rank")
-        partners = materialize(smallest.selectExpr("profile AS profile_b", "id AS other_id", "size AS other_size"))
-        offers = skew_join(self.overlaps, partners, ["profile_b"])
-        seekers = self.items.withColumnRenamed("profile", "profile_a")
-        paired = salted_join(seekers, offers, ["profile_a"], lane_rows=_PROFILES_PER_LANE)
-        return paired.where("id <> other_id").selectExpr(
-            "least(id, other_id) AS a", "greatest(id, other_id) AS b", "size + other_size AS sizes", "0L AS shared"
-        )
+    @staticmethod
+    def _merged(known: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        """The best of both. A search undercounts a pair that shares other groups too, but that pair is known."""
+        columns = ["id", "other_id", "shared", "jaccard"]
+        pairs = known.select(*columns).union(_best(found.select(*columns), k).drop("rank")).groupBy("id", "other_id")
+        return _best(pairs.agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard")), k)

@@ -36,7 +36,7 @@ def exported_plays(warehouse: Warehouse, source: str) -> Iterator[DataFrame]:
     malformed_line = F.when(~is_csv_record("line", "fields", len(EXPORT_FIELDS)), F.col("line")).alias("line")
     values = (csv_unquote(F.get("fields", EXPORT_FIELDS.index(name))).alias(name) for name in CONSOLIDATED.schema.names)
     with cached(records.select(*ARRIVAL, malformed_line, *values)) as parsed:
-        warehouse.overwrite(MALFORMED, parsed.where("line IS NOT NULL"))
+        warehouse.append_absent(MALFORMED, parsed.where("line IS NOT NULL"))
         yield parsed.where("line IS NULL AND artist <> ''").drop("line")
 
 

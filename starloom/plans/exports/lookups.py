@@ -16,7 +16,7 @@ from starloom.operators.survivors import last_per_key
 from starloom.plans.exports.consolidate import exported_plays
 from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS
 from starloom.steps import together
-from starloom.storage.merging import HashedTable
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.tables import Table, Warehouse
 
 _TYPES = {
@@ -113,12 +113,13 @@ class PlayLookups:
         usable, unusable = split_required(plays, **keys)
         together(
             self.spark,
-            lambda: self._stored(table).merge(usable, partial(last_per_key, keys=table.primary_key, order=ARRIVAL)),
-            lambda: self.warehouse.overwrite(table.rejects, unusable),
+            lambda: self._stored(table).merge(usable),
+            lambda: self.warehouse.append_absent(table.rejects, unusable),
         )
 
-    def _stored(self, table: LookupTable) -> HashedTable:
-        return HashedTable(self.warehouse, table.table, table.lookup_key)
+    def _stored(self, table: LookupTable) -> KeyedTable:
+        last_lines = partial(last_per_key, keys=table.primary_key, order=ARRIVAL)
+        return KeyedTable(self.warehouse, table.table, table.lookup_key, last_lines)
 
 
 def _loaded(spark: SparkSession, source: str | None, target: str | None, *tables: LookupTable) -> PlayLookups:
@@ -136,25 +137,21 @@ def event_query_tables_load(spark: SparkSession, source: str, target: str | None
 
 
 def lookup_session_item(
-    spark: SparkSession,
-    source: str | None = None,
-    target: str | None = None,
-    session_id: int = 338,
-    item_in_session: int = 4,
+    spark: SparkSession, source: str | None = None, target: str | None = None, *, session_id: int, item_in_session: int
 ) -> DataFrame:
     """Find the song at one position of one session, in the table keyed by session."""
     return _loaded(spark, source, target, BY_SESSION).song_at(session_id, item_in_session)
 
 
 def lookup_user_session(
-    spark: SparkSession, source: str | None = None, target: str | None = None, user_id: int = 10, session_id: int = 182
+    spark: SparkSession, source: str | None = None, target: str | None = None, *, user_id: int, session_id: int
 ) -> DataFrame:
     """List one session's songs in playing order, from the table keyed by user and session."""
     return _loaded(spark, source, target, BY_USER_SESSION).session_playlist(user_id, session_id)
 
 
 def lookup_song_listeners(
-    spark: SparkSession, source: str | None = None, target: str | None = None, title: str = "Lanterns Over Velmora Bay"
+    spark: SparkSession, source: str | None = None, target: str | None = None, *, title: str
 ) -> DataFrame:
     """Name every user who heard one title, from the table keyed by title."""
     return _loaded(spark, source, target, BY_TITLE).listeners(title)

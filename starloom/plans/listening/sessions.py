@@ -11,7 +11,7 @@ from starloom.operators.ranking import top_per_group
 from starloom.operators.survivors import first_per_key
 from starloom.operators.timeline import Timeline
 from starloom.plans.plays import has_user, is_play, names_song, timed_plays
-from starloom.sources.music import ARRIVAL, LISTEN_LOG
+from starloom.sources.music import ARRIVAL, LISTEN_LOG, UNNUMBERED_LOG
 from starloom.storage.scratch import materialize
 
 
@@ -50,7 +50,7 @@ def song_steps(log: DataFrame) -> DataFrame:
 
 def next_song_transitions(spark: SparkSession, source: str, followers: int = 3) -> DataFrame:
     """The songs that most often follow each song within a session, and how likely each is to."""
-    moves = song_steps(LISTEN_LOG.read(spark, source)).where("song IS NOT NULL")
+    moves = song_steps(UNNUMBERED_LOG.read(spark, source)).where("song IS NOT NULL")
     song = ["artist", "song"]
     best = top_per_group(moves, song, [F.desc("transitions"), "next_artist", "next_song"], followers, "follower_rank")
     totals = moves.groupBy(*song).agg(F.sum("transitions").alias("total"))
@@ -61,7 +61,7 @@ def next_song_transitions(spark: SparkSession, source: str, followers: int = 3)
 
 def song_flow_rank(spark: SparkSession, source: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score songs by how much listening flows into them from other songs: PageRank over the transitions."""
-    edges = song_steps(LISTEN_LOG.read(spark, source)).selectExpr(
+    edges = song_steps(UNNUMBERED_LOG.read(spark, source)).selectExpr(
         "if(song IS NOT NULL, struct(artist, song), NULL) AS source",
         "struct(next_artist AS artist, next_song AS song) AS target",
         "transitions AS weight",
@@ -71,6 +71,6 @@ def song_flow_rank(spark: SparkSession, source: str, iterations: int = 20, dampi
 
 def similar_artists(spark: SparkSession, source: str, neighbours: int = 5) -> DataFrame:
     """For each artist, those most often heard in the same sessions, by the Jaccard similarity of their sessions."""
-    plays = LISTEN_LOG.read(spark, source).where(is_play() & F.isnotnull("session_id") & F.isnotnull("artist"))
+    plays = UNNUMBERED_LOG.read(spark, source).where(is_play() & F.isnotnull("session_id") & F.isnotnull("artist"))
     similar = most_similar(plays.selectExpr("artist AS item", "session_id AS group"), neighbours)
     return similar.toDF("artist", "similarity_rank", "other_artist", "shared_sessions", "jaccard")

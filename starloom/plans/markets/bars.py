@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import all_of
 from starloom.functions.numbers import is_finite, non_negative, sum_or_zero
-from starloom.sources.crypto import BAR_VALUES, PRICE_BARS, PRICES
+from starloom.sources.crypto import BAR_VALUES, PLACED_BARS, PRICE_BARS, PRICES
 
 
 def settled_bars(delivered: DataFrame) -> DataFrame:
@@ -14,14 +14,20 @@ def settled_bars(delivered: DataFrame) -> DataFrame:
     # An implausible bar loses its close, so a report that needs no other price doesn't have to shuffle any.
     marked = delivered.withColumn("price_close", F.when(plausible, F.col("price_close")))
     minutes = marked.where("price_timestamp IS NOT NULL").groupBy("currency_name", "price_timestamp")
-    # Rows that tie in line_no are copies, so picking column by column gives one whole row, by hash aggregation.
-    latest = minutes.agg(*(F.max_by(name, "line_no").alias(name) for name in BAR_VALUES))
+    # Rows that tie in their place are copies, so picking column by column gives one whole row.
+    place = F.struct("source_file", "line_no") if "source_file" in delivered.columns else F.col("line_no")
+    latest = minutes.agg(*(F.max_by(name, place).alias(name) for name in BAR_VALUES))
     return latest.where("price_close IS NOT NULL").withColumn("price_date", F.col("price_timestamp").cast("date"))
 
 
+def delivered_bars(spark: SparkSession, source: str) -> DataFrame:
+    """All bars with their place. A table numbers each pair's bars through, which allows a faster aggregation."""
+    return (PRICE_BARS if PRICE_BARS.is_table(spark, source) else PLACED_BARS).read(spark, source)
+
+
 def read_bars(spark: SparkSession, source: str) -> DataFrame:
     """The settled bars of a source."""
-    return settled_bars(PRICE_BARS.read(spark, source))
+    return settled_bars(delivered_bars(spark, source))
 
 
 def last_close() -> Column:

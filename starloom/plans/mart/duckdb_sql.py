@@ -2,8 +2,10 @@
 
 from starloom.plans.duckdb_sql import (
     BAR_COLUMNS,
+    COIN_ENTRIES,
     LABELLED_HITS,
     LATEST_COINS,
+    SETTLED_BARS,
     TWEET_AUTHORS,
     decimal_number,
     digits,
@@ -95,3 +97,52 @@ CRYPTO_MART_LOAD = " UNION ALL ".join(
         "user_sentiment": USER_SENTIMENT_DIM,
     }.items()
 )
+
+MART_DAILY_REFRESH = f"""
+WITH days AS (
+    SELECT price_timestamp::DATE AS run_day FROM price_bars WHERE price_timestamp IS NOT NULL
+    UNION SELECT fetched_at::DATE FROM coin_listings UNION SELECT run_date FROM tweet_hits
+), coins AS (
+    SELECT *, lag(is_top) OVER (PARTITION BY crypto_id ORDER BY listed) AS was_top FROM (
+        SELECT crypto_id, fetched_at::DATE AS listed, coalesce(cmc_rank <= 100, false) AS is_top FROM {COIN_ENTRIES}
+        QUALIFY row_number() OVER (PARTITION BY crypto_id, listed ORDER BY response_id DESC, place DESC) = 1
+    )
+), tweets AS (
+    SELECT run_date, author.id AS author_id, lag(run_date) OVER runs AS earlier, lead(run_date) OVER runs AS later
+    FROM (SELECT * FROM tweet_hits {latest_hit_per("id_str, run_date")})
+    WINDOW runs AS (PARTITION BY id_str ORDER BY run_date)
+)
+SELECT run_day,
+    (SELECT count(*) FROM price_bars WHERE price_timestamp::DATE = run_day) AS bars_added,
+    (SELECT count(*) FROM coins WHERE listed = run_day AND was_top IS NULL) AS coins_added,
+    (SELECT count(was_top) FROM coins WHERE listed = run_day) AS coins_replaced,
+    (SELECT count(*) FROM coins WHERE listed = run_day AND is_top AND was_top IS NOT TRUE) AS top_entered,
+    (SELECT count(*) FROM coins WHERE listed = run_day AND was_top AND NOT is_top) AS top_left,
+    (SELECT count(*) FROM tweets WHERE run_date = run_day AND earlier IS NULL) AS tweets_added,
+    (SELECT count(earlier) FROM tweets WHERE run_date = run_day) AS tweets_replaced,
+    (SELECT count(author_id) FROM tweets WHERE run_date <= run_day AND coalesce(later > run_day, true))
+        AS tweet_fact_rows
+FROM days
+"""
+
+COIN_OVERVIEW_PUBLISH = f"""
+WITH coins AS (
+    SELECT crypto_id, symbol, name, cmc_rank, curr_price, fetched_at AS as_of FROM {COIN_ENTRIES}
+    QUALIFY row_number() OVER (PARTITION BY crypto_id ORDER BY response_id DESC, place DESC) = 1
+), trends AS (
+    SELECT crypto_id, min(price_close) AS low_30d, max(price_close) AS high_30d,
+        arg_max(price_close, price_timestamp) / arg_min(price_close, price_timestamp) - 1 AS return_30d
+    FROM coins JOIN {SETTLED_BARS} ON currency_name = lower(symbol) || 'usd'
+    WHERE price_timestamp >= as_of - INTERVAL 30 DAYS AND price_timestamp < as_of GROUP BY crypto_id
+), moods AS (
+    SELECT crypto_id, count(*) AS tweets, avg((sentiment = 'POSITIVE')::INT - (sentiment = 'NEGATIVE')::INT) AS mood_7d
+    FROM (
+        SELECT * FROM coins JOIN {LABELLED_HITS} ON lower(search_term) IN (lower(symbol), lower(name))
+        {latest_hit_per("crypto_id, id_str")}
+    )
+    WHERE created_at >= as_of - INTERVAL 7 DAYS AND created_at < as_of GROUP BY crypto_id
+)
+SELECT crypto_id, symbol, cmc_rank, curr_price, as_of, low_30d, high_30d, return_30d,
+    coalesce(tweets, 0) AS tweets_7d, mood_7d
+FROM coins LEFT JOIN trends USING (crypto_id) LEFT JOIN moods USING (crypto_id)
+"""

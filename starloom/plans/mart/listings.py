@@ -7,7 +7,7 @@ from starloom.functions.numbers import is_finite
 from starloom.functions.times import parse_instant
 from starloom.operators.survivors import last_per_key
 from starloom.sources.crypto import COIN_LISTINGS
-from starloom.storage.merging import HashedTable
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.tables import JSON, Table, Warehouse
 
 TOP_RANK = 100
@@ -58,17 +58,18 @@ def top_ranked(coins: DataFrame) -> DataFrame:
     return coins.where(F.col("cmc_rank") <= TOP_RANK)
 
 
-def stage_coins(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
+def stage_coins(warehouse: Warehouse, listings: DataFrame, forget_earlier: bool = False) -> DataFrame:
     """Update the JSON document of each listed coin, stage all documents by key name, and return them staged."""
-    documents = HashedTable(warehouse, COIN_DOCUMENTS, ("crypto_id",))
-    documents.merge(coin_entries(listings), latest_entries)
+    documents = KeyedTable(warehouse, COIN_DOCUMENTS, ("crypto_id",), latest_entries)
+    (documents.overwrite if forget_earlier else documents.merge)(coin_entries(listings))
     return warehouse.refresh(STAGED_COINS, documents.read().withColumn("date_added", parse_instant("date_added")))
 
 
 def coin_listing_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep one document per coin, later entries replacing earlier ones, and load them as the latest-info fact."""
     warehouse = Warehouse(spark, target)
-    return warehouse.refresh(LATEST_INFO_FACT, stage_coins(warehouse, COIN_LISTINGS.read(spark, source)))
+    listings = COIN_LISTINGS.into(warehouse).read(spark, source)
+    return warehouse.refresh(LATEST_INFO_FACT, stage_coins(warehouse, listings))
 
 
 def top_ranked_coins_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

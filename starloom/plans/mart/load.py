@@ -1,13 +1,14 @@
-"""Rebuilding the whole mart."""
+"""Loading the whole mart."""
 
+from collections.abc import Collection, Mapping
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import QualityError, row_counts
 from starloom.operators.constraints import split_required
-from starloom.operators.ranking import previews
 from starloom.plans.mart import listings, prices, tweets
 from starloom.plans.staging.folders import STAGED_PRICES
 from starloom.sources.crypto import COIN_LISTINGS, PRICE_BARS, SENTIMENT_LEXICON, TWEET_HITS
@@ -31,70 +32,72 @@ MART = (
 )
 
 
-def _load_prices(warehouse: Warehouse, source: str) -> None:
-    staged = warehouse.refresh(STAGED_PRICES, PRICE_BARS.read(warehouse.spark, source))
-    timed, timeless = split_required(staged, "price_timestamp")
-    others = {
-        prices.BITCOIN_PRICES: prices.single_pair_rows(timed),
-        prices.PRICE_TIMES: prices.price_time_rows(timed),
-        REJECTED_PRICES: timeless,
-    }
-    together(
-        warehouse.spark,
-        lambda: prices.append_price_fact(warehouse, timed),
-        lambda: warehouse.overwrite_all(others),
-    )
+class Deliveries(NamedTuple):
+    """What the mart is loaded from."""
 
+    bars: DataFrame
+    listings: DataFrame
+    hits: DataFrame
+    lexicon: DataFrame
 
-def _load_coins(warehouse: Warehouse, source: str) -> None:
-    staged = listings.stage_coins(warehouse, COIN_LISTINGS.read(warehouse.spark, source))
-    warehouse.overwrite_all({listings.LATEST_INFO_FACT: staged, listings.TOP_COINS: listings.top_ranked(staged)})
+    @classmethod
+    def read(cls, warehouse: Warehouse, source: str) -> Self:
+        """The four feeds of a source, with their broken records set aside in a warehouse."""
+        feeds = (PRICE_BARS, COIN_LISTINGS, TWEET_HITS, SENTIMENT_LEXICON)
+        return cls(*(feed.into(warehouse).read(warehouse.spark, source) for feed in feeds))
 
 
-def _load_tweets(warehouse: Warehouse, source: str) -> None:
-    hits, lexicon = TWEET_HITS.read(warehouse.spark, source), SENTIMENT_LEXICON.read(warehouse.spark, source)
-    complete, incomplete = split_required(tweets.stage_tweets(warehouse, hits, lexicon), "tweet_id", "tweet_user_id")
+def tweet_tables(staged: DataFrame) -> dict[Table, DataFrame]:
+    """The tweet fact and its two dimensions, and the tweets that lack a required column."""
+    complete, incomplete = split_required(staged, "tweet_id", "tweet_user_id")
     dimensions = {table: table.by_name(complete).distinct() for table in (tweets.TWEET_USERS, tweets.USER_SENTIMENT)}
-    warehouse.overwrite_all({tweets.TWEET_FACT: complete, REJECTED_TWEETS: incomplete, **dimensions})
+    return {tweets.TWEET_FACT: complete, REJECTED_TWEETS: incomplete, **dimensions}
 
 
-def _stored_mart(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {table.name: warehouse.read(table) for table in MART}
+def append_to_mart(warehouse: Warehouse, delivered: Deliveries, skip: Collection[Table] = ()) -> None:
+    """Refill the staging tables and append what they hold to the mart, except to the tables in ``skip``."""
+
+    def append(additions: Mapping[Table, DataFrame]) -> None:
+        writers = {table: partial(warehouse.append, table) for table in additions if table not in skip}
+        if prices.PRICE_FACT in writers:
+            writers[prices.PRICE_FACT] = partial(prices.append_price_fact, warehouse)
+        together(warehouse.spark, *(partial(write, additions[table]) for table, write in writers.items()))
+
+    def load_prices() -> None:
+        timed, timeless = split_required(warehouse.refresh(STAGED_PRICES, delivered.bars), "price_timestamp")
+        append({prices.PRICE_FACT: timed, **prices.dimensions_of(timed), REJECTED_PRICES: timeless})
+
+    def load_coins() -> None:
+        staged = listings.stage_coins(warehouse, delivered.listings, forget_earlier=True)
+        append({listings.LATEST_INFO_FACT: staged, listings.TOP_COINS: listings.top_ranked(staged)})
+
+    def load_tweets() -> None:
+        append(tweet_tables(tweets.stage_tweets(warehouse, delivered.hits, delivered.lexicon)))
+
+    together(warehouse.spark, load_prices, load_coins, load_tweets)
 
 
 def rebuild_mart(spark: SparkSession, source: str, target: str | None = None) -> dict[str, DataFrame]:
     """Drop, create and fill all staging and mart tables, and return the mart's eight by name."""
     warehouse = Warehouse(spark, target)
     catalog = Catalog(warehouse)
-    catalog.drop(STAGING + MART)
+    catalog.drop([*STAGING, *MART, REJECTED_PRICES, REJECTED_TWEETS])
     catalog.create(STAGING + MART)
-    together(spark, *(partial(load, warehouse, source) for load in (_load_prices, _load_coins, _load_tweets)))
-    return _stored_mart(warehouse)
+    append_to_mart(warehouse, Deliveries.read(warehouse, source))
+    return {table.name: warehouse.read(table) for table in MART}
 
 
-def crypto_mart_load(spark: SparkSession, source: str, target: str | None = None, gate: bool = False) -> DataFrame:
-    """Rebuild the mart and check its tables: one row each with its size, and ``passed`` unless it is empty.
-
-    With ``gate``, an empty table raises ``QualityError`` instead.
-    """
-    report = row_counts(rebuild_mart(spark, source, target)).withColumn("passed", F.col("row_count") > 0)
+def check_not_empty(tables: Mapping[str, DataFrame], gate: bool) -> DataFrame:
+    """Each table's ``row_count``, and ``passed`` unless it is empty. With ``gate``, that raises ``QualityError``."""
+    report = row_counts(tables).withColumn("passed", F.col("row_count") > 0)
     if gate and (empty := [row.table_name for row in report.where("NOT passed").collect()]):
         raise QualityError(f"These tables of the mart are empty: {', '.join(sorted(empty))}")
     return report
 
 
-def mart_table_previews(
-    spark: SparkSession, source: str | None = None, target: str | None = None, rows: int = 10
-) -> DataFrame:
-    """Show the first rows of each table of the mart, to check a load by eye.
+def crypto_mart_load(spark: SparkSession, source: str, target: str | None = None, gate: bool = False) -> DataFrame:
+    """Rebuild the mart and check its tables: one row each with its size, and ``passed`` unless it is empty.
 
-    With a ``source``, the mart is rebuilt first.
+    With ``gate``, an empty table raises ``QualityError`` instead.
     """
-    tables = rebuild_mart(spark, source, target) if source else _stored_mart(Warehouse(spark, target))
-    tables[prices.PRICE_FACT.name] = tables[prices.PRICE_FACT.name].drop("crypto_id")
-    return previews(tables, rows)
-
-
-def mart_query(spark: SparkSession, target: str, query: str) -> DataFrame:
-    """Run any SQL query over the staging and mart tables in ``target``."""
-    return Warehouse(spark, target).sql(STAGING + MART, query)
+    return check_not_empty(rebuild_mart(spark, source, target), gate)

@@ -85,6 +85,11 @@ def price_time_rows(bars: DataFrame) -> DataFrame:
     return PRICE_TIMES.by_position(times.select(time, *calendar_parts(time), Weekday.SUNDAY_ZERO.of(time)))
 
 
+def dimensions_of(bars: DataFrame) -> dict[Table, DataFrame]:
+    """What some bars give to the two tables beside the history fact."""
+    return {BITCOIN_PRICES: single_pair_rows(bars), PRICE_TIMES: price_time_rows(bars)}
+
+
 def price_history_prepare(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rewrite the downloaded price files as uniform CSV, one folder per pair, and return it as read back."""
     bars = parse_downloads(PRICE_CSV_LINES.read(spark, source))
@@ -99,11 +104,11 @@ def price_fact_load(spark: SparkSession, source: str, target: str | None = None)
 
 
 def bitcoin_price_history(
-    spark: SparkSession, source: str, target: str | None = None, after: Moment = "2019-01-01"
+    spark: SparkSession, source: str, target: str | None = None, after: Moment | None = None
 ) -> DataFrame:
-    """Store all distinct bitcoin bars, and return those that are later than ``after``."""
+    """Store all distinct bitcoin bars, and return them, or only those that are later than ``after``."""
     stored = Warehouse(spark, target).refresh(BITCOIN_PRICES, single_pair_rows(PRICE_BARS.read(spark, source)))
-    return stored.where(F.col("price_timestamp") > time_literal(after))
+    return stored.where(F.col("price_timestamp") > time_literal(after)) if after else stored
 
 
 def price_time_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

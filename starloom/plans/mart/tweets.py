@@ -9,7 +9,7 @@ from starloom.functions.times import format_seconds, parse_time
 from starloom.operators.survivors import last_per_key
 from starloom.plans.social.sentiment import with_sentiment
 from starloom.sources.crypto import SENTIMENT_LEXICON, TWEET_HITS
-from starloom.storage.merging import HashedTable
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.tables import JSON, Table, Warehouse
 
 # Where each column of a flat tweet lies in a search result.
@@ -54,9 +54,9 @@ USER_SENTIMENT = Table(
 )
 
 
-def flatten_hits(hits: DataFrame) -> DataFrame:
+def flatten_hits(hits: DataFrame, *also: str) -> DataFrame:
     """Search results as flat tweets that still have their ``hit_id`` and ``lang``."""
-    flat = hits.selectExpr("hit_id", "lang", *(f"{path} AS {name}" for name, path in TWEET_PATHS.items()))
+    flat = hits.selectExpr("hit_id", "lang", *also, *(f"{path} AS {name}" for name, path in TWEET_PATHS.items()))
     return flat.withColumn("tweet_user_id", F.col("tweet_user_id").cast("string"))
 
 
@@ -71,18 +71,19 @@ def dimension_rows(flat_hits: DataFrame, dimension: Table) -> DataFrame:
 
 
 def _update_documents(
-    warehouse: Warehouse, hits: DataFrame, lexicon: DataFrame, write_date: Callable[[str], Column]
+    warehouse: Warehouse, hits: DataFrame, lexicon: DataFrame, write_date: Callable[[str], Column], forget_earlier: bool
 ) -> DataFrame:
     """Let each hit replace its tweet's JSON document, unless a later hit wrote that, and return all documents."""
-    documents = HashedTable(warehouse, TWEET_DOCUMENTS, ("tweet_id",))
+    documents = KeyedTable(warehouse, TWEET_DOCUMENTS, ("tweet_id",), _latest)
     labelled = with_sentiment(_latest(flatten_hits(hits)), lexicon)
-    documents.merge(labelled.withColumns({name: write_date(name) for name in _DATES}), _latest)
+    store = documents.overwrite if forget_earlier else documents.merge
+    store(labelled.withColumns({name: write_date(name) for name in _DATES}))
     return documents.read().drop("hit_id")
 
 
 def stage_tweets(warehouse: Warehouse, hits: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Update the documents with times in full precision, stage all of them by key name, and return them staged."""
-    documents = _update_documents(warehouse, hits, lexicon, lambda name: F.col(name).cast("string"))
+    """Write the documents anew with times in full precision, stage them by key name, and return them staged."""
+    documents = _update_documents(warehouse, hits, lexicon, lambda name: F.expr(f"string({name})"), forget_earlier=True)
     return warehouse.refresh(STAGED_TWEETS, documents.withColumns({name: parse_time(name) for name in _DATES}))
 
 
@@ -92,17 +93,22 @@ def tweet_ingest(spark: SparkSession, source: str, target: str | None = None) ->
     A search counts only for tweets from before the day that precedes it, whose likes have had time to settle.
     """
     cutoff = F.date_sub("run_date", 1).cast("timestamp_ntz")
-    settled = TWEET_HITS.read(spark, source).where(F.col("created_at") < cutoff)
-    return _update_documents(Warehouse(spark, target), settled, SENTIMENT_LEXICON.read(spark, source), format_seconds)
+    warehouse = Warehouse(spark, target)
+    settled = TWEET_HITS.into(warehouse).read(spark, source).where(F.col("created_at") < cutoff)
+    lexicon = SENTIMENT_LEXICON.into(warehouse).read(spark, source)
+    return _update_documents(warehouse, settled, lexicon, format_seconds, forget_earlier=False)
 
 
 def tweet_users_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the authors as distinct profile snapshots: one whose counts or app changed has several rows."""
-    profiles = dimension_rows(flatten_hits(TWEET_HITS.read(spark, source)), TWEET_USERS)
-    return Warehouse(spark, target).refresh(TWEET_USERS, profiles)
+    warehouse = Warehouse(spark, target)
+    profiles = dimension_rows(flatten_hits(TWEET_HITS.into(warehouse).read(spark, source)), TWEET_USERS)
+    return warehouse.refresh(TWEET_USERS, profiles)
 
 
 def user_sentiment_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store who felt what, when and where, about which search term."""
-    labelled = with_sentiment(flatten_hits(TWEET_HITS.read(spark, source)), SENTIMENT_LEXICON.read(spark, source))
-    return Warehouse(spark, target).refresh(USER_SENTIMENT, dimension_rows(labelled, USER_SENTIMENT))
+    warehouse = Warehouse(spark, target)
+    hits, lexicon = (feed.into(warehouse).read(spark, source) for feed in (TWEET_HITS, SENTIMENT_LEXICON))
+    labelled = with_sentiment(flatten_hits(hits), lexicon)
+    return warehouse.refresh(USER_SENTIMENT, dimension_rows(labelled, USER_SENTIMENT))

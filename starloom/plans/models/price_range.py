@@ -15,7 +15,6 @@ from starloom.storage.tables import Table, Warehouse
 REPORT = Table("price_range_report", "days bigint, model_error double, previous_day_error double")
 
 _LOOKBACK_DAYS = (1, 7, 28)
-_MIN_TRAINING_DAYS = 50
 
 
 def _mean_of_past(value: Column, days: int) -> Column:
@@ -46,8 +45,8 @@ def range_features(bars: DataFrame) -> DataFrame:
 
 
 def fit_forecast(history: DataFrame) -> Column:
-    """The expression that predicts a day's range; the mean of the last month if there is too little to fit."""
-    if history.count() < _MIN_TRAINING_DAYS:
+    """The expression that predicts a day's range; the mean of the last month only if there is nothing to fit."""
+    if history.isEmpty():
         return F.col("usual_range")
     examples = history.withColumns({"features": array_to_vector(F.col("features")), "label": F.sqrt("actual_range")})
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
@@ -56,9 +55,7 @@ def fit_forecast(history: DataFrame) -> Column:
     return F.greatest(root, F.lit(0.0)) ** 2
 
 
-def price_range_forecast(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: Moment = "2019-01-15"
-) -> DataFrame:
+def price_range_forecast(spark: SparkSession, source: str, target: str | None = None, *, cutoff: Moment) -> DataFrame:
     """Forecast each pair's daily log range from the cut-off on, with one model fitted on all pairs before it.
 
     The report compares its mean absolute error with that of repeating the previous day.

@@ -64,9 +64,7 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_propensity(
-    spark: SparkSession, source: str, target: str | None = None, month: Moment = "2019-01-01"
-) -> DataFrame:
+def upgrade_propensity(spark: SparkSession, source: str, target: str | None = None, *, month: Moment) -> DataFrame:
     """Predict which of the users who are free when ``month`` begins will subscribe in it, beside what they did.
 
     The model learns the same question one month earlier, so nothing from ``month`` on affects a probability.

@@ -1,99 +1,115 @@
-"""Recommending artists from what other listeners discovered at about the same time as a user's own artists."""
+"""Recommending artists by what listeners of the same taste play.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Users and artists are clustered in turns: a user joins the taste that their artists speak for most, and an artist
+speaks for the tastes in which it has more listeners than chance would give it. Every pair of a user and an artist
+counts in every turn. Each taste then ranks all artists once, so no user is ever scored against all of them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.frames import union_all
-from starloom.functions.numbers import sum_or_zero
-from starloom.moments import Moment, to_millis
+from starloom.moments import Moment, current_hour, to_millis
 from starloom.operators.joins import skew_join
 from starloom.operators.numbering import with_dense_ids
 from starloom.operators.ranking import top_per_group
-from starloom.operators.timeline import Timeline
 from starloom.plans.models.reports import publish_report
 from starloom.plans.plays import user_plays
-from starloom.sources.music import LISTEN_LOG
-from starloom.storage.scratch import materialize
+from starloom.sources.music import UNNUMBERED_LOG
+from starloom.storage.scratch import materialize, release
 from starloom.storage.tables import Table, Warehouse
 
 REPORT = Table("recommendation_report", "model_hits bigint, baseline_hits bigint")
 
-# Two artists are related if a user first played them within this many discoveries of each other.
-_CONTEXT = 5
-# The model is each artist's most related ones; the weaker relations are mostly noise.
-_NEIGHBOURS = 20
-# Added to an artist's number of relations, so that a few chance ones carry little weight.
-_SHRINKAGE = 10 * _CONTEXT
-# Weights are whole millionths, whose sums don't depend on the order of adding.
-_WEIGHT_UNIT = 1_000_000
-_DISCOVERIES_PER_STRETCH = 10_000
-
-
-def _neighbours(discoveries: DataFrame) -> DataFrame:
-    """Each ``artist_no``'s related artists (``other_no``), weighted by their share of its relations."""
-    stretch = Window.partitionBy("user_id", F.expr(f"place DIV {_DISCOVERIES_PER_STRETCH}")).orderBy("place")
-    earlier = F.array(*(F.lag("artist_no", back).over(stretch) for back in range(1, _CONTEXT + 1)))
-    relations = materialize(
-        discoveries.withColumn("earlier", earlier)
-        .selectExpr("artist_no AS a", "explode(earlier) AS b")
-        .where("b IS NOT NULL")
-        .selectExpr("stack(2, a, b, b, a) AS (artist_no, other_no)")
-        .groupBy("artist_no", "other_no")
-        .count()
-    )
-    totals = relations.groupBy("artist_no").agg(F.sum("count").alias("total"))
-    nearest = top_per_group(relations, ["artist_no"], [F.desc("count"), "other_no"], _NEIGHBOURS, "rank")
-    weight = f"count * {_WEIGHT_UNIT} DIV (total + {_SHRINKAGE}) AS weight"
-    return materialize(nearest.join(totals, "artist_no").selectExpr("artist_no", "other_no", weight))
+_TURNS = 4
+# Added to an artist's listeners, so that a few chance ones say little about a taste.
+_DOUBT = 5
+# Each taste is ranked as if it also had so many pairs drawn from everybody's.
+_PRIOR_PAIRS = 300
+# Votes are whole millionths, whose sums don't depend on the order of adding.
+_VOTE_UNIT = 1_000_000
+_PLACES_PER_ROW = 1000
 
 
-def _candidates(discoveries: DataFrame, picks: int) -> DataFrame:
-    """The unplayed artists that can be among a user's best by each ``method``, with their ``weight``.
+def _listeners_by_taste(pairs: DataFrame, users: DataFrame, tastes: int) -> DataFrame:
+    counts = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(tastes)))
+    artists = skew_join(pairs, users, ["user_id"]).groupBy("artist")
+    return materialize(artists.agg(F.count("*").alias("listeners"), counts.alias("by_taste")))
 
-    A user with n artists has enough unplayed ones among the n + picks most popular, so only those are listed
-    besides the related ones. A number beyond the last artist ranks last and finds no name.
-    """
-    related = skew_join(discoveries, _neighbours(discoveries), ["artist_no"])
-    popular = f"sequence(if(place = 1, 0, place + {picks - 1}), place + {picks - 1})"
-    offers = [
-        related.selectExpr("user_id", "other_no AS artist_no", "weight"),
-        discoveries.selectExpr("user_id", f"explode({popular}) AS artist_no", "0L AS flat"),
-        discoveries.selectExpr("user_id", "artist_no", "true AS played"),
-    ]
-    return (
-        union_all(offers)
-        .groupBy("user_id", "artist_no")
-        .agg(sum_or_zero("weight").alias("weight"), F.max("flat").alias("flat"), F.count("played").alias("played"))
-        .where("played = 0")
-        .selectExpr("user_id", "artist_no", "stack(2, 'model', weight, 'baseline', flat) AS (method, weight)")
-        .where("weight IS NOT NULL")
-    )
+
+def _choose_tastes(voted: DataFrame, tastes: int) -> DataFrame:
+    """Each user's number of ``artists``, and the ``taste`` with the greatest sum of those artists' ``votes``."""
+    sums = F.array(*(F.sum(F.col("votes")[taste]) for taste in range(tastes)))
+    users = voted.groupBy("user_id").agg(F.count("*").alias("artists"), sums.alias("sums"))
+    return materialize(users.selectExpr("user_id", "artists", "array_position(sums, array_max(sums)) - 1 AS taste"))
+
+
+def _pairs_per_taste(users: DataFrame, tastes: int) -> list[int]:
+    totals = dict(users.groupBy("taste").sum("artists").collect())
+    return [totals.get(taste, 0) for taste in range(tastes)]
 
 
-def recommend(plays: DataFrame, picks: int) -> DataFrame:
-    """Each user's best unplayed artists by the ``method`` ``model``, and by ``baseline``, which is popularity alone."""
-    first_plays = materialize(plays.groupBy("user_id", "artist").agg(F.min("ts").alias("ts")))
-    by_popularity = first_plays.groupBy("artist").count().orderBy(F.desc("count"), "artist").select("artist")
-    artists = materialize(with_dense_ids(by_popularity, "artist_no"))
-    numbered = skew_join(first_plays, artists, ["artist"]).drop("artist")
-    in_order = Timeline.balanced(numbered, ["user_id"], ["ts", "artist_no"])
-    discoveries = materialize(in_order.with_running_sum("place", F.lit(1)).frame().drop("ts"))
-    unplayed = _candidates(discoveries, picks)
-    best = top_per_group(unplayed, ["user_id", "method"], [F.desc("weight"), "artist_no"], picks, "pick_rank")
-    named = skew_join(materialize(best), artists, ["artist_no"])
-    return named.selectExpr("method", "user_id", "pick_rank", "artist", f"weight / {_WEIGHT_UNIT} AS score")
+def learn_tastes(pairs: DataFrame, tastes: int) -> tuple[DataFrame, DataFrame]:
+    """The users with their ``taste``, and the artists with their listeners ``by_taste``. Votes start at random."""
+    chance = F.array(*(F.hash("artist", F.lit(taste)) for taste in range(tastes)))
+    users = _choose_tastes(pairs.withColumn("votes", chance), tastes)
+    artists = _listeners_by_taste(pairs, users, tastes)
+    for _ in range(_TURNS - 1):
+        sizes = [size + 1 for size in _pairs_per_taste(users, tastes)]
+        votes = (
+            f"bigint((by_taste[{at}] - listeners * {share:e}) * {_VOTE_UNIT / share**0.5:e} / (listeners + {_DOUBT}))"
+            for at, share in enumerate(size / sum(sizes) for size in sizes)
+        )
+        voters = artists.selectExpr("artist", f"array({', '.join(votes)}) AS votes")
+        earlier, users = (users, artists), _choose_tastes(skew_join(pairs, voters, ["artist"]), tastes)
+        artists = _listeners_by_taste(pairs, users, tastes)
+        release(*earlier)
+    return users, artists
+
+
+def _charts(artists: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each artist's ``place`` and ``score`` in the chart of every taste, and in one more of everybody's."""
+    everybody = max(sum(sizes), 1)
+    prior = F.col("listeners") * (_PRIOR_PAIRS / everybody)
+    shares = [(F.col("by_taste")[taste] + prior) / (size + _PRIOR_PAIRS) for taste, size in enumerate(sizes)]
+    scores = F.posexplode(F.array(*shares, F.col("listeners") / everybody)).alias("taste", "score")
+    numbered = with_dense_ids(artists.select("artist", scores).orderBy("taste", F.desc("score"), "artist"), "place")
+    return materialize(numbered.withColumn("place", F.col("place") - F.col("taste").cast("bigint") * artists.count()))
+
+
+def recommend(plays: DataFrame, picks: int, tastes: int) -> DataFrame:
+    """Each user's best unplayed artists by the ``method`` ``model``, and by ``baseline``, which is popularity alone.
+
+    A user with n artists has enough unplayed ones among the first n + picks of a chart, so only those are listed.
+    """
+    pairs = materialize(plays.select("user_id", "artist").distinct())
+    users, artists = learn_tastes(pairs, tastes)
+    places = (
+        users.selectExpr("user_id", "artists", f"stack(2, 'model', taste, 'baseline', {tastes}L) AS (method, taste)")
+        .selectExpr("*", f"explode(sequence(0L, artists + {picks - 1}, {_PLACES_PER_ROW})) AS start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_PLACES_PER_ROW}, artists + {picks}) - 1)) AS place")
+    )
+    listed = skew_join(places, _charts(artists, _pairs_per_taste(users, tastes)), ["taste", "place"])
+    unplayed = listed.join(pairs, ["user_id", "artist"], "left_anti")
+    best = top_per_group(unplayed, ["user_id", "method"], ["place"], picks, "pick_rank")
+    return materialize(best.select("method", "user_id", "pick_rank", "artist", "score"))
 
 
 def artist_recommendations(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: Moment = "2019-01-15", picks: int = 10
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: Moment | None = None,
+    picks: int = 10,
+    tastes: int = 32,
 ) -> DataFrame:
     """Recommend unplayed artists to everyone who listened before the cut-off, learning only from those plays.
 
-    The report counts how many picks were played afterwards, for the model and for a popularity baseline.
+    The cut-off is by default the current hour. The report counts how many picks were played afterwards, for the
+    model and for a popularity baseline.
     """
-    plays = user_plays(LISTEN_LOG.read(spark, source)).where("artist IS NOT NULL")
-    is_past = F.col("ts") < to_millis(cutoff)
-    picked = recommend(plays.where(is_past), picks)
+    plays = user_plays(UNNUMBERED_LOG.read(spark, source)).where("artist IS NOT NULL")
+    is_past = F.col("ts") < to_millis(cutoff or current_hour())
+    picked = recommend(plays.where(is_past), picks, tastes)
     hits = picked.join(plays.where(~is_past).select("user_id", "artist").distinct(), ["user_id", "artist"])
     figures = hits.selectExpr(*(f"count_if(method = '{method}') AS {method}_hits" for method in ("model", "baseline")))
     publish_report(Warehouse(spark, target), REPORT, figures)

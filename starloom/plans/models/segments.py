@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import utc_hour
 from starloom.plans.models.reports import publish_report
 from starloom.plans.plays import user_plays
-from starloom.sources.music import LISTEN_LOG
+from starloom.sources.music import UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.scratch import cached, materialize
 from starloom.storage.tables import Table, Warehouse
@@ -53,7 +53,7 @@ def listener_segments(
     spark: SparkSession, source: str, target: str | None = None, segments: int = 5, starts: int = 4
 ) -> DataFrame:
     """Give every listener their habits and a segment, and report each segment's size and mean habits."""
-    segmented = with_segments(materialize(listening_habits(LISTEN_LOG.read(spark, source))), segments, starts)
+    segmented = with_segments(materialize(listening_habits(UNNUMBERED_LOG.read(spark, source))), segments, starts)
     mean_habits = (F.avg(name).alias(name) for name in HABITS)
     figures = segmented.groupBy("segment").agg(F.count("*").alias("users"), *mean_habits)
     publish_report(Warehouse(spark, target), REPORT, figures)

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,8 @@ from starloom.storage.tables import Table, Warehouse
 MODEL_FOLDER = "sentiment_model"
 REPORT = Table("sentiment_model_report", "test_tweets bigint, accuracy double")
 
-_VOCABULARY_SIZE = 2**17
+# Words are hashed to so many features, so that every word counts, however large the vocabulary grows.
+_FEATURES = 2**16
 
 
 def _with_tokens(tweets: DataFrame) -> DataFrame:
@@ -27,18 +28,18 @@ def _with_tokens(tweets: DataFrame) -> DataFrame:
     return tweets.withColumn("tokens", F.array_append(words("text"), F.concat_ws("", F.lit("lang:"), "lang")))
 
 
-def train_classifier(labelled: DataFrame) -> PipelineModel:
+def train_classifier(labelled: DataFrame, features: int = _FEATURES) -> PipelineModel:
     """Fit a sparse logistic regression from ``text`` and ``lang`` to ``sentiment``."""
     with cached(_with_tokens(labelled).select("tokens", "sentiment")) as examples:
         indexer = StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels or [NEUTRAL])
         if len(indexer.labels) < 2:
             return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__"), naming])
-        features = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
         # The penalty fades as examples grow in number, which lets rarer words into the model.
         penalty = 0.1 / examples.count() ** 0.5
         regression = LogisticRegression(family="multinomial", regParam=penalty, elasticNetParam=1.0, maxIter=25)
-        return Pipeline(stages=[features, regression, naming]).fit(indexer.transform(examples))
+        return Pipeline(stages=[hashing, regression, naming]).fit(indexer.transform(examples))
 
 
 def classify(model: PipelineModel, tweets: DataFrame) -> DataFrame:
@@ -51,7 +52,9 @@ def load_classifier(target: str) -> PipelineModel:
     return PipelineModel.load(files.join(target, MODEL_FOLDER))
 
 
-def tweet_sentiment_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def tweet_sentiment_model(
+    spark: SparkSession, source: str, target: str | None = None, features: int = _FEATURES
+) -> DataFrame:
     """Train and save a classifier, report its accuracy, and label all tweets.
 
     Labelled tweets whose id ends in 0 or 5 are held out as the test set and never seen in training.
@@ -63,7 +66,7 @@ def tweet_sentiment_model(spark: SparkSession, source: str, target: str | None =
     latest = latest_hits(TWEET_HITS.read(spark, source), "text", "lang")
     tweets = materialize(latest.join(labels, "tweet_id", "left").withColumn("data_split", data_split))
 
-    model = train_classifier(tweets.where("data_split = 'train'"))
+    model = train_classifier(tweets.where("data_split = 'train'"), features)
     classified = classify(model, tweets)
     figures = classified.where("data_split = 'test' AND text <> ''").selectExpr(
         "count(*) AS test_tweets", "avg(int(predicted = sentiment)) AS accuracy"

@@ -14,13 +14,13 @@ from starloom.plans.plays import is_play, split_plays, user_number
 from starloom.plans.star import model, scheduled
 from starloom.sources.crypto import PRICE_BARS, TWEET_HITS
 from starloom.sources.feed import Feed
-from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import LISTEN_LOG, SONG_CATALOG, UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.tables import Table, Warehouse
 
 # The widths, in characters, that a SQL warehouse declares for the columns which these values are loaded into.
 DECLARED_WIDTHS = {
-    LISTEN_LOG: {
+    UNNUMBERED_LOG: {
         "first_name": 25,
         "last_name": 25,
         "gender": 1,
@@ -43,7 +43,7 @@ def dq_null_gate(
     With ``gate``, the first mismatch raises ``QualityError`` instead.
     """
     catalog = SONG_CATALOG.read(spark, source)
-    log = LISTEN_LOG.read(spark, source).where(is_play())
+    log = UNNUMBERED_LOG.read(spark, source).where(is_play())
     plays = log.withColumns({"userid": user_number(), "start_time": from_epoch_millis("ts")})
     star = {
         "users": scheduled.USERS.by_position(model.distinct_users(log)),
@@ -61,8 +61,8 @@ def dq_null_gate(
 def dq_not_null_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store plays and catalogue rows that lack a required column apart from the others, and list them."""
     warehouse = Warehouse(spark, target)
-    plays = LISTEN_LOG.read(spark, source).where(is_play())
-    catalog = SONG_CATALOG.read(spark, source)
+    plays = LISTEN_LOG.into(warehouse).read(spark, source).where(is_play())
+    catalog = SONG_CATALOG.into(warehouse).read(spark, source)
 
     def quarantine(feed: Feed, checked: DataFrame, split: Split) -> DataFrame:
         passed = Table(f"{feed.name}_passed", feed.columns)
@@ -85,7 +85,7 @@ def dq_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     bitcoin = prices.single_pair_rows(PRICE_BARS.read(spark, source))
     authors = tweets.dimension_rows(tweets.flatten_hits(TWEET_HITS.read(spark, source)), tweets.TWEET_USERS)
     keyed = {
-        model.USERS: (model.distinct_users(LISTEN_LOG.read(spark, source)), F.col("user_id")),
+        model.USERS: (model.distinct_users(UNNUMBERED_LOG.read(spark, source)), F.col("user_id")),
         model.SONGS: (model.distinct_songs(catalog), F.col("song_id")),
         model.ARTISTS: (model.distinct_artists(catalog), F.col("artist_id")),
         prices.BITCOIN_PRICES: (bitcoin, epoch_micros("price_timestamp")),
@@ -95,13 +95,13 @@ def dq_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     return tagged_union("table_name", repeats)
 
 
-def dq_foreign_keys(spark: SparkSession, source: str, users_loaded_from: str = "log_data/2019/01/") -> DataFrame:
+def dq_foreign_keys(spark: SparkSession, source: str, *, users_loaded_from: str) -> DataFrame:
     """Report, without failing, the ids that a fact uses and its dimension lacks.
 
     Both gaps are built in: the scheduled load replaces its users with those of the latest folder,
     ``users_loaded_from``, and the coin dimension holds only the top ranks.
     """
-    plays = split_plays(LISTEN_LOG.read(spark, source)).passing
+    plays = split_plays(UNNUMBERED_LOG.read(spark, source)).passing
     users = plays.where(F.col("source_file").startswith(users_loaded_from))
     coins = listings.read_latest(spark, source, "cmc_rank")
     missing = {

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
 from starloom.operators.timeline import join_as_of
-from starloom.plans.markets.bars import daily_closes, on_other_day, read_bars, settled_bars
+from starloom.plans.markets.bars import daily_closes, delivered_bars, on_other_day, read_bars, settled_bars
 from starloom.plans.social.search import latest_hits
-from starloom.plans.social.sentiment import NEGATIVE, POSITIVE, with_sentiment
-from starloom.sources.crypto import PRICE_BARS, SENTIMENT_LEXICON, TWEET_HITS
+from starloom.plans.social.sentiment import sentiment_score, with_sentiment
+from starloom.sources.crypto import SENTIMENT_LEXICON, TWEET_HITS
 from starloom.storage.scratch import materialize
 
 
@@ -20,11 +20,10 @@ def sentiment_vs_price(spark: SparkSession, source: str) -> DataFrame:
     """Set each coin's mean daily tweet score (1, 0 or -1) beside its price change on that day and the next."""
     day = ["currency_name", "price_date"]
     tweets = latest_hits(_hits_by_pair(spark, source), "created_at", "lang", "text", per="currency_name")
-    score = F.when(F.col("sentiment") == POSITIVE, 1).when(F.col("sentiment") == NEGATIVE, -1).otherwise(0)
     moods = (
         with_sentiment(tweets, SENTIMENT_LEXICON.read(spark, source))
         .groupBy("currency_name", F.col("created_at").cast("date").alias("price_date"))
-        .agg(F.count("*").alias("tweets"), F.avg(score).alias("mean_score"))
+        .agg(F.count("*").alias("tweets"), F.avg(sentiment_score()).alias("mean_score"))
     )
     returns = daily_closes(read_bars(spark, source)).select(
         *day, (F.col("growth") - 1).alias("day_return"), (on_other_day("growth", 1) - 1).alias("next_day_return")
@@ -35,7 +34,7 @@ def sentiment_vs_price(spark: SparkSession, source: str) -> DataFrame:
 def tweet_price_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Give each tweet about a traded coin the last bar that was complete when the tweet was written."""
     pair = ["currency_name"]
-    delivered = PRICE_BARS.read(spark, source)
+    delivered = delivered_bars(spark, source)
     hits = _hits_by_pair(spark, source).select(*pair, "id_str", "hit_id", "created_at")
     discussed = materialize(delivered.select(*pair).distinct().join(hits.select(*pair).distinct(), pair))
     about_coins = skew_join(hits, discussed, pair, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName
-from starloom.moments import Moment, time_literal, to_datetime
+from starloom.moments import Moment, current_hour, time_literal, to_datetime
 from starloom.operators.ranking import top_per_group
 from starloom.operators.survivors import last_per_key
 from starloom.operators.word_lists import match_terms
@@ -31,12 +31,12 @@ def tweet_term_match(spark: SparkSession, source: str) -> DataFrame:
 
 
 def tweet_term_cap(
-    spark: SparkSession, source: str, cap: int = MAX_TWEETS_PER_TERM, run_day: Moment = "2019-02-01"
+    spark: SparkSession, source: str, cap: int = MAX_TWEETS_PER_TERM, run_day: Moment | None = None
 ) -> DataFrame:
-    """Keep each search term's newest ``cap`` tweets from before the day that precedes the run."""
+    """Keep each search term's newest ``cap`` tweets from before the day that precedes the run, by default today's."""
     if not 0 < cap <= MAX_TWEETS_PER_TERM:
         raise ValueError(f"The cap must be from 1 to {MAX_TWEETS_PER_TERM} tweets, not {cap}")
-    until = time_literal(to_datetime(run_day).date() - timedelta(days=1))
+    until = time_literal(to_datetime(run_day or current_hour()).date() - timedelta(days=1))
     found = latest_hits(TWEET_HITS.read(spark, source), "created_at", per="search_term")
     tweets = found.where(F.col("created_at") < until)
     newest = top_per_group(tweets, ["search_term"], [F.desc("created_at"), F.desc("tweet_id")], cap, "recency_rank")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
@@ -37,6 +37,11 @@ def with_sentiment(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return labelled.fillna(0, ["positive_words", "negative_words"])
 
 
+def sentiment_score() -> Column:
+    """1 for a positive ``sentiment``, -1 for a negative one, and 0 for any other."""
+    return F.when(F.col("sentiment") == POSITIVE, 1).when(F.col("sentiment") == NEGATIVE, -1).otherwise(0)
+
+
 def tweet_sentiment_lexicon(spark: SparkSession, source: str) -> DataFrame:
     """Label every tweet from the word list of its language, with a fixed message for other languages."""
     tweets = latest_hits(TWEET_HITS.read(spark, source), "lang", "text")

@@ -1,26 +1,26 @@
 """Packing the music app's many raw files into Parquet, so that later jobs neither list nor parse them again."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.frames import union_all
+from starloom.frames import literal_frame, union_all
 from starloom.sources.feed import Feed
 from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
-from starloom.steps import together
-from starloom.storage.tables import Warehouse
+from starloom.storage.ledger import Ledger
+from starloom.storage.scratch import short_lived_scratch
+from starloom.storage.tables import Table, Warehouse
 
 
 def compact_feed(warehouse: Warehouse, feed: Feed, source: str) -> DataFrame:
-    """Append the rows of the files that the feed's table doesn't hold yet, and return the whole table."""
-    if warehouse.has_data(feed.table):
-        rows = feed.read_except(warehouse.spark, source, warehouse.read(feed.table).select("source_file").distinct())
-    else:
-        rows = feed.read(warehouse.spark, source)
-    if rows is not None:
-        warehouse.append(feed.table, rows)
-    return warehouse.read(feed.table)
+    """Commit the rows of new files together with their names, and return the whole table."""
+    spark, ledger = warehouse.spark, Ledger(warehouse)
+    packed_files = Table(f"{feed.name}_files", "source_file string")
+    for names in feed.backlog(spark, source, ledger.read(packed_files)):
+        with short_lived_scratch(spark):
+            rows = feed.into(warehouse).read_files(spark, source, names)
+            listed = literal_frame(spark, zip(names), packed_files.columns).coalesce(1)
+            ledger.commit(ledger.write({feed.table: rows, packed_files: listed}))
+    return ledger.read(feed.table)
 
 
 def music_feeds_compact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -30,6 +30,6 @@ def music_feeds_compact(spark: SparkSession, source: str, target: str | None = N
     """
     feeds = (LISTEN_LOG, SONG_CATALOG)
     warehouse = Warehouse(spark, target)
-    tables = together(spark, *(partial(compact_feed, warehouse, feed, source) for feed in feeds))
+    tables = [compact_feed(warehouse, feed, source) for feed in feeds]
     sizes = (F.count_distinct("source_file").alias("file_count"), F.count("*").alias("row_count"))
     return union_all(rows.agg(F.lit(feed.name).alias("feed"), *sizes) for feed, rows in zip(feeds, tables, strict=True))

@@ -11,15 +11,17 @@ from starloom.functions.times import DAY_MS, HOUR_MS, from_epoch_millis
 from starloom.moments import Moment, to_millis
 from starloom.operators.timeline import Timeline
 from starloom.plans.plays import is_play, user_number
+from starloom.plans.star.matching import PLAY_KEY
+from starloom.plans.star.model import PLAY_DETAILS
 from starloom.plans.star.scheduled import FACT_COLUMNS, fact_rows
-from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import SONG_CATALOG, UNNUMBERED_LOG
 from starloom.storage import files
 from starloom.storage.merging import MergeTable
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, short_lived_scratch
 from starloom.storage.tables import Table, Warehouse
 
-# A run is named by the start of its hour and a folder by the start of its period, both in epoch milliseconds.
-SONGPLAYS = Table("songplays", f"{FACT_COLUMNS}, run bigint, period bigint", ("period",))
+# A run is named by the start of its hour, and a folder by the start and end of its period, in epoch milliseconds.
+SONGPLAYS = Table("songplays", f"{FACT_COLUMNS}, run bigint, period bigint, until bigint", ("period", "until"))
 FINISHED_RUNS = Table(
     "finished_runs", "run bigint, staged_rows bigint, rejected_rows bigint, period bigint", ("period",)
 )
@@ -50,16 +52,21 @@ class Hours:
             inside &= F.col(millis) < self.end
         return inside
 
-    def overlap(self, start: int, length: int) -> bool:
+    def overlap(self, start: int, end: int) -> bool:
         """Whether any part of another period lies within."""
-        return (self.start is None or self.start < start + length) and (self.end is None or start < self.end)
+        return (self.start is None or self.start < end) and (self.end is None or start < self.end)
+
+    def period_around(self, millis: str, longest: int) -> dict[str, Column]:
+        """The ``period`` of a fixed grid that holds a time and ``until`` when it lasts, cut to these hours."""
+        start = floor_to(millis, longest)
+        return {"period": F.greatest(start, F.lit(self.start)), "until": F.least(start + longest, F.lit(self.end))}
 
 
 class HourlyLoads:
     """The fact of the hourly runs, and the record of those that finished.
 
-    A run owns the events of its hour, however late they arrived. It rewrites the one folder that holds that
-    hour; where an hour fills many files, make ``folder_hours`` 1. The value must not change for a target.
+    A run owns the events of its hour, however late they arrived. One that is carried out alone gets a folder of its
+    own. Runs that are caught up together share one for every ``folder_hours``, which must not shrink for a target.
     """
 
     def __init__(self, spark: SparkSession, target: str | None = None, folder_hours: int = 24):
@@ -69,17 +76,18 @@ class HourlyLoads:
         self.period_ms = folder_hours * HOUR_MS
 
     def run(self, log: DataFrame, catalog: DataFrame, hours: Hours) -> None:
-        """Carry out the runs of some hours in one pass."""
-        owned = log.where(hours.hold("ts"))
-        run = floor_to("ts", HOUR_MS)
+        """Carry out the runs of some hours, from one pass over the log. Folders of other hours stay untouched."""
+        run, replaced = floor_to("ts", HOUR_MS), hours.hold("run")
         unusable = is_play() & (F.isnull("session_id") | F.isnull(user_number()))
-        counts = owned.groupBy(run.alias("run")).agg(
-            F.count("*").alias("staged_rows"), F.count_if(unusable).alias("rejected_rows")
-        )
-        replaced = hours.hold("run")
-        facts = fact_rows(owned, catalog).withColumns({"run": run, "period": floor_to("ts", self.period_ms)})
-        self.songplays.replace_where(replaced, facts, self._stored_folders(hours))
-        self.finished.replace_where(replaced, counts.withColumn("period", floor_to("run", _RUN_LOG_PERIOD_MS)))
+        with short_lived_scratch(self.warehouse.spark):
+            owned = materialize(log.where(hours.hold("ts")).select("page", *PLAY_DETAILS, *PLAY_KEY))
+            counts = owned.groupBy(run.alias("run")).agg(
+                F.count("*").alias("staged_rows"), F.count_if(unusable).alias("rejected_rows")
+            )
+            placed = {"run": run, **hours.period_around("ts", self.period_ms)}
+            folders = self.songplays.folders_of(owned.withColumns(placed)).union(self._stored_folders(hours))
+            self.songplays.replace_where(replaced, fact_rows(owned, catalog).withColumns(placed), folders)
+            self.finished.replace_where(replaced, counts.withColumn("period", floor_to("run", _RUN_LOG_PERIOD_MS)))
 
     def latest_run(self) -> Hours | None:
         """The hour of the latest finished run."""
@@ -99,8 +107,15 @@ class HourlyLoads:
     def _stored_folders(self, hours: Hours) -> list[str]:
         """The fact folders that overlap some hours, told from their names."""
         self.songplays.recover()
-        folders = files.names(self.warehouse.spark, self.warehouse.path(SONGPLAYS), "period=*")
-        return [name for name in folders if hours.overlap(int(name.removeprefix("period=")), self.period_ms)]
+        spark, table = self.warehouse.spark, self.warehouse.path(SONGPLAYS)
+        starts = [int(name.removeprefix("period=")) for name in files.names(spark, table, "period=*")]
+        return [
+            f"period={start}/{name}"
+            for start in starts
+            if hours.overlap(start, start + self.period_ms)
+            for name in files.names(spark, files.join(table, f"period={start}"), "until=*")
+            if hours.overlap(start, int(name.removeprefix("until=")))
+        ]
 
 
 def star_hourly_backfill(
@@ -117,8 +132,8 @@ def star_hourly_backfill(
     The latest run is then repeated, since its hour may still have been filling while the others loaded.
     """
     loads = HourlyLoads(spark, target, folder_hours)
-    catalog = SONG_CATALOG.read(spark, source)
-    loads.run(LISTEN_LOG.read(spark, source), catalog, Hours.spanning(first_hour, last_hour))
+    log, catalog = (feed.into(loads.warehouse).read(spark, source) for feed in (UNNUMBERED_LOG, SONG_CATALOG))
+    loads.run(log, catalog, Hours.spanning(first_hour, last_hour))
     if repeat_latest and (latest := loads.latest_run()):
-        loads.run(LISTEN_LOG.read(spark, source), catalog, latest)
+        loads.run(log, catalog, latest)
     return loads.report()

@@ -16,10 +16,10 @@ from starloom.plans.plays import is_play, split_plays, user_events, user_number
 from starloom.plans.star import model
 from starloom.plans.star.model import ARTISTS, REJECTED_SONGS, SONGS, USERS
 from starloom.plans.star.upsert import USER_SIGHTINGS
-from starloom.sources.music import ARRIVAL, LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import ARRIVAL, LISTEN_LOG, SONG_CATALOG, UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.catalog import Catalog
-from starloom.storage.merging import HashedTable
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.tables import LoadMode, Table, Warehouse
 
 SCOPED_USERS = Table("users_by_scope", f"scope string, {USERS.columns}")
@@ -42,24 +42,25 @@ def _file_batches(rows: DataFrame, batch_starts: Sequence[str]) -> Iterator[Data
 
 
 def users_upsert_latest_level(
-    spark: SparkSession, source: str, target: str | None = None, batch_starts: Sequence[str] = ("log_data/2019",)
+    spark: SparkSession, source: str, target: str | None = None, batch_starts: Sequence[str] = ()
 ) -> DataFrame:
     """Merge plays into the stored users, batch by batch: new users are added, known ones get only the new level.
 
     First and last go by arrival, not by event time.
     """
-    users = HashedTable(Warehouse(spark, target), USER_SIGHTINGS, ("user_id",))
-    for plays in _file_batches(split_plays(LISTEN_LOG.read(spark, source)).passing, batch_starts):
-        users.merge(model.user_sightings(plays, ARRIVAL), model.fold_users)
+    warehouse = Warehouse(spark, target)
+    users = KeyedTable(warehouse, USER_SIGHTINGS, ("user_id",), model.fold_users)
+    for plays in _file_batches(split_plays(LISTEN_LOG.into(warehouse).read(spark, source)).passing, batch_starts):
+        users.merge(model.user_sightings(plays, ARRIVAL))
     return USERS.by_name(users.read())
 
 
 def artists_insert_first_wins(
-    spark: SparkSession, source: str, target: str | None = None, batch_starts: Sequence[str] = ("song_data/E",)
+    spark: SparkSession, source: str, target: str | None = None, batch_starts: Sequence[str] = ()
 ) -> DataFrame:
     """Append the artists that aren't stored yet, batch by batch, so that the first row of an id stays for good."""
     warehouse = Warehouse(spark, target)
-    keyed, keyless = split_required(SONG_CATALOG.read(spark, source), "artist_id")
+    keyed, keyless = split_required(SONG_CATALOG.into(warehouse).read(spark, source), "artist_id")
 
     def insert_absent(table: Table, rows: DataFrame, key: str) -> None:
         warehouse.append(table, absent_rows(rows, warehouse.read_or_empty(table), [key], ["source_file"]))
@@ -77,42 +78,45 @@ def artists_distinct_load(
 ) -> DataFrame:
     """Insert every version of every artist, after the stored rows (``append``) or instead of them (``truncate``)."""
     warehouse = Warehouse(spark, target)
-    warehouse.load(ARTISTS, model.distinct_artists(SONG_CATALOG.read(spark, source)), mode)
+    warehouse.load(ARTISTS, model.distinct_artists(SONG_CATALOG.into(warehouse).read(spark, source)), mode)
     return warehouse.read(ARTISTS)
 
 
 def users_distinct_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every distinct user profile under the scope ``all_pages``, and under ``plays`` if it played a song."""
+    warehouse = Warehouse(spark, target)
     profiles = (
-        LISTEN_LOG.read(spark, source)
+        UNNUMBERED_LOG.into(warehouse).read(spark, source)
         .groupBy(user_number().alias("user_id"), *model.PROFILE, "level")
         .agg(F.bool_or(is_play()).alias("has_played"))
         .where("user_id IS NOT NULL")
     )
     scopes = F.expr("explode(if(has_played, array('all_pages', 'plays'), array('all_pages')))")
-    return Warehouse(spark, target).refresh(SCOPED_USERS, profiles.withColumn("scope", scopes))
+    return warehouse.refresh(SCOPED_USERS, profiles.withColumn("scope", scopes))
 
 
 def time_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the calendar parts of every event time, with the weekday in all three conventions of the stars."""
-    times = LISTEN_LOG.read(spark, source).select("ts").where("ts IS NOT NULL").distinct()
+    warehouse = Warehouse(spark, target)
+    times = UNNUMBERED_LOG.into(warehouse).read(spark, source).select("ts").where("ts IS NOT NULL").distinct()
     parts = times.withColumn("start_time", from_epoch_millis("ts")).select(
         "start_time",
         floor_div("ts", SECOND_MS).alias("start_second"),
         *calendar_parts("start_time"),
         *(weekday.of("start_time").alias(f"weekday_{weekday.value}") for weekday in Weekday),
     )
-    return Warehouse(spark, target).refresh(EVENT_TIMES, parts)
+    return warehouse.refresh(EVENT_TIMES, parts)
 
 
 def songs_artists_colocated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store songs and artists in matching buckets of ``artist_id``, and list each song with its artist's details."""
     stored = Catalog(Warehouse(spark, target))
-    catalog = SONG_CATALOG.read(spark, source)
+    catalog = SONG_CATALOG.into(stored.warehouse).read(spark, source)
+    songs = catalog.count()
     together(
         spark,
-        lambda: stored.overwrite_distributed(SONGS, model.distinct_songs(catalog), "artist_id"),
-        lambda: stored.overwrite_distributed(ARTISTS, model.distinct_artists(catalog), "artist_id"),
+        lambda: stored.overwrite_distributed(SONGS, model.distinct_songs(catalog), "artist_id", songs),
+        lambda: stored.overwrite_distributed(ARTISTS, model.distinct_artists(catalog), "artist_id", songs),
     )
     listed = colocated_join(stored.read(SONGS), stored.read(ARTISTS), ["artist_id"])
     return listed.select("song_id", "title", "year", "duration", *ARTISTS.schema.names)
@@ -120,8 +124,9 @@ def songs_artists_colocated(spark: SparkSession, source: str, target: str | None
 
 def user_level_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each user's periods on one subscription level, in event time, which the latest-level table forgets."""
-    order = ["ts", *ARRIVAL]
-    events = user_events(LISTEN_LOG.read(spark, source)).where("level IS NOT NULL").select("user_id", "level", *order)
+    warehouse, order = Warehouse(spark, target), ["ts", *ARRIVAL]
+    log = LISTEN_LOG.into(warehouse).read(spark, source)
+    events = user_events(log).where("level IS NOT NULL").select("user_id", "level", *order)
     periods = (
         Timeline.linked(events, ["user_id"], order)
         .changes_of("level")
@@ -134,4 +139,4 @@ def user_level_history(spark: SparkSession, source: str, target: str | None = No
         "valid_to": from_epoch_millis("after.ts"),
         "is_current": F.isnull("after"),
     }
-    return Warehouse(spark, target).refresh(LEVEL_HISTORY, periods.withColumns(validity))
+    return warehouse.refresh(LEVEL_HISTORY, periods.withColumns(validity))

@@ -3,7 +3,7 @@
 Run them against a spare target before trusting a new cluster or file system with a schedule.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,20 @@ from starloom.plans.staging.folders import MONTH_TEMPLATE, stage_log_folder
 from starloom.plans.star import upsert, warehouse
 from starloom.plans.star.dimensions import artists_distinct_load
 from starloom.plans.star.lake import Lake
-from starloom.sources.music import LISTEN_LOG
+from starloom.sources.music import UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage import files
-from starloom.storage.tables import LoadMode, Warehouse
+from starloom.storage.tables import LoadMode, Table, Warehouse
 
 
-def star_upsert_resume(
-    spark: SparkSession, source: str, target: str | None = None, stop_at: str = "log_data/2019"
-) -> DataFrame:
+class _StoppedStar(upsert.UpsertStar):
+    """A keyed star whose loads get as far as writing their plays and file names."""
+
+    def commit(self, additions: Mapping[Table, DataFrame]) -> None:
+        self.ledger.write({table: additions[table] for table in (upsert.TRACED_PLAYS, upsert.LOADED_LOG_FILES)})
+
+
+def star_upsert_resume(spark: SparkSession, source: str, target: str | None = None, *, stop_at: str) -> DataFrame:
     """Stop the keyed star's load between writing and committing, restart it, and count each table both times.
 
     The log files that sort before ``stop_at`` are committed. Of the rest, the plays and the file names are written
@@ -33,8 +38,7 @@ def star_upsert_resume(
     stopped = upsert.UpsertStar(spark, target)
     stopped.load_catalog(source)
     stopped.load_log(source, before=stop_at)
-    if pending := stopped.log_additions(source):
-        stopped.ledger.write({table: pending[table] for table in (upsert.SONGPLAYS, upsert.LOADED_LOG_FILES)})
+    _StoppedStar(spark, stopped.ledger.warehouse.root).load_log(source)
     at_stop = {table: stopped.read(table) for table in upsert.STAR}
 
     restarted = upsert.UpsertStar(spark, stopped.ledger.warehouse.root)
@@ -50,6 +54,16 @@ def star_upsert_resume(
     return union_all(compare(table.name, rows, restarted.read(table)) for table, rows in at_stop.items())
 
 
+def songplays_late_catalog_repair(
+    spark: SparkSession, source: str, target: str | None = None, *, known_before: str
+) -> DataFrame:
+    """Load all plays while only the early catalogue files are known, then repair them from the rest."""
+    star = upsert.UpsertStar(spark, target)
+    star.load_catalog(source, known_before)
+    star.load_log(source)
+    return upsert.songplays_repair(spark, source, star.ledger.warehouse.root)
+
+
 def warehouse_rebuild(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the warehouse's rows after creating its tables again, after a reset, and after staging anew."""
     stored = warehouse.StarWarehouse(spark, target)
@@ -75,15 +89,11 @@ def warehouse_rebuild(spark: SparkSession, source: str, target: str | None = Non
 
 
 def lake_month_reload(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    month: Moment = "2018-12-01",
-    arrived_before: str = "log_data/2018/12/2018-12-03",
+    spark: SparkSession, source: str, target: str | None = None, *, month: Moment, arrived_before: str
 ) -> DataFrame:
     """Store the plays of the early log files, rebuild one month from all files, and count each stored day."""
     lake = Lake(spark, target)
-    log = LISTEN_LOG.read(spark, source)
+    log = UNNUMBERED_LOG.read(spark, source)
     lake.load_plays(log.where(F.col("source_file") < arrived_before))
     lake.reload_month(log, month)
     return lake.daily_plays()
@@ -93,7 +103,8 @@ def stage_run_month(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    run_dates: Sequence[Moment] = ("2018-11-15", "2018-12-15", "2018-12-15"),
+    *,
+    run_dates: Sequence[Moment],
     template: str = MONTH_TEMPLATE,
 ) -> DataFrame:
     """Stage the log folders of several runs, one after the other. Only the last run's rows may remain."""

@@ -1,6 +1,7 @@
 """What the star's jobs must return, as DuckDB SQL. Surrogate ids, whose order is open, are left out."""
 
 from starloom.plans.duckdb_sql import ARTIST_COLUMNS, LOADABLE_PLAYS, NUMERIC_USER, PLAYS, USER_EVENTS
+from starloom.plans.staging.duckdb_sql import STAGE_LOG_JSON
 
 ARTISTS_INSERT_FIRST_WINS = f"""
 SELECT {ARTIST_COLUMNS} FROM song_catalog WHERE artist_id IS NOT NULL
@@ -180,3 +181,43 @@ CATALOG_MATCH_RATES = " UNION ALL ".join(
     """
     for rule, condition in _MATCH_CONDITIONS.items()
 )
+
+_EARLY_SONGS = _NAMED_SONGS.replace("song_catalog", "(FROM song_catalog WHERE source_file < 'song_data/E')")
+
+SONGPLAYS_LATE_CATALOG_REPAIR = f"""
+WITH known AS (SELECT *, 'load' AS phase FROM {_EARLY_SONGS} UNION ALL SELECT *, 'repair' FROM {_NAMED_SONGS})
+SELECT source_file, line_no, ts AS start_time, user_id, song_id, artist_id, coalesce(phase, 'none') AS matched_by
+FROM {LOADABLE_PLAYS} LEFT JOIN known ON song = title AND artist = name AND length = duration
+QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY phase, song_id) = 1
+"""
+
+WAREHOUSE_LAKE_RECONCILE = f"""
+SELECT *, CASE WHEN lake_rows = 0 THEN 'only_warehouse' WHEN warehouse_rows = 0 THEN 'only_lake'
+    ELSE 'count_differs' END AS difference
+FROM (
+    SELECT start_second, session_id, song_id, artist_id, count(*) FILTER (NOT in_lake) AS warehouse_rows,
+        count(*) FILTER (in_lake) AS lake_rows
+    FROM (
+        SELECT floor(epoch_ms(start_time) / 1000)::BIGINT AS start_second, session_id, song_id, artist_id,
+            false AS in_lake
+        FROM ({STAR_WAREHOUSE_LOAD})
+        UNION ALL SELECT start_time, session_id, song_id, artist_id, true FROM ({STAR_LAKE_LOAD})
+    )
+    GROUP BY ALL
+)
+WHERE warehouse_rows <> lake_rows
+"""
+
+# What the backlog load reports for each file, without the number of its commit, which is open.
+LOG_FILE_ACCOUNTS = f"""
+WITH lines AS (
+    SELECT source_file, user_id, CASE WHEN parsed IS NULL THEN 'malformed' WHEN page IS DISTINCT FROM 'NextSong'
+        THEN 'skipped' WHEN ts IS NULL OR user_id IS NULL THEN 'unusable' ELSE 'loaded' END AS outcome
+    FROM log_json_lines LEFT JOIN (SELECT *, true AS parsed FROM ({STAGE_LOG_JSON})) USING (source_file, line_no)
+), first_files AS (SELECT min(source_file) AS first_file FROM lines WHERE outcome = 'loaded' GROUP BY user_id)
+SELECT source_file, count(*) AS lines_read, count(*) FILTER (outcome = 'malformed') AS malformed,
+    count(*) FILTER (outcome = 'skipped') AS skipped, count(*) FILTER (outcome = 'unusable') AS unusable,
+    count(*) FILTER (outcome = 'loaded') AS loaded,
+    (SELECT count(*) FROM first_files WHERE first_file = source_file) AS new_users
+FROM lines GROUP BY source_file
+"""

@@ -53,7 +53,7 @@ class Lake:
 
     def load_catalog(self, source: str) -> None:
         """Replace songs and artists. An empty artist id becomes null, as it would in a folder name."""
-        catalog = SONG_CATALOG.read(self.spark, source, SONG_FILES)
+        catalog = SONG_CATALOG.into(self.tables).read(self.spark, source, SONG_FILES)
         catalog = catalog.withColumn("artist_id", F.nullif("artist_id", F.lit("")))
         songs, artists = model.song_rows(catalog), model.artist_rows(catalog)
         self.tables.overwrite_all({self.songs: songs.distinct(), ARTISTS: artists.distinct()})
@@ -103,7 +103,7 @@ def star_lake_load(
 ) -> DataFrame:
     """Replace all five tables of the lake star and return its plays, one row per play and song of that title."""
     lake = Lake(spark, target, artist_folders)
-    plays = LISTEN_LOG.read(spark, source).where(is_play())
+    plays = LISTEN_LOG.into(lake.tables).read(spark, source).where(is_play())
 
     def load_songs_then_plays() -> None:
         lake.load_catalog(source)
@@ -118,7 +118,7 @@ def lake_plays_load(
 ) -> DataFrame:
     """Replace the lake's table of all timed plays, or only one ``month`` of it, and count each stored day."""
     lake = Lake(spark, target)
-    log = UNNUMBERED_LOG.read(spark, source)
+    log = UNNUMBERED_LOG.into(lake.tables).read(spark, source)
     if month:
         lake.reload_month(log, month)
     else:

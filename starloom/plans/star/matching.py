@@ -9,7 +9,7 @@ from starloom.frames import literal_frame
 from starloom.functions.numbers import finite, toward_zero, whole_number
 from starloom.operators.joins import skew_join
 from starloom.plans.plays import is_play
-from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
+from starloom.sources.music import LISTEN_LOG, SONG_CATALOG, UNNUMBERED_LOG
 
 PLAY_KEY = ("song", "artist", "length")
 CATALOG_KEY = ("title", "artist_name", "duration")
@@ -43,6 +43,15 @@ def match_catalog(plays: DataFrame, catalog: DataFrame, rule: MatchRule, keep_un
     return matched.drop(*key)
 
 
+def look_up_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add the ids of each play's song, or nulls, from ``songs`` that have one row per title, artist and duration.
+
+    Only plays can crowd on a key here, and Spark splits those as it runs, so each input is read once.
+    """
+    keyed = songs.select(*CATALOG_KEY, "song_id", "artist_id").toDF(*PLAY_KEY, "song_id", "artist_id")
+    return plays.join(keyed, list(PLAY_KEY), "left")
+
+
 def songplays_whole_second_match(spark: SparkSession, source: str) -> DataFrame:
     """Match plays to the catalogue as staging columns without decimals would: 218.2 seconds equal 218.9.
 
@@ -60,7 +69,7 @@ def catalog_match_rates(spark: SparkSession, source: str) -> DataFrame:
 
     Both sides are counted per key and the counts multiplied, so the joined rows themselves are never built.
     """
-    plays = LISTEN_LOG.read(spark, source).where(is_play()).selectExpr(*PLAY_KEY, "1L AS plays", "0L AS entries")
+    plays = UNNUMBERED_LOG.read(spark, source).where(is_play()).selectExpr(*PLAY_KEY, "1L AS plays", "0L AS entries")
     entries = SONG_CATALOG.read(spark, source).selectExpr(*CATALOG_KEY, "0L", "1L")
     totals = [F.sum("plays").alias("plays"), F.sum("entries").alias("entries")]
     exact = plays.union(entries).withColumn("length", finite("length")).groupBy(*PLAY_KEY).agg(*totals)

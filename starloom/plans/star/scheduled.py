@@ -51,6 +51,13 @@ def fact_rows(log: DataFrame, catalog: DataFrame, rule: MatchRule = MatchRule.TI
     return keyed.withColumnsRenamed(names)
 
 
+def _named_run(run_time: Moment | None, target: str | None) -> Moment:
+    """A stored fact needs the run's time, or a retry after the turn of the hour would append its plays again."""
+    if target and not run_time:
+        raise ValueError("A run that adds to a target needs its run_time")
+    return run_time or current_hour()
+
+
 def _times_of_fact(warehouse: Warehouse) -> DataFrame:
     return model.time_rows(warehouse.read(SONGPLAYS), Weekday.SUNDAY_ZERO)
 
@@ -67,12 +74,12 @@ def star_gated_load(
 ) -> DataFrame:
     """Carry out one scheduled run and return all stored plays, or raise ``QualityError`` at the gate.
 
-    A run is named by ``run_time``, by default the current hour. It appends the plays of all log files, unless a
+    A run is named by ``run_time``, which a ``target`` requires. It appends the plays of all log files, unless a
     ``log_template`` such as ``log_data/{year}/{month}/{date}`` limits it to its own. Every step replaces what it
     writes, so a step that fails is tried once more, and a whole run may be repeated under the same time.
     """
     warehouse = Warehouse(spark, target)
-    run_time = run_time or current_hour()
+    run_time = _named_run(run_time, target)
     write_for_run = partial(warehouse.overwrite_partition, run=to_millis(run_time))
 
     def carry_out(*steps: Step) -> None:
@@ -80,8 +87,8 @@ def star_gated_load(
 
     prefix = fill_template(log_template, run_time) if log_template else None
     carry_out(
-        partial(warehouse.overwrite, STAGING_EVENTS, UNNUMBERED_LOG.read_under(spark, source, prefix)),
-        partial(warehouse.overwrite, STAGING_SONGS, SONG_CATALOG.read(spark, source)),
+        lambda: warehouse.overwrite(STAGING_EVENTS, UNNUMBERED_LOG.into(warehouse).read_under(spark, source, prefix)),
+        lambda: warehouse.overwrite(STAGING_SONGS, SONG_CATALOG.into(warehouse).read(spark, source)),
     )
     log, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
     carry_out(
@@ -110,6 +117,7 @@ def time_dim_from_fact(
     Columns go to the table by position and take its types, which turns month and weekday into text.
     """
     warehouse = Warehouse(spark, target)
-    facts = fact_rows(UNNUMBERED_LOG.read(spark, source), SONG_CATALOG.read(spark, source))
-    warehouse.overwrite_partition(SONGPLAYS, facts, run=to_millis(run_time or current_hour()))
+    run = to_millis(_named_run(run_time, target))
+    facts = fact_rows(*(feed.into(warehouse).read(spark, source) for feed in (UNNUMBERED_LOG, SONG_CATALOG)))
+    warehouse.overwrite_partition(SONGPLAYS, facts, run=run)
     return warehouse.refresh(TIME, TIME.by_position(_times_of_fact(warehouse)))

@@ -1,26 +1,30 @@
 """The keyed star: one row per key, loaded from new files only, and safe to stop at any moment."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.frames import run_sql
+from starloom.frames import literal_frame, run_sql
 from starloom.functions.times import Weekday, from_epoch_millis
 from starloom.operators.constraints import split_required
-from starloom.operators.joins import skew_join
 from starloom.operators.numbering import next_id, with_unique_ids
 from starloom.operators.survivors import absent_rows, first_per_key
-from starloom.plans.plays import split_plays
+from starloom.plans.plays import is_play, split_plays
 from starloom.plans.star import model
-from starloom.plans.star.matching import CATALOG_KEY, PLAY_KEY, MatchRule, match_catalog
+from starloom.plans.star.matching import CATALOG_KEY, PLAY_KEY, look_up_songs
 from starloom.plans.star.model import ARTISTS, REJECTED_PLAYS, REJECTED_SONGS, SONGS, TIME, USERS
-from starloom.sources.feed import Feed
 from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS, LISTEN_LOG, SONG_CATALOG
-from starloom.steps import together
 from starloom.storage.ledger import Ledger
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import cached, materialize, short_lived_scratch
 from starloom.storage.tables import Table, Warehouse
 
 SONGPLAYS = Table("songplays", f"songplay_id bigint, start_time bigint, user_id bigint, {model.PLAY_DETAIL_COLUMNS}")
+# A stored play also knows its line and, if the catalogue lacked its song, what was played.
+TRACED_PLAYS = Table(
+    SONGPLAYS.name, f"{SONGPLAYS.columns}, {ARRIVAL_COLUMNS}, wanted struct<song string, artist string, length double>"
+)
+PLAY_REPAIRS = Table("songplay_repairs", "songplay_id bigint, song_id string, artist_id string")
 USER_SIGHTINGS = Table(
     USERS.name, f"{USERS.columns}, first_place struct<{ARRIVAL_COLUMNS}>, last_place struct<{ARRIVAL_COLUMNS}>"
 )
@@ -41,67 +45,85 @@ class UpsertStar:
         """A table's committed rows. A load stores only the users it saw, and reading folds them."""
         if table == USERS:
             return USERS.by_name(model.fold_users(self.ledger.read(USER_SIGHTINGS)))
-        return self.ledger.read(table)
+        return SONGPLAYS.by_name(self.traced_plays()) if table == SONGPLAYS else self.ledger.read(table)
+
+    def traced_plays(self) -> DataFrame:
+        """The plays with their lines and any repairs. ``matched_by`` is ``load``, ``repair`` or ``none``."""
+        plays = self.ledger.read(TRACED_PLAYS)
+        if self.ledger.warehouse.has_data(PLAY_REPAIRS):
+            repairs = self.ledger.read(PLAY_REPAIRS).selectExpr("songplay_id", "struct(song_id, artist_id) AS repair")
+            mended = {name: F.coalesce(name, f"repair.{name}") for name in ("song_id", "artist_id")}
+            plays = plays.join(repairs, "songplay_id", "left").withColumns(mended).drop("repair")
+        matched_by = "CASE WHEN song_id IS NULL THEN 'none' WHEN wanted IS NULL THEN 'load' ELSE 'repair' END"
+        return plays.withColumn("matched_by", F.expr(matched_by))
 
     def with_artist_names(self, songs: DataFrame) -> DataFrame:
         """Give each song the ``artist_name`` of its stored artist."""
-        names = self.read(ARTISTS).selectExpr("artist_id", "name AS artist_name")
-        return skew_join(songs.drop("year"), names, ["artist_id"])
+        return songs.drop("year").join(self.read(ARTISTS).selectExpr("artist_id", "name AS artist_name"), "artist_id")
 
-    def load_catalog(self, source: str) -> None:
-        """Add the songs and artists of new catalogue files. The first row of an id stays for good."""
-        catalog = self._new_rows(SONG_CATALOG, source, LOADED_SONG_FILES)
-        if catalog is None:
-            return
-        complete, incomplete = split_required(catalog, "song_id", "artist_id")
-        songs = model.song_rows(complete, "source_file")
-        artists = model.artist_rows(catalog.where("artist_id IS NOT NULL"), "source_file")
-        additions = {
-            SONGS: absent_rows(songs, self.read(SONGS), ["song_id"], ["source_file"]),
-            ARTISTS: absent_rows(artists, self.read(ARTISTS), ["artist_id"], ["source_file"]),
-            REJECTED_SONGS: incomplete,
-            LOADED_SONG_FILES: catalog,
-        }
+    def song_lookup(self) -> DataFrame:
+        """One stored song per title, artist and duration, so that a play never multiplies."""
+        if self._song_lookup is None:
+            songs = self.with_artist_names(self.read(SONGS))
+            self._song_lookup = materialize(first_per_key(songs, CATALOG_KEY, ["song_id"]))
+        return self._song_lookup
+
+    def file_list(self, names: Sequence[str]) -> DataFrame:
+        """The rows that record some files as loaded."""
+        return literal_frame(self.spark, zip(names), LOADED_LOG_FILES.columns).coalesce(1)
+
+    def commit(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Add rows to several tables, all or nothing."""
         self.ledger.commit(self.ledger.write(additions))
-        self._song_lookup = None
-
-    def load_log(self, source: str, before: str | None = None) -> None:
-        """Add the plays, users and times of the new log files, or of those that sort ``before`` a name."""
-        if additions := self.log_additions(source, before):
-            self.ledger.commit(self.ledger.write(additions))
-
-    def log_additions(self, source: str, before: str | None = None) -> dict[Table, DataFrame]:
-        """What ``load_log`` would add to each table; nothing if every log file is committed."""
-        log = self._new_rows(LISTEN_LOG, source, LOADED_LOG_FILES)
-        if log is None:
-            return {}
-        if before:
-            log = log.where(F.col("source_file") < before)
-        plays, unusable = split_plays(log)
-        facts, times = together(self.spark, lambda: self._facts(plays), lambda: self._absent_times(plays))
+
+    def load_catalog(self, source: str, before: str | None = None) -> None:
+        """Add the songs and artists of new catalogue files. The first row of an id stays for good."""
+        feed = SONG_CATALOG.into(self.ledger.warehouse)
+        for names in feed.backlog(self.spark, source, self.read(LOADED_SONG_FILES), before):
+            with short_lived_scratch(self.spark), cached(feed.read_files(self.spark, source, names)) as catalog:
+                complete, incomplete = split_required(catalog, "song_id", "artist_id")
+                songs = model.song_rows(complete, "source_file")
+                artists = model.artist_rows(catalog.where("artist_id IS NOT NULL"), "source_file")
+                additions = {
+                    SONGS: absent_rows(songs, self.read(SONGS), ["song_id"], ["source_file"]),
+                    ARTISTS: absent_rows(artists, self.read(ARTISTS), ["artist_id"], ["source_file"]),
+                }
+                self.commit(additions | {REJECTED_SONGS: incomplete, LOADED_SONG_FILES: self.file_list(names)})
+            self._song_lookup = None
+
+    def load_log(self, source: str, before: str | None = None, least_commits: int = 1) -> None:
+        """Add the plays, users and times of the new log files, or of those that sort ``before`` a name.
+
+        Files are committed in portions, and the rows of each are read once.
+        """
+        feed = LISTEN_LOG.into(self.ledger.warehouse)
+        for names in feed.backlog(self.spark, source, self.read(LOADED_LOG_FILES), before, least_commits):
+            songs = self.song_lookup()
+            with short_lived_scratch(self.spark):
+                lines = feed.read_files(self.spark, source, names).where(is_play())
+                # Only a table can deliver the same line twice.
+                with cached(lines.distinct() if feed.is_table(self.spark, source) else lines) as staged:
+                    plays, unusable = split_plays(staged)
+                    records = {REJECTED_PLAYS: unusable, LOADED_LOG_FILES: self.file_list(names)}
+                    self.commit(self.play_additions(plays, songs) | records)
+
+    def play_additions(self, plays: DataFrame, songs: DataFrame) -> dict[Table, DataFrame]:
+        """What some usable plays add to the fact, the users and the times."""
+        matched = look_up_songs(plays.select(*ARRIVAL, *model.PLAY_DETAILS, *PLAY_KEY), songs)
+        wanted = F.when(F.isnull("song_id"), F.struct(*PLAY_KEY))
+        facts = matched.withColumns({"start_time": F.col("ts"), "wanted": wanted})
+        first_id = next_id(self.ledger.newest_first(TRACED_PLAYS), "songplay_id")
         return {
-            SONGPLAYS: facts,
+            TRACED_PLAYS: with_unique_ids(facts, "songplay_id", first_id),
             USER_SIGHTINGS: model.fold_users(model.user_sightings(plays, ARRIVAL)),
-            TIME: model.time_rows(times, Weekday.MONDAY_ZERO),
-            REJECTED_PLAYS: unusable,
-            LOADED_LOG_FILES: log.select("source_file").distinct(),
+            TIME: model.time_rows(self._absent_times(plays), Weekday.MONDAY_ZERO),
         }
 
-    def _new_rows(self, feed: Feed, source: str, loaded_files: Table) -> DataFrame | None:
-        if not self.ledger.warehouse.has_data(loaded_files):
-            return feed.read(self.spark, source)
-        return feed.read_except(self.spark, source, self.read(loaded_files))
-
-    def _facts(self, plays: DataFrame) -> DataFrame:
-        """One row per line. The lookup has one song per title, artist and duration, so a play never multiplies."""
-        if self._song_lookup is None:
-            songs = self.with_artist_names(self.read(SONGS))
-            self._song_lookup = materialize(first_per_key(songs, CATALOG_KEY, ["song_id"]))
-        lines = plays.select(*ARRIVAL, *model.PLAY_DETAILS, *PLAY_KEY)
-        matched = match_catalog(lines, self._song_lookup, MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True)
-        facts = matched.drop(*PLAY_KEY).distinct().withColumnRenamed("ts", "start_time")
-        first_id = next_id(self.ledger.newest_first(SONGPLAYS), "songplay_id")
-        return with_unique_ids(facts, "songplay_id", first_id)
+    def repair_plays(self) -> None:
+        """Match the plays that still lack a song against the catalogue as it is now. No stored play is rewritten."""
+        unmatched = self.ledger.read(TRACED_PLAYS).where("song_id IS NULL").select("songplay_id", "wanted.*")
+        waiting = unmatched.join(self.ledger.read(PLAY_REPAIRS), "songplay_id", "left_anti")
+        self.commit({PLAY_REPAIRS: look_up_songs(waiting, self.song_lookup()).where("song_id IS NOT NULL")})
 
     def _absent_times(self, plays: DataFrame) -> DataFrame:
         """The times of plays that aren't stored yet. Only the stored rows of the same period are compared."""
@@ -113,25 +135,34 @@ class UpsertStar:
 
 
 def star_upsert_load(
-    spark: SparkSession, source: str, target: str | None = None, before: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, before: str | None = None, least_commits: int = 1
 ) -> DataFrame:
     """Load new catalogue and log files into the keyed star and return its plays.
 
     A play gets the ids of the song with its title, artist and length, or nulls. Files that an earlier run
-    committed are skipped, so the job can be repeated or restarted at will. To commit a long backlog in
-    portions, name in ``before`` the log file or folder at which this run is to stop.
+    committed are skipped, so the job can be repeated or restarted at will. A backlog is committed in portions
+    of up to 20,000 files, and in at least ``least_commits``. ``before`` names a log file or folder to stop at.
     """
     star = UpsertStar(spark, target)
     star.load_catalog(source)
-    star.load_log(source, before)
+    star.load_log(source, before, least_commits)
     return star.read(SONGPLAYS)
 
 
+def songplays_repair(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Add new catalogue files to a keyed star, fill in the songs of its unmatched plays, and trace every play."""
+    star = UpsertStar(spark, target)
+    star.load_catalog(source)
+    star.repair_plays()
+    return star.traced_plays().select(*ARRIVAL, "start_time", "user_id", "song_id", "artist_id", "matched_by")
+
+
 def song_id_lookup(
     spark: SparkSession,
     source: str | None = None,
     target: str | None = None,
-    title: str = "Lanterns Over Velmora Bay",
+    *,
+    title: str,
     artist: str | None = None,
     length: float | None = None,
 ) -> DataFrame:

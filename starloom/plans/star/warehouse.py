@@ -1,13 +1,15 @@
 """The warehouse star: rebuilt from two staging tables, made of distinct rows, and queried with SQL."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.times import Weekday, from_epoch_millis
 from starloom.operators.checks import row_counts
 from starloom.operators.constraints import cut_to_widths
-from starloom.operators.numbering import with_dense_ids
+from starloom.operators.numbering import next_id, with_dense_ids
 from starloom.operators.ranking import previews
 from starloom.plans.plays import split_plays
 from starloom.plans.star import model
@@ -16,26 +18,28 @@ from starloom.plans.star.model import ARTISTS, REJECTED_STAGED_PLAYS, SONGS, STA
 from starloom.sources.music import SONG_CATALOG, SONG_TEXT_WIDTHS, UNNUMBERED_LOG
 from starloom.steps import together
 from starloom.storage.catalog import Catalog
-from starloom.storage.scratch import short_lived_scratch
-from starloom.storage.tables import Table, Warehouse
+from starloom.storage.scratch import materialize, short_lived_scratch
+from starloom.storage.tables import LoadMode, Table, Warehouse
 
 SONGPLAY = Table(
     "songplay", f"songplay_id bigint, start_time timestamp_ntz, user_id bigint, {model.PLAY_DETAIL_COLUMNS}"
 )
 STAR = (SONGPLAY, USERS, SONGS, ARTISTS, TIME)
 TABLES = (STAGING_EVENTS, STAGING_SONGS, *STAR)
+# The column by which each dimension is bucketed.
+DISTRIBUTION_KEYS = {USERS: "user_id", SONGS: "artist_id", ARTISTS: "artist_id", TIME: "start_time"}
 
 PLAYS_OF_SESSION = "SELECT songplay_id, user_id, song_id, artist_id, location FROM songplay WHERE session_id = :session"
 PROFILES_OF_USER = "SELECT user_id, first_name, last_name, gender FROM users WHERE user_id = :user"
 
 
-def songplay_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct plays that match the catalogue on title and artist, numbered from 0."""
+def songplay_rows(log: DataFrame, catalog: DataFrame, first_id: int = 0) -> DataFrame:
+    """The distinct plays that match the catalogue on title and artist, numbered without gaps."""
     plays = split_plays(log).passing.select(*model.PLAY_DETAILS, *PLAY_KEY)
     # Copies in the catalogue would multiply the plays only to be dropped again.
     entries = catalog.select("title", "artist_name", "song_id", "artist_id").distinct()
     distinct = match_catalog(plays, entries, MatchRule.TITLE_ARTIST, keep_unmatched=False).drop(*PLAY_KEY).distinct()
-    return with_dense_ids(distinct, "songplay_id").withColumn("start_time", from_epoch_millis("ts"))
+    return with_dense_ids(distinct, "songplay_id", first_id).withColumn("start_time", from_epoch_millis("ts"))
 
 
 class StarWarehouse:
@@ -55,42 +59,52 @@ class StarWarehouse:
         self.catalog.drop(TABLES)
         self.create()
 
+    def read_log(self, source: str) -> DataFrame:
+        """The events of a source, with its broken records set aside."""
+        return UNNUMBERED_LOG.into(self.tables).read(self.spark, source)
+
+    def read_catalog(self, source: str) -> DataFrame:
+        """The catalogue of a source likewise, with its text cut to the width of the staging columns."""
+        return cut_to_widths(SONG_CATALOG.into(self.tables).read(self.spark, source), SONG_TEXT_WIDTHS)
+
     def stage(self, source: str) -> None:
-        """Refill both staging tables. Catalogue text is cut to the width of its columns."""
-        log = UNNUMBERED_LOG.read(self.spark, source)
-        self.tables.overwrite_all({STAGING_EVENTS: log, STAGING_SONGS: _cut_catalog(self.spark, source)})
-
-    def fill(self) -> None:
-        """Rebuild the star from the staging tables. Users and times come from all pages, not only from plays."""
-        log, catalog = self.tables.read(STAGING_EVENTS), self.tables.read(STAGING_SONGS)
-        others = {
-            USERS: model.distinct_users(log),
-            SONGS: model.distinct_songs(catalog),
-            ARTISTS: model.distinct_artists(catalog),
-            TIME: model.time_rows(model.distinct_times(log), Weekday.SUNDAY_ZERO),
-            REJECTED_STAGED_PLAYS: split_plays(log).offending,
-        }
-        together(self.spark, lambda: self.fill_songplay(log, catalog), lambda: self.tables.overwrite_all(others))
-
-    def fill_songplay(self, log: DataFrame, catalog: DataFrame) -> None:
-        """Rebuild the fact alone."""
+        """Refill both staging tables."""
+        self.tables.overwrite_all({STAGING_EVENTS: self.read_log(source), STAGING_SONGS: self.read_catalog(source)})
+
+    def fill(self, log: DataFrame, catalog: DataFrame) -> None:
+        """Rebuild the star. Users and times come from all pages, not only from plays."""
+        sizes = log.agg(F.count("*"), F.approx_count_distinct("user_id"))
+        (events, users), songs = together(self.spark, sizes.first, catalog.count)
+        together(
+            self.spark,
+            partial(self.fill_songplay, log, catalog),
+            partial(self.fill_dimension, USERS, model.distinct_users(log), users),
+            partial(self.fill_dimension, SONGS, model.distinct_songs(catalog), songs),
+            partial(self.fill_dimension, ARTISTS, model.distinct_artists(catalog), songs),
+            partial(self.fill_dimension, TIME, model.time_rows(model.distinct_times(log), Weekday.SUNDAY_ZERO), events),
+            partial(self.tables.overwrite, REJECTED_STAGED_PLAYS, split_plays(log).offending),
+        )
+
+    def fill_dimension(self, table: Table, rows: DataFrame, expected_rows: int) -> None:
+        """Rebuild one dimension, in buckets of its distribution key."""
+        self.catalog.overwrite_distributed(table, rows, DISTRIBUTION_KEYS[table], expected_rows)
+
+    def fill_songplay(self, log: DataFrame, catalog: DataFrame, mode: LoadMode = LoadMode.TRUNCATE) -> None:
+        """Rebuild the fact alone, or append to it and continue its numbering."""
+        first_id = next_id([self.tables.read_or_empty(SONGPLAY)], "songplay_id") if mode is LoadMode.APPEND else 0
         with short_lived_scratch(self.spark):
-            self.tables.overwrite(SONGPLAY, songplay_rows(log, catalog))
+            self.tables.load(SONGPLAY, songplay_rows(log, catalog, first_id), mode)
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL over the stored tables, with ``:name`` markers bound to ``parameters``."""
         return self.tables.sql(filter(self.tables.has_data, TABLES), query, **parameters)
 
 
-def _cut_catalog(spark: SparkSession, source: str) -> DataFrame:
-    return cut_to_widths(SONG_CATALOG.read(spark, source), SONG_TEXT_WIDTHS)
-
-
 def _rebuilt(spark: SparkSession, source: str, target: str | None) -> StarWarehouse:
     warehouse = StarWarehouse(spark, target)
     warehouse.reset()
     warehouse.stage(source)
-    warehouse.fill()
+    warehouse.fill(warehouse.tables.read(STAGING_EVENTS), warehouse.tables.read(STAGING_SONGS))
     return warehouse
 
 
@@ -114,7 +128,7 @@ def star_table_previews(
     With a ``source``, the star is rebuilt first.
     """
     tables = _rebuilt(spark, source, target).tables if source else Warehouse(spark, target)
-    return previews({table.name: tables.read(table).drop("songplay_id") for table in STAR}, rows)
+    return previews({table.name: tables.read(table) for table in STAR}, rows)
 
 
 def warehouse_query(spark: SparkSession, target: str, query: str) -> DataFrame:
@@ -123,7 +137,7 @@ def warehouse_query(spark: SparkSession, target: str, query: str) -> DataFrame:
 
 
 def warehouse_session_plays(
-    spark: SparkSession, source: str | None = None, target: str | None = None, session_id: int = 987
+    spark: SparkSession, source: str | None = None, target: str | None = None, *, session_id: int
 ) -> DataFrame:
     """Ask the warehouse, in SQL, for the plays of one session.
 
@@ -131,12 +145,12 @@ def warehouse_session_plays(
     """
     warehouse = StarWarehouse(spark, target)
     if source:
-        warehouse.fill_songplay(UNNUMBERED_LOG.read(spark, source), _cut_catalog(spark, source))
+        warehouse.fill_songplay(warehouse.read_log(source), warehouse.read_catalog(source))
     return warehouse.sql(PLAYS_OF_SESSION, session=session_id)
 
 
 def warehouse_user_profiles(
-    spark: SparkSession, source: str | None = None, target: str | None = None, user_id: int = 53
+    spark: SparkSession, source: str | None = None, target: str | None = None, *, user_id: int
 ) -> DataFrame:
     """Ask the warehouse, in SQL, for one user: a row per stored profile.
 
@@ -144,5 +158,6 @@ def warehouse_user_profiles(
     """
     warehouse = StarWarehouse(spark, target)
     if source:
-        warehouse.tables.overwrite(USERS, model.distinct_users(UNNUMBERED_LOG.read(spark, source)))
+        users = materialize(model.distinct_users(warehouse.read_log(source)))
+        warehouse.fill_dimension(USERS, users, users.count())
     return warehouse.sql(PROFILES_OF_USER, user=user_id)

@@ -6,16 +6,19 @@ ROWS_PER_TASK = "spark.starloom.rowsPerTask"
 BUCKETS = "spark.starloom.buckets"
 INLINE_LIST_ROWS = "spark.starloom.inlineListRows"
 
+_TASKS_PER_BUCKET = 10
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 2**16
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows one key may hold before it counts as hot and is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """How many hash buckets a new keyed table gets: by default one per core, from 8 to 4096."""
-    per_core = min(max(spark.sparkContext.defaultParallelism, 8), 4096)
-    return int(spark.conf.get(BUCKETS, str(per_core)))
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """How many hash buckets a keyed table of so many rows gets: a power of two, with about a million rows each."""
+    needed = 1 << (rows // (_TASKS_PER_BUCKET * rows_per_task(spark))).bit_length()
+    return int(spark.conf.get(BUCKETS, str(min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS))))
 
 
 def inline_list_rows(spark: SparkSession) -> int:

@@ -1,11 +1,18 @@
 """The crypto mart's feeds: minute prices, coin listings, tweet searches and their word lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import replace
 
-from starloom.functions.times import parse_time
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.functions import all_of
+from starloom.functions.times import epoch_micros, parse_time
 from starloom.sources.feed import Feed
+from starloom.sources.json_fields import extract_columns
 from starloom.sources.raw_files import RawFiles
 from starloom.storage import files
+from starloom.storage.tables import CSV
 
 PRICES = ("price_open", "price_close", "price_high", "price_low")
 BAR_VALUES = (*PRICES, "volume")
@@ -13,12 +20,23 @@ BAR_VALUE_COLUMNS = ", ".join(f"{name} double" for name in BAR_VALUES)
 BAR_COLUMNS = f"price_timestamp timestamp_ntz, {BAR_VALUE_COLUMNS}, currency_name string"
 
 
-def _json_lines_feed(name: str, columns: str) -> Feed:
-    return Feed(name, columns, RawFiles(name, "*.json", "json", columns))
+def _json_lines(name: str, parse: Callable[[DataFrame], DataFrame], *keys: str) -> RawFiles:
+    """Files of one JSON object per line, which is broken if it lacks one of its ``keys``."""
+
+    def checked(lines: DataFrame) -> DataFrame:
+        no_key = F.when(~all_of(map(F.isnotnull, keys)), "no_key")
+        return parse(lines).withColumn("reason", F.coalesce("reason", no_key))
+
+    return RawFiles(name, "*.json", "text", "document string", parse=checked, text="document")
+
 
+def _json_lines_feed(name: str, columns: str, *keys: str) -> Feed:
+    return Feed(name, columns, _json_lines(name, lambda lines: extract_columns(lines, "document", columns), *keys))
 
-def _parse_bar_times(records: DataFrame) -> DataFrame:
-    return records.withColumn("price_timestamp", parse_time("price_timestamp"))
+
+def _parse_bars(records: DataFrame) -> DataFrame:
+    """Every bar has a pair, but the CSV reader can't tell an empty name from a missing one."""
+    return records.withColumn("price_timestamp", parse_time("price_timestamp")).fillna("", "currency_name")
 
 
 _PRICE_HISTORY_FILES = RawFiles(
@@ -26,8 +44,9 @@ _PRICE_HISTORY_FILES = RawFiles(
     "*.csv",
     "csv",
     f"price_timestamp string, {BAR_VALUE_COLUMNS}, currency_name string",
-    {"header": "true", "enforceSchema": "true", "escape": '"'},
-    parse=_parse_bar_times,
+    # The writer's options, except that the reader finds out which line ends a file has.
+    {option: value for option, value in CSV.options.items() if option != "lineSep"} | {"enforceSchema": "true"},
+    parse=_parse_bars,
     numbered=True,
     joins_parts=True,
 )
@@ -36,10 +55,12 @@ _PRICE_HISTORY_FILES = RawFiles(
 def read_price_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of all CSV files below a folder. Columns go by position; what the headers say is ignored."""
     scanned = _PRICE_HISTORY_FILES.scan(spark.read, folder, files.escape_glob(folder))
-    return _parse_bar_times(scanned).select("price_timestamp", *BAR_VALUES, "currency_name")
+    return _parse_bars(scanned).select("price_timestamp", *BAR_VALUES, "currency_name")
 
 
 PRICE_BARS = Feed("price_bars", f"line_no bigint, {BAR_COLUMNS}", _PRICE_HISTORY_FILES)
+# Raw bars are numbered within their file, and a file with a later name corrects earlier ones. A table has no files.
+PLACED_BARS = replace(PRICE_BARS, columns=f"source_file string, {PRICE_BARS.columns}")
 
 PRICE_CSV_LINES = Feed(
     "price_csv_lines",
@@ -47,12 +68,46 @@ PRICE_CSV_LINES = Feed(
     RawFiles("crypto_data", "*", "text", "line string", numbered=True),
 )
 
-COIN_LISTINGS = _json_lines_feed(
+_COINS = """array<struct<id bigint, cmc_rank int, name string, symbol string, date_added string, max_supply double,
+    num_market_pairs bigint, total_supply double, circulating_supply double, quote {}>>"""
+_QUOTE = "struct<price double, volume_24h double>"
+_SENT_COINS = _COINS.format(f"map<string, {_QUOTE}>")
+_RESPONSE = f"""response_id bigint, fetched_at string, status struct<timestamp string>, data {_SENT_COINS},
+    coins {_SENT_COINS}"""
+# The number that ends a file's name, as in ``17.json``, or else that of its folder, as in ``17/part-0-a.json``.
+_FILED_UNDER = r"(?:\A|[/=_-])([0-9]+)(?:\.json|/part-[^/]*)\z"
+
+
+def parse_responses(documents: DataFrame) -> DataFrame:
+    """Listing responses, either as the service sends them (``data``, ``quote.USD``) or in the feed's own columns.
+
+    One without a ``response_id`` takes the number that it is filed under, or else the microsecond of its status.
+    """
+
+    def in_dollars(coin: Column) -> Column:
+        return coin.withField("quote", F.struct(F.coalesce(coin["quote"]["USD"], coin["quote"]["usd"]).alias("usd")))
+
+    sent_at = parse_time("status.timestamp")
+    filed_under = F.regexp_extract("source_file", _FILED_UNDER, 1).try_cast("bigint")
+    return extract_columns(documents, "document", _RESPONSE).withColumns(
+        {
+            "response_id": F.coalesce("response_id", filed_under, epoch_micros(sent_at)),
+            "fetched_at": F.coalesce(parse_time("fetched_at"), sent_at),
+            "coins": F.transform(F.coalesce("data", "coins"), in_dollars),
+        }
+    )
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed ``document`` of each file below a folder, with the ``reason`` if it is not one object."""
+    whole_files = RawFiles("", "*.{json,txt}", "text", "document string", {"wholetext": "true"})
+    return parse_responses(whole_files.scan(spark.read, folder, files.escape_glob(folder)))
+
+
+COIN_LISTINGS = Feed(
     "coin_listings",
-    """response_id bigint, fetched_at timestamp_ntz,
-    coins array<struct<id bigint, cmc_rank int, name string, symbol string, date_added string, max_supply double,
-        num_market_pairs bigint, total_supply double, circulating_supply double,
-        quote struct<usd struct<price double, volume_24h double>>>>""",
+    f"response_id bigint, fetched_at timestamp_ntz, coins {_COINS.format(f'struct<usd {_QUOTE}>')}",
+    _json_lines("coin_listings", parse_responses, "response_id"),
 )
 
 TWEET_HITS = _json_lines_feed(
@@ -61,8 +116,10 @@ TWEET_HITS = _json_lines_feed(
     created_at timestamp_ntz, favorite_count bigint, retweet_count bigint, place struct<full_name string>,
     author struct<id bigint, name string, screen_name string, location string, followers_count bigint,
         statuses_count bigint, created_at timestamp_ntz, verified boolean>""",
+    "hit_id",
+    "id_str",
 )
 
-TWEET_LABELS = _json_lines_feed("tweet_labels", "id_str string, sentiment string")
-SEARCH_TERMS = _json_lines_feed("search_terms", "term_no bigint, term string")
-SENTIMENT_LEXICON = _json_lines_feed("sentiment_lexicon", "word string, lang string, is_positive boolean")
+TWEET_LABELS = _json_lines_feed("tweet_labels", "id_str string, sentiment string", "id_str", "sentiment")
+SEARCH_TERMS = _json_lines_feed("search_terms", "term_no bigint, term string", "term_no", "term")
+SENTIMENT_LEXICON = _json_lines_feed("sentiment_lexicon", "word string, lang string, is_positive boolean", "word")

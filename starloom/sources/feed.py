@@ -1,73 +1,107 @@
 """One input of a source folder, delivered either as raw files or as a Parquet table of the same rows."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.frames import literal_frame
-from starloom.operators.joins import skew_join
+from starloom.functions.text import is_one_of
 from starloom.sources.raw_files import RawFiles
 from starloom.storage import files
-from starloom.storage.tables import Table
+from starloom.storage.ledger import LOAD_NO, Ledger
+from starloom.storage.scratch import materialize
+from starloom.storage.tables import Table, Warehouse
 
+# The most files in one portion of a backlog. They are asked for by name, so the scan skips all others.
 MAX_NAMED_FILES = 20_000
+BROKEN_RECORD_COLUMNS = "source_file string, line_no bigint, record string, reason string"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Reads ``<source>/<name>.parquet`` if it is there, and the feed's raw files otherwise."""
+    """Reads ``<source>/<name>.parquet`` if it is there, and the feed's raw files otherwise.
+
+    A raw record that is not one whole document never becomes a row. Loads read through ``into``, which keeps it.
+    """
 
     name: str
     columns: str
     raw: RawFiles
+    quarantine: Warehouse | None = None
 
     @property
     def table(self) -> Table:
         """The feed as the Parquet table of a source folder."""
         return Table(f"{self.name}.parquet", self.columns)
 
+    @property
+    def broken_records(self) -> Table:
+        """The quarantine of the feed's broken records, which grows from load to load."""
+        return Table(f"broken_{self.name}", BROKEN_RECORD_COLUMNS)
+
+    def into(self, warehouse: Warehouse) -> Self:
+        """The feed as a load reads it: setting its broken records aside in ``warehouse``."""
+        return replace(self, quarantine=warehouse)
+
+    def is_table(self, spark: SparkSession, source: str) -> bool:
+        """Whether the source delivers the feed as a Parquet table."""
+        return files.exists(spark, self._table_path(source))
+
     def read(self, spark: SparkSession, source: str, raw_pattern: str | None = None) -> DataFrame:
         """All rows. ``raw_pattern``, a glob below the source, narrows which raw files are read."""
-        if self._is_table(spark, source):
-            return spark.read.schema(self.columns).parquet(files.escape_glob(self._table_path(source)))
-        return self._read_raw(spark, source, [raw_pattern or self.raw.folder])
+        if not self.is_table(spark, source):
+            return self._read_raw(spark, source, [raw_pattern or self.raw.folder])
+        if files.any_match(spark, self._table_path(source), f"{LOAD_NO}=*"):
+            return Ledger(Warehouse(spark, source)).read(self.table)
+        return spark.read.schema(self.columns).parquet(files.escape_glob(self._table_path(source)))
 
     def read_under(self, spark: SparkSession, source: str, prefix: str | None) -> DataFrame:
         """The rows whose ``source_file`` starts with ``prefix``, if given. Other raw files aren't even listed."""
         if not prefix:
             return self.read(spark, source)
-        if self._is_table(spark, source):
+        if self.is_table(spark, source):
             return self.read(spark, source).where(F.col("source_file").startswith(prefix))
         pattern = f"{files.escape_glob(prefix)}*"
         return self._read_raw(spark, source, [pattern] if files.any_match(spark, source, pattern) else [])
 
-    def read_except(self, spark: SparkSession, source: str, known_files: DataFrame) -> DataFrame | None:
-        """The rows whose ``source_file`` isn't in ``known_files``; None if there are none.
+    def read_files(self, spark: SparkSession, source: str, names: Sequence[str]) -> DataFrame:
+        """The rows of the named files."""
+        if self.is_table(spark, source):
+            is_named = F.col("source_file").between(min(names), max(names)) & is_one_of("source_file", names)
+            return self.read(spark, source).where(is_named)
+        return self._read_raw(spark, source, [files.escape_glob(name) for name in names])
+
+    def backlog(
+        self, spark: SparkSession, source: str, known_files: DataFrame, before: str | None = None, least: int = 1
+    ) -> Iterator[list[str]]:
+        """The names of the files that aren't known yet and sort ``before`` a name, in order and in even portions.
 
-        Up to ``MAX_NAMED_FILES`` new files are asked for by name, so the scan skips the known ones.
-        A larger backlog is told from the known files by a join.
+        There are at least ``least`` portions if there are that many files, and as many more as their size requires.
         """
-        new_files = self._file_names(spark, source).join(known_files, "source_file", "left_anti")
-        names = [name for (name,) in new_files.limit(MAX_NAMED_FILES + 1).collect()]
-        if not names:
-            return None
-        if len(names) > MAX_NAMED_FILES:
-            return skew_join(self.read(spark, source), known_files, ["source_file"], "left_anti")
-        if self._is_table(spark, source):
-            return self.read(spark, source).where(F.col("source_file").isin(names))
-        return self._read_raw(spark, source, [files.escape_glob(name) for name in names])
+        new = self._file_names(spark, source).join(known_files, "source_file", "left_anti")
+        waiting = materialize(new.where(F.col("source_file") < before) if before else new)
+        left = waiting.count()
+        size = math.ceil(left / max(least, math.ceil(left / MAX_NAMED_FILES)))
+        while left > 0:
+            names = [name for (name,) in waiting.orderBy("source_file").head(size)]
+            yield names
+            waiting, left = waiting.where(F.col("source_file") > names[-1]), left - size
 
     def stream(
         self, spark: SparkSession, reader: DataStreamReader, source: str, columns: Sequence[str]
     ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         """A stream of the files as they arrive, and the step that turns one of its batches into ``columns``."""
         folder = files.escape_glob(str(source))
-        if self._is_table(spark, source):
+        if self.is_table(spark, source):
             # As a pattern, the name stands for a single file as well as for a folder of files.
-            table = reader.schema(self.columns).parquet(files.join(folder, f"{self.name}.{{parquet}}"))
+            reader = reader.schema(self.columns).option("recursiveFileLookup", "true")
+            table = reader.parquet(files.join(folder, f"{self.name}.{{parquet}}"))
             return table.select(*columns), lambda batch: batch
         scanned = self.raw.scan(reader, source, files.join(folder, self.raw.folder))
         return scanned, lambda batch: self._finish(batch).select(*columns)
@@ -75,11 +109,8 @@ class Feed:
     def _table_path(self, source: str) -> str:
         return files.join(source, self.table.name)
 
-    def _is_table(self, spark: SparkSession, source: str) -> bool:
-        return files.exists(spark, self._table_path(source))
-
     def _file_names(self, spark: SparkSession, source: str) -> DataFrame:
-        if self._is_table(spark, source):
+        if self.is_table(spark, source):
             return self.read(spark, source).select("source_file").distinct()
         return self.raw.names(spark, source)
 
@@ -90,4 +121,5 @@ class Feed:
         return self._finish(self.raw.scan(spark.read, source, paths))
 
     def _finish(self, scanned: DataFrame) -> DataFrame:
-        return self.table.by_name(self.raw.finish(scanned))
+        set_aside = self.quarantine and partial(self.quarantine.append_absent, self.broken_records)
+        return self.table.by_name(self.raw.finish(scanned, set_aside))

@@ -18,6 +18,9 @@ _DOTTED_PATH = r"\$(\.[^.\[\]*]+(\[[0-9]+\])*)+"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+# A number that a parser would round to a double: one with an exponent, or with more digits than a decimal holds.
+_INEXACT = r"-?(?=[0-9.]*+[eE]|[0-9.]{38})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,\]}])"
+_UP_TO_INEXACT = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_INEXACT})[0-9.eE+-]++)*+)({_INEXACT})'
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
@@ -114,13 +117,31 @@ def _with_json_object(
     return parsed.withColumn(name, F.when(is_single, F.get(name, 0)))
 
 
+def _quote_inexact_numbers(text: str) -> Column:
+    """The JSON text with such numbers as strings, so that they are judged by their own digits."""
+    quoted = F.regexp_replace(text, _UP_TO_INEXACT, '$1"$2"')
+    return F.when(F.col(text).rlike(rf"[:,\[]\s*+{_INEXACT}"), quoted).otherwise(F.col(text))
+
+
+def _why_not_an_object(text: str) -> Column:
+    return F.when(F.isnull("_object"), F.when(F.col(text).rlike(r"\A[ \t]*+\z"), "blank").otherwise("not_object"))
+
+
+def extract_columns(rows: DataFrame, text: str, columns: str) -> DataFrame:
+    """Add the declared, possibly nested columns, and the ``reason`` why a text is not exactly one JSON object."""
+    declared = StructType.fromDDL(columns)
+    parsed = _with_json_object(rows, text, StructType([*declared, StructField(_SEAL, StringType())]), "_object")
+    values = {name: F.col("_object")[name] for name in declared.names}
+    return parsed.withColumns({**values, "reason": _why_not_an_object(text)}).drop("_object")
+
+
 def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add one column per field, and ``reason`` and ``bad_field``, which are null for a usable document.
 
     Keys are case-sensitive. Numbers may be quoted, and the empty string counts as a missing number.
     The reason is ``blank``, ``not_object`` or ``bad_value``; ``bad_field`` is the first unusable path.
     """
-    # A variant keeps nested values and every digit of a number, but costs more than plain text.
+    # A variant keeps nested values and the digits of a plain number, but costs more than plain text.
     variants = {field.key for field in fields if not field.is_plain_text}
     keys = dict.fromkeys([*(field.key for field in fields), _SEAL])
     declared = StructType([StructField(key, VariantType() if key in variants else StringType()) for key in keys])
@@ -131,7 +152,7 @@ def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataF
         return F.try_variant_get(value, below, "string") if field.key in variants else value
 
     texts = {f"_text_{i}": field for i, field in enumerate(fields)}
-    parsed = _with_json_object(rows, text, declared, "_object")
+    parsed = _with_json_object(rows, text, declared, "_object", _quote_inexact_numbers)
     parsed = parsed.withColumns({name: text_of(field) for name, field in texts.items()})
     typed = parsed.withColumns({field.column: _KINDS[field.kind][1](F.col(name)) for name, field in texts.items()})
     unusable = [
@@ -139,10 +160,9 @@ def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataF
         for name, field in texts.items()
         if field.kind != "string"
     ]
-    not_object = F.when(F.col(text).rlike(r"\A[ \t]*+\z"), "blank").otherwise("not_object")
     return (
         typed.withColumn("bad_field", F.coalesce(*unusable, F.lit(None).cast("string")))
-        .withColumn("reason", F.when(F.isnull("_object"), not_object).when(F.isnotnull("bad_field"), "bad_value"))
+        .withColumn("reason", _why_not_an_object(text).when(F.isnotnull("bad_field"), "bad_value"))
         .drop("_object", *texts)
     )
 

@@ -1,5 +1,6 @@
 """The music app's feeds: event logs, the song catalogue and daily CSV exports."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -57,12 +58,13 @@ SONG_FIELDS = (
 SONG_TEXT_WIDTHS = {field.column: 256 for field in SONG_FIELDS if field.kind == "string"}
 
 
-def _parse_events(lines: DataFrame) -> DataFrame:
-    return extract_fields(lines, "line", EVENT_FIELDS).drop("line", "reason", "bad_field")
+def _json_files(folder: str, fields: Sequence[Field], **options: str) -> RawFiles:
+    """Documents in which a value that can't be read is null, while the rest of the document still counts."""
 
+    def parse(documents: DataFrame) -> DataFrame:
+        return extract_fields(documents, "document", fields).withColumn("reason", F.expr("nullif(reason, 'bad_value')"))
 
-def _parse_songs(documents: DataFrame) -> DataFrame:
-    return extract_fields(documents, "body", SONG_FIELDS)
+    return RawFiles(folder, "*.json", "text", "document string", options, parse, text="document")
 
 
 def _as_export_lines(records: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ LOG_JSON_LINES = Feed(
 LISTEN_LOG = Feed(
     "listen_log",
     f"{ARRIVAL_COLUMNS}, {columns_of(EVENT_FIELDS)}",
-    RawFiles("log_data", "*.json", "text", "line string", parse=_parse_events, numbered=True),
+    replace(_json_files("log_data", EVENT_FIELDS), numbered=True),
 )
 
 # The same events without line numbers. Raw files then take a single pass, with nothing stored in between.
@@ -97,7 +99,7 @@ SONG_JSON_DOCS = Feed(
 SONG_CATALOG = Feed(
     "song_catalog",
     f"source_file string, {columns_of(SONG_FIELDS)}",
-    RawFiles("song_data", "*.json", "text", "body string", {"wholetext": "true"}, parse=_parse_songs),
+    _json_files("song_data", SONG_FIELDS, wholetext="true"),
 )
 
 EVENT_CSV_LINES = Feed(

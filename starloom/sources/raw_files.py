@@ -29,20 +29,33 @@ def _number_lines(rows: DataFrame, joins_parts: bool) -> DataFrame:
     """
     placed = materialize(rows)
     whole_file = F.regexp_replace("source_file", _PART_NAME, "") if joins_parts else F.col("source_file")
+    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("_lines"), F.max("_place").alias("_last"))
+    place = {"source_file": whole_file, "line_no": F.col("_place") + F.col("_offset")}
+    return placed.join(materialize(_offsets(splits, whole_file)), _SPLIT).withColumns(place)
+
+
+def _number_broken_lines(rows: DataFrame, text: str) -> DataFrame:
+    """The broken records with their ``line_no``. Of all other rows, only one summary per split leaves its task."""
+    broken = F.when(F.isnotnull("reason"), F.struct("_place", text, "reason")).alias("_broken")
+    tallies = rows.groupBy(*_SPLIT, broken).agg(F.count("*").alias("_lines"), F.max("_place").alias("_last"))
+    stored = materialize(tallies)
+    splits = stored.groupBy(*_SPLIT).agg(F.sum("_lines").alias("_lines"), F.max("_last").alias("_last"))
+    placed = stored.where(F.isnotnull("_broken")).join(_offsets(splits, F.col("source_file")), _SPLIT)
+    return placed.select("source_file", F.expr("_broken._place + _offset AS line_no"), "_broken.*")
+
+
+def _offsets(splits: DataFrame, whole_file: Column) -> DataFrame:
+    """What turns a ``_place`` in each split into a line number."""
     earlier = Window.partitionBy(whole_file).orderBy(F.length("source_file"), *_SPLIT)
-    offsets = (
-        placed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("_lines"), F.max("_place").alias("_last"))
-        .select(*_SPLIT, (F.sum("_lines").over(earlier) - F.col("_last")).alias("_offset"))
-    )
-    return placed.join(materialize(offsets), _SPLIT).withColumn("line_no", F.col("_place") + F.col("_offset"))
+    return splits.select(*_SPLIT, (F.sum("_lines").over(earlier) - F.col("_last")).alias("_offset"))
 
 
 @dataclass(frozen=True, eq=False)
 class RawFiles:
     """Where a feed's files lie below the source folder, how Spark scans them, and how rows are parsed.
 
-    With ``joins_parts``, the part files that Spark wrote into one folder are numbered as if they were one file.
+    With ``joins_parts``, the part files that Spark wrote into one folder are one file, named after that folder.
+    Where records can be broken, ``text`` names the scanned column, and ``parse`` gives such a record a ``reason``.
     """
 
     folder: str
@@ -53,6 +66,7 @@ class RawFiles:
     parse: Callable[[DataFrame], DataFrame] | None = None
     numbered: bool = False
     joins_parts: bool = False
+    text: str | None = None
 
     def scan(self, reader: DataFrameReader | DataStreamReader, source: str, paths: str | list[str]) -> DataFrame:
         """The records of all fitting files at any depth below ``paths``, as a batch or a stream."""
@@ -67,9 +81,18 @@ class RawFiles:
         listed = reader.load(files.join(files.escape_glob(source), self.folder)).where("length > 0")
         return listed.select(_relative_path(spark, source).alias("source_file"))
 
-    def finish(self, scanned: DataFrame) -> DataFrame:
-        """Parse a batch of scanned records and, if the feed has line numbers, add ``line_no``."""
+    def finish(self, scanned: DataFrame, set_aside: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Parse a batch of scanned records and, if the feed has line numbers, add ``line_no``.
+
+        Broken records are left out. ``set_aside`` gets them as ``source_file``, ``line_no``, ``record`` and ``reason``.
+        """
+        placed = scanned.withColumn("_place", F.monotonically_increasing_id())
+        parsed = self.parse(placed) if self.parse else placed
+        if self.text:
+            parsed = parsed.withColumn(self.text, F.when(F.isnotnull("reason"), F.col(self.text)))
         if self.numbered:
-            scanned = scanned.withColumn("_place", F.monotonically_increasing_id())
-        parsed = self.parse(scanned) if self.parse else scanned
-        return _number_lines(parsed, self.joins_parts) if self.numbered else parsed
+            parsed = _number_lines(parsed, self.joins_parts)
+        if self.text and set_aside:
+            broken = parsed.where(F.isnotnull("reason")) if self.numbered else _number_broken_lines(parsed, self.text)
+            set_aside(broken.withColumnRenamed(self.text, "record"))
+        return parsed.where(F.isnull("reason")) if self.text else parsed

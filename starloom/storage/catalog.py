@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from starloom import settings
 from starloom.frames import literal_frame
+from starloom.functions.text import sql_text
 from starloom.storage import files
 from starloom.storage.tables import Table, Warehouse
 
 
-def _sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 class Catalog:
     """Names a warehouse's unpartitioned Parquet folders as external tables of one schema.
 
@@ -51,24 +47,28 @@ class Catalog:
         for table in tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    def create_distributed(self, table: Table, key: str) -> int:
-        """Create a table that is bucketed by ``key`` if it is absent, and return its number of buckets.
+    def create_distributed(self, table: Table, key: str) -> None:
+        """Declare a table that ``overwrite_distributed`` filled, with its buckets."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self._create(table, f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {self._buckets(table)} BUCKETS")
+
+    def overwrite_distributed(self, table: Table, rows: DataFrame, key: str, expected_rows: int) -> None:
+        """Replace the contents of a table that is bucketed by ``key``. Several tasks write a hot bucket.
 
-        All such tables of a warehouse have the same number, so joining them on their keys needs no shuffle.
+        The buckets grow in number with ``expected_rows``. Tables that expect the same join without a shuffle.
         """
-        layout = files.Markers(self.spark, files.join(self.warehouse.root, "_layout"))
-        recorded = layout.entries("buckets")
-        buckets = int(recorded.pop()) if recorded else settings.bucket_count(self.spark)
-        layout.mark(buckets, "buckets")
-        self._create(table, f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS")
-        return buckets
-
-    def overwrite_distributed(self, table: Table, rows: DataFrame, key: str) -> None:
-        """Replace the contents of a table that is bucketed by ``key``. Several tasks write a hot bucket."""
-        bucket = F.pmod(F.hash(key), F.lit(self.create_distributed(table, key)))
+        self._layout(table).mark(settings.bucket_count(self.spark, expected_rows), "buckets")
+        self.create_distributed(table, key)
+        bucket = F.pmod(F.hash(key), F.lit(self._buckets(table)))
         spread = table.by_name(rows).withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         spread.write.insertInto(self.name(table), overwrite=True)
 
+    def _layout(self, table: Table) -> files.Markers:
+        return files.Markers(self.spark, files.join(self.warehouse.root, "_layout", table.name))
+
+    def _buckets(self, table: Table) -> int:
+        return max(map(int, self._layout(table).entries("buckets")))
+
     def _create(self, table: Table, layout: str = "") -> None:
         path = self.warehouse.path(table)
         system, folder = files.hadoop_path(self.spark, path)
@@ -80,4 +80,4 @@ class Catalog:
 
     def _location(self, path: str) -> str:
         system, folder = files.hadoop_path(self.spark, path)
-        return _sql_text(system.makeQualified(folder).toString())
+        return sql_text(system.makeQualified(folder).toString())

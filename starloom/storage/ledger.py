@@ -42,11 +42,15 @@ class Ledger:
 
     def read(self, table: Table) -> DataFrame:
         """The rows committed so far. Later commits don't change the returned frame."""
+        return self.read_numbered(table).drop(LOAD_NO)
+
+    def read_numbered(self, table: Table) -> DataFrame:
+        """The committed rows, each with the ``load_no`` that added it."""
         committed = self._committed()
         latest = max(committed, default=0)
         abandoned = sorted(set(range(1, latest)) - committed)
         visible = (F.col(LOAD_NO) <= latest) & ~F.col(LOAD_NO).isin(abandoned)
-        return self.warehouse.read_or_empty(_by_load(table)).where(visible).drop(LOAD_NO)
+        return self.warehouse.read_or_empty(_by_load(table)).where(visible)
 
     def newest_first(self, table: Table) -> Iterator[DataFrame]:
         """The rows that each committed load added to a table, from the latest load backwards."""

@@ -2,13 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom import settings
 from starloom.frames import literal_frame, union_all
 from starloom.steps import together
 from starloom.storage import files
@@ -16,8 +13,6 @@ from starloom.storage.tables import Table, Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
-BUCKET = "bucket"
-
 
 class MergeTable:
     """A table, partitioned by dates or numbers, that is changed by rewriting only the partitions a batch touches.
@@ -36,9 +31,20 @@ class MergeTable:
         # The new rows of a change, and one further row that names each partition which it replaces.
         self._change = Table("change", f"{table.columns}, replaced_folder string")
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.warehouse.read_or_empty(self.table)
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """All stored rows, or those of some partitions. A change that was cut off is read from the journal."""
+        table, warehouse = self.table, self.warehouse
+        rows = warehouse.read_or_empty(table) if folders is None else warehouse.read_partitions(table, folders)
+        if not self._cut_off():
+            return rows
+        change, folder = self._pending.read(self._change), table.partition_folder()
+        replaced = [name for (name,) in change.select("replaced_folder").dropna().collect()]
+        rows = rows.where(~folder.isin(replaced)).union(table.by_name(change.where("replaced_folder IS NULL")))
+        return rows if folders is None else rows.where(folder.isin(*folders))
+
+    def has_accepted(self, batch_id: int) -> bool:
+        """Whether readers see the change with this id."""
+        return any(self.journal.has(f"batch-{batch_id}", state) for state in ("done", "ready"))
 
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The folders of the partitions that rows fall in."""
@@ -53,13 +59,12 @@ class MergeTable:
     def replace_where(self, condition: Column, rows: DataFrame, folders: Collection[str] | None = None) -> None:
         """Take out the stored rows that meet a condition and put in ``rows``.
 
-        A caller who knows the ``folders`` that such stored rows can lie in saves the search for them.
+        A caller who knows all ``folders`` that lose or gain a row saves the search for them.
         """
         rows = self.table.by_name(rows)
 
         def locate() -> set[str]:
-            losing = self.folders_of(self.read().where(condition)) if folders is None else folders
-            return self.folders_of(rows).union(losing)
+            return self.folders_of(self.read().where(condition).union(rows)) if folders is None else set(folders)
 
         self.change(locate, lambda stored: stored.where(~condition.eqNullSafe(True)).unionByName(rows))
 
@@ -72,7 +77,7 @@ class MergeTable:
         self.recover(batch_id)
         if self.journal.has(entry, "done"):
             return
-        if self._is_new():
+        if self.is_new():
             # A new table has nothing to lose, so its first contents skip the journal.
             self.journal.mark("table", "new")
             self.warehouse.overwrite(self.table, rewrite(literal_frame(self.spark, [], self.table.columns)))
@@ -86,15 +91,17 @@ class MergeTable:
 
     def recover(self, batch_id: int | None = None) -> None:
         """Finish the change that was cut off, if there is one. Of a stream's batches, only the current one can be."""
-        suspects = "*" if batch_id is None else f"{{single-*,batch-{batch_id}}}"
-        for entry in self.journal.entries("ready", suspects) - self.journal.entries("done", suspects):
+        for entry in self._cut_off("*" if batch_id is None else f"{{single-*,batch-{batch_id}}}"):
             self._publish(entry)
 
-    def _is_new(self) -> bool:
+    def is_new(self) -> bool:
         """Whether the table holds nothing, or only what its unfinished first change left behind."""
         began_empty = self.journal.has("table", "new") or not self.warehouse.has_data(self.table)
         return began_empty and not self.journal.has_any("done")
 
+    def _cut_off(self, suspects: str = "*") -> set[str]:
+        return self.journal.entries("ready", suspects) - self.journal.entries("done", suspects)
+
     def _publish(self, entry: str) -> None:
         change = self._pending.read(self._change)
         folders = change.groupBy(F.coalesce("replaced_folder", self.table.partition_folder()).alias("folder"))
@@ -108,45 +115,3 @@ class MergeTable:
             partition = dict(level.split("=") for level in row.folder.split("/"))
             self.warehouse.overwrite_partition(self.table, change.limit(0), **partition)
         self.journal.mark(entry, "done")
-
-
-class HashedTable:
-    """A merge table whose partition ``bucket`` is a hash of the lookup key.
-
-    A lookup lists one bucket and, as files are sorted, skips the row groups of other keys. A hot key makes
-    its bucket's files more numerous, not larger. The number of buckets is fixed by the first load.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: Table, lookup_key: tuple[str, ...]):
-        self.lookup_key = lookup_key
-        self.table = table
-        bucketed = replace(table, columns=f"{table.columns}, {BUCKET} int", partition_by=(BUCKET,))
-        self.stored = MergeTable(warehouse, bucketed)
-        recorded = self.stored.journal.entries("buckets")
-        self.buckets = int(recorded.pop()) if recorded else settings.bucket_count(warehouse.spark)
-
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.stored.read().drop(BUCKET)
-
-    def lookup(self, *key: Any) -> DataFrame:
-        """The rows of one value of the lookup key."""
-        given = zip(self.lookup_key, key, strict=True)
-        values = {name: F.lit(value).cast(self.table.schema[name].dataType) for name, value in given}
-        (bucket,) = self.stored.spark.range(1, numPartitions=1).select(self._bucket(*values.values())).first()
-        rows = self.stored.warehouse.read_partitions(self.stored.table, [f"{BUCKET}={bucket}"])
-        for name, value in {BUCKET: bucket, **values}.items():
-            rows = rows.where(F.col(name) == value)
-        return rows.drop(BUCKET)
-
-    def merge(self, batch: DataFrame, combine: Transform, batch_id: int | None = None) -> None:
-        """Store ``combine`` of a batch and the stored rows: one row for each key."""
-        self.stored.journal.mark(self.buckets, "buckets")
-        placed = self._placed(self.table.by_name(batch))
-        self.stored.merge(placed, lambda rows: self._placed(combine(rows.drop(BUCKET))), batch_id)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket(*self.lookup_key))
-
-    def _bucket(self, *key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")

@@ -40,6 +40,8 @@ _EXACT_CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A file with quoted line breaks is read by one task, so none may grow without bound.
+    "maxRecordsPerFile": "1000000",
 }
 
 PARQUET = FileFormat("parquet")
@@ -139,6 +141,10 @@ class Warehouse:
         """Add rows to the table."""
         self._writer(table, rows).mode("append").save(self.path(table))
 
+    def append_absent(self, table: Table, rows: DataFrame) -> None:
+        """Add the distinct rows that the table doesn't hold yet, as a quarantine must when a load is repeated."""
+        self.append(table, table.by_name(rows).subtract(self.read_or_empty(table)))
+
     def load(self, table: Table, rows: DataFrame, mode: LoadMode | str = LoadMode.APPEND) -> None:
         """Add rows to the table, emptying it first in mode ``truncate``."""
         if LoadMode(mode) is LoadMode.TRUNCATE:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import MINUTE_MS, floor_time, week_start
 from starloom.plans.markets.bars import candle, settled_bars
-from starloom.sources.crypto import BAR_VALUE_COLUMNS, PRICE_BARS, TWEET_HITS
+from starloom.sources.crypto import BAR_VALUE_COLUMNS, PLACED_BARS, TWEET_HITS
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.merging import MergeTable
 from starloom.storage.tables import Table, Warehouse
 from starloom.streaming.history import History, history_table
@@ -18,14 +19,13 @@ CANDLES = Table(
     f"currency_name string, window_start timestamp_ntz, {BAR_VALUE_COLUMNS}, bars bigint, week date",
     ("week",),
 )
-DELIVERED_BARS = history_table("delivered_bars", PRICE_BARS.columns)
+DELIVERED_BARS = history_table("delivered_bars", PLACED_BARS.columns)
 
-# A tweet is found again only for some days, so a batch touches the few latest weeks of first runs.
 TWEETS = Table(
     "latest_tweets",
     "tweet_id string, search_term string, text string, likes bigint, retweets bigint, author_id bigint, "
-    "hits bigint, first_run date, last_run date, hit_id bigint, first_week date",
-    ("first_week",),
+    "hits bigint, first_run date, last_run date, hit_id bigint",
+    sort_by=("tweet_id",),
 )
 
 _CANDLE_KEY = ["currency_name", "window_start", "week"]
@@ -61,7 +61,7 @@ def stream_price_candles(
 ) -> DataFrame:
     """Keep 15-minute candles from minute bars, however late a bar or its correction arrives."""
     warehouse = Warehouse(spark, target)
-    follow(PRICE_BARS, source, ["*"], warehouse, CANDLES.name, load_candles, files_per_batch, interval)
+    follow(PLACED_BARS, source, ["*"], warehouse, CANDLES.name, load_candles, files_per_batch, interval)
     return warehouse.read_or_empty(CANDLES).drop("week")
 
 
@@ -72,11 +72,15 @@ def _fold_tweets(rows: DataFrame) -> DataFrame:
         F.min("first_run").alias("first_run"),
         F.max("last_run").alias("last_run"),
     )
-    return folded.select("*", "latest.*", week_start("first_run").alias("first_week"))
+    return folded.select("*", "latest.*")
+
+
+def _tweets(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, TWEETS, ("tweet_id",), _fold_tweets)
 
 
 def load_tweets(warehouse: Warehouse, hits: DataFrame, batch_id: int) -> None:
-    """Fold a batch's hits into the stored tweets. Finding the known ones reads only the table's id column."""
+    """Fold a batch's hits into the stored tweets."""
     tweets = hits.selectExpr(
         "id_str AS tweet_id",
         "search_term",
@@ -88,14 +92,8 @@ def load_tweets(warehouse: Warehouse, hits: DataFrame, batch_id: int) -> None:
         "run_date AS first_run",
         "run_date AS last_run",
         "hit_id",
-    ).withColumn("first_week", week_start("first_run"))
-    table = MergeTable(warehouse, TWEETS)
-
-    def locate() -> set[str]:
-        known = table.read().join(tweets.select("tweet_id").distinct(), "tweet_id", "left_semi")
-        return table.folders_of(known.unionByName(tweets))
-
-    table.change(locate, lambda stored: _fold_tweets(stored.unionByName(tweets)), batch_id)
+    )
+    _tweets(warehouse).merge(tweets, batch_id)
 
 
 def stream_tweet_latest(
@@ -109,4 +107,4 @@ def stream_tweet_latest(
     warehouse = Warehouse(spark, target)
     columns = ["hit_id", "run_date", "search_term", "id_str", "text", "favorite_count", "retweet_count", "author"]
     follow(TWEET_HITS, source, columns, warehouse, TWEETS.name, load_tweets, files_per_batch, interval)
-    return warehouse.read_or_empty(TWEETS).drop("hit_id", "first_week")
+    return _tweets(warehouse).read().drop("hit_id")

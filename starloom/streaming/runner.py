@@ -29,7 +29,7 @@ def follow(
     reader = warehouse.spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream, finish = feed.stream(warehouse.spark, reader, source, columns)
+    stream, finish = feed.into(warehouse).stream(warehouse.spark, reader, source, columns)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(warehouse.spark):

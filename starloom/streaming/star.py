@@ -9,10 +9,11 @@ from starloom.functions.times import from_epoch_millis, utc_date
 from starloom.operators.survivors import first_per_key
 from starloom.plans.plays import split_plays
 from starloom.plans.star import model
-from starloom.plans.star.matching import CATALOG_KEY, PLAY_KEY, MatchRule, match_catalog
+from starloom.plans.star.matching import CATALOG_KEY, PLAY_KEY, look_up_songs
 from starloom.sources.music import ARRIVAL, ARRIVAL_COLUMNS, LISTEN_LOG, SONG_CATALOG
 from starloom.steps import together
-from starloom.storage.merging import HashedTable, MergeTable
+from starloom.storage.keyed import KeyedTable
+from starloom.storage.merging import MergeTable
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table, Warehouse
 from starloom.streaming.history import History, history_table
@@ -59,7 +60,7 @@ def load_songplays(warehouse: Warehouse, log: DataFrame, batch_id: int, songs: D
     """Add a batch's plays to the fact, where the first line of each session and time stands for the event."""
     plays, unusable = split_plays(log, "session_id")
     narrow = plays.select(*ARRIVAL, *model.PLAY_DETAILS, *PLAY_KEY)
-    matched = match_catalog(narrow, songs, MatchRule.TITLE_ARTIST_LENGTH, keep_unmatched=True)
+    matched = look_up_songs(narrow, songs)
     lines = matched.withColumns({"start_time": from_epoch_millis("ts"), "day": utc_date("ts")}).drop("ts", *PLAY_KEY)
     together(
         warehouse.spark,
@@ -82,10 +83,14 @@ def stream_songplays_load(
     return warehouse.read_or_empty(SONGPLAYS).drop(*ARRIVAL, "day", *SONGPLAYS.partition_by)
 
 
+def _users(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, USERS, ("user_id",), model.fold_users)
+
+
 def load_users(warehouse: Warehouse, log: DataFrame, batch_id: int) -> None:
     """Merge a batch's plays into the users table, where each row remembers when it was first and last seen."""
     sightings = model.user_sightings(split_plays(log).passing, ["ts", *ARRIVAL])
-    HashedTable(warehouse, USERS, ("user_id",)).merge(sightings, model.fold_users, batch_id)
+    _users(warehouse).merge(sightings, batch_id)
 
 
 def stream_users_upsert(
@@ -100,4 +105,4 @@ def stream_users_upsert(
     columns = [*ARRIVAL, "ts", "page", *model.USERS.schema.names]
     follow(LISTEN_LOG, source, columns, warehouse, USERS.name, load_users, files_per_batch, interval)
     seen = (from_epoch_millis(f"{end}_place.ts").alias(f"{end}_seen") for end in ("first", "last"))
-    return HashedTable(warehouse, USERS, ("user_id",)).read().select(*model.USERS.schema.names, *seen)
+    return _users(warehouse).read().select(*model.USERS.schema.names, *seen)

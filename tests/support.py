@@ -8,7 +8,16 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from starloom import examples
+from starloom.jobs import JOBS
+
+
+def ready_to_run(name: str) -> Callable:
+    """A job as a function of a session and a source: its worked example if it has one."""
+    return getattr(examples, name, JOBS[name])
 
 
 def sql_of(job: Callable) -> str | None:
@@ -90,3 +99,22 @@ def fail_once(monkeypatch, owner: type, method: str, when: Callable[..., bool] =
 
     monkeypatch.setattr(owner, method, flaky)
     return failures
+
+
+def count_written_rows(monkeypatch) -> list[int]:
+    """A list that gets, for each Parquet write from now on, the number of rows in the files that it made."""
+    counts = []
+
+    def counting(write: Callable) -> Callable:
+        def counted(writer, path):
+            folder = Path(path.removeprefix("file:"))
+            earlier = set(folder.rglob("part-*.parquet"))
+            write(writer, path)
+            made = set(folder.rglob("part-*.parquet")) - earlier
+            counts.append(sum(pq.read_metadata(file).num_rows for file in made))
+
+        return counted
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, counting(getattr(DataFrameWriter, method)))
+    return counts

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from starloom.jobs import JOBS
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, ready_to_run, sql_of
 
 # The session and the source of each setting.
 SETTINGS = {
@@ -16,8 +16,8 @@ SETTINGS = {
 }
 
 
-def _compare(job, spark, source):
-    assert_matches_sql(job(spark, source), source, sql_of(job))
+def _compare(name, spark, source):
+    assert_matches_sql(ready_to_run(name)(spark, source), source, sql_of(JOBS[name]))
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def comparisons(request):
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["setting"], case["job"]): pool.submit(
-            _compare, JOBS[case["job"]], *map(request.getfixturevalue, SETTINGS[case["setting"]])
+            _compare, case["job"], *map(request.getfixturevalue, SETTINGS[case["setting"]])
         )
         for case in selected
     }

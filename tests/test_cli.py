@@ -43,7 +43,8 @@ def test_checks_given_as_options_can_stop_a_run(run, source):
 
 
 def test_options_take_the_types_of_the_parameters():
-    assert parse("song_id_lookup", "--target", "t", "--length", "218.2") == {"target": "t", "length": 218.2}
+    assert parse("song_id_lookup", "--title", "t", "--length", "218.2") == {"title": "t", "length": 218.2}
+    assert parse("warehouse_session_plays", "--target", "t", "--session-id", "7") == {"target": "t", "session_id": 7}
     assert parse("stream_hourly_plays", "--source", "s", "--files-per-batch", "3")["files_per_batch"] == 3
     assert parse("star_hourly_backfill", "--source", "s", "--no-repeat-latest")["repeat_latest"] is False
     assert parse("stage_run_month", "--source", "s", "--run-dates", "2019-01-01")["run_dates"] == ["2019-01-01"]

@@ -34,7 +34,7 @@ def test_exports_with_windows_line_ends_and_a_byte_order_mark_are_read(spark, so
 
 
 def test_the_last_line_wins_in_whatever_order_files_are_loaded(spark, tmp_path, target):
-    land(tmp_path / "new", "event_data/b.csv", HEADER, record(10, "Corrected"), record("#REF", "Keyless"))
+    land(tmp_path / "new", "event_data/b.csv", HEADER, record(10, "Corrected"), record("#REF", "Keyless"), "cut")
     land(tmp_path / "old", "event_data/a.csv", HEADER, record(10, "Wrong"), record(2, "Opening"))
     for delivery in ("new", "old", "old"):
         event_query_tables_load(spark, str(tmp_path / delivery), target)
@@ -42,6 +42,8 @@ def test_the_last_line_wins_in_whatever_order_files_are_loaded(spark, tmp_path,
     assert [row.song_title for row in lookups.session_playlist(1, 3).collect()] == ["Opening", "Corrected"]
     assert rows_of(lookups.song_at(3, 10), "song_title") == [("Corrected",)]
     assert rows_of(lookup_song_listeners(spark, target=target, title="Keyless"), "user_id") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{target}/malformed_records")) == [("event_data/b.csv", 4, "cut")]
+    assert rows_of(lookups.warehouse.read(BY_SESSION.rejects), "song_title") == [("Keyless",)]
 
 
 def test_a_lookup_opens_one_bucket_of_sorted_files(spark, sample_source, target):

@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 
 from starloom.operators.checks import QualityError
+from starloom.plans.mart.daily import mart_refresh
 from starloom.plans.mart.listings import coin_listing_ingest
-from starloom.plans.mart.load import MART, crypto_mart_load, mart_query, mart_table_previews
+from starloom.plans.mart.load import MART, crypto_mart_load
 from starloom.plans.mart.prices import price_fact_load, price_history_preview
+from starloom.plans.mart.stored import mart_query, mart_table_previews, stored_mart
 from starloom.plans.mart.tweets import tweet_ingest
 from starloom.sources.crypto import COIN_LISTINGS, PRICE_BARS, SENTIMENT_LEXICON, TWEET_HITS
-from tests.rows import NOON, bar, deliver, hit
+from tests.rows import NOON, at, bar, deliver, hit
 from tests.support import assert_matches_sql, rows_of, sql_of
 
 
@@ -56,9 +58,35 @@ def test_the_gate_names_empty_tables_and_leaves_them_queryable(spark, empty_sour
     assert rows_of(mart_query(spark, target, "SELECT count(*) FROM user_sentiment")) == [(0,)]
 
 
-def test_a_second_rebuild_gives_the_same_mart(spark, odd_source, target):
+def test_a_second_rebuild_gives_the_same_mart_and_an_empty_source_an_empty_one(spark, odd_source, empty_source, target):
     shown = rows_of(mart_table_previews(spark, odd_source, target, rows=3))
     assert [row[:2] for row in shown] == sorted((table.name, n) for table in MART for n in (1, 2, 3))
     times = [json.loads(text) for name, _, text in shown if name == "crypto_price_timestamp"]
     assert times[0]["price_timestamp"].startswith("1969-12-31T23:00")
     assert_matches_sql(crypto_mart_load(spark, odd_source, target), odd_source, sql_of(crypto_mart_load))
+    assert set(rows_of(crypto_mart_load(spark, empty_source, target), "row_count", "passed")) == {(0, False)}
+
+
+def test_daily_runs_keep_the_mart_current_and_a_repeat_takes_in_late_rows(spark, source, target):
+    def listing(day, *ranks):
+        coins = [{"id": number, "cmc_rank": rank} for number, rank in enumerate(ranks)]
+        return {"response_id": day, "fetched_at": at(1440 * day), "coins": coins}
+
+    monday, tuesday = date(2018, 11, 5), date(2018, 11, 6)
+    deliver(source, SENTIMENT_LEXICON, [{"word": "good", "lang": "en", "is_positive": True}])
+    deliver(source, PRICE_BARS, [bar(1, 0, 1.0), bar(2, 1440, 2.0), bar(3, 0, 1.0, price_timestamp=None)])
+    deliver(source, COIN_LISTINGS, [listing(0, 100, 101), listing(1, None, 100, 5)])
+    first = [hit(1, "a", run_date=monday), hit(2, "b", run_date=monday)]
+    later = [hit(3, "a", "good", run_date=tuesday), hit(4, "b", run_date=tuesday, author=None)]
+    deliver(source, TWEET_HITS, first + later)
+    mart_refresh(spark, source, target)
+    deliver(source, PRICE_BARS, [bar(4, 1441, 3.0)])
+    assert rows_of(mart_refresh(spark, source, target, gate=True)) == [
+        (monday, 1, 2, 0, 1, 0, 2, 0, 2),
+        (tuesday, 2, 1, 2, 2, 1, 0, 2, 1),
+    ]
+    mart = stored_mart(spark, target)
+    assert rows_of(mart["crypto_historical_info_fact_table"], "crypto_id") == [(0,), (1,), (2,)]
+    assert rows_of(mart["cryptocurrency_top_100"], "crypto_id") == [(1,), (2,)]
+    assert rows_of(mart["user_sentiment"], "sentiment") == [("POSITIVE",)]
+    assert spark.read.parquet(f"{target}/rejected_prices").count() == 1

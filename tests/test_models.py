@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 from math import isfinite
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.examples import MID_JANUARY, NEW_YEAR
 from starloom.frames import literal_frame
 from starloom.moments import to_millis
 from starloom.plans.duckdb_sql import SETTLED_BARS, USER_EVENTS
@@ -59,6 +61,15 @@ def test_sentiment_model_never_learns_from_test_labels(spark, source, labels, ex
     assert rows_of(sentiment.tweet_sentiment_model(spark, source), "predicted") == [(expected,)] * 3
 
 
+def test_a_rare_word_counts_however_many_words_are_more_frequent(spark):
+    common = " ".join(map("".join, product("abcdefgh", repeat=3)))
+    tweets = [(common, "en", label) for label in ("POSITIVE", "POSITIVE", "NEGATIVE")] * 3
+    tweets += [("", "en", "POSITIVE")] * 3 + [("rugpull swindle hoax fraud scam sham trick", "en", "NEGATIVE")] * 2
+    labelled = literal_frame(spark, tweets, "text string, lang string, sentiment string")
+    classified = sentiment.classify(sentiment.train_classifier(labelled, features=512), labelled)
+    assert classified.where((F.col("text") != common) & (F.col("predicted") != F.col("sentiment"))).isEmpty()
+
+
 ARTIST_PLAYS = f"""
 SELECT user_id, artist, moment < '2019-01-15' FROM {USER_EVENTS} WHERE page = 'NextSong' AND artist IS NOT NULL
 """
@@ -71,7 +82,7 @@ def _count_hits(spark, source, target):
     played, picked = defaultdict(set), defaultdict(list)
     for user, artist, _ in filter(lambda row: row[2], plays):
         played[user].add(artist)
-    for user, *pick in rows_of(recommendations.artist_recommendations(spark, source, target)):
+    for user, *pick in rows_of(recommendations.artist_recommendations(spark, source, target, cutoff=MID_JANUARY)):
         picked[user].append(pick)
     listeners = Counter(artist for artists in played.values() for artist in artists)
     by_popularity = sorted(listeners, key=lambda artist: (-listeners[artist], artist))
@@ -99,6 +110,12 @@ def test_recommendations_run_out_only_when_artists_do(request, as_if_large, targ
     _count_hits(as_if_large, request.getfixturevalue(name), target)
 
 
+def test_a_user_of_over_ten_thousand_artists_gets_the_few_that_are_left(spark, source, target):
+    everything = [play(n, artist=f"artist {n}") for n in range(10_500)]
+    deliver(source, LISTEN_LOG, [*everything, *(play(n, artist=f"other {n}", user_id="2") for n in range(12))])
+    _count_hits(spark, source, target)
+
+
 FREE_AT_NEW_YEAR = f"""
 SELECT user_id, count(*) FILTER (page = 'Submit Upgrade' AND strftime(moment, '%Y-%m') = '2019-01') > 0
 FROM {USER_EVENTS} GROUP BY user_id
@@ -107,7 +124,7 @@ HAVING last(level ORDER BY ts, source_file, line_no) FILTER (level IS NOT NULL A
 
 
 def test_propensity_ranks_upgraders_higher(spark, large_source, target):
-    scored = rows_of(propensity.upgrade_propensity(spark, large_source, target))
+    scored = rows_of(propensity.upgrade_propensity(spark, large_source, target, month=NEW_YEAR))
     assert_same_rows([(user, upgraded) for user, _, upgraded in scored], run_duckdb(large_source, FREE_AT_NEW_YEAR)[1])
     yes, no = (np.array([p for _, p, upgraded in scored if upgraded is outcome]) for outcome in (True, False))
     area = float(np.mean(np.sign(yes[:, None] - no) + 1) / 2)
@@ -119,7 +136,7 @@ def test_propensity_ignores_everything_after_the_cutoff(spark, sample_source, so
     past = LISTEN_LOG.read(spark, sample_source).where(F.col("ts") < to_millis("2019-01-01"))
     past.write.parquet(f"{source}/listen_log.parquet")
     full, cut = (
-        rows_of(propensity.upgrade_propensity(spark, folder), "user_id", "probability")
+        rows_of(propensity.upgrade_propensity(spark, folder, month=NEW_YEAR), "user_id", "probability")
         for folder in (sample_source, source)
     )
     assert len({probability for _, probability in full}) > 1
@@ -176,7 +193,7 @@ WHERE t.price_date >= '2019-01-15'
 
 
 def test_range_forecast_beats_repeating_the_previous_day(spark, large_source, target):
-    days = rows_of(price_range.price_range_forecast(spark, large_source, target))
+    days = rows_of(price_range.price_range_forecast(spark, large_source, target, cutoff=MID_JANUARY))
     assert_same_rows([day[:4] for day in days], run_duckdb(large_source, RANGES)[1])
     previous, actual, predicted = np.array([day[2:] for day in days]).T
     errors = [float(np.abs(guess - actual).mean()) for guess in (predicted, previous)]
@@ -184,15 +201,20 @@ def test_range_forecast_beats_repeating_the_previous_day(spark, large_source, ta
     assert_same_rows(rows_of(report_of(spark, target, price_range)), [(len(days), *errors)])
 
 
+def test_range_forecast_is_fitted_on_ten_days_too(spark):
+    days = [([n / 10] * 6, (n / 5) ** 2, 99.0) for n in range(1, 11)]
+    history = literal_frame(spark, days, "features array<double>, actual_range double, usual_range double")
+    predicted = rows_of(history.select(price_range.fit_forecast(history).alias("range")))
+    assert [value for (value,) in predicted] == pytest.approx([day[1] for day in days], abs=0.01)
+
+
 def test_range_forecast_uses_only_earlier_bars(spark, sample_source, source):
     shaken = F.expr("price_close * if(price_timestamp >= TIMESTAMP_NTZ '2019-01-15', 1 + line_no % 3, 1)")
     bars = PRICE_BARS.read(spark, sample_source).withColumn("price_close", shaken)
     bars.write.parquet(f"{source}/price_bars.parquet")
     first_day = F.col("price_date") == date(2019, 1, 15)
-    calm, wild = (
-        rows_of(price_range.price_range_forecast(spark, folder).where(first_day), "currency_name", "predicted_range")
-        for folder in (sample_source, source)
-    )
+    forecasts = (price_range.price_range_forecast(spark, bars, cutoff=MID_JANUARY) for bars in (sample_source, source))
+    calm, wild = (rows_of(days.where(first_day), "currency_name", "predicted_range") for days in forecasts)
     assert calm
     assert_same_rows(calm, wild)
 
@@ -202,12 +224,12 @@ def test_models_cope_with_awkward_input(request, spark, name):
     source = request.getfixturevalue(name)
     guesses = rows_of(sentiment.tweet_sentiment_model(spark, source), "predicted")
     assert {guess for (guess,) in guesses} <= {"POSITIVE", "NEGATIVE", "MIXED"}
-    users = rows_of(propensity.upgrade_propensity(spark, source))
+    users = rows_of(propensity.upgrade_propensity(spark, source, month=NEW_YEAR))
     assert_same_rows(
         [(user, upgraded) for user, p, upgraded in users if 0 <= p <= 1], run_duckdb(source, FREE_AT_NEW_YEAR)[1]
     )
     assert_same_rows(
         [user[:5] for user in rows_of(segments.listener_segments(spark, source))], run_duckdb(source, HABITS)[1]
     )
-    days = rows_of(price_range.price_range_forecast(spark, source))
+    days = rows_of(price_range.price_range_forecast(spark, source, cutoff=MID_JANUARY))
     assert_same_rows([day[:4] for day in days if isfinite(day[4]) and day[4] >= 0], run_duckdb(source, RANGES)[1])

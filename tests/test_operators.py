@@ -26,7 +26,7 @@ from starloom.operators.sketches import sketch_per_key
 from starloom.operators.slicing import MAX_CUTS, find_cuts
 from starloom.operators.timeline import Timeline, with_trailing
 from starloom.operators.word_lists import match_terms
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, count_written_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -207,13 +207,7 @@ def test_connected_components_follow_long_chains(session, random):
     assert_same_rows(rows_of(roots), expected)
 
 
-@pytest.mark.parametrize("small_group", [1, 5, 12, 100])
-def test_most_similar_is_exact_wherever_groups_count_as_large(spark, random, small_group):
-    items = [f"item {number}" for number in range(70)]
-    sizes = [70, 66, 40, 14, 13, *random.choices(range(1, 9), k=25)]
-    memberships = [
-        (item, group) for group, size in enumerate(sizes) for item in random.sample(items[: max(size, 35)], size)
-    ]
+def _three_most_similar(memberships):
     sets = defaultdict(set)
     for item, group in memberships:
         sets[item].add(group)
@@ -221,13 +215,31 @@ def test_most_similar_is_exact_wherever_groups_count_as_large(spark, random, sma
     for a, b in permutations(sets, 2):
         if (shared := len(sets[a] & sets[b])) >= 2:
             ranked[a].append((-shared / len(sets[a] | sets[b]), b, shared))
-    expected = [
+    return [
         (a, rank, b, shared, -score)
         for a, others in ranked.items()
         for rank, (score, b, shared) in enumerate(sorted(others)[:3], start=1)
     ]
+
+
+@pytest.mark.parametrize(("small_group", "bitmap_groups"), [(1, 1024), (5, 2), (12, 1024), (100, 1024)])
+def test_most_similar_is_exact_wherever_groups_count_as_large(spark, random, monkeypatch, small_group, bitmap_groups):
+    monkeypatch.setattr("starloom.operators.overlap.MAX_BITMAP_GROUPS", bitmap_groups)
+    items = [f"item {number}" for number in range(70)]
+    sizes = [70, 66, 40, 14, 13, *random.choices(range(1, 9), k=25)]
+    memberships = [
+        (item, group) for group, size in enumerate(sizes) for item in random.sample(items[: max(size, 35)], size)
+    ]
     found = most_similar(literal_frame(spark, memberships * 2, "item string, group int"), 3, small_group)
-    assert_same_rows(rows_of(found), expected)
+    assert_same_rows(rows_of(found), _three_most_similar(memberships))
+
+
+def test_many_different_large_groups_store_no_table_of_all_pairs(spark, random, monkeypatch):
+    memberships = [(f"item {item}", group) for item in range(400) for group in range(70) if random.random() < 0.5]
+    written = count_written_rows(monkeypatch)
+    found = most_similar(literal_frame(spark, memberships, "item string, group int"), 3)
+    assert_same_rows(rows_of(found), _three_most_similar(memberships))
+    assert max(written) <= len(memberships)
 
 
 def _edit_distance(a: str, b: str) -> int:

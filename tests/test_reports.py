@@ -79,13 +79,13 @@ def test_heavy_songs_stand_out_of_more_songs_than_the_sketch_holds(spark, source
         approx_heavy_songs(spark, source, min_share=1e-9)
 
 
-def test_volume_quantiles_are_close_in_rank(spark, any_source):
+def _assert_close_in_rank(spark, source):
     _, exact = run_duckdb(
-        any_source,
+        source,
         """SELECT currency_name, list(volume ORDER BY volume) FROM price_bars
         WHERE isfinite(volume) AND volume >= 0 GROUP BY 1 ORDER BY 1""",
     )
-    estimated = rows_of(approx_volume_quantiles(spark, any_source))
+    estimated = rows_of(approx_volume_quantiles(spark, source))
     for (pair, count, *estimates), (name, volumes) in zip(estimated, exact, strict=True):
         assert (pair, count) == (name, len(volumes))
         slack = 0.002 * count + 1
@@ -95,6 +95,16 @@ def test_volume_quantiles_are_close_in_rank(spark, any_source):
             assert first - slack <= quantile * count <= last + slack
 
 
+def test_volume_quantiles_are_close_in_rank(spark, any_source):
+    _assert_close_in_rank(spark, any_source)
+
+
+def test_volume_quantiles_stay_close_in_a_pair_far_larger_than_the_sketch(spark, source):
+    bars = spark.range(600_000).selectExpr("'btcusd' AS currency_name", "exp(randn(1) * 3) AS volume")
+    bars.write.parquet(f"{source}/price_bars.parquet")
+    _assert_close_in_rank(spark, source)
+
+
 def test_the_cap_and_run_day_are_parameters(spark, source):
     deliver(
         source, TWEET_HITS, [hit(n, str(n), created_at=at(minutes)) for n, minutes in enumerate([0, 719, 719, 720])]

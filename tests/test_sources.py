@@ -22,7 +22,7 @@ from starloom.sources.crypto import BAR_VALUES, PRICE_BARS, PRICE_CSV_LINES
 from starloom.sources.json_fields import Field, count_keys, with_json_paths
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
 from tests.rows import as_json, deliver, land, play, song
-from tests.support import assert_matches_sql, plan_of, rows_of, sql_of
+from tests.support import assert_matches_sql, plan_of, ready_to_run, rows_of, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def both_forms(spark, data_dir, tmp_path_factory):
 )
 def test_job_on_raw_files(spark, both_forms, name):
     raw, tables = both_forms
-    assert_matches_sql(JOBS[name](spark, raw), tables, sql_of(JOBS[name]))
+    assert_matches_sql(ready_to_run(name)(spark, raw), tables, sql_of(JOBS[name]))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, source):
@@ -95,7 +95,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, source):
     assert rows_of(LOG_JSON_LINES.read(session, source)) == expected
 
 
-@pytest.mark.parametrize("max_named_files", [0, 100], ids=["joined", "named"])
+@pytest.mark.parametrize("max_named_files", [1, 100], ids=["file by file", "at once"])
 def test_compaction_adds_each_raw_file_once(spark, source, target, monkeypatch, max_named_files):
     monkeypatch.setattr("starloom.sources.feed.MAX_NAMED_FILES", max_named_files)
     land(source, "song_data/A/A/A/a.json", json.dumps(song("A")))
@@ -154,6 +154,13 @@ def test_whole_numbers_are_exact_to_64_bits(spark, source):
     ]
 
 
+def test_numbers_with_exponents_are_judged_by_their_own_digits(spark, source):
+    numbers = ["9007199254740993e0", "0.7E+1", "1e-400", "7.0000000000000000001e0", "7." + "0" * 45 + "1", "07e0"]
+    land(source, "log_data/a.json", *(f'{{"song": "a\\": 1e5,", "status": 2, "sessionId": {n} }}' for n in numbers))
+    staged = rows_of(stage_log_json(spark, source), "line_no", "session_id", "song")
+    assert staged == [(1, 2**53 + 1, 'a": 1e5,'), (2, 7, 'a": 1e5,')]
+
+
 def test_a_repeated_key_is_discovered_once(spark):
     lines = literal_frame(spark, [('{"a": 1, "a": 2, "b": {"c": 1, "c": 2}, "t": "true"}',)], "line string")
     assert rows_of(count_keys(lines, "line")) == [("a", "number", 1), ("b", "object", 1), ("t", "string", 1)]
@@ -173,6 +180,24 @@ def test_price_csv_is_staged_by_position(spark, source):
     ]
 
 
+def test_price_csv_keeps_odd_pair_names_and_takes_either_line_end(spark, source):
+    land(source, "a.csv", "a,b,c,d,e,f,g", ',1,,,,,"two\nlines"', ',2,,,,,""', ",3,,,,, spaced ")
+    land(source, "b.csv", "a,b,c,d,e,f,g\r", ",4,,,,,windows\r", "")
+    staged = rows_of(stage_price_csv(spark, source), "price_open", "currency_name")
+    assert staged == [(1.0, "two\nlines"), (2.0, ""), (3.0, " spaced "), (4.0, "windows")]
+
+
+def test_a_later_price_file_corrects_an_earlier_one_in_any_batch(spark, source, target):
+    def bar_line(close):
+        return f"2018-11-05 12:00:00,1,{close},9,1,1,btcusd"
+
+    for name, closes in (("btcusd.csv", [4, 5]), ("btcusd.v2.csv", [9]), ("btcusd.v1.csv", [6, 7, 8])):
+        land(source, f"price_history/{name}", "a,b,c,d,e,f,g", *map(bar_line, closes))
+        candles = JOBS["stream_price_candles"](spark, source, target)
+    assert rows_of(candles, "price_close") == rows_of(JOBS["price_daily_candles"](spark, source), "price_close")
+    assert rows_of(candles, "price_close") == [(9.0,)]
+
+
 def test_prepared_prices_are_a_source_for_the_mart(spark, source, target):
     land(source, "crypto_data/btcusd.v2.csv", "Unnamed: 0,time,open,close,high,low,volume", "0,60000,1,2,3,0.5,7")
     land(source, "crypto_data/ethusd.csv", "time,open,close,high,low,volume", "halted")

@@ -8,12 +8,13 @@ import pytest
 
 from starloom.operators.checks import Check, QualityError
 from starloom.plans.quality.declared import dq_null_gate
-from starloom.plans.star import backfill, dimensions, lake, model, scheduled, upsert, warehouse
+from starloom.plans.star import backfill, backlog, dimensions, lake, model, reconcile, scheduled, upsert, warehouse
+from starloom.plans.star.duckdb_sql import LOG_FILE_ACCOUNTS
 from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
 from starloom.storage.ledger import Ledger
 from starloom.storage.tables import Warehouse
 from tests.rows import NOON, as_json, at, deliver, land, play, song
-from tests.support import assert_matches_sql, fail_once, plan_of, rows_of, sql_of
+from tests.support import assert_matches_sql, count_written_rows, fail_once, plan_of, rows_of, sql_of
 
 
 @pytest.fixture
@@ -43,8 +44,8 @@ def test_keyed_star_tables(spark, music, target):
 
 
 def test_a_song_is_looked_up_by_as_much_as_is_known(spark, music, target):
-    assert upsert.song_id_lookup(spark, music, target, "Harbour").count() == 3
-    stored_only = upsert.song_id_lookup(spark, None, target, "Harbour", "Quartet", 218.9)
+    assert upsert.song_id_lookup(spark, music, target, title="Harbour").count() == 3
+    stored_only = upsert.song_id_lookup(spark, None, target, title="Harbour", artist="Quartet", length=218.9)
     assert rows_of(stored_only) == [("S2", "A1", "Quartet", 218.9)]
 
 
@@ -207,3 +208,64 @@ def test_colocated_tables_join_without_a_shuffle(as_if_large, music):
     plan = plan_of(dimensions.songs_artists_colocated(as_if_large, music))
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+
+
+def test_one_hour_of_a_raw_log_writes_only_that_hour(spark, source, target, monkeypatch):
+    land(source, "song_data/A/A/A/a.json", json.dumps(song("A")))
+    land(source, "log_data/a.json", *(as_json(play(minute, minute)) for minute in range(5000)))
+    backfill.star_hourly_backfill(spark, source, target, NOON, NOON, repeat_latest=False)
+    stored, written = set(Path(target, "songplays").rglob("*.parquet")), count_written_rows(monkeypatch)
+    report = backfill.star_hourly_backfill(spark, source, target, at(60), at(60), repeat_latest=False)
+    assert rows_of(report, "fact_rows") == [(60,), (60,)]
+    assert max(written) == 60
+    assert stored < set(Path(target, "songplays").rglob("*.parquet"))
+
+
+def test_a_scheduled_run_into_a_target_must_be_named(spark, music, target):
+    with pytest.raises(ValueError, match="run_time"):
+        scheduled.star_gated_load(spark, music, target)
+
+
+def test_a_restart_skips_the_portions_that_were_committed(spark, music, target, monkeypatch):
+    deliver(music, LISTEN_LOG, [play(1, 5, file="2018/12/a"), play(1, 6, file="2019/01/a")])
+    upsert.UpsertStar(spark, target).load_catalog(music)
+    monkeypatch.setattr("starloom.sources.feed.MAX_NAMED_FILES", 2)
+    fail_once(monkeypatch, Ledger, "commit", lambda _, load_no: load_no == 3)
+    with pytest.raises(InterruptedError):
+        upsert.star_upsert_load(spark, music, target)
+    upsert.star_upsert_load(spark, music, target)
+    loads = upsert.UpsertStar(spark, target).ledger.read_numbered(upsert.SONGPLAYS).groupBy("load_no").count()
+    assert rows_of(loads) == [(2, 3), (4, 1)]
+
+
+def test_a_stopped_backlog_accounts_for_every_line_once(spark, odd_source, target, monkeypatch):
+    fail_once(monkeypatch, Ledger, "commit", lambda _, load_no: load_no == 3)
+    with pytest.raises(InterruptedError):
+        backlog.raw_backlog_load(spark, odd_source, target)
+    accounts = backlog.raw_backlog_load(spark, odd_source, target)
+    assert_matches_sql(accounts.drop("commit_no"), odd_source, LOG_FILE_ACCOUNTS)
+    commits = [commit_no for _, commit_no in rows_of(accounts, "source_file", "commit_no")]
+    assert commits == sorted(commits) and len(set(commits)) == 2
+    star = upsert.UpsertStar(spark, target)
+    stored = (star.read(upsert.SONGPLAYS).count(), star.read(backlog.REJECTED_LINES).count())
+    assert rows_of(accounts.selectExpr("sum(loaded)", "sum(malformed + unusable)")) == [stored]
+
+
+def test_a_repair_fills_in_missing_songs_once_and_changes_nothing_else(spark, music, target, monkeypatch):
+    before = rows_of(upsert.star_upsert_load(spark, music, target).drop("song_id", "artist_id"))
+    deliver(music, SONG_CATALOG, [song("E", song_id="S9", title="Unlisted"), song("F", song_id="S0")])
+    fail_once(monkeypatch, Ledger, "commit", lambda _, load_no: load_no == 4)
+    with pytest.raises(InterruptedError):
+        upsert.songplays_repair(spark, music, target)
+    for _ in range(2):
+        traced = upsert.songplays_repair(spark, music, target)
+        assert rows_of(traced, "line_no", "song_id", "matched_by") == [(1, "S1", "load"), (2, "S9", "repair")]
+    assert rows_of(upsert.UpsertStar(spark, target).read(upsert.SONGPLAYS).drop("song_id", "artist_id")) == before
+
+
+def test_stored_facts_are_reconciled_as_they_lie(spark, music, target):
+    folders = {"warehouse": f"{target}/warehouse", "lake": f"{target}/lake"}
+    reconcile.warehouse_lake_reconcile(spark, music, **folders)
+    differences = reconcile.warehouse_lake_reconcile(spark, target=target, **folders)
+    assert rows_of(differences, "song_id", "warehouse_rows", "lake_rows", "difference") == [("S3", 0, 1, "only_lake")]
+    assert rows_of(Warehouse(spark, target).read(reconcile.REPORT)) == [(2, 3)]

@@ -13,11 +13,12 @@ from starloom.frames import literal_frame
 from starloom.steps import together
 from starloom.storage import files
 from starloom.storage.catalog import Catalog
+from starloom.storage.keyed import KeyedTable
 from starloom.storage.ledger import Ledger
-from starloom.storage.merging import HashedTable, MergeTable
-from starloom.storage.scratch import materialize, scratch_folder, short_lived_scratch
+from starloom.storage.merging import MergeTable
+from starloom.storage.scratch import materialize, release, scratch_folder, short_lived_scratch
 from starloom.storage.tables import CSV, JSON, PARQUET, QUOTED_CSV, Table, Warehouse
-from tests.support import assert_same_rows, fail_once, rows_of
+from tests.support import assert_same_rows, count_written_rows, fail_once, rows_of
 
 NUMBERS = Table("numbers", "id bigint")
 TOTALS = Table("totals", "key int, total bigint, part int", ("part",))
@@ -104,15 +105,60 @@ def test_rows_lost_in_the_middle_of_a_swap_come_back_from_the_journal(spark, war
 
 
 def test_a_hashed_table_keeps_its_buckets_on_a_cluster_of_another_size(spark, warehouse):
-    HashedTable(warehouse, NUMBERS, ("id",)).merge(spark.range(100), lambda rows: rows.distinct())
+    KeyedTable(warehouse, NUMBERS, ("id",), lambda rows: rows.distinct()).merge(spark.range(100))
     resized = spark.newSession()
     resized.conf.set(settings.BUCKETS, "3")
-    reopened = HashedTable(Warehouse(resized, warehouse.root), NUMBERS, ("id",))
-    reopened.merge(resized.range(50, 150), lambda rows: rows.distinct())
+    reopened = KeyedTable(Warehouse(resized, warehouse.root), NUMBERS, ("id",), lambda rows: rows.distinct())
+    reopened.merge(resized.range(50, 150))
     assert reopened.read().count() == 150
     assert [rows_of(reopened.lookup(key)) for key in (7, 149, 150)] == [[(7,)], [(149,)], []]
 
 
+def keyed_totals(warehouse):
+    totals = Table("keyed", "id bigint, total bigint", sort_by=("id",))
+    return KeyedTable(warehouse, totals, ("id",), lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+
+
+def ones(spark, start, end):
+    return spark.range(start, end).withColumn("total", F.lit(1))
+
+
+def test_a_small_upsert_leaves_the_stored_files_untouched(spark, target, monkeypatch):
+    table = keyed_totals(Warehouse(spark, target))
+    table.merge(ones(spark, 0, 50_000))
+    stored, written = set(Path(target).rglob("*.parquet")), count_written_rows(monkeypatch)
+    table.merge(ones(spark, 49_990, 50_020))
+    assert max(written) == 30
+    assert set(Path(target, "keyed").rglob("*.parquet")) == stored
+    assert tuple(table.read().agg(F.count("*"), F.sum("total")).first()) == (50_020, 50_030)
+    assert [rows_of(table.lookup(key), "total") for key in (7, 49_995, 50_010)] == [[(1,)], [(2,)], [(1,)]]
+
+
+def test_buckets_grow_with_the_rows(as_if_large, target):
+    table = keyed_totals(Warehouse(as_if_large, target))
+    for rows, buckets in ((100, 4), (1000, 16)):
+        table.merge(ones(as_if_large, 0, rows))
+        assert len(list(Path(target, "keyed").glob("bucket=*"))) == buckets
+    assert rows_of(table.lookup(99)) == [(99, 2)]
+    table.overwrite(ones(as_if_large, 5, 6))
+    assert rows_of(table.read()) == rows_of(table.lookup(5)) == [(5, 1)]
+
+
+@pytest.mark.parametrize("stop_at", ["batch-1.done", "2_3_4_1.done", "batch-3.ready", "batch-3.done"])
+def test_deltas_count_once_wherever_their_folding_stopped(spark, warehouse, monkeypatch, stop_at):
+    monkeypatch.setattr("starloom.storage.keyed.MAX_DELTAS", 1)
+    failures = fail_once(monkeypatch, files.Markers, "mark", lambda _, *marker: ".".join(marker) == stop_at)
+    table = keyed_totals(warehouse)
+    for batch_id, rows in enumerate([100, 3, 3, 3]):
+        try:
+            table.merge(ones(spark, 0, rows), batch_id)
+        except InterruptedError:
+            assert table.read().agg(F.max("total")).first()[0] in (batch_id, batch_id + 1)
+        table.merge(ones(spark, 0, rows), batch_id)
+    assert failures
+    assert rows_of(table.read()) == [(key, 4 if key < 3 else 1) for key in range(100)]
+
+
 def test_the_ledger_shows_committed_loads_only(spark, warehouse):
     ledger = Ledger(warehouse)
     ledger.commit(ledger.write({NUMBERS: spark.range(0, 1)}))
@@ -151,6 +197,14 @@ def test_short_lived_scratch_tables_end_with_their_block_and_no_others_do(spark)
     assert lasting.count() == 3
 
 
+def test_only_scratch_tables_can_be_released(spark, warehouse):
+    scratch = materialize(spark.range(3))
+    release(scratch)
+    assert not any(files.exists(spark, name) for name in scratch.inputFiles())
+    with pytest.raises(KeyError):
+        release(warehouse.refresh(NUMBERS, spark.range(3)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
