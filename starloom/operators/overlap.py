@@ -131,7 +131,7 @@ class _Bitmaps:
         probes = seekers.where("probes > 0").withColumn("bit", F.expr("explode(slice(bits, 1, probes))")).drop("bits")
         return (
             salted_join(probes, partners, ["bit"], lane_rows=_ROWS_PER_LANE)
-            .where(f"bit = CASE {first_common} END")
+            .where(f"id <> other_id AND bit = CASE {first_common} END")
             .withColumn("shared", F.expr(self.overlap).cast("bigint"))
             .where(F.col("shared") >= MIN_SHARED)
             .withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
