@@ -62,8 +62,14 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
 
 def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in ascending order: the place of one example of each, and each value's number."""
-    order = np.argsort(values)
-    is_new = changes(values[order])
+    place_bits = len(values).bit_length()
+    if len(values) and values.min() >= 0 and int(values.max()).bit_length() + place_bits < 64:
+        # Small values leave room for their places, so that one plain sort gives the order too.
+        ordered = np.sort(values.astype(np.int64) << place_bits | np.arange(len(values)))
+        order, is_new = ordered & (1 << place_bits) - 1, changes(ordered >> place_bits)
+    else:
+        order = np.argsort(values)
+        is_new = changes(values[order])
     numbers = np.empty(len(values), np.int32)
     numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return order[is_new], numbers

@@ -158,39 +158,50 @@ def _number_tokens(group: int, block: Gathered, numbers: Gathered) -> Iterator[p
     yield keep("tokens", group, *tokens)
 
 
-def _distinct_ngrams(tokens: _Tokens, order: int, shards: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """A block's distinct n-grams as columns of codes, their ascending shards, and which of them each token ends."""
-    place = ranges(0, tokens.lengths)
-    columns = [np.where(place >= back, np.roll(tokens.codes, back), 0) for back in reversed(range(order))]
-    hashes = hash_columns(*(tokens.word_ids[codes] for codes in columns))
-    examples, ngram_of = number_distinct(hashes)
-    before = columns[-2][examples]
-    first_lanes = hash_range(mix(tokens.word_ids), shards)
-    shard = (first_lanes[before] + hashes[examples].astype(np.uint32) % tokens.lanes[before]) % shards
-    by_shard = stable_order(shard)
-    rank = np.empty(len(shard), np.int32)
-    rank[by_shard] = np.arange(len(shard))
-    examples = examples[by_shard]
-    return [codes[examples] for codes in columns], shard[by_shard], rank[ngram_of]
+def _block_ngrams(tokens: _Tokens, order: int, shards: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """A block's n-grams as columns of codes, their ascending shards, and which of them each token ends.
+
+    Those after a word that is split over shards are listed once per block, so that no frequent n-gram crowds a shard.
+    """
+    columns = [np.roll(tokens.codes, 1), tokens.codes]
+    while len(columns) < order:
+        columns.insert(0, np.roll(columns[0], 1) * (columns[0] > 0))
+    shard = hash_range(mix(tokens.word_ids), shards)[columns[-2]]
+    split = np.flatnonzero((tokens.lanes > 1)[columns[-2]])
+    hashes = hash_columns(*(tokens.word_ids[codes[split]] for codes in columns))
+    examples, number = number_distinct(hashes)
+    listed = split[examples]
+    lanes = (shard[listed] + hashes[examples].astype(np.uint32) % tokens.lanes[columns[-2][listed]]) % shards
+    shard[split] = shards
+    shard[listed] = lanes
+
+    by_shard = stable_order(shard)[: len(shard) - len(split) + len(listed)]
+    ngram_of = np.empty(len(shard), np.int32)
+    ngram_of[by_shard] = np.arange(len(by_shard), dtype=np.int32)
+    ngram_of[split] = ngram_of[listed][number]
+    return [codes[by_shard] for codes in columns], shard[by_shard], ngram_of
 
 
 def _deal_ngrams(order: int, shards: int, origin: int, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     tokens = _Tokens(*arrays)
-    columns, shard, ngram_of = _distinct_ngrams(tokens, order, shards)
+    columns, shard, ngram_of = _block_ngrams(tokens, order, shards)
     counts = _narrow(np.bincount(ngram_of[np.repeat(~tokens.held_out, tokens.lengths)], minlength=len(shard)))
-    is_split = tokens.lanes[columns[-2]] > 1
-    yield deal("ngrams", origin, shard, counts, is_split, *(tokens.word_ids[codes] for codes in columns))
+    is_split = (tokens.lanes > 1).take(columns[-2])
+    yield deal("ngrams", origin, shard, counts, is_split, *map(tokens.word_ids.take, columns))
 
 
 def _open_shard(
     model: PitmanYor, vocabulary: int, ngrams: Gathered, tables: Gathered | None, remote: Gathered | None
-) -> Franchise:
+) -> tuple[Franchise, np.ndarray]:
+    """A shard's restaurants as the last exchange left them, and the order in which it deals its shared keys."""
     counts, is_split, *words = ngrams.arrays
     franchise = Franchise(words, counts, is_split, model.discounts, model.strength, vocabulary)
+    by_key = stable_order(franchise.shared_keys >> 33)
     if tables:
-        place = number_distinct(franchise.shared_counts()[0])[1]
-        franchise.resume(tables.arrays, *(values[place] for values in remote.arrays))
-    return franchise
+        elsewhere = np.empty((2, len(by_key)))
+        elsewhere[:, by_key] = remote.arrays
+        franchise.resume(tables.arrays, *elsewhere)
+    return franchise, by_key
 
 
 def _sweep_shard(
@@ -203,15 +214,14 @@ def _sweep_shard(
     tables: Gathered | None = None,
     remote: Gathered | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    franchise = _open_shard(model, vocabulary, ngrams, tables, remote)
+    franchise, by_key = _open_shard(model, vocabulary, ngrams, tables, remote)
     random = np.random.default_rng([model.seed, exchange, shard])
     for _ in range(model.sweeps):
         franchise.sweep(random)
     yield keep("tables", shard, *(_narrow(np.ceil(level.tables)) for level in franchise.levels))
-    keys, *counts = franchise.shared_counts()
-    by_key = np.argsort(keys)
-    counts = (values[by_key].astype(np.float32) for values in counts)
-    yield deal("shared", shard, hash_range(keys[by_key], shards), keys[by_key], *counts)
+    keys, known = franchise.shared_keys[by_key], np.array(franchise.shared_counts())[:, by_key]
+    own = np.maximum(known - remote.arrays, 0) if remote else known
+    yield deal("shared", shard, hash_range(keys >> 33 << 33, shards), keys, *own.astype(np.float32))
 
 
 def _sum_of_others(group: int, shared: Gathered) -> Iterator[pa.RecordBatch]:
@@ -223,7 +233,7 @@ def _sum_of_others(group: int, shared: Gathered) -> Iterator[pa.RecordBatch]:
 def _predict_in_shard(
     model: PitmanYor, vocabulary: int, shard: int, ngrams: Gathered, tables: Gathered, remote: Gathered
 ) -> Iterator[pa.RecordBatch]:
-    franchise = _open_shard(model, vocabulary, ngrams, tables, remote)
+    franchise, _ = _open_shard(model, vocabulary, ngrams, tables, remote)
     random = np.random.default_rng([model.seed, model.exchanges, shard])
     total = 0.0
     for _ in range(model.samples):
@@ -236,7 +246,7 @@ def _add_up_scores(
     order: int, shards: int, smoothed_total: int, _: int, tokens: Gathered, probabilities: Gathered
 ) -> Iterator[pa.RecordBatch]:
     block = _Tokens(*tokens.arrays)
-    ngram_of = _distinct_ngrams(block, order, shards)[2]
+    ngram_of = _block_ngrams(block, order, shards)[2]
     per_token = {
         "n_known": (block.train_counts > 0).astype(np.int64)[block.codes],
         "base_score": np.log10((block.train_counts + 1.0) / smoothed_total)[block.codes],

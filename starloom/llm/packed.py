@@ -43,7 +43,7 @@ def pack(*arrays: np.ndarray, compressor: zstandard.ZstdCompressor | None = None
     parts = [bytes([len(arrays)]), header.tobytes()]
     for values in arrays:
         for plane in np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
@@ -55,7 +55,7 @@ def unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor | None = None
     for name, length in header.tolist():
         kind = np.dtype(name.decode())
         planes = np.frombuffer(data, np.uint8, length * kind.itemsize, offset).reshape(kind.itemsize, length)
-        arrays.append(planes.T.copy().reshape(-1).view(kind))
+        arrays.append(np.stack(planes, axis=1).reshape(-1).view(kind))
         offset += planes.size
     return arrays
 

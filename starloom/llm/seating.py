@@ -6,11 +6,13 @@ is one word shorter. Predictions need only the number of tables of each dish, so
 parent's probabilities and one Gamma variable per restaurant, dishes are independent and are all reseated at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.arrays import hash_columns, number_distinct
+from starloom.llm.arrays import changes, hash_columns, number_distinct
 
 # Up to so many customers, a dish's tables are drawn from their exact distribution.
 _EXACT_CUSTOMERS = 256
@@ -31,91 +33,133 @@ class TableSampler:
             logs[1 : seated + 1, seated + 1] = np.logaddexp(logs[:seated, seated], joining)
         self.log_stirling = logs
 
-    def draw(self, customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The number of tables of each dish."""
+    def draw(self, customers: np.ndarray, weight: np.ndarray | float, random: np.random.Generator) -> np.ndarray:
+        """The number of tables of each dish. With one weight for all, equally popular dishes share the work."""
         tables = np.minimum(customers, 1)
         # Tables beyond the first fall off like a Poisson count of mean ``weight / discount``.
-        plausible = np.where(customers > _EXACT_CUSTOMERS, 0, np.minimum(customers, 12 + 2 * weight / self.discount))
-        for most in 2 ** np.arange(1, _EXACT_CUSTOMERS.bit_length()):
-            dishes = np.flatnonzero((plausible > most // 2) & (plausible <= most))
-            logs = self.log_stirling[1 : most + 1].take(customers[dishes], axis=1)
-            logs += np.arange(most)[:, None] * np.log(weight[dishes])
+        plausible = np.minimum(customers, 12 + 2 * weight / self.discount)
+        is_many = customers > _EXACT_CUSTOMERS
+        left, most = np.flatnonzero((plausible > 1) & ~is_many), 2
+        while len(left):
+            fits = plausible[left] <= most
+            dishes, left = left[fits], left[~fits]
+            cases, weights, case = _distinct_cases(customers, weight, dishes)
+            logs = self.log_stirling[1 : most + 1].take(cases, axis=1) + np.arange(most)[:, None] * np.log(weights)
             running = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
-            tables[dishes] = 1 + (running < running[-1] * random.random(len(dishes))).sum(axis=0)
-        dishes = np.flatnonzero(customers > _EXACT_CUSTOMERS)
-        tables[dishes] = self._draw_for_many(customers[dishes], weight[dishes], random)
+            drawn = running[-1][case] * random.random(len(dishes))
+            tables[dishes] = 1 + sum(up_to[case] < drawn for up_to in running[:-1])
+            most *= 2
+        dishes = np.flatnonzero(is_many)
+        cases, weights, case = _distinct_cases(customers, weight, dishes)
+        tables[dishes] = 1 + random.binomial(customers[dishes] - 1, self._opening_rate(cases, weights)[case])
         return tables
 
-    def _draw_for_many(self, customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """A binomial draw around the mean at the saddle point ``z`` of the Stirling numbers' generating function.
+    def _opening_rate(self, customers: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
+        """A popular dish's tables per customer, at the saddle point of the Stirling numbers' generating function.
 
-        Newton's method solves ``customers = weight * z * (1 - z) ** (discount - 1)`` for the logit of ``z``.
+        Newton's method solves ``customers = weight * z * (1 - z) ** (discount - 1)`` for the logit of that point.
         """
         logit = target = np.log(customers / weight)
         for _ in range(5):
             log_rest = -np.logaddexp(0, logit)
             logit = logit - (logit + self.discount * log_rest - target) / (1 + self.discount * np.expm1(log_rest))
         mean = -weight / self.discount * np.expm1(-self.discount * np.logaddexp(0, logit))
-        return 1 + random.binomial(customers - 1, np.minimum(mean / customers, 1))
+        return np.minimum(mean / customers, 1)
+
+
+def _distinct_cases(customers: np.ndarray, weight: np.ndarray | float, dishes: np.ndarray) -> tuple:
+    """The customers and weights for which some dishes need a distribution, and which of those each dish needs."""
+    if np.ndim(weight):
+        return customers[dishes], weight[dishes], slice(None)
+    examples, case = number_distinct(customers[dishes])
+    return customers[dishes[examples]], weight, case
+
+
+class _Menu(NamedTuple):
+    """The dishes of one context length in the order of their ``restaurant``, each with one n-gram that orders it."""
+
+    example: np.ndarray
+    restaurant: np.ndarray
+    parent: np.ndarray
+
+
+def _menus(ngrams: Sequence[np.ndarray]) -> Iterator[tuple[_Menu, np.ndarray]]:
+    """The menu of each context length from 0 up, with the dish that each n-gram orders there."""
+    example, word = number_distinct(ngrams[-1])
+    dish, restaurant, words = word, np.zeros(len(word), np.int32), np.int64(len(example))
+    yield _Menu(example, restaurant[example], restaurant[example]), dish
+    for earlier in reversed(ngrams[:-1]):
+        restaurant = number_distinct(restaurant * (np.int64(earlier.max()) + 1) + earlier.astype(np.int64))[1]
+        shorter, (example, dish) = dish, number_distinct(restaurant * words + word)
+        yield _Menu(example, restaurant[example], shorter[example]), dish
 
 
 class Level:
     """A shard's restaurants with contexts of one length, and their dishes.
 
     A restaurant or dish is *shared* if other shards seat customers there too. What they hold is known from the last
-    exchange, as ``remote`` counts. A shard owns the part of a shared dish's tables that its customers make up.
+    exchange, and a shard owns the part of a shared dish's tables that its customers make up. A dish is *free* if it is
+    shared or can have several customers. All others have just one seating, so only the free ones are ever visited.
     """
 
-    def __init__(
-        self, ngrams: Sequence[np.ndarray], counts: np.ndarray, is_split: np.ndarray, discount: float, strength: float
-    ):
-        self.discount, self.strength, self.sampler = discount, strength, TableSampler(discount)
-        length = np.full(len(counts), len(ngrams))
-        contexts = hash_columns(length, *ngrams[:-1])
-        keys = hash_columns(contexts, ngrams[-1])
-        self.examples, self.dish_of = number_distinct(keys)
-        contexts, is_split = contexts[self.examples], is_split[self.examples] | (len(ngrams) == 1)
-        first_dishes, self.restaurant = number_distinct(contexts)
-        self.counts = np.bincount(self.dish_of, counts)
-
-        self.shared_dishes, self.shared_restaurants = np.flatnonzero(is_split), np.flatnonzero(is_split[first_dishes])
-        self.dish_keys = keys[self.examples[self.shared_dishes]]
-        self.restaurant_keys = contexts[first_dishes[self.shared_restaurants]]
-        self.remote = np.zeros(len(self.counts))
-        self.remote_customers, self.remote_tables = np.zeros((2, len(first_dishes)))
-
-        self.own_customers = self.counts
-        self.tables = np.minimum(self.counts, 1)
-        self.own_tables = self.tables.copy()
-
-    def in_restaurant(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value of the dishes for each restaurant."""
-        return np.bincount(self.restaurant, values)
-
-    def seat(self, dishes: np.ndarray, tables: np.ndarray) -> None:
-        """Set the number of tables of some dishes, as far as their customers allow."""
-        own = self.own_customers[dishes]
-        customers = own + self.remote[dishes]
-        self.tables[dishes] = tables = np.minimum(np.maximum(tables, 1), customers)
-        self.own_tables[dishes] = tables * own / np.maximum(customers, 1e-12)
-
-    def reseat(self, dishes: np.ndarray, from_parent: np.ndarray, random: np.random.Generator) -> None:
-        """Draw the tables of some dishes anew, given their probabilities in the parent restaurant."""
-        restaurant = self.restaurant[dishes]
-        is_used = np.zeros(len(self.remote_tables), bool)
-        is_used[restaurant] = True
-        openness = self.in_restaurant(self.own_tables) + self.remote_tables + self.strength / self.discount
-        openness[is_used] = self.discount * random.standard_gamma(openness[is_used])
-        customers = np.rint(self.own_customers[dishes] + self.remote[dishes]).astype(np.int64)
-        self.seat(dishes, self.sampler.draw(customers, np.maximum(openness[restaurant] * from_parent, 1e-30), random))
-
-    def predict(self, dishes: np.ndarray | slice, from_parent: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """The probability that the next customer orders each of some dishes, and the weight of evidence for it."""
-        restaurant = self.restaurant[dishes]
-        tables = (self.in_restaurant(self.own_tables) + self.remote_tables)[restaurant]
-        evidence = (self.in_restaurant(self.own_customers) + self.remote_customers)[restaurant] + self.strength
-        seated = self.own_customers[dishes] + self.remote[dishes] - self.discount * self.tables[dishes]
-        return (seated + (self.strength + self.discount * tables) * from_parent) / evidence, evidence
+    def __init__(self, menu: _Menu, counts: np.ndarray, is_shared: np.ndarray, discount: float, strength: float):
+        self.menu, self.discount, self.strength, self.sampler = menu, discount, strength, TableSampler(discount)
+        is_free = (counts > 1) | is_shared
+        self.free, self.place_among_free = np.flatnonzero(is_free), np.cumsum(is_free, dtype=np.int32) - 1
+        self.shared = np.flatnonzero(is_shared[self.free])
+        self.fixed = np.where(is_free, 0, counts)
+        # Per restaurant, the customers and tables of its fixed dishes and of other shards.
+        self.other_customers = np.bincount(menu.restaurant, self.fixed)
+        self.other_tables = self.other_customers.copy()
+        opens = changes(menu.restaurant[self.free])
+        self.visited, self.restaurant = menu.restaurant[self.free[opens]], np.cumsum(opens) - 1
+
+        self.own_customers, self.remote = counts[self.free], np.zeros(len(self.free))
+        self.tables = self.own_tables = np.minimum(self.own_customers, 1)
+
+    def seat(self, tables: np.ndarray) -> None:
+        """Set the number of tables of the free dishes, as far as their customers allow."""
+        customers = self.own_customers + self.remote
+        self.tables = np.minimum(np.maximum(tables, 1), customers)
+        self.own_tables = self.tables * self.own_customers / np.maximum(customers, 1e-12)
+
+    def reseat(self, from_parent: np.ndarray | float, random: np.random.Generator) -> None:
+        """Draw the tables of the free dishes anew, given their probabilities in the parent restaurant."""
+        openness = self.discount * random.standard_gamma(self._visited_totals()[1] + self.strength / self.discount)
+        weight = (openness[self.restaurant] if np.ndim(from_parent) else openness[0]) * from_parent
+        customers = np.rint(self.own_customers + self.remote).astype(np.int64)
+        self.seat(self.sampler.draw(customers, np.maximum(weight, 1e-30), random))
+
+    def draw_probabilities(
+        self, wanted: np.ndarray, from_parent: np.ndarray | float, random: np.random.Generator
+    ) -> np.ndarray:
+        """Draw the probabilities of some free dishes from their posterior, each dish once however often it is named."""
+        dishes = np.flatnonzero(np.bincount(wanted))
+        customers, tables = (values[self.restaurant[dishes]] for values in self._visited_totals())
+        seated = (self.own_customers + self.remote - self.discount * self.tables)[dishes]
+        from_parent = np.broadcast_to(from_parent, len(self.free))[dishes]
+        evidence = seated + (self.strength + self.discount * tables) * from_parent
+        drawn = np.zeros(len(self.free))
+        drawn[dishes] = random.beta(np.maximum(evidence, 1e-30), np.maximum(customers + self.strength - evidence, 1e-9))
+        return drawn[wanted]
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The customers and tables of every restaurant."""
+        customers, tables = self.other_customers.copy(), self.other_tables.copy()
+        customers[self.visited], tables[self.visited] = self._visited_totals()
+        return customers, tables
+
+    def predict(self, from_parent: np.ndarray | float) -> np.ndarray:
+        """The probability that its restaurant's next customer orders a dish, for all dishes."""
+        (customers, tables), restaurant = self.totals(), self.menu.restaurant
+        seated = self.fixed * (1 - self.discount)
+        seated[self.free] = self.own_customers + self.remote - self.discount * self.tables
+        seated += (self.strength + self.discount * tables)[restaurant] * from_parent
+        return seated / (self.strength + customers)[restaurant]
+
+    def _visited_totals(self) -> tuple[np.ndarray, np.ndarray]:
+        customers = self.other_customers[self.visited] + np.bincount(self.restaurant, self.own_customers)
+        return customers, self.other_tables[self.visited] + np.bincount(self.restaurant, self.own_tables)
 
 
 class Franchise:
@@ -131,68 +175,74 @@ class Franchise:
         vocabulary: int,
     ):
         """``ngrams`` are columns of word ids, the predicted word last. Equal n-grams are never in different shards."""
-        self.uniform, self.levels = 1 / vocabulary, []
-        for discount in reversed(discounts):
-            level = Level(ngrams, counts, is_split, discount, strength)
-            self.levels.insert(0, level)
-            ngrams, counts = [words[level.examples] for words in ngrams[1:]], level.counts
-            is_split = is_split[level.examples]
-        longest = self.levels[-1]
-        longest.shared_dishes, longest.dish_keys = longest.shared_dishes[:0], longest.dish_keys[:0]
+        self.uniform, self.levels, self.shared_restaurants, keys = 1 / vocabulary, [], [], []
+        for depth, (menu, self.dish_of) in enumerate(_menus(ngrams)):
+            in_shared = is_split[menu.example] | (depth == 0)
+            is_shared = in_shared & (depth < len(ngrams) - 1)
+            self.levels.append(Level(menu, np.bincount(self.dish_of, counts), is_shared, discounts[depth], strength))
+            firsts = np.flatnonzero(in_shared & changes(menu.restaurant))
+            self.shared_restaurants.append(menu.restaurant[firsts])
+            words = ngrams[-depth - 1 :]
+            keys += [_keys(depth, words, menu.example[is_shared]), _keys(depth, words[:-1], menu.example[firsts])]
+        self.shared_keys = np.concatenate(keys)
+
+        # For each level but the root: the free parent of each free dish, and what its fixed dishes send to those.
+        self.links = [
+            (
+                parent.place_among_free[level.menu.parent[level.free]],
+                np.bincount(level.menu.parent, level.fixed)[parent.free],
+            )
+            for parent, level in pairwise(self.levels)
+        ]
         for depth in reversed(range(len(self.levels))):
             self._send_up(depth)
 
     def shared_counts(self) -> list[np.ndarray]:
-        """The keys of all shared dishes and restaurants, and this shard's customers and tables in each."""
+        """The customers and the tables that this shard knows of for each of ``shared_keys``, remote ones included."""
         parts = []
-        for level in self.levels:
-            dishes, restaurants = level.shared_dishes, level.shared_restaurants
-            customers, tables = level.in_restaurant(level.own_customers), level.in_restaurant(level.own_tables)
-            parts.append((level.dish_keys, level.own_customers[dishes], np.zeros(len(dishes))))
-            parts.append((level.restaurant_keys, customers[restaurants], tables[restaurants]))
+        for level, restaurants in zip(self.levels, self.shared_restaurants, strict=True):
+            parts.append(((level.own_customers + level.remote)[level.shared], np.zeros(len(level.shared))))
+            parts.append([values[restaurants] for values in level.totals()])
         return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
     def resume(self, tables: Sequence[np.ndarray], remote_customers: np.ndarray, remote_tables: np.ndarray) -> None:
-        """Take up a saved seating, with what all other shards hold for each key of ``shared_counts``."""
+        """Take up a saved seating, with what all other shards hold for each of ``shared_keys``."""
         start = 0
-        for level in self.levels:
-            middle = start + len(level.shared_dishes)
-            end = middle + len(level.shared_restaurants)
-            level.remote[level.shared_dishes] = remote_customers[start:middle]
-            level.remote_customers[level.shared_restaurants] = remote_customers[middle:end]
-            level.remote_tables[level.shared_restaurants] = remote_tables[middle:end]
+        for level, restaurants in zip(self.levels, self.shared_restaurants, strict=True):
+            middle = start + len(level.shared)
+            end = middle + len(restaurants)
+            level.remote[level.shared] = remote_customers[start:middle]
+            level.other_customers[restaurants] += remote_customers[middle:end]
+            level.other_tables[restaurants] += remote_tables[middle:end]
             start = end
-        for depth, level in reversed(list(enumerate(self.levels))):
-            dishes = self._free_dishes(level)
-            level.seat(dishes, tables[depth][dishes])
+        for depth in reversed(range(len(self.levels))):
+            self.levels[depth].seat(tables[depth])
             self._send_up(depth)
 
     def sweep(self, random: np.random.Generator) -> None:
         """Draw the parents' probabilities from the root down, then reseat all dishes from the longest contexts up."""
-        free = [self._free_dishes(level) for level in self.levels]
-        from_parent = [np.full(len(free[0]), self.uniform)]
-        for level, dishes, children in zip(self.levels, free, free[1:], strict=False):
-            mean, evidence = level.predict(dishes, from_parent[-1])
-            mean, drawn = mean.clip(1e-30, 1 - 1e-9), np.zeros(len(level.counts))
-            drawn[dishes] = random.beta(mean * evidence, (1 - mean) * evidence)
-            from_parent.append(drawn[level.dish_of[children]])
-        for depth, level in reversed(list(enumerate(self.levels))):
-            level.reseat(free[depth], from_parent[depth], random)
+        from_parent = [self.uniform]
+        for level, (parents, _) in zip(self.levels, self.links, strict=False):
+            from_parent.append(level.draw_probabilities(parents, from_parent[-1], random))
+        for depth in reversed(range(len(self.levels))):
+            self.levels[depth].reseat(from_parent[depth], random)
             self._send_up(depth)
 
     def predict(self) -> np.ndarray:
         """The probability of the last word of each n-gram under the present seating."""
-        probabilities = self.uniform
+        probabilities = np.array([self.uniform])
         for level in self.levels:
-            probabilities = level.predict(slice(None), probabilities)[0][level.dish_of]
-        return probabilities
-
-    @staticmethod
-    def _free_dishes(level: Level) -> np.ndarray:
-        """The dishes whose seating is not fixed by their having at most one customer, in this shard."""
-        return np.flatnonzero((level.counts > 1) | (level.remote > 0))
+            probabilities = level.predict(probabilities[level.menu.parent])
+        return probabilities[self.dish_of]
 
     def _send_up(self, depth: int) -> None:
+        """Make each table of a level a customer of the level above."""
         if depth:
-            parent = self.levels[depth - 1]
-            parent.own_customers = np.bincount(parent.dish_of, self.levels[depth].own_tables)
+            parents, fixed = self.links[depth - 1]
+            sent = np.bincount(parents, self.levels[depth].own_tables, len(fixed))
+            self.levels[depth - 1].own_customers = fixed + sent
+
+
+def _keys(depth: int, words: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The names by which all shards know some contexts, or some dishes with their contexts."""
+    return hash_columns(np.full(len(rows), depth + 1), *(column[rows] for column in words))
