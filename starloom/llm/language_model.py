@@ -111,8 +111,9 @@ def _sample(ngrams: DataFrame, model: PitmanYor, shards: int, vocabulary: int) -
     for exchange in range(model.exchanges):
         seated = store(map_groups(inputs, partial(_sweep_shard, model, vocabulary, shards, exchange)))
         release(*earlier)
-        remote = store(map_groups(of_kind(seated, "shared"), _sum_of_others))
-        inputs, earlier = ngrams.union(of_kind(seated, "tables")).union(remote), (seated, remote)
+        state = store(map_groups(of_kind(seated, "shared"), _sum_of_others).union(of_kind(seated, "tables")))
+        release(seated)
+        inputs, earlier = ngrams.union(state), (state,)
     probabilities = store(map_groups(inputs, partial(_predict_in_shard, model, vocabulary)))
     release(*earlier)
     return probabilities
