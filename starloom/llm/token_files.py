@@ -144,15 +144,24 @@ def _deal_units(groups: int, origin: int, data: np.ndarray, sizes: np.ndarray, c
     yield deal("spelling", origin, np.repeat(group, sizes), data)
 
 
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer for one core. Its cache is off: units don't repeat, and that memory outlives the tokenizer."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
+    return tokenizer
+
+
 def _encode_units(
     definition: Broadcast, group: int, units: Gathered, spelling: Gathered | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Encode each distinct unit once, answer all blocks that have it, and count how often each id is used."""
     sizes, counts = units.arrays
     coded = _binary_array(spelling.arrays[0] if spelling else np.zeros(0, np.uint8), sizes).dictionary_encode()
-    tokenizer, ids, lengths = Tokenizer.from_str(definition.value), [], []
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer, ids, lengths = _load_tokenizer(definition.value), [], []
     for start in range(0, len(coded.dictionary), _UNITS_PER_CALL):
         texts = [unit.decode(errors="replace") for unit in coded.dictionary.slice(start, _UNITS_PER_CALL).to_pylist()]
         for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
