@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.frames import union_all
-from starloom.llm.corpus import ascii_lower, free_name, store, texts_of, unique_documents, using, with_text, words_of
+from starloom.llm.corpus import ascii_lower, free_name, store, texts_of, unique_documents, with_text, words_of
 from starloom.llm.spans import covered, items_outside, merged_spans, or_none
 from starloom.operators.joins import skew_join
 from starloom.storage.scratch import release
@@ -92,7 +92,8 @@ def _probe(texts: DataFrame, windows: DataFrame, max_broadcast: int) -> DataFram
     """Each ``window`` of a text whose hash the benchmark has, and at least one row per text for its ``n_words``."""
     widths, n_hashes = windows.agg(F.collect_set("width"), F.count_distinct("hash")).first()
     blocks = max(math.ceil(n_hashes / max_broadcast), 1)
-    scanned = texts.select("doc_id", _normal_words()).withColumn("width", F.explode(F.lit(sorted(widths) or [1])))
+    probed_widths = F.when(F.size("words") > 0, F.lit(sorted(widths) or [1])).otherwise(F.lit([1]))
+    scanned = texts.select("doc_id", _normal_words()).withColumn("width", F.explode(probed_widths))
 
     def probe_block(block: int) -> DataFrame:
         known = windows.where(F.pmod("hash", F.lit(blocks)) == block).select("hash", F.lit(True).alias("is_known"))
