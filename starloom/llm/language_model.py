@@ -86,16 +86,16 @@ def score_documents(
     # With a power of two of word groups, the bytes of an id compress best.
     word_groups = 1 << (shards - 1).bit_length()
     counted = map_rows(blocks, partial(_count_words, word_groups))
-    words = store(map_groups(counted, partial(_number_words, word_groups, shards, shard_tokens)))
+    words = store(map_groups(counted, word_groups, partial(_number_words, word_groups, shards, shard_tokens)))
     sizes = map_rows(of_kind(words, "vocabulary"), _vocabulary_size, "words bigint, tokens bigint")
     vocabulary, train_tokens = (total or 0 for total in sizes.groupBy().sum().first())
-    tokens = store(map_groups(blocks.union(of_kind(words, "numbers")), _number_tokens))
+    tokens = store(map_groups(blocks.union(of_kind(words, "numbers")), shards, _number_tokens))
     release(blocks, words)
 
     ngrams = map_rows(tokens, partial(_deal_ngrams, len(model.discounts), shards))
     probabilities = _sample(ngrams, model, shards, vocabulary + 1)
     add_up = partial(_add_up_scores, len(model.discounts), shards, train_tokens + vocabulary + 1)
-    scores = store(map_groups(tokens.union(probabilities), add_up, _SCORES))
+    scores = store(map_groups(tokens.union(probabilities), shards, add_up, _SCORES))
     release(tokens, probabilities)
     return scores.select(
         *("doc_id", "held_out", "n_tokens", "n_known"),
@@ -109,12 +109,12 @@ def _sample(ngrams: DataFrame, model: PitmanYor, shards: int, vocabulary: int) -
     """Run the sampler, and store the averaged probability of each n-gram for the block that dealt it."""
     inputs, earlier = ngrams, ()
     for exchange in range(model.exchanges):
-        seated = store(map_groups(inputs, partial(_sweep_shard, model, vocabulary, shards, exchange)))
+        seated = store(map_groups(inputs, shards, partial(_sweep_shard, model, vocabulary, shards, exchange)))
         release(*earlier)
-        state = store(map_groups(of_kind(seated, "shared"), _sum_of_others).union(of_kind(seated, "tables")))
+        state = store(map_groups(of_kind(seated, "shared"), shards, _sum_of_others).union(of_kind(seated, "tables")))
         release(seated)
         inputs, earlier = ngrams.union(state), (state,)
-    probabilities = store(map_groups(inputs, partial(_predict_in_shard, model, vocabulary)))
+    probabilities = store(map_groups(inputs, shards, partial(_predict_in_shard, model, vocabulary)))
     release(*earlier)
     return probabilities
 
@@ -146,7 +146,7 @@ def _number_words(groups: int, shards: int, lane_tokens: int, group: int, counts
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max())))
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def _vocabulary_size(_: int, words: np.ndarray, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -139,9 +139,10 @@ def _lines_sharing_a_segment(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 def _shared_variants(suspects: DataFrame, max_edits: int, variants_per_task: int) -> DataFrame:
     """Store each ``variant`` that several lines have, with their places and the ``gaps`` where they were cut."""
     estimate = suspects.agg(F.sum(F.pow(F.length("line") + 1, max_edits))).first()[0] or 1
-    emit = partial(_emit_variants, max_edits, math.ceil(estimate / variants_per_task), variants_per_task)
+    groups = math.ceil(estimate / variants_per_task)
+    emit = partial(_emit_variants, max_edits, groups, variants_per_task)
     schema = "variant bigint, doc_id bigint, line_no int, gaps array<int>"
-    shared = map_groups(on_all_cores(suspects).mapInArrow(emit, PACKED), _keep_shared, schema)
+    shared = map_groups(on_all_cores(suspects).mapInArrow(emit, PACKED), groups, _keep_shared, schema)
     return store(shared.withColumn("gaps", F.array_remove("gaps", -1)))
 
 

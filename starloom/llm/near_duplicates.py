@@ -75,9 +75,9 @@ def _profiles(texts: DataFrame, shingle_words: int, least: Fraction, block_bytes
     groups = groups_for(blocks, per_group)
     unused_bits = max(64 - (groups * per_group).bit_length() - _SPARE_BITS, 0)
     local = map_rows(blocks, partial(_count_in_block, shingle_words, unused_bits, groups))
-    frequencies = store(map_groups(local, _count_in_corpus))
+    frequencies = store(map_groups(local, groups, _count_in_corpus))
     describe = partial(_describe_documents, shingle_words, least)
-    profiles = store(map_groups(blocks.union(frequencies), describe, _PROFILES))
+    profiles = store(map_groups(blocks.union(frequencies), groups, describe, _PROFILES))
     release(blocks, frequencies)
     return profiles
 

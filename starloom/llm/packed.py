@@ -3,24 +3,35 @@
 A row per word of a corpus takes about six times the space of its text. Here a task sorts its values by the group
 that needs them and emits one row per group, so Spark's ``groupBy`` moves the same values in a fraction of that.
 A row also names its origin, which lets a group answer each value in place.
+
+With very many groups, such rows would shrink to a value or two. A task then bundles its values by a digit of their
+group's hash, and relays merge the bundles of many tasks and deal them by the next digit. So rows stay large at any
+scale, for one more shuffle each time that the number of groups grows by the factor ``FAN_OUT``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-
-from starloom.llm.arrays import changes
-
-# Rows of one ``kind`` hold the same list of arrays; ``size`` is the length of the first.
-PACKED = "kind string, group bigint, origin bigint, size bigint, arrays binary"
-_ARROW = pa.schema(
-    {"kind": pa.string(), "group": pa.int64(), "origin": pa.int64(), "size": pa.int64(), "arrays": pa.binary()}
-)
+from pyspark.sql import functions as F
+
+from starloom import settings
+from starloom.llm.arrays import changes, mix, ranges, starts_of
+
+FAN_OUT = 1024
+# Rows of one ``kind`` hold the same list of arrays; ``size`` is the length of the first. The ``group`` of a bundle is
+# the digits of the hash so far. A row of several origins or groups lists them in ``runs``.
+PACKED = "kind string, group bigint, origin bigint, size bigint, arrays binary, is_bundle boolean, runs binary"
+_NUMBERS = dict.fromkeys(("group", "origin", "size"), pa.int64())
+_ARROW = pa.schema({"kind": pa.string(), **_NUMBERS, "arrays": pa.binary(), "is_bundle": "bool", "runs": pa.binary()})
+_VALUES_PER_RELAY = 2**20
 _HEADER = np.dtype([("type", "S3"), ("length", "<u4")])
 
 
@@ -36,6 +47,14 @@ class Gathered(NamedTuple):
         return deal(kind, group, np.repeat(self.origins, self.sizes), *arrays)
 
 
+class _Runs(NamedTuple):
+    """The group, origin and size of each of the consecutive runs that some arrays consist of."""
+
+    groups: np.ndarray
+    origins: np.ndarray
+    sizes: np.ndarray
+
+
 def pack(*arrays: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress arrays byte plane by byte plane, so that the high bytes of small or sorted numbers cost nothing."""
     stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
@@ -62,20 +81,14 @@ def unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor | None = None
 
 def keep(kind: str, group: int, *arrays: np.ndarray) -> pa.RecordBatch:
     """One row that holds arrays of any lengths for the group itself."""
-    return pa.record_batch([[kind], [group], [group], [len(arrays[0])], [pack(*arrays)]], _ARROW)
+    return pa.record_batch([[kind], [group], [group], [len(arrays[0])], [pack(*arrays)], [False], [None]], _ARROW)
 
 
 def deal(kind: str, origin: int, groups: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
-    """One row for each of the ascending ``groups``, with its part of every array."""
+    """The rows that bring each of the ascending ``groups`` its part of every array."""
     starts = np.flatnonzero(changes(groups))
-    sizes = np.diff(starts, append=len(groups))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parts = [
-        pack(*(values[start : start + size] for values in arrays), compressor=compressor)
-        for start, size in zip(starts.tolist(), sizes.tolist(), strict=True)
-    ]
-    labels = [[kind] * len(parts), groups[starts].astype(np.int64), [origin] * len(parts)]
-    return pa.record_batch([*labels, sizes, parts], _ARROW)
+    runs = _Runs(groups[starts].astype(np.int64), np.full(len(starts), origin), np.diff(starts, append=len(groups)))
+    return _rows(kind, runs, arrays, FAN_OUT if len(starts) > FAN_OUT else 0)
 
 
 def hash_range(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -99,19 +112,80 @@ def map_rows(packed: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]
     return packed.select("group", "arrays").mapInArrow(apply, schema)
 
 
-def map_groups(packed: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: str = PACKED) -> DataFrame:
-    """The batches that ``function(group, **kinds)`` yields for each group, given a ``Gathered`` of every kind."""
+def map_groups(
+    packed: DataFrame, groups: int, function: Callable[..., Iterable[pa.RecordBatch]], schema: str = PACKED
+) -> DataFrame:
+    """The batches that ``function(group, **kinds)`` yields for each group, given a ``Gathered`` of every kind.
+
+    There are at most ``groups`` groups.
+    """
 
-    def apply(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("origin")
-        kinds = {kind: _gather(rows.filter(pc.equal(rows["kind"], kind))) for kind in set(rows["kind"].to_pylist())}
-        return pa.Table.from_batches(function(key[0].as_py(), **kinds))
+    def apply(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        kinds = groupby(table.sort_by([("kind", "ascending"), ("origin", "ascending")]).to_pylist(), itemgetter("kind"))
+        return pa.Table.from_batches(function(key[0].as_py(), **{kind: _gather(list(rows)) for kind, rows in kinds}))
 
+    bundles, tasks = FAN_OUT, settings.shuffle_partitions(packed.sparkSession)
+    while bundles < groups:
+        lane = F.pmod(F.xxhash64("arrays"), F.lit(math.ceil(tasks / bundles)))
+        # The full order makes a task that is recomputed merge the same rows.
+        met = packed.repartition("group", lane).sortWithinPartitions("kind", "is_bundle", "group", "origin", "arrays")
+        bundles *= FAN_OUT
+        packed = met.mapInArrow(partial(_relay, bundles if bundles < groups else 0), PACKED)
     return packed.groupBy("group").applyInArrow(apply, schema)
 
 
-def _gather(rows: pa.Table) -> Gathered:
-    decompressor = zstandard.ZstdDecompressor()
-    parts = [unpack(arrays.as_py(), decompressor) for arrays in rows["arrays"]]
-    arrays = [np.concatenate(column) for column in zip(*parts, strict=True)]
-    return Gathered(arrays, rows["origin"].to_numpy(), rows["size"].to_numpy())
+def _relay(bundles: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the bundles with equal digits, a bounded number of values at a time, and deal them on."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (kind, is_bundle, _), alike in groupby(rows, itemgetter("kind", "is_bundle", "group")):
+        for portion in _portions(alike):
+            yield _rows(kind, *_opened(portion), bundles) if is_bundle else pa.RecordBatch.from_pylist(portion, _ARROW)
+
+
+def _portions(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    held, size = [], 0
+    for row in rows:
+        if size >= _VALUES_PER_RELAY:
+            yield held
+            held, size = [], 0
+        held.append(row)
+        size += row["size"]
+    yield held
+
+
+def _rows(kind: str, runs: _Runs, arrays: Sequence[np.ndarray], bundles: int) -> pa.RecordBatch:
+    """One row for each group of the runs or, if a number of ``bundles`` is given, for each of those."""
+    address = (mix(runs.groups) % bundles).astype(np.int64) if bundles else runs.groups
+    runs, arrays = _ordered_by(address, runs, arrays)
+    address, offsets = np.sort(address), np.append(0, np.cumsum(runs.sizes)).tolist()
+    squeeze, rows = partial(pack, compressor=zstandard.ZstdCompressor(level=1)), []
+    for first, end in pairwise([*np.flatnonzero(changes(address)).tolist(), len(address)]):
+        values = squeeze(*(values[offsets[first] : offsets[end]] for values in arrays))
+        listed = squeeze(*(column[first:end] for column in runs)) if bundles or end > first + 1 else None
+        place = int(address[first]), int(runs.origins[first]), offsets[end] - offsets[first]
+        rows.append(dict(zip(_ARROW.names, (kind, *place, values, bundles > 0, listed), strict=True)))
+    return pa.RecordBatch.from_pylist(rows, _ARROW)
+
+
+def _opened(rows: Sequence[dict]) -> tuple[_Runs, list[np.ndarray]]:
+    """The runs and the arrays of rows of one kind, end to end."""
+    expand = partial(unpack, decompressor=zstandard.ZstdDecompressor())
+    runs = [expand(row["runs"]) if row["runs"] else [[row[name]] for name in _NUMBERS] for row in rows]
+    arrays = [expand(row["arrays"]) for row in rows]
+    return _Runs(*map(np.concatenate, zip(*runs, strict=True))), list(map(np.concatenate, zip(*arrays, strict=True)))
+
+
+def _ordered_by(key: np.ndarray, runs: _Runs, arrays: Sequence[np.ndarray]) -> tuple[_Runs, list[np.ndarray]]:
+    if np.all(key[:-1] <= key[1:]):
+        return runs, list(arrays)
+    order = np.argsort(key, kind="stable")
+    places = ranges(starts_of(runs.sizes)[order], runs.sizes[order])
+    return _Runs(*(column[order] for column in runs)), [values[places] for values in arrays]
+
+
+def _gather(rows: Sequence[dict]) -> Gathered:
+    if any(row["is_bundle"] for row in rows):
+        raise ValueError("Values were dealt to more groups than were announced")
+    runs, arrays = _opened(rows)
+    runs, arrays = _ordered_by(runs.origins, runs, arrays)
+    return Gathered(arrays, runs.origins, runs.sizes)

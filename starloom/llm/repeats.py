@@ -90,7 +90,8 @@ def _repeated_windows(strings: DataFrame, window: int, core: int, merge_bytes: i
     )
     merges = max(math.ceil((total_bytes or 0) / merge_bytes), 1)
     shards = cut.where("NOT is_hot").mapInArrow(partial(_shard_transforms, merges, merge_bytes), PACKED)
-    steps = [pieces, distinct, cut, found := store(map_groups(shards, partial(_merge_shards, window), _RUNS))]
+    found = store(map_groups(shards, merges, partial(_merge_shards, window), _RUNS))
+    steps = [pieces, distinct, cut, found]
     if has_hot:
         hot = cut.where("is_hot").selectExpr("piece AS id", "data", "copies")
         steps.append(_repeated_windows(hot, window, window, merge_bytes, max_core_pieces))

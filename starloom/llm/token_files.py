@@ -9,6 +9,7 @@ holds these files, with all numbers little-endian:
 - ``index``: a Parquet table with each file's ``start`` among all tokens. It is written last and commits the folder.
 """
 
+import math
 import os
 import struct
 import uuid
@@ -42,6 +43,8 @@ _RANKS, _INDEX = "ranks.bin", "index"
 _INDEX_COLUMNS = "file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _UNITS_PER_CALL = 4096
+# Loading a tokenizer takes as long as encoding thousands of words, so one serves the units of several blocks.
+_BLOCKS_PER_ENCODER = 4
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,15 +70,15 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     blocks = store(ordered.mapInArrow(partial(_split_into_units, by_word, block_bytes), PACKED))
-    units = of_kind(blocks, "units")
-    dealt = map_rows(units, partial(_deal_units, groups_for(units, block_bytes)))
-    encoded = store(map_groups(dealt, partial(_encode_units, definition)).union(of_kind(blocks, "block")))
+    groups = groups_for(of_kind(blocks, "units"), block_bytes)
+    dealt = map_rows(of_kind(blocks, "units"), partial(_deal_units, math.ceil(groups / _BLOCKS_PER_ENCODER)))
+    encoded = store(map_groups(dealt, groups, partial(_encode_units, definition)).union(of_kind(blocks, "block")))
     release(blocks)
 
     folder, by_rank = file_uri(spark, target), _ids_by_frequency(encoded, end_id)
     _write(folder, _RANKS, by_rank.tobytes())
     write_block = partial(_write_block, folder, end_id, by_rank)
-    written = store(map_groups(of_kind(encoded, "block", "lengths", "ids"), write_block, _INDEX_COLUMNS))
+    written = store(map_groups(of_kind(encoded, "block", "lengths", "ids"), groups, write_block, _INDEX_COLUMNS))
     ends = Timeline.balanced(written.withColumn("all", F.lit(0)), ["all"], ["file"]).with_running_sum("end", "n_tokens")
     index = ends.frame().select(*written.columns, F.expr("end - n_tokens AS start"))
     index.write.mode("append").parquet(files.join(target, _INDEX))

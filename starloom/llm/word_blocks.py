@@ -40,9 +40,10 @@ def word_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return store(texts.mapInArrow(split, PACKED).withColumn("group", F.monotonically_increasing_id()))
 
 
-def groups_for(blocks: DataFrame, words_per_group: int) -> int:
-    """How many groups it takes for each to get no more than about so many values, at one value per word."""
-    return max(math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / words_per_group), 1)
+def groups_for(blocks: DataFrame, values_per_group: int) -> int:
+    """How many groups it takes for each to get about so many of the blocks' values; no fewer than there are blocks."""
+    values, count = blocks.agg(F.sum("size"), F.count("*")).first()
+    return max(math.ceil((values or 0) / values_per_group), count, 1)
 
 
 def word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
