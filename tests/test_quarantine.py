@@ -36,7 +36,8 @@ def test_cut_log_lines_and_song_files_are_kept_apart_across_loads(spark, source,
         land(source, f"log_data/{name}.json", as_json(play(1)), '{"page": "Next', as_json(play(3, 1)))
         plays = star_upsert_load(spark, source, target)
     assert plays.count() == 4
-    assert broken(spark, target, LISTEN_LOG) == [(f"log_data/{n}.json", 2, '{"page": "Next', "not_object") for n in "ab"]
+    cut_lines = [(f"log_data/{name}.json", 2, '{"page": "Next', "not_object") for name in "ab"]
+    assert broken(spark, target, LISTEN_LOG) == cut_lines
     for _ in range(2):
         assert rows_of(lake_catalog_load(spark, source, f"{target}/lake"), "song_id") == [("S1",)]
     cut_song = [("song_data/A/A/A/b.json", 1, '{"song_id": "S2", "ti', "not_object")]

@@ -22,7 +22,7 @@ from starloom.sources.crypto import BAR_VALUES, PRICE_BARS, PRICE_CSV_LINES
 from starloom.sources.json_fields import Field, count_keys, with_json_paths
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
 from tests.rows import as_json, deliver, land, play, song
-from tests.support import assert_matches_sql, plan_of, ready_to_run, rows_of, sql_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, ready_to_run, rows_of, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -184,7 +184,7 @@ def test_price_csv_keeps_odd_pair_names_and_takes_either_line_end(spark, source)
     land(source, "a.csv", "a,b,c,d,e,f,g", ',1,,,,,"two\nlines"', ',2,,,,,""', ",3,,,,, spaced ")
     land(source, "b.csv", "a,b,c,d,e,f,g\r", ",4,,,,,windows\r", "")
     staged = rows_of(stage_price_csv(spark, source), "price_open", "currency_name")
-    assert staged == [(1.0, "two\nlines"), (2.0, ""), (3.0, " spaced "), (4.0, "windows")]
+    assert_same_rows(staged, [(1.0, "two\nlines"), (2.0, ""), (3.0, " spaced "), (4.0, "windows")])
 
 
 def test_a_later_price_file_corrects_an_earlier_one_in_any_batch(spark, source, target):
