@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import hash_columns, mix, number_distinct, ranges, run_sums, stable_order
+from starloom.llm.arrays import hash_columns, mix, number_distinct, run_sums, stable_order
 from starloom.llm.corpus import store, texts_of
 from starloom.llm.packed import Gathered, deal, hash_range, keep, map_groups, map_rows, of_kind
 from starloom.llm.seating import Franchise

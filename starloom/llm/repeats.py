@@ -20,12 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import bwt
 from starloom.llm.arrays import GOLDEN, changes, eight_bytes_at, flat_bytes, mix, ranges, rebatch, stable_order
-from starloom.llm.corpus import store, texts_of
+from starloom.llm.corpus import store, texts_of, using
 from starloom.llm.packed import PACKED, Gathered, deal, hash_range, map_groups
 from starloom.llm.spans import covered, cut_out, merged_spans, or_none
 from starloom.operators.joins import skew_join
@@ -34,8 +34,9 @@ from starloom.storage.scratch import release
 _PIECES = "id bigint, start int, windows int, lead int, core bigint, digest bigint, copies int"
 _RUNS = "piece bigint, first int, last int"
 _SYMBOL_BYTES = 8
-# Windows are hashed in stretches that fit the processor's cache.
+# Windows are hashed in stretches that fit the processor's cache, and their pieces are emitted in sections.
 _STRETCH = 2**15
+_SECTION = 32 * _STRETCH
 
 
 def remove_repeats(
@@ -81,13 +82,8 @@ def _repeated_windows(strings: DataFrame, window: int, core: int, merge_bytes: i
     """
     pieces = _pieces_of_repeated_cores(strings, window, core)
     distinct = _distinct_pieces(pieces, max_core_pieces if core < window else math.inf)
-    size = F.col("windows") + (window - 1)
-    total_bytes, has_hot = distinct.agg(F.sum(size), F.bool_or("is_hot")).first()
-    cut = store(
-        distinct.join(strings.select("id", "data"), "id").select(
-            "piece", "core", "lead", "copies", "is_hot", F.col("data").substr(F.col("start") + 1, size).alias("data")
-        )
-    )
+    total_bytes, has_hot = distinct.agg(F.sum(F.col("windows") + (window - 1)), F.bool_or("is_hot")).first()
+    cut = store(_cut_pieces(strings, distinct, window))
     merges = max(math.ceil((total_bytes or 0) / merge_bytes), 1)
     shards = cut.where("NOT is_hot").mapInArrow(partial(_shard_transforms, merges, merge_bytes), PACKED)
     found = store(map_groups(shards, merges, partial(_merge_shards, window), _RUNS))
@@ -124,6 +120,19 @@ def _distinct_pieces(pieces: DataFrame, max_core_pieces: float) -> DataFrame:
     return distinct
 
 
+def _cut_pieces(strings: DataFrame, distinct: DataFrame, window: int) -> DataFrame:
+    """The distinct pieces with their ``data``. All of one string are cut at once, so a long one is read only once."""
+    described = ["piece", "core", "lead", "copies", "is_hot"]
+    wanted = distinct.groupBy("id").agg(F.collect_list(F.struct("start", "windows", *described)).alias("pieces"))
+
+    def with_data(whole: Column, piece: Column) -> Column:
+        data = whole.substr(piece["start"] + 1, piece["windows"] + (window - 1))
+        return F.struct(*(piece[name].alias(name) for name in described), data.alias("data"))
+
+    pieces = using("data", lambda whole: F.transform("pieces", lambda piece: with_data(whole, piece)))
+    return wanted.join(strings, "id").select(F.inline(pieces))
+
+
 def _sliding(values: np.ndarray, covers: int, width: int, combine: Callable) -> np.ndarray:
     """Turn values that each sum up ``covers`` places into values for ``width`` places, by doubling."""
     while covers < width:
@@ -142,34 +151,35 @@ def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _winnow(window: int, core: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Divide the windows of each string into pieces. ``lead`` bytes before a piece put its core on a symbol."""
-    for rows in rebatch(batches, "data", 64 * _STRETCH):
+    for rows in rebatch(batches, "data", _SECTION):
         data, offsets = flat_bytes(rows["data"])
         places = len(data) - window + 1
-        if places <= 0:
-            continue
-        stretches = [_least_cores(data, start, window, core) for start in range(0, places, _STRETCH)]
-        switches, anchors, cores = map(np.concatenate, zip(*stretches, strict=True))
-
-        # The strings were hashed end to end, so pieces are also cut where the windows of a string begin and end.
-        starts = np.sort(np.concatenate([switches, offsets, offsets - window + 1]).clip(0, places))
-        starts, windows = starts[:-1], np.diff(starts)
-        string = np.searchsorted(offsets, starts, "right") - 1
-        inside = (windows > 0) & (starts + window <= offsets[string + 1])
-        starts, windows, string = starts[inside], windows[inside], string[inside]
-        chosen = np.searchsorted(switches, starts, "right") - 1
-        view, ends = memoryview(data), starts + windows + window - 1
-        digests = map(xxhash.xxh3_64_intdigest, map(view.__getitem__, map(slice, starts.tolist(), ends.tolist())))
-        yield pa.record_batch(
-            {
-                "id": rows["id"].to_numpy()[string],
-                "start": (starts - offsets[string]).astype(np.int32),
-                "windows": windows.astype(np.int32),
-                "lead": ((starts - anchors[chosen]) % _SYMBOL_BYTES).astype(np.int32),
-                "core": mix(cores[chosen]).view(np.int64),
-                "digest": np.fromiter(digests, np.uint64, len(starts)).view(np.int64),
-                "copies": rows["copies"].to_numpy()[string],
-            }
-        )
+        for first in range(0, places, _SECTION):
+            string, columns = _pieces_in(data, offsets, range(first, min(first + _SECTION, places)), window, core)
+            ids, copies = (rows[name].to_numpy()[string] for name in ("id", "copies"))
+            yield pa.record_batch({"id": ids, **columns, "copies": copies})
+
+
+def _pieces_in(data: np.ndarray, offsets: np.ndarray, places: range, window: int, core: int) -> tuple[np.ndarray, dict]:
+    """The pieces of the windows that start at some places of strings that lie end to end, and the string of each."""
+    stretches = [_least_cores(data, start, window, core) for start in places[::_STRETCH]]
+    switches, anchors, cores = map(np.concatenate, zip(*stretches, strict=True))
+    # Pieces are also cut where the windows of a string begin and end.
+    starts = np.sort(np.concatenate([switches, offsets, offsets - window + 1]).clip(places.start, places.stop))
+    starts, windows = starts[:-1], np.diff(starts)
+    string = np.searchsorted(offsets, starts, "right") - 1
+    inside = (windows > 0) & (starts + window <= offsets[string + 1])
+    starts, windows, string = starts[inside], windows[inside], string[inside]
+    chosen = np.searchsorted(switches, starts, "right") - 1
+    view, ends = memoryview(data), starts + windows + window - 1
+    digests = map(xxhash.xxh3_64_intdigest, map(view.__getitem__, map(slice, starts.tolist(), ends.tolist())))
+    return string, {
+        "start": (starts - offsets[string]).astype(np.int32),
+        "windows": windows.astype(np.int32),
+        "lead": ((starts - anchors[chosen]) % _SYMBOL_BYTES).astype(np.int32),
+        "core": mix(cores[chosen]).view(np.int64),
+        "digest": np.fromiter(digests, np.uint64, len(starts)).view(np.int64),
+    }
 
 
 def _least_cores(data: np.ndarray, start: int, window: int, core: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

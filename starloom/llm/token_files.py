@@ -108,7 +108,8 @@ def parse_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         raise ValueError("This is not a token file")
     doc_ids = np.frombuffer(content, "<i8", count, _HEAD_BYTES)
     lengths = np.frombuffer(content, "<u4", count, _HEAD_BYTES + doc_ids.nbytes)
-    coded, tokens = np.frombuffer(content, np.uint8)[_HEAD_BYTES + doc_ids.nbytes + lengths.nbytes :], int(lengths.sum())
+    coded = np.frombuffer(content, np.uint8)[_HEAD_BYTES + doc_ids.nbytes + lengths.nbytes :]
+    tokens = int(lengths.sum())
     control, data = np.split(coded, [stream_vbyte.control_size(tokens)])
     return doc_ids, lengths.astype(np.int64), stream_vbyte.decode(control, data, tokens)
 

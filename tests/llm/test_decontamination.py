@@ -39,7 +39,7 @@ def outcome(report):
 @pytest.mark.parametrize("session, max_broadcast", [("spark", 2**22), ("as_if_large", 8)])
 def test_hits_on_odd_texts(request, session, max_broadcast):
     spark, item, draw = request.getfixturevalue(session), prose(1, 30).split(), random.Random(1)
-    texts = {key: " ".join([prose(key, key), *item[draw.randrange(9) : draw.randrange(12, 31)]]) for key in range(9, 60)}
+    texts = {n: " ".join([prose(n, n), *item[draw.randrange(9) : draw.randrange(12, 31)]]) for n in range(9, 60)}
     texts |= {1: None, 2: "", 3: "SHORT-item", 4: "short", 5: "é x É x", 6: prose(6, 50_000) + " " + prose(1, 30)}
     texts |= {7: prose(7, 38) + " short item", 8: prose(7, 39) + " short item"}
     docs = untidy(documents(spark, texts), "words", "hash", "window", "item_id")

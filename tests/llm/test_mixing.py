@@ -12,7 +12,8 @@ LETTERS = {"north": "ab", "south": "cd", "west": "ef"}
 
 def labelled(spark, domains=LETTERS):
     rows = [(prose(seed, 400, LETTERS[domain]), domain) for domain in domains for seed in range(5)]
-    return literal_frame(spark, [*rows, ("no domain", None), *((None, name) for name in domains)], "text string, domain string")
+    rows += [("no domain", None), *((None, domain) for domain in domains)]
+    return literal_frame(spark, rows, "text string, domain string")
 
 
 def corpus(spark):
@@ -39,14 +40,16 @@ def test_a_mixture_repeats_and_drops_whole_rows(spark):
     docs, targets = corpus(spark), Targets({"south": 1, "west": 1}, max_rate=3)
     plan, mixed = by_id(mixing_plan(docs, labelled(spark), targets)), mix(docs, labelled(spark), targets)
     assert mixed.columns == docs.columns
-    assert dict(mixed.groupBy("doc_id").count().collect()) == {key: row.copies for key, row in plan.items() if row.copies}
+    copies = dict(mixed.groupBy("doc_id").count().collect())
+    assert copies == {key: row.copies for key, row in plan.items() if row.copies}
     assert plan[0].rate == pytest.approx(0, abs=1e-3) and plan[399].rate == pytest.approx(3, rel=0.03)
 
 
 def test_unreachable_targets_get_the_least_squares_rates(spark):
     rows = [(100, [0.8, 0.2]), (100, [0.3, 0.7])]
     members = literal_frame(spark, rows, "n_tokens bigint, membership array<double>")
-    rates = [row.rate for row in fit_rates(members, [110, 90], [100, 0], 4.0, tolerance=1e-6).sort("membership").collect()]
+    fitted = fit_rates(members, [110, 90], [100, 0], 4.0, tolerance=1e-6)
+    rates = [row.rate for row in fitted.sort("membership").collect()]
     # The second row would need a negative rate; with it at 0, the optimum of the first follows by calculus.
     assert rates == pytest.approx([0, (80 * 100 / 110) / (80**2 / 110 + 20**2 / 90)], abs=1e-4)
 

@@ -36,4 +36,5 @@ def test_every_value_is_answered_with_its_count(spark, monkeypatch, fan_out):
     blocks = spark.createDataFrame(kept, PACKED)
     answers = store(map_groups(map_rows(blocks, ask), 30, count))
     rows = map_groups(blocks.union(answers), 30, listed, "origin bigint, own array<bigint>, counts array<bigint>")
-    assert sorted(map(tuple, rows.collect())) == [(key, own.tolist(), counts[own].tolist()) for key, own in values.items()]
+    expected = [(origin, own.tolist(), counts[own].tolist()) for origin, own in values.items()]
+    assert sorted(map(tuple, rows.collect())) == expected

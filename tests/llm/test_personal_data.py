@@ -39,7 +39,8 @@ def fixed(findings):
 
 def test_fixed_formats_on_a_jumble_of_their_parts(spark):
     draw = random.Random(1)
-    parts = [*"1.. -@+_a😀\n(", "255", "256", "0099", "b.c", "4111111111111111", "10.0.0.", "+1 555 010", "x@example.org"]
+    parts = [*"1.. -@+_a😀\n(", "255", "256", "0099", "b.c", "4111111111111111", "10.0.0.", "+1 555 010"]
+    parts.append("x@example.org")
     texts = {key: "".join(draw.choices(parts, k=40)) for key in range(400)}
     texts |= {-1: None, -2: "", -3: "a@b.c_d@e.f", -4: prose(1, 30_000) + " 192.0.2.1"}
     expected = brute_force(texts)

@@ -53,6 +53,12 @@ def test_texts_of_two_letters_repeat_by_chance(spark, window, max_core_pieces):
     assert outcome(result) == expected
 
 
+def test_texts_of_megabytes(spark):
+    long = prose(1, 400_000, "abcdefgh")
+    rows = by_id(remove_repeats(documents(spark, {1: long, 2: f"{long[:1_500_000]}#{long[1_500_001:]}"})))
+    assert (bytes(rows[1].kept), bytes(rows[2].kept)) == (long[1_500_000].encode(), b"#")
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: prose(1, 200)}])
 def test_nothing_to_remove(spark, texts):
     assert outcome(remove_repeats(documents(spark, texts))) == brute_force(texts, 400)
