@@ -97,7 +97,7 @@ class StarWarehouse:
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run SQL over the stored tables, with ``:name`` markers bound to ``parameters``."""
-        return self.tables.sql(filter(self.tables.has_data, TABLES), query, **parameters)
+        return self.tables.sql(filter(self.tables.exists, TABLES), query, **parameters)
 
 
 def _rebuilt(spark: SparkSession, source: str, target: str | None) -> StarWarehouse:

@@ -101,6 +101,10 @@ class Warehouse:
         """The table's folder."""
         return files.join(self.root, table.name)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been created or written, even without rows."""
+        return files.exists(self.spark, self.path(table))
+
     def has_data(self, table: Table) -> bool:
         """Whether the table's folder holds anything but markers."""
         return files.any_match(self.spark, self.path(table), "[!_.]*")
