@@ -193,17 +193,23 @@ def _pairs_with_centres(postings: DataFrame, least: Fraction) -> DataFrame:
 def _pairs_across_components(postings: DataFrame, parts: DataFrame, least: Fraction) -> DataFrame:
     """All pairs of sets that pass the filter and are not yet connected.
 
-    The largest component of a shingle is only ever probed, so its own pairs are not even enumerated.
+    The smaller set of a pair looks for the other, and only by shingles early enough for a partner of its own size. A
+    shingle's largest component looks only outside itself. So neither the pairs of many near copies nor those of many
+    documents that merely share a template are even enumerated.
     """
     part = ["group_id", "component"]
     entries = store(postings.join(parts.select(*part).distinct(), "group_id"))
     sizes = entries.groupBy("shingle", "component").count()
     tally = sizes.groupBy("shingle").agg(F.count("*").alias("n"), F.max(F.struct("count", "component")).alias("top"))
     divided = store(tally.where("n > 1").select("shingle", F.col("top.component").alias("largest")))
-    contested = store(skew_join(entries, divided, ["shingle"]))
+    in_largest = F.col("component") == F.col("largest")
+    contested = store(skew_join(entries, divided, ["shingle"]).withColumn("in_largest", in_largest))
+    sides = F.expr("explode(if(in_largest, array(false), array(false, true)))")
+    seekers = contested.withColumn("other_n_shingles", F.col("n_shingles")).where(_is_enough(F.col("n_left"), least))
+    seekers = seekers.drop("other_n_shingles").withColumn("other_in_largest", sides)
     group_pairs = store(
-        skew_join(contested.where("component <> largest"), _as_other(contested), ["shingle"])
-        .where("other_component = largest OR other_component < component")
+        skew_join(seekers, _as_other(contested), ["shingle", "other_in_largest"])
+        .where("component <> other_component AND n_shingles <= other_n_shingles")
         .where(_may_link(least))
         .select(*part, *(f"other_{name}" for name in part))
         .distinct()

@@ -76,6 +76,12 @@ def test_many_near_copies_are_not_paired_with_each_other(as_if_large, monkeypatc
     assert sum(counts) < 20 * len(texts)
 
 
+def test_documents_that_only_share_a_template_are_never_compared(spark):
+    template = prose(1, 180)
+    texts = {key: " ".join([template, *(f"own{key}x{place}" for place in range(30))]) for key in range(20_000)}
+    assert similarity_classes(documents(spark, texts)).where("doc_id <> component_id").isEmpty()
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_nothing_to_link(spark, texts):
     assert outcome(similarity_classes(documents(spark, texts))) == brute_force(texts, 5, 0.8)
