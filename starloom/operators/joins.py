@@ -26,6 +26,14 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return salted_join(left, right, keys, how)
 
 
+def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that reads the facts once and leaves their hot keys to Spark, unless a key multiplies them manifold."""
+    crowded = dimension.groupBy(*keys).count().dropna().where(F.col("count") > _USUAL_PARTNERS)
+    if fits_broadcast(dimension) or crowded.isEmpty():
+        return facts.join(dimension, list(keys), how)
+    return salted_join(facts, dimension, keys, how)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", lane_rows: int | None = None
 ) -> DataFrame:

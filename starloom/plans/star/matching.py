@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.frames import literal_frame
 from starloom.functions.numbers import finite, toward_zero, whole_number
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import dimension_join
 from starloom.plans.plays import is_play
 from starloom.sources.music import LISTEN_LOG, SONG_CATALOG, UNNUMBERED_LOG
 
@@ -39,8 +39,8 @@ def match_catalog(plays: DataFrame, catalog: DataFrame, rule: MatchRule, keep_un
     """Add ``song_id`` and ``artist_id`` to plays, one row for each catalogue row that matches. Nulls never match."""
     key = rule.key(*CATALOG_KEY)
     songs = catalog.withColumns(key).select(*key, "song_id", "artist_id")
-    matched = skew_join(plays.withColumns(rule.key(*PLAY_KEY)), songs, list(key), "left" if keep_unmatched else "inner")
-    return matched.drop(*key)
+    how = "left" if keep_unmatched else "inner"
+    return dimension_join(plays.withColumns(rule.key(*PLAY_KEY)), songs, list(key), how).drop(*key)
 
 
 def look_up_songs(plays: DataFrame, songs: DataFrame) -> DataFrame:

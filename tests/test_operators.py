@@ -15,7 +15,7 @@ from starloom.frames import literal_frame
 from starloom.operators.checks import Check, QualityError, enforce, require_balance, run_checks
 from starloom.operators.components import connected_components
 from starloom.operators.correlation import correlate_series
-from starloom.operators.joins import salted_join, skew_join
+from starloom.operators.joins import dimension_join, salted_join, skew_join
 from starloom.operators.near_match import join_within_distance
 from starloom.operators.numbering import with_dense_ids
 from starloom.operators.overlap import most_similar
@@ -207,6 +207,13 @@ def test_connected_components_follow_long_chains(session, random):
     assert_same_rows(rows_of(roots), expected)
 
 
+def test_a_dimension_join_looks_at_the_facts_beforehand_only_if_a_key_multiplies_them(as_if_large):
+    unreadable = as_if_large.range(9).selectExpr("if(id < 0, id, raise_error('read too early')) AS key")
+    dimension_join(unreadable, as_if_large.range(500).selectExpr("id AS key"), ["key"])
+    crowded = as_if_large.range(500).selectExpr("id % 2 AS key")
+    assert dimension_join(as_if_large.range(3).selectExpr("id AS key"), crowded, ["key"], "left").count() == 501
+
+
 def _three_most_similar(memberships):
     sets = defaultdict(set)
     for item, group in memberships:
