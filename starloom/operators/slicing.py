@@ -49,11 +49,11 @@ class Cuts:
         return cuts.select(*self.keys, "_cut.*", (F.col("_earlier_cuts") + 1).alias(SLICE))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int | None = None) -> Cuts | None:
     """The cuts for all keys that hold more rows than one task should, from one scan. None if no key does."""
     spark = rows.sparkSession
     places = rows.select(*keys, *order)
-    rate = min(_SLICES_PER_TASK / settings.rows_per_task(spark), 1.0)
+    rate = min(_SLICES_PER_TASK / (task_rows or settings.rows_per_task(spark)), 1.0)
     # A sample that is too large is drawn again at a lower rate, so no task ever merges more than the bound.
     while (drawn := places.sample(rate, seed=0).limit(MAX_CUTS + 1).toArrow()).num_rows > MAX_CUTS:
         rate /= 4

@@ -7,12 +7,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom import settings
 from starloom.functions import ColumnOrName
 from starloom.functions.numbers import floor_div
 from starloom.operators.slicing import SLICE, find_cuts
 from starloom.storage.scratch import materialize
 
 _CARRIED = "_carried"
+_LEAST_TASK_ROWS = 250
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,9 @@ class Timeline:
         return cls(rows.withColumn(SLICE, period), keys, order)
 
     @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut the hot keys, if there are any, into slices of even size."""
-        cuts = find_cuts(rows, keys, order)
+    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int | None = None) -> Self:
+        """Cut the keys with more than a task's rows, if there are any, into slices of even size."""
+        cuts = find_cuts(rows, keys, order, task_rows)
         return cls(cuts.slice(rows) if cuts else rows, keys, order)
 
     @classmethod
@@ -110,13 +112,16 @@ def join_as_of(probes: DataFrame, quotes: DataFrame, keys: Sequence[str], time:
     """Give each probe the other columns of its key's latest quote at or before its ``time``, or nulls.
 
     Quotes are unique in (keys, time) and probes in (keys, probe_id). Both are laid on one timeline,
-    so no probe is ever paired with more than one quote.
+    so no probe is ever paired with more than one quote. A key with more than a task's share of the rows is sliced.
     """
     values = [name for name in quotes.columns if name not in (*keys, time)]
     packed = quotes.where(F.isnotnull(time)).select(*keys, time, F.struct(time, *values).alias("_quote"))
     both = materialize(probes.unionByName(packed, allowMissingColumns=True))
+    spark = both.sparkSession
+    fair_share = max(both.count() // settings.shuffle_partitions(spark), _LEAST_TASK_ROWS)
     # A quote has a null probe id, which sorts it before the probes of the same moment.
-    known = Timeline.balanced(both, keys, [time, probe_id]).with_running_max("_latest", "_quote").frame()
+    timeline = Timeline.balanced(both, keys, [time, probe_id], min(fair_share, settings.rows_per_task(spark)))
+    known = timeline.with_running_max("_latest", "_quote").frame()
     return known.where(F.isnull("_quote")).select(*probes.columns, *(f"_latest.{name}" for name in values))
 
 
