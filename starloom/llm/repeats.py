@@ -114,9 +114,9 @@ def _distinct_pieces(pieces: DataFrame, max_core_pieces: float) -> DataFrame:
         F.min(F.struct("id", "start", "windows", "lead")).alias("example"),
     )
     numbered = store(grouped.select(F.monotonically_increasing_id().alias("piece"), "*", "example.*").drop("example"))
-    hot = numbered.groupBy("core").count().where(F.col("count") > max_core_pieces)
+    hot = store(numbered.groupBy("core").count().where(F.col("count") > max_core_pieces))
     distinct = store(skew_join(numbered, hot, ["core"], "left").withColumn("is_hot", F.isnotnull("count")))
-    release(numbered)
+    release(numbered, hot)
     return distinct
 
 
