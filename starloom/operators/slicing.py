@@ -54,9 +54,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_r
     spark = rows.sparkSession
     places = rows.select(*keys, *order)
     rate = min(_SLICES_PER_TASK / (task_rows or settings.rows_per_task(spark)), 1.0)
-    # A sample that is too large is drawn again at a lower rate, so no task ever merges more than the bound.
-    while (drawn := places.sample(rate, seed=0).limit(MAX_CUTS + 1).toArrow()).num_rows > MAX_CUTS:
-        rate /= 4
+    drawn = places.sample(rate, seed=0).limit(MAX_CUTS + 1).toArrow()
+    if drawn.num_rows > MAX_CUTS:
+        # The rate then follows from the size, so the one task that merges the sample gets little more than the bound.
+        rate = min(1.1 * MAX_CUTS / places.count(), 1.0)
+        drawn = places.sample(rate, seed=0).orderBy(F.rand(1)).limit(MAX_CUTS).toArrow()
     hot = _tally(drawn, keys).filter(pc.field("count_all") > _SLICES_PER_TASK)
     if not hot.num_rows:
         return None
