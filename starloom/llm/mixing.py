@@ -23,8 +23,9 @@ MAX_DOMAINS = 64
 _PASSAGE_WORDS = 64
 # The one domain there is if no text is labelled.
 UNLABELLED = "unlabelled"
-# A rate that is close to its limit converges slowly, so a default budget stays this far below what is possible.
+# A rate that is close to its limit converges slowly, so a target stays this far below what is possible.
 _HEADROOM = 0.98
+_SCARCE = 0.02
 _STEPS_PER_TABLE = 10
 
 
@@ -34,7 +35,8 @@ class Targets:
 
     ``weights`` are relative, and a domain without one gets none. By default each domain's weight is its share of the
     corpus to the power ``flattening``. No document's rate exceeds ``max_rate``. The mixture has ``tokens`` tokens: by
-    default those of the corpus, or fewer if the scarcest domain would run out.
+    default those of the corpus, or fewer if a domain would run out. A domain with under 2% of the corpus doesn't
+    shrink the whole mixture, and gives what it has.
     """
 
     weights: Mapping[str, float] | None = None
@@ -50,9 +52,11 @@ class Targets:
         if min(weights.values()) < 0 or self.max_rate <= 0:
             raise ValueError("Weights must not be negative, and max_rate must be positive")
         shares = {domain: weights.get(domain, 0) / (sum(weights.values()) or 1) for domain in supply}
-        possible = [_HEADROOM * self.max_rate * supply[domain] / share for domain, share in shares.items() if share]
-        tokens = min([sum(supply.values()), *possible]) if self.tokens is None else self.tokens
-        return [tokens * share for share in shares.values()]
+        most = {domain: _HEADROOM * self.max_rate * tokens for domain, tokens in supply.items()}
+        corpus = sum(supply.values())
+        limits = [most[name] / share for name, share in shares.items() if share and supply[name] >= _SCARCE * corpus]
+        tokens = min([corpus, *limits]) if self.tokens is None else self.tokens
+        return [min(tokens * share, most[domain]) for domain, share in shares.items()]
 
 
 def mixing_plan(docs: DataFrame, labelled: DataFrame, targets: Targets | None = None, seed: int = 0) -> DataFrame:

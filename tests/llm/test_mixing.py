@@ -54,6 +54,11 @@ def test_unreachable_targets_get_the_least_squares_rates(spark):
     assert rates == pytest.approx([0, (80 * 100 / 110) / (80**2 / 110 + 20**2 / 90)], abs=1e-4)
 
 
+def test_a_scarce_domain_does_not_shrink_the_mixture():
+    wanted = Targets(flattening=0, max_rate=1).per_domain({"large": 900.0, "small": 100.0, "absent": 0.5})
+    assert wanted == pytest.approx([98, 98, 0.49])
+
+
 def test_empty_tables_and_unknown_domains(spark):
     assert mixing_plan(documents(spark, {}), labelled(spark)).isEmpty()
     [row] = mixing_plan(documents(spark, {1: "a b"}), labelled(spark, [])).collect()

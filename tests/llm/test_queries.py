@@ -9,11 +9,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starloom.frames import literal_frame
 from starloom.llm import corpus, queries
 from starloom.llm.corpus import read_table
 from starloom.llm.token_files import tokenizer_file
 from tests.llm import test_decontamination, test_near_duplicates, test_personal_data, test_quality, test_repeats
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, prose, untidy
 from tests.support import plan_of
 
 
@@ -103,3 +104,16 @@ def test_each_stage_of_the_pipeline_decides_on_what_the_one_before_kept(spark, s
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
         assert result[doc_id] == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_odd_rows_and_no_rows(spark, small_source, name, stage):
+    texts = [None, "", prose(1, 20_000), prose(2, 90), prose(2, 90)]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
+    plain = literal_frame(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs = untidy(plain, "kept", "component_id", "found", "copies", "start")
+    result = stage(spark, docs, small_source)
+    expected = {"quality": {2, 3, 4}, "near_duplicates": {0, 1, 2, 3}}.get(name, {0, 1, 2, 3, 4})
+    assert by_id(result).keys() <= expected if name == "mixing" else by_id(result).keys() == expected
+    assert result.columns == docs.columns or name == "token_files"
+    assert stage(spark, docs.limit(0), small_source).isEmpty()
