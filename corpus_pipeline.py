@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder, which holds the
 ``benchmark`` and the ``labels``. All but the last return documents with their columns unchanged.
+
+In every stage, a null text is empty, texts are processed whole, a row without ``doc_id`` is left out, rows that share
+one count once, nulls and clashing names in other columns pass through, and no documents give no rows. The first stage
+rejects an empty text; the later ones treat it as a document without words.
 """
 
 from pyspark.sql import DataFrame, SparkSession
