@@ -54,10 +54,15 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def vetted_languages(spark: SparkSession, source: str) -> DataFrame:
-    """The texts that ``labels`` calls good and not toxic, each with its language as the ``domain`` to learn."""
-    vetted = read_table(spark, source, "labels").where("quality = 1 AND toxic = 0")
-    examples = read_table(spark, source, "documents").join(vetted, "doc_id", "left_semi")
+def vetted_languages(spark: SparkSession, source: str, max_examples: int = 1_000_000) -> DataFrame:
+    """The texts that ``labels`` calls good and not toxic, each with its language as the ``domain`` to learn.
+
+    Of more than ``max_examples``, about that many are drawn by a hash of their ids. This bounds the ids that are
+    broadcast, so no text is shuffled to find them.
+    """
+    vetted = read_table(spark, source, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    drawn = vetted.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(vetted.count(), 1))) < max_examples)
+    examples = read_table(spark, source, "documents").join(F.broadcast(drawn), "doc_id", "left_semi")
     return examples.select("text", F.col("lang").alias("domain"))
 
 
