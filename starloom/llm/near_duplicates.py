@@ -51,7 +51,7 @@ def similarity_classes(
     least = Fraction(threshold).limit_denominator(10**6)
     profiles = _profiles(texts_of(docs), shingle_words, least, block_bytes)
     sets, copies = _distinct_sets(profiles)
-    components = _linked_sets(sets, least)
+    components = _linked_sets(sets, profiles.selectExpr("doc_id AS set_id", "n_shingles", "shingles"), least)
     classes = skew_join(copies, components.withColumnRenamed("node", "set_id"), ["set_id"], "left")
     result = store(
         profiles.select("doc_id", "n_shingles")
@@ -139,13 +139,13 @@ def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     group_ids = linkable.groupBy("group_key").agg(F.min("doc_id").alias("group_id"))
     ids = store(skew_join(set_ids, group_ids, ["group_key"]).drop("group_key"))
     copies = store(skew_join(linkable.select("doc_id", "set_key"), ids, ["set_key"]).select("doc_id", "set_id"))
-    firsts = linkable.drop("group_key", "set_key").withColumnRenamed("doc_id", "set_id")
+    firsts = linkable.drop("group_key", "set_key", "shingles").withColumnRenamed("doc_id", "set_id")
     sets = store(firsts.join(ids.drop("set_key"), "set_id"))
     release(ids)
     return sets, copies
 
 
-def _linked_sets(sets: DataFrame, least: Fraction) -> DataFrame:
+def _linked_sets(sets: DataFrame, contents: DataFrame, least: Fraction) -> DataFrame:
     """The connected components of the sets: each linked ``node`` with its ``root``."""
     members = sets.select("group_id", "set_id")
     postings = (
@@ -154,12 +154,12 @@ def _linked_sets(sets: DataFrame, least: Fraction) -> DataFrame:
         .selectExpr("shingle", "group_id", "n_shingles", "n_shingles - n_unique - place AS n_left")
     )
     within_groups = members.where("set_id <> group_id").toDF("a", "b")
-    first_links = _verified(_pairs_with_centres(postings, least).union(within_groups), sets, least)
+    first_links = _verified(_pairs_with_centres(postings, least).union(within_groups), contents, least)
     components = connected_components(first_links)
 
     labelled = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     parts = store(labelled.select("group_id", F.coalesce("root", "set_id").alias("component"), "set_id"))
-    last_links = _verified(_pairs_across_components(postings, parts, least), sets, least)
+    last_links = _verified(_pairs_across_components(postings, parts, least), contents, least)
     if not last_links.isEmpty():
         earlier, components = components, connected_components(components.union(last_links))
         release(earlier)
@@ -219,13 +219,14 @@ def _pairs_across_components(postings: DataFrame, parts: DataFrame, least: Fract
     return expanded.selectExpr("set_id AS a", "other_set_id AS b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Store those of the pairs ``a``, ``b`` whose sets are similar enough."""
-    distinct = store(pairs.selectExpr("greatest(a, b) AS set_id", "least(a, b) AS other_set_id").distinct())
-    contents = sets.select("set_id", "n_shingles", "shingles")
-    halves = store(skew_join(distinct, contents, ["set_id"]))
-    both = skew_join(halves, _as_other(contents), ["other_set_id"])
-    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-    links = store(both.where(_is_enough(shared, least)).select("set_id", "other_set_id"))
-    release(distinct, halves)
+def _verified(pairs: DataFrame, contents: DataFrame, least: Fraction) -> DataFrame:
+    """Store those of the pairs ``a``, ``b`` whose sets are similar enough. One join fetches the sets of both ends."""
+    distinct = pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    ends = store(distinct.withColumn("set_id", F.explode(F.array("a", "b"))))
+    fetched = skew_join(ends, contents.where(F.isnotnull("shingles")), ["set_id"])
+    met = fetched.groupBy("a", "b").agg(F.collect_list(F.struct("n_shingles", "shingles")).alias("sets"))
+    both = met.selectExpr("*", "sets[0].n_shingles AS n_shingles", "sets[1].n_shingles AS other_n_shingles")
+    shared = F.expr("bigint(size(array_intersect(sets[0].shingles, sets[1].shingles)))")
+    links = store(both.where(_is_enough(shared, least)).select("a", "b"))
+    release(ends)
     return links
