@@ -1,4 +1,4 @@
-"""An exact join on edit distance that never compares all texts of a block with each other."""
+"""Exact joins on edit distance that never compare all texts of a block with each other."""
 
 from collections.abc import Iterable, Iterator
 
@@ -6,6 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
+from starloom.storage.scratch import materialize
+
+# A piece is crowded if more entries have it than this, and more than one of them has deletion variants.
+_USUAL_ENTRIES = 64
+
+
+def nearest_within_distance(
+    probes: DataFrame,
+    entries: DataFrame,
+    block: str,
+    probe_text: str,
+    entry_text: str,
+    entry_id: str,
+    max_distance: int,
+) -> DataFrame:
+    """Give each probe the ``distance`` and least ``entry_id`` of the nearest entries of its ``block``, if it has any.
+
+    Serial texts like ``Track 0001`` all share a piece, so ``join_within_distance`` would measure every pair of them.
+    They are searched by their deletion variants instead, at a cost per probe that depends only on its length.
+    """
+    indexed = _entry_pieces(entries, block, entry_text, max_distance)
+    most = F.greatest(F.pow(F.max(F.length(entry_text)), max_distance), F.lit(_USUAL_ENTRIES))
+    crowded = materialize(indexed.groupBy("_piece").agg((F.count("*") > most).alias("_crowded")).where("_crowded"))
+    if crowded.isEmpty():
+        pairs = join_within_distance(probes, entries, block, probe_text, entry_text, max_distance)
+    else:
+        serial = materialize(_sharing_a_piece(indexed, crowded))
+        seeking = _probe_pieces(probes, block, probe_text, max_distance)
+        suspects = materialize(_sharing_a_piece(seeking, _entry_pieces(serial, block, entry_text, max_distance)))
+        leaders = _variant_leaders(serial, block, entry_text, entry_id, max_distance)
+        met = skew_join(_variants(suspects, probe_text, max_distance), leaders, [block, "_variant"])
+        others = entries.join(serial, [block, entry_text], "left_anti")
+        pairs = join_within_distance(probes, others, block, probe_text, entry_text, max_distance).unionByName(
+            _measured(met, probe_text, entry_text, max_distance), allowMissingColumns=True
+        )
+    nearest = pairs.groupBy(block, probe_text).agg(F.min(F.struct("distance", entry_id)).alias("_nearest"))
+    return nearest.select(block, probe_text, "_nearest.*")
 
 
 def join_within_distance(
@@ -17,12 +54,26 @@ def join_within_distance(
     the probe near its old place (Li, Deng, Wang and Feng: Pass-Join, 2011). Only such pairs are measured.
     The result has a column ``distance``, and a pair occurs once for each piece that found it.
     """
-    pieces = max_distance + 1
-    indexed = _by_piece(entries, block, entry_text, pieces, [(piece, 0, 0) for piece in range(pieces)])
-    seeking = _by_piece(probes, block, probe_text, pieces, _places(max_distance))
-    candidates = skew_join(seeking, indexed.withColumnRenamed(block, "_block"), ["_piece"])
-    measured = candidates.withColumn("distance", F.levenshtein(probe_text, entry_text, max_distance))
-    return measured.where((F.col(block) == F.col("_block")) & (F.col("distance") >= 0)).drop("_piece", "_block")
+    indexed = _entry_pieces(entries, block, entry_text, max_distance).withColumnRenamed(block, "_block")
+    candidates = skew_join(_probe_pieces(probes, block, probe_text, max_distance), indexed, ["_piece"])
+    in_block = candidates.where(F.col(block) == F.col("_block")).drop("_piece", "_block")
+    return _measured(in_block, probe_text, entry_text, max_distance)
+
+
+def _measured(pairs: DataFrame, probe_text: str, entry_text: str, max_distance: int) -> DataFrame:
+    return pairs.withColumn("distance", F.levenshtein(probe_text, entry_text, max_distance)).where("distance >= 0")
+
+
+def _entry_pieces(entries: DataFrame, block: str, text: str, max_distance: int) -> DataFrame:
+    return _by_piece(entries, block, text, max_distance + 1, [(piece, 0, 0) for piece in range(max_distance + 1)])
+
+
+def _probe_pieces(probes: DataFrame, block: str, text: str, max_distance: int) -> DataFrame:
+    return _by_piece(probes, block, text, max_distance + 1, _places(max_distance))
+
+
+def _sharing_a_piece(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(rows, others.select("_piece"), ["_piece"], "left_semi").drop("_piece").distinct()
 
 
 def _places(max_distance: int) -> Iterator[tuple[int, int, int]]:
@@ -42,3 +93,23 @@ def _by_piece(rows: DataFrame, block: str, text: str, pieces: int, places: Itera
     piece = F.expr(f"substr(`{text}`, {start} + _shift + 1, {end} - {start})")
     sized = placed.withColumn("_length", F.length(text) - F.col("_growth"))
     return sized.select(*rows.columns, F.xxhash64(block, "_length", "_no", piece).alias("_piece"))
+
+
+def _variants(rows: DataFrame, text: str, max_distance: int) -> DataFrame:
+    """A row for each way to delete up to ``max_distance`` characters: the ``_variant`` left, and its ``_gaps``.
+
+    Gaps never descend, so each way comes up once. A gap of 0 is a deletion that wasn't used.
+    """
+    rest, gap = F.col("_variant"), F.col("_gap")
+    rows = rows.withColumns({"_variant": F.col(text), "_gap": F.lit(0), "_gaps": F.array()})
+    for _ in range(max_distance):
+        chosen = rows.withColumn("_gap", F.explode(F.when(gap <= F.length(rest), F.sequence(gap, F.length(rest)))))
+        shorter = F.concat(F.left(rest, gap - 1), F.substr(rest, gap + 1))
+        rows = chosen.withColumns({"_variant": shorter, "_gaps": F.concat("_gaps", F.array(gap))})
+    return rows.drop("_gap")
+
+
+def _variant_leaders(entries: DataFrame, block: str, text: str, entry_id: str, max_distance: int) -> DataFrame:
+    """The least entry of each variant and gaps. Edits that fill those gaps reach it as cheaply as any of the others."""
+    alike = _variants(entries, text, max_distance).groupBy(block, "_variant", "_gaps")
+    return materialize(alike.agg(F.min(F.struct(entry_id, text)).alias("_least")).select(block, "_variant", "_least.*"))

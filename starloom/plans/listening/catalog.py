@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import normalise
 from starloom.operators.components import connected_components
 from starloom.operators.joins import skew_join
-from starloom.operators.near_match import join_within_distance
+from starloom.operators.near_match import nearest_within_distance
 from starloom.plans.plays import is_play, names_song
 from starloom.sources.music import SONG_CATALOG, UNNUMBERED_LOG
 from starloom.storage.scratch import materialize
@@ -28,10 +28,9 @@ def catalog_near_matches(spark: SparkSession, source: str, max_distance: int = 2
         .agg(F.min("song_id").alias("song_id"))
     )
     spelling = ["name", "sought"]
-    near = join_within_distance(missing.select(*spelling).distinct(), titles, "name", "sought", "title", max_distance)
-    nearest = near.groupBy(*spelling).agg(F.min(F.struct("distance", "song_id")).alias("nearest"))
-    proposed = missing.join(nearest, spelling, "left")
-    return proposed.select("artist", "song", "plays", "nearest.song_id", "nearest.distance")
+    sought = missing.select(*spelling).distinct()
+    nearest = nearest_within_distance(sought, titles, "name", "sought", "title", "song_id", max_distance)
+    return missing.join(nearest, spelling, "left").select("artist", "song", "plays", "song_id", "distance")
 
 
 def artist_identity_groups(spark: SparkSession, source: str) -> DataFrame:
