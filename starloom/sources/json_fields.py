@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,10 +118,16 @@ def _with_json_object(
     return parsed.withColumn(name, F.when(is_single, F.get(name, 0)))
 
 
-def _quote_inexact_numbers(text: str) -> Column:
-    """The JSON text with such numbers as strings, so that they are judged by their own digits."""
+def _quote_inexact_numbers(fields: Sequence[Field], text: str) -> Column:
+    """The JSON text with such numbers as strings, so that they are judged by their own digits.
+
+    A double is rounded either way, so an exponent in such a field alone doesn't cost the rewrite.
+    """
+    exact_paths = " ".join(field.path for field in fields if field.kind != "double")
+    rounded = (field.path for field in fields if field.path not in exact_paths)
+    not_after_rounded = "".join(f'(?<!"{re.escape(path)}":)' for path in rounded)
     quoted = F.regexp_replace(text, _UP_TO_INEXACT, '$1"$2"')
-    return F.when(F.col(text).rlike(rf"[:,\[]\s*+{_INEXACT}"), quoted).otherwise(F.col(text))
+    return F.when(F.col(text).rlike(rf"[:,\[]{not_after_rounded}\s*+{_INEXACT}"), quoted).otherwise(F.col(text))
 
 
 def _why_not_an_object(text: str) -> Column:
@@ -135,11 +142,12 @@ def extract_columns(rows: DataFrame, text: str, columns: str) -> DataFrame:
     return parsed.withColumns({**values, "reason": _why_not_an_object(text)}).drop("_object")
 
 
-def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field], lenient: bool = False) -> DataFrame:
     """Add one column per field, and ``reason`` and ``bad_field``, which are null for a usable document.
 
     Keys are case-sensitive. Numbers may be quoted, and the empty string counts as a missing number.
     The reason is ``blank``, ``not_object`` or ``bad_value``; ``bad_field`` is the first unusable path.
+    If ``lenient``, a bad value is only null and no reason, so a filter on the reason converts no value.
     """
     # A variant keeps nested values and the digits of a plain number, but costs more than plain text.
     variants = {field.key for field in fields if not field.is_plain_text}
@@ -152,7 +160,7 @@ def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataF
         return F.try_variant_get(value, below, "string") if field.key in variants else value
 
     texts = {f"_text_{i}": field for i, field in enumerate(fields)}
-    parsed = _with_json_object(rows, text, declared, "_object", _quote_inexact_numbers)
+    parsed = _with_json_object(rows, text, declared, "_object", partial(_quote_inexact_numbers, fields))
     parsed = parsed.withColumns({name: text_of(field) for name, field in texts.items()})
     typed = parsed.withColumns({field.column: _KINDS[field.kind][1](F.col(name)) for name, field in texts.items()})
     unusable = [
@@ -160,9 +168,10 @@ def extract_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataF
         for name, field in texts.items()
         if field.kind != "string"
     ]
+    broken = _why_not_an_object(text)
     return (
         typed.withColumn("bad_field", F.coalesce(*unusable, F.lit(None).cast("string")))
-        .withColumn("reason", _why_not_an_object(text).when(F.isnotnull("bad_field"), "bad_value"))
+        .withColumn("reason", broken if lenient else broken.when(F.isnotnull("bad_field"), "bad_value"))
         .drop("_object", *texts)
     )
 

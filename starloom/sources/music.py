@@ -62,7 +62,7 @@ def _json_files(folder: str, fields: Sequence[Field], **options: str) -> RawFile
     """Documents in which a value that can't be read is null, while the rest of the document still counts."""
 
     def parse(documents: DataFrame) -> DataFrame:
-        return extract_fields(documents, "document", fields).withColumn("reason", F.expr("nullif(reason, 'bad_value')"))
+        return extract_fields(documents, "document", fields, lenient=True)
 
     return RawFiles(folder, "*.json", "text", "document string", options, parse, text="document")
 

@@ -19,7 +19,7 @@ from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.staging.documents import stage_log_json
 from starloom.plans.staging.folders import stage_log_folder, stage_price_csv
 from starloom.sources.crypto import BAR_VALUES, PRICE_BARS, PRICE_CSV_LINES
-from starloom.sources.json_fields import Field, count_keys, with_json_paths
+from starloom.sources.json_fields import Field, count_keys, extract_fields, with_json_paths
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES
 from tests.rows import as_json, deliver, land, play, song
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, ready_to_run, rows_of, sql_of
@@ -161,6 +161,14 @@ def test_numbers_with_exponents_are_judged_by_their_own_digits(spark, source):
     assert staged == [(1, 2**53 + 1, 'a": 1e5,'), (2, 7, 'a": 1e5,')]
 
 
+def test_an_exponent_in_a_double_leaves_whole_numbers_exact(spark):
+    fields = [Field("size", "size", "double"), Field("rate", "rate", "double"), Field("box.size", "count", "bigint")]
+    lines = ['{"rate":1.5E12}', '{"rate":1e999}', '{"rate":2e0,"box":{"size":9007199254740993e0}}']
+    staged = extract_fields(literal_frame(spark, zip(lines), "line string"), "line", fields)
+    expected = [(None, None, "rate"), (2.0, 9007199254740993, None), (1.5e12, None, None)]
+    assert_same_rows(rows_of(staged, "rate", "count", "bad_field"), expected)
+
+
 def test_a_repeated_key_is_discovered_once(spark):
     lines = literal_frame(spark, [('{"a": 1, "a": 2, "b": {"c": 1, "c": 2}, "t": "true"}',)], "line string")
     assert rows_of(count_keys(lines, "line")) == [("a", "number", 1), ("b", "object", 1), ("t", "string", 1)]
