@@ -33,7 +33,7 @@ _INVERSE = pow(int(GOLDEN), -1, 2**64)
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 16, variants_per_task: int = 2**20
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 1, variants_per_task: int = 2**20
 ) -> DataFrame:
     """Remove the lines that ``duplicate_lines`` finds, so that only the earliest of similar lines stays.
 
@@ -58,13 +58,14 @@ def remove_duplicate_lines(
 
 
 def duplicate_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 16, variants_per_task: int = 2**20
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 1, variants_per_task: int = 2**20
 ) -> DataFrame:
     """Find each line that is within ``max_edits`` of any earlier line, in the order of ``doc_id`` and ``line_no``.
 
-    An edit inserts, deletes or replaces one code point. Both lines need ``min_chars`` unless they are equal, and
-    lines without a word never count. Returns the line's place (lines count from 0), ``is_exact``, and the place of
-    its first copy or else of the earliest similar line: ``earlier_doc_id`` and ``earlier_line_no``.
+    An edit inserts, deletes or replaces one code point. Every line with a word counts, however short; a caller who
+    raises ``min_chars`` has shorter lines compared for equality only. Returns the line's place (lines count from 0),
+    ``is_exact``, and the place of its first copy or else of the earliest similar line: ``earlier_doc_id`` and
+    ``earlier_line_no``.
     """
     if max_edits < 1:
         raise ValueError(f"max_edits must be at least 1, not {max_edits}")
@@ -109,7 +110,7 @@ def _segment_keys(line: Column, max_edits: int) -> Column:
     """Keys of which two lines within the bound share one (Li et al., Pass-Join, 2011).
 
     The shorter line is cut into segments. The longer one offers its substrings wherever the edits could have moved
-    the first intact segment.
+    the first intact segment. A line too short to cut has empty segments, which all lines of a fitting length share.
     """
     keys = []
     for shorter_by in range(max_edits + 1):

@@ -39,7 +39,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Return every document without the lines that are within one edit of an earlier line of the corpus."""
-    return remove_duplicate_lines(read_table(spark, source, "documents"), max_edits=1)
+    return remove_duplicate_lines(read_table(spark, source, "documents"), max_edits=1, min_chars=1)
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from starloom.llm.lines import duplicate_lines, remove_duplicate_lines, within_edits
+from starloom.llm.queries import deduplicated_lines
 from tests.llm.corpora import by_id, documents, prose, untidy, words_of
 
 
@@ -42,6 +43,24 @@ def test_lines_of_few_letters_are_close_by_chance(request, session, max_edits):
     assert [within_edits(*pair, max_edits) for pair in pairs] == [levenshtein(*pair) <= max_edits for pair in pairs]
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_by_default_no_line_is_too_short(spark, max_edits):
+    draw = random.Random(max_edits)
+    lines = ["x", "y", "zy", *("".join(draw.choices("abcd😀 ", k=draw.randrange(7))) for _ in range(200))]
+    texts = {doc_id: "\n".join(lines[doc_id::40]) for doc_id in range(40)}
+    result = duplicate_lines(documents(spark, texts), max_edits)
+    assert sorted(map(tuple, result.collect())) == brute_force(texts, max_edits, 1)
+
+
+def test_the_query_removes_short_near_copies(spark, source):
+    # These lines and their typos are made up for the test. The last of each text have 15 and 16 characters.
+    texts = {1: "Page 1 of 12\nPrivacy policy\na\nTerms of servic", 2: "Page 2 of 12\nHome\nb\nTerms of service"}
+    documents(spark, texts).write.parquet(f"{source}/documents.parquet")
+    assert [row[:2] for row in brute_force(texts, 1, 1)] == [(2, 0), (2, 2), (2, 3)]
+    rows = deduplicated_lines(spark, source).collect()
+    assert sorted(map(tuple, rows)) == [(1, texts[1], 4, 0, 0), (2, "Home", 4, 0, 3)]
+
+
 def test_the_earliest_line_stays(spark):
     footer, long = "All rights reserved 2023", prose(1, 20_000).replace("\n", " ")
     texts = {
@@ -55,7 +74,7 @@ def test_the_earliest_line_stays(spark):
     rows = by_id(remove_duplicate_lines(untidy(documents(spark, texts), "line", "line_no", "spans")))
     assert {key: tuple(row)[1:] for key, row in rows.items()} == {
         1: (texts[1], 5, 0, 0),
-        2: ("Ho\n \n", 6, 2, 1),
+        2: (" \n", 6, 2, 2),
         3: ("", 1, 0, 1),
         4: (texts[4], 1, 0, 0),
         5: ("", 1, 0, 0),
