@@ -3,7 +3,8 @@
 Addresses and numbers that fit a checked format are the seeds. The words around them become patterns, and patterns
 and the identifiers that they occur with form a graph. Confidence flows back and forth through it, as in Snowball
 (Agichtein and Gravano, 2000): a pattern is as good as its identifiers, and a good pattern vouches for unseen ones,
-which in turn support further patterns. Only Spark's own functions are used.
+which in turn support further patterns. The good patterns then search all texts for whatever else fills their slot.
+Only Spark's own functions are used.
 """
 
 from collections.abc import Callable
@@ -12,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import free_name, store, texts_of, unique_documents, using, with_text
-from starloom.llm.spans import cut_out, merged_spans
+from starloom.llm.corpus import free_name, store, texts_of, unique_documents, using, with_text, words_of
+from starloom.llm.spans import cut_out, merged_spans, or_none
 from starloom.operators.joins import skew_join
 from starloom.storage.scratch import release
 
@@ -22,6 +23,9 @@ IDENTIFIER = "identifier"
 _CONTEXT_CHARS = 64
 # A pattern is scored as if it had also been seen with so many harmless strings, so a single seed can't make it good.
 _DOUBT = 2
+# What may fill a pattern's slot: any word or number, with the signs that join the parts of a handle.
+_TOKEN = r"(?:(?<![@_])[@_]++)?[\p{L}\p{N}][\p{L}\p{M}\p{N}_]*+(?:[./@-]++[\p{L}\p{M}\p{N}_]++)*+"
+_GAP = r"[^\p{L}\p{N}\n]"
 
 
 class _Format(NamedTuple):
@@ -60,11 +64,12 @@ FORMATS = {
     ),
     "card": _Format(r"[0-9](?:[\x20-]?[0-9])++", "", _is_card_number),
     "phone": _Format(r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15)),
-    # What could be an identifier: six or more characters with a digit, and any further groups of digits.
+    # What is no ordinary word or small number, and so is the same identifier wherever it stands: a string with a
+    # digit, an underscore or an at sign, and any further groups of digits.
     IDENTIFIER: _Format(
-        r"(?<![\w./@-])[A-Za-z_./@-]*+[0-9][\w./@-]*(?<=[A-Za-z0-9])(?:(?<=[0-9])\x20[0-9]++(?![A-Za-z]))*+",
+        r"(?<![\w./@-])[A-Za-z./-]*+[0-9_@][\w./@-]*(?<=[A-Za-z0-9])(?:(?<=[0-9])\x20[0-9]++(?![A-Za-z]))*+",
         "",
-        lambda value: F.length(value) >= 6,
+        lambda value: (F.length(value) >= 6) | value.rlike("[A-Za-z]"),
     ),
 }
 
@@ -76,20 +81,23 @@ def find_personal_data(
 
     The four formats are matched leftmost and without overlap within a kind; a match that fails its check is dropped.
     ``seeds`` may list further known identifiers in a column ``value``. An identifier never overlaps a checked match.
+    A plain word or small number is found only in the slot of a pattern that is good even counting all such fillers.
 
     Returns one row per finding: ``doc_id``, ``kind``, ``start`` and ``end`` (code points from 0, the end excluded),
     ``value`` and ``confidence``. A null or empty text has none. Rows without ``doc_id`` are left out, rows that
     share one count once, and other columns are ignored. Copies of a text give a pattern no further support.
     """
-    mentions = store(_mentions(texts_of(docs)))
+    texts = texts_of(docs)
+    mentions = store(_mentions(texts))
     checked = mentions.where(F.col("kind") != IDENTIFIER)
     certain = checked.select("value") if seeds is None else checked.select("value").union(seeds.select("value"))
     graph = store(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    trusted = _bootstrap(graph, certain, iterations, min_confidence)
+    trusted, patterns = _bootstrap(graph, certain, iterations, min_confidence)
     discovered = skew_join(mentions.where(F.col("kind") == IDENTIFIER), trusted, ["value"])
     found = checked.withColumn("confidence", F.lit(1.0)).unionByName(discovered)
-    findings = store(found.select("doc_id", "kind", "start", "end", "value", "confidence"))
-    release(mentions, graph, trusted)
+    fillers = _slot_fillers(texts, mentions, patterns, min_confidence)
+    findings = store(found.select("doc_id", "kind", "start", "end", "value", "confidence").unionByName(fillers))
+    release(mentions, graph, trusted, patterns, fillers)
     return findings
 
 
@@ -101,17 +109,90 @@ def redact(docs: DataFrame, findings: DataFrame, mark: str = "[redacted]") -> Da
     return with_text(marked, F.when(F.isnull(spans), F.col("text")).otherwise(cut_out("text", spans, mark))).drop(spans)
 
 
-def _bootstrap(graph: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
-    """Each trusted ``value`` with its ``confidence``: 1 for a seed, else that of the best pattern it occurs with."""
+def _bootstrap(
+    graph: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each trusted ``value`` and each good ``pattern``, with their ``confidence``.
+
+    That of a value is 1 for a seed, else that of the best pattern it occurs with. That of a pattern is the mean over
+    the ``n_seen`` strings that it is scored by.
+    """
     trusted = store(seeds.distinct().withColumn("confidence", F.lit(1.0)))
+    patterns = store(graph.selectExpr("pattern", "0D AS confidence", "0L AS n_seen").limit(0))
+    seen = F.count("*") + _DOUBT
     for _ in range(iterations):
         support = skew_join(graph, trusted, ["value"], "left").groupBy("pattern")
-        scores = support.agg((F.sum("confidence") / (F.count("*") + _DOUBT)).alias("confidence"))
+        scores = support.agg((F.sum("confidence") / seen).alias("confidence"), seen.alias("n_seen"))
+        earlier = trusted, patterns
         patterns = store(scores.where(F.col("confidence") >= min_confidence))
         vouched = skew_join(graph, patterns, ["pattern"]).select("value", "confidence").union(trusted)
-        earlier, trusted = trusted, store(vouched.groupBy("value").agg(F.max("confidence").alias("confidence")))
-        release(earlier, patterns)
-    return trusted
+        trusted = store(vouched.groupBy("value").agg(F.max("confidence").alias("confidence")))
+        release(*earlier)
+    return trusted, patterns
+
+
+def _slot_fillers(texts: DataFrame, mentions: DataFrame, patterns: DataFrame, min_confidence: float) -> DataFrame:
+    """Store the findings among the tokens that stand in the slot of a good pattern and are no mentions.
+
+    Each pattern is scored again with these tokens counted. So one like ``of the``, which precedes a few seeds and a
+    great many ordinary words, vouches for none of the words.
+    """
+    taken = store(merged_spans(mentions.select("doc_id", "start", "end")))
+    anchors = store(patterns.select(F.regexp_extract("pattern", r"(\p{L}++)(?: _ |:)", 1).alias("anchor")).distinct())
+    anchor = F.regexp_extract(F.lower(F.right("near", F.lit(_CONTEXT_CHARS))), rf"(\p{{L}}++){_GAP}*+\z", 1)
+    anchored = skew_join(_tokens(texts, taken).withColumn("anchor", anchor), anchors, ["anchor"])
+    place, around = ["doc_id", "offset", "number"], _patterns(F.concat("far", "near"), F.col("after"))
+    slots = anchored.select(*place, "value", F.explode(around).alias("pattern"))
+    filled = store(skew_join(slots, patterns, ["pattern"]))
+
+    counts = filled.groupBy(*patterns.columns).agg(F.count_distinct("value").alias("n_more"))
+    scores = counts.selectExpr("pattern", "confidence * n_seen / (n_seen + n_more) AS confidence")
+    good = store(scores.where(F.col("confidence") >= min_confidence))
+    vouched = skew_join(filled.select(*place, "pattern"), good, ["pattern"])
+    hits = store(vouched.groupBy(*place).agg(F.max("confidence").alias("confidence")))
+
+    end = F.col("offset") + F.sum("width").over(Window.partitionBy("doc_id", "offset").orderBy("number"))
+    located = _tokens(texts.join(hits, "doc_id", "left_semi"), taken).withColumn("end", end).join(hits, place)
+    start = (F.col("end") - F.length("value")).alias("start")
+    fillers = store(located.select("doc_id", F.lit(IDENTIFIER).alias("kind"), start, "end", "value", "confidence"))
+    release(taken, anchors, filled, good, hits)
+    return fillers
+
+
+def _tokens(texts: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each token outside the ``taken`` spans, by its ``number`` in the stretch of text that starts at ``offset``.
+
+    ``far`` and ``near`` reach back over the two tokens before it, and ``after`` over the next. Its ``width`` includes
+    the gap before it.
+    """
+    spans = or_none("spans")
+    starts, ends = F.concat(F.array(F.lit(0)), spans["end"]), F.concat(spans["start"], F.array(F.length("text")))
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("offset"), F.substr("text", start + 1, end - start).alias("stretch"))
+
+    def delayed(name: str, steps: int) -> Column:
+        return F.concat(F.lit([""] * steps), name).alias(f"{name}_{steps}")
+
+    def advanced(name: str) -> Column:
+        return F.slice(name, 2, F.size(name)).alias(f"next_{name}")
+
+    before = (delayed("value", 2), delayed("gap", 1), delayed("value", 1))
+    neighbours = F.arrays_zip(*before, "gap", "value", advanced("gap"), advanced("value"))
+    return (
+        texts.join(taken, "doc_id", "left")
+        .select("doc_id", F.inline(F.zip_with(starts, ends, stretch)))
+        .select("doc_id", "offset", words_of("stretch", _TOKEN).alias("value"), F.split("stretch", _TOKEN).alias("gap"))
+        .select("doc_id", "offset", F.posexplode(neighbours).alias("number", "at"))
+        .where(F.isnotnull("at.value"))
+        .select(
+            *("doc_id", "offset", "number", "at.value"),
+            (F.length("at.gap") + F.length("at.value")).alias("width"),
+            F.concat("at.value_2", "at.gap_1").alias("far"),
+            F.concat("at.value_1", "at.gap").alias("near"),
+            F.concat_ws("", "at.next_gap", "at.next_value").alias("after"),
+        )
+    )
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -119,7 +200,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     matches = F.concat(*(_matches(F.col("text"), kind) for kind in FORMATS))
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
     valid = (
-        texts.where(F.col("text").rlike("[0-9@]"))
+        texts.where(F.col("text").rlike("[0-9_@]"))
         .select("doc_id", F.inline(matches))
         .repartition("doc_id")
         .withColumn("end", F.sum(F.col("skipped") + F.length("value")).over(in_order))
@@ -167,9 +248,9 @@ def _patterns(before: Column, after: Column) -> Column:
     def word(side: Column, pattern: str) -> Column:
         return F.get(F.regexp_extract_all(side, F.lit(pattern), 1), 0)
 
-    gap = r"[^\p{L}\p{N}\n]"
-    last, second_last = word(before, rf"(\p{{L}}++){gap}*+\z"), word(before, rf"(\p{{L}}++){gap}++\p{{L}}++{gap}*+\z")
-    label, following = word(before, rf"(\p{{L}}++)[\x20.]*+[:=]{gap}*+\z"), word(after, rf"^{gap}*+(\p{{L}}++)")
+    last = word(before, rf"(\p{{L}}++){_GAP}*+\z")
+    second_last = word(before, rf"(\p{{L}}++){_GAP}++\p{{L}}++{_GAP}*+\z")
+    label, following = word(before, rf"(\p{{L}}++)[\x20.]*+[:=]{_GAP}*+\z"), word(after, rf"^{_GAP}*+(\p{{L}}++)")
     slot, space = F.lit(" _ "), F.lit(" ")
     return F.array_compact(
         F.array(F.concat(second_last, space, last, slot), F.concat(last, slot, following), F.concat(label, F.lit(":")))

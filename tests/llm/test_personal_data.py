@@ -72,6 +72,17 @@ def test_confidence_flows_from_seeds_through_patterns_to_unseen_identifiers(as_i
     assert discovered(2) == {*handles, "ZX-90417"}
 
 
+def test_good_patterns_find_handles_of_any_shape_and_loose_ones_no_words(spark):
+    handles = ["jane_doe", "@janedoe", "jd42", "janedoe", "jane.doe", "zoë", "4711"]
+    lines = [*(f"😀 From 192.0.2.1! Reach me on {handle}." for handle in handles), "Reach me on jd", "Room 4711"]
+    lines += [f"Reach me on user{number}@example.org, one of the x{number}@example.org" for number in range(30)]
+    lines += [f"One of the {word}" for word in prose(1, 100).split()]
+    findings = find_personal_data(documents(spark, dict(enumerate(lines))), iterations=1).collect()
+    assert all(lines[row.doc_id][row.start : row.end] == row.value for row in findings)
+    found = sorted((row.doc_id, row.value) for row in findings if row.kind == IDENTIFIER)
+    assert found == list(enumerate([*handles, "jd"]))
+
+
 def test_given_seeds_and_redaction(spark):
     texts = {1: "😀 Badge AB-1234, call +1 411 111 111 1110 or mail 10.0.0.1@example.org.", 2: "Nothing here", 3: None}
     docs = untidy(documents(spark, texts), "spans")
