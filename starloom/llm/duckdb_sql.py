@@ -24,11 +24,13 @@ pairs AS (
 links AS MATERIALIZED (
     SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)),
+degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links WHERE one <> other GROUP BY ALL),
 reached (doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT other, origin FROM reached JOIN links ON doc_id = one WHERE origin < other)
-SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(origin) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 BENCHMARK_CONTAMINATION = f"""

@@ -6,6 +6,7 @@ Similarity Joins, 2012), so only pairs of groups are filtered, and then expanded
 
 A thousand near copies have half a million links, of which a thousand decide their component. So each group is first
 held against one central group per shingle. After that, pairs are formed only across different components.
+Where all links are wanted, the distinct sets of each component are then compared with each other, tile by tile.
 """
 
 import math
@@ -31,10 +32,16 @@ _PROFILES = """doc_id bigint, n_shingles bigint, group_key binary, set_key binar
     prefix array<bigint>, shingles array<bigint>"""
 # Shingles are counted by so many more hash bits than it takes to number them. A clash can only raise a count.
 _SPARE_BITS = 8
+# To find all links, a task compares about so many sets of a component with as many others.
+_TILE_SETS = 256
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``, and follow the links.
 
@@ -43,31 +50,63 @@ def similarity_classes(
     links with nothing. ``block_bytes`` only decides how the work is spread.
 
     Returns one row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
+    ``count_links`` adds ``n_links``, the number of other documents that it links with directly, copies included.
     Rows without ``doc_id`` are left out, rows that share one count once, other columns are ignored, and no
     documents give no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    profiles = _profiles(texts_of(docs), shingle_words, least, block_bytes)
-    sets, copies = _distinct_sets(profiles)
-    components = _linked_sets(sets, profiles.selectExpr("doc_id AS set_id", "n_shingles", "shingles"), least)
+    least, profiles, copies, components = _join(docs, shingle_words, threshold, block_bytes)
     classes = skew_join(copies, components.withColumnRenamed("node", "set_id"), ["set_id"], "left")
-    result = store(
-        profiles.select("doc_id", "n_shingles")
-        .join(classes, "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "set_id", "doc_id").alias("component_id"))
-    )
-    release(profiles, sets, copies, components)
+    columns, steps = [F.coalesce("root", "set_id", "doc_id").alias("component_id")], [profiles, copies, components]
+    if count_links:
+        to_copies = copies.groupBy("set_id").agg((F.count("*") - 1).alias("n_links"))
+        to_others = _neighbours(profiles, copies, components, least).select("set_id", "n_links")
+        counts = store(to_copies.union(to_others).groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+        classes = skew_join(classes, counts, ["set_id"])
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        steps.append(counts)
+    sizes = profiles.select("doc_id", "n_shingles")
+    result = store(sizes.join(classes, "doc_id", "left").select("doc_id", "n_shingles", *columns))
+    release(*steps)
     return result
 
 
+def direct_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The links that ``similarity_classes`` follows, each as a ``doc_id`` and a smaller ``other_id``.
+
+    Of documents with equal sets, the least stands for all. The others are listed only with it, as ``is_copy``.
+    """
+    least, profiles, copies, components = _join(docs, shingle_words, threshold, BLOCK_BYTES)
+    equal = copies.selectExpr("doc_id", "set_id AS other_id", "true AS is_copy")
+    similar = _neighbours(profiles, copies, components, least).select("set_id", F.explode("others"), F.lit(False))
+    links = store(equal.union(similar).where("other_id < doc_id"))
+    release(profiles, copies, components)
+    return links
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each class of ``similarity_classes``."""
     firsts = similarity_classes(docs, shingle_words, threshold).where("doc_id = component_id").select("doc_id")
     return unique_documents(docs).join(firsts, "doc_id", "left_semi")
 
 
+def _join(
+    docs: DataFrame, shingle_words: int, threshold: float, block_bytes: int
+) -> tuple[Fraction, DataFrame, DataFrame, DataFrame]:
+    """The threshold as a fraction, and the stored profiles, each document's set, and the components of the sets."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
+    least = Fraction(threshold).limit_denominator(10**6)
+    profiles = _profiles(texts_of(docs), shingle_words, least, block_bytes)
+    sets, copies = _distinct_sets(profiles)
+    components = _linked_sets(sets, _contents(profiles), least)
+    release(sets)
+    return least, profiles, copies, components
+
+
+def _contents(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("doc_id AS set_id", "n_shingles", "shingles")
+
+
 def _profiles(texts: DataFrame, shingle_words: int, least: Fraction, block_bytes: int) -> DataFrame:
     """Count in how many documents each shingle occurs, and store every document's size and prefix in that order."""
     blocks = word_blocks(texts.withColumn("is_marked", F.lit(False)), block_bytes)
@@ -230,3 +269,46 @@ def _verified(pairs: DataFrame, contents: DataFrame, least: Fraction) -> DataFra
     links = store(both.where(_is_enough(shared, least)).select("a", "b"))
     release(ends)
     return links
+
+
+def _neighbours(profiles: DataFrame, copies: DataFrame, components: DataFrame, least: Fraction) -> DataFrame:
+    """For each set and each tile of its component, the ``others`` it links with and their documents (``n_links``)."""
+    tiles = components.groupBy("root").agg(F.ceil((F.count("*") + 1) / _TILE_SETS).alias("tiles"))
+    members = (
+        skew_join(components.withColumnRenamed("node", "set_id"), tiles, ["root"])
+        .unionByName(tiles.withColumn("set_id", F.col("root")))
+        .join(copies.groupBy("set_id").agg(F.count("*").alias("n_docs")), "set_id")
+        .join(_contents(profiles).where(F.isnotnull("shingles")), "set_id")
+        .withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare_tiles(table, least)
+
+    schema = "set_id bigint, n_links bigint, others array<bigint>"
+    return members.groupBy("root", "low", "high").applyInArrow(compare, schema)
+
+
+def _compare_tiles(table: pa.Table, least: Fraction) -> pa.Table:
+    """Hold each set against all sets of its ``other`` tile, which may be its own."""
+    names = ("set_id", "n_shingles", "n_docs", "tile", "other")
+    ids, sizes, n_docs, tile, other = (table[name].to_numpy() for name in names)
+    lists = table["shingles"].combine_chunks()
+    lengths = lists.value_lengths().to_numpy().astype(np.int64)
+    examples, numbers = number_distinct(lists.flatten().to_numpy().view(np.uint64))
+    starts, is_held = starts_of(lengths), np.zeros(len(examples), bool)
+    n_links, others = np.zeros(len(ids), np.int64), [None] * len(ids)
+    for side in np.unique(tile):
+        partners = np.flatnonzero(tile == side)
+        theirs, bounds = numbers[np.repeat(tile == side, lengths)], starts_of(lengths[partners])
+        for row in np.flatnonzero(other == side):
+            own = numbers[starts[row] : starts[row] + lengths[row]]
+            is_held[own] = True
+            shared = np.add.reduceat(is_held[theirs], bounds, dtype=np.int64)
+            is_held[own] = False
+            is_enough = shared * least.denominator >= (sizes[row] + sizes[partners] - shared) * least.numerator
+            linked = partners[is_enough & (partners != row)]
+            n_links[row], others[row] = n_docs[linked].sum(), ids[linked]
+    return pa.table({"set_id": ids, "n_links": n_links, "others": pa.array(others, pa.list_(pa.int64()))})

@@ -27,8 +27,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Class the documents whose sets of four-word shingles are at least 85% alike."""
-    return similarity_classes(read_table(spark, source, "documents"), shingle_words=4, threshold=0.85)
+    """Class the documents whose sets of four-word shingles are at least 85% alike, and count each one's links."""
+    return similarity_classes(read_table(spark, source, "documents"), shingle_words=4, threshold=0.85, count_links=True)
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from starloom.llm import near_duplicates
-from starloom.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from starloom.llm.near_duplicates import direct_links, drop_near_duplicates, similarity_classes
 from tests.llm.corpora import by_id, documents, prose, untidy, words_of
 
 
@@ -62,6 +62,20 @@ def test_sets_of_few_words_are_alike_by_chance(spark, width, threshold, vocabula
     assert outcome(result) == brute_force(texts, width, threshold)
 
 
+def test_every_direct_link_is_counted_and_listed(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_SETS", 8)
+    draw = random.Random(3)
+    texts = {key: " ".join(draw.sample("abcdefghi", draw.randrange(8))) for key in range(150)}
+    sets = [set(text.split()) for text in texts.values()]
+    pairs = [(a, b) for b, a in combinations(texts, 2) if sets[a]]
+    links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    expected = {key: (*row, sum(key in link for link in links)) for key, row in brute_force(texts, 1, 0.75).items()}
+    assert outcome(similarity_classes(documents(spark, texts), 1, 0.75, count_links=True)) == expected
+    first = [sets.index(words) for words in sets]
+    listed = [(a, b, first[a] == b) for a, b in links if first[b] == b and first[a] in (a, b)]
+    assert sorted(map(tuple, direct_links(documents(spark, texts), 1, 0.75).collect())) == sorted(listed)
+
+
 def test_many_near_copies_are_not_paired_with_each_other(as_if_large, monkeypatch):
     draw, verified, counts = random.Random(2), near_duplicates._verified, []
 
