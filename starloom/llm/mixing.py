@@ -23,8 +23,6 @@ MAX_DOMAINS = 64
 _PASSAGE_WORDS = 64
 # The one domain there is if no text is labelled.
 UNLABELLED = "unlabelled"
-# A rate that is close to its limit converges slowly, so a target stays this far below what is possible.
-_HEADROOM = 0.98
 _SCARCE = 0.02
 _STEPS_PER_TABLE = 10
 
@@ -52,7 +50,7 @@ class Targets:
         if min(weights.values()) < 0 or self.max_rate <= 0:
             raise ValueError("Weights must not be negative, and max_rate must be positive")
         shares = {domain: weights.get(domain, 0) / (sum(weights.values()) or 1) for domain in supply}
-        most = {domain: _HEADROOM * self.max_rate * tokens for domain, tokens in supply.items()}
+        most = {domain: self.max_rate * tokens for domain, tokens in supply.items()}
         corpus = sum(supply.values())
         limits = [most[name] / share for name, share in shares.items() if share and supply[name] >= _SCARCE * corpus]
         tokens = min([corpus, *limits]) if self.tokens is None else self.tokens

@@ -56,7 +56,16 @@ def test_unreachable_targets_get_the_least_squares_rates(spark):
 
 def test_a_scarce_domain_does_not_shrink_the_mixture():
     wanted = Targets(flattening=0, max_rate=1).per_domain({"large": 900.0, "small": 100.0, "absent": 0.5})
-    assert wanted == pytest.approx([98, 98, 0.49])
+    assert wanted == pytest.approx([100, 100, 0.5])
+
+
+def test_a_domain_that_is_wanted_in_full_loses_no_document(spark):
+    targets = Targets(flattening=0.7, max_rate=1.0)
+    plan = by_id(mixing_plan(corpus(spark), labelled(spark), targets))
+    scarcest = [plan[key] for key in range(360, 400)]
+    assert [(row.rate, row.copies) for row in scarcest] == [(pytest.approx(1), 1)] * 40
+    docs = documents(spark, {key: prose(key, 20, "ab") for key in range(500)})
+    assert mix(docs, labelled(spark, ["north"]), targets).count() == 500
 
 
 def test_empty_tables_and_unknown_domains(spark):
