@@ -1,7 +1,6 @@
 """Words, normal forms, file names and CSV records."""
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,8 +61,3 @@ def sql_text(text: str) -> str:
     """A text as a SQL literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
-
-
-def is_one_of(column: str, texts: Iterable[str]) -> Column:
-    """``isin`` for one or very many texts, which reach the JVM in one call instead of one each."""
-    return F.expr(f"`{column}` IN ({', '.join(map(sql_text, texts))})")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.frames import literal_frame, union_all
+from starloom.frames import union_all
 from starloom.sources.feed import Feed
 from starloom.sources.music import LISTEN_LOG, SONG_CATALOG
 from starloom.storage.ledger import Ledger
@@ -15,11 +15,10 @@ def compact_feed(warehouse: Warehouse, feed: Feed, source: str) -> DataFrame:
     """Commit the rows of new files together with their names, and return the whole table."""
     spark, ledger = warehouse.spark, Ledger(warehouse)
     packed_files = Table(f"{feed.name}_files", "source_file string")
-    for names in feed.backlog(spark, source, ledger.read(packed_files)):
+    for portion in feed.backlog(spark, source, ledger.read(packed_files)):
         with short_lived_scratch(spark):
-            rows = feed.into(warehouse).read_files(spark, source, names)
-            listed = literal_frame(spark, zip(names), packed_files.columns).coalesce(1)
-            ledger.commit(ledger.write({feed.table: rows, packed_files: listed}))
+            rows = feed.into(warehouse).read_files(spark, source, portion)
+            ledger.commit(ledger.write({feed.table: rows, packed_files: portion.names}))
     return ledger.read(feed.table)
 
 

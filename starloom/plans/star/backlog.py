@@ -32,14 +32,14 @@ def raw_backlog_load(spark: SparkSession, source: str, target: str | None = None
     """
     star = UpsertStar(spark, target)
     star.load_catalog(source)
-    for names in LOG_JSON_LINES.backlog(spark, source, star.read(LOADED_LOG_FILES), least=least_commits):
+    for portion in LOG_JSON_LINES.backlog(spark, source, star.read(LOADED_LOG_FILES), least=least_commits):
         songs = star.song_lookup()
-        with short_lived_scratch(spark), cached(_judged(LOG_JSON_LINES.read_files(spark, source, names))) as lines:
+        with short_lived_scratch(spark), cached(_judged(LOG_JSON_LINES.read_files(spark, source, portion))) as lines:
             plays = lines.where("outcome = 'loaded'")
             additions = {
                 FILE_ACCOUNTS: _accounts(lines, plays, star.ledger.read(USER_SIGHTINGS)),
                 REJECTED_LINES: _rejected(lines),
-                LOADED_LOG_FILES: star.file_list(names),
+                LOADED_LOG_FILES: portion.names,
             }
             star.commit(additions | star.play_additions(plays, songs))
     return star.ledger.read_numbered(FILE_ACCOUNTS).withColumn("commit_no", F.col(LOAD_NO).cast("bigint")).drop(LOAD_NO)
