@@ -36,7 +36,7 @@ def nearest_within_distance(
         seeking = _probe_pieces(probes, block, probe_text, max_distance)
         suspects = materialize(_sharing_a_piece(seeking, _entry_pieces(serial, block, entry_text, max_distance)))
         leaders = _variant_leaders(serial, block, entry_text, entry_id, max_distance)
-        met = skew_join(_variants(suspects, probe_text, max_distance), leaders, [block, "_variant"])
+        met = _meet(_variants(suspects, probe_text, max_distance), leaders, [block, "_variant"])
         others = entries.join(serial, [block, entry_text], "left_anti")
         pairs = join_within_distance(probes, others, block, probe_text, entry_text, max_distance).unionByName(
             _measured(met, probe_text, entry_text, max_distance), allowMissingColumns=True
@@ -55,11 +55,19 @@ def join_within_distance(
     The result has a column ``distance``, and a pair occurs once for each piece that found it.
     """
     indexed = _entry_pieces(entries, block, entry_text, max_distance).withColumnRenamed(block, "_block")
-    candidates = skew_join(_probe_pieces(probes, block, probe_text, max_distance), indexed, ["_piece"])
+    candidates = _meet(_probe_pieces(probes, block, probe_text, max_distance), indexed, ["_piece"])
     in_block = candidates.where(F.col(block) == F.col("_block")).drop("_piece", "_block")
     return _measured(in_block, probe_text, entry_text, max_distance)
 
 
+def _meet(probes: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the pieces or variants of probes with those of entries, without ever broadcasting the former.
+
+    Spark takes them to be as few as the probes that they were made from, and would hold them all in every task.
+    """
+    return skew_join(probes.hint("merge"), entries, keys)
+
+
 def _measured(pairs: DataFrame, probe_text: str, entry_text: str, max_distance: int) -> DataFrame:
     return pairs.withColumn("distance", F.levenshtein(probe_text, entry_text, max_distance)).where("distance >= 0")
 

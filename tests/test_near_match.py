@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.frames import literal_frame
 from starloom.operators import near_match
 from starloom.operators.near_match import nearest_within_distance
+from tests.support import plan_of
 
 
 def nearest(probes, entries, max_distance=2):
@@ -52,3 +53,13 @@ def test_serial_titles_are_not_measured_pair_by_pair(spark, monkeypatch):
     probes = serial.select("artist", F.format_string("trak %04d", "id").alias("sought"))
     assert nearest(probes, entries) == [("a", f"trak {number:04}", 1, number) for number in range(5000)]
     assert sum(counts) < 100 * 5000
+
+
+def test_the_pieces_of_few_probes_are_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    entries = session.range(20_000).selectExpr("string(id) AS artist", "md5(string(id)) AS title")
+    probes = session.range(1000).selectExpr("string(id) AS artist", "md5(string(id)) || 's' AS sought")
+    pairs = near_match.join_within_distance(probes, entries, "artist", "sought", "title", 2)
+    assert {(row.artist, row.distance) for row in pairs.collect()} == {(str(number), 1) for number in range(1000)}
+    assert "BroadcastExchange" not in plan_of(pairs)
