@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.settings import overridden
 from starloom.sources.crypto import read_responses
 from starloom.steps import together
 from starloom.storage.scratch import materialize, short_lived_scratch
@@ -27,7 +28,8 @@ def stage_responses(spark: SparkSession, source: str, target: str | None = None)
     """
     warehouse = Warehouse(spark, target)
     with short_lived_scratch(spark):
-        entries = materialize(_entries(read_responses(spark, source)))
+        with overridden(spark, _small_file_settings(spark)):
+            entries = materialize(_entries(read_responses(spark, source)))
         together(
             spark,
             lambda: warehouse.append_absent(QUOTE_HISTORY, entries.where("response_id IS NOT NULL")),
@@ -36,6 +38,14 @@ def stage_responses(spark: SparkSession, source: str, target: str | None = None)
     return warehouse.read(QUOTE_HISTORY)
 
 
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Left alone, Spark starts a task to list each folder and one to read every 32 files, however small they are."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def _entries(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnotnull("reason"), "malformed")

@@ -93,3 +93,18 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, source, target, m
     music_feeds_compact(spark, source, target)
     assert rows_of(LISTEN_LOG.read(spark, target)) == rows_of(LISTEN_LOG.read(spark, source))
     assert rows_of(stream_users_upsert(spark, target), "user_id", "level") == [(1, "paid")]
+
+
+def test_responses_in_many_folders_take_few_tasks(spark, source, target):
+    folders = 40 * spark.sparkContext.defaultParallelism
+    for number in range(folders):
+        land(source, f"{number}/{number}.json", '{"data": [{"id": 1}]}')
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", target)
+    try:
+        history = stage_responses(spark, source, target)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(history, "response_id", "outcome") == [(number, "staged") for number in range(folders)]
+    stages = [stage for job in tracker.getJobIdsForGroup(target) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= folders // 5
