@@ -7,12 +7,13 @@ which in turn support further patterns. The good patterns then search all texts
 Only Spark's own functions are used.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.frames import union_all
 from starloom.llm.corpus import free_name, store, texts_of, unique_documents, using, with_text, words_of
 from starloom.llm.spans import cut_out, merged_spans, or_none
 from starloom.operators.joins import skew_join
@@ -26,6 +27,9 @@ _DOUBT = 2
 # What may fill a pattern's slot: any word or number, with the signs that join the parts of a handle.
 _TOKEN = r"(?:(?<![@_])[@_]++)?[\p{L}\p{N}][\p{L}\p{M}\p{N}_]*+(?:[./@-]++[\p{L}\p{M}\p{N}_]++)*+"
 _GAP = r"[^\p{L}\p{N}\n]"
+# Slots are searched in about so many texts first. Each further part multiplies the texts searched by the growth.
+_FIRST_PART_TEXTS = 2000
+_PART_GROWTH = 8
 
 
 class _Format(NamedTuple):
@@ -135,30 +139,52 @@ def _slot_fillers(texts: DataFrame, mentions: DataFrame, patterns: DataFrame, mi
     """Store the findings among the tokens that stand in the slot of a good pattern and are no mentions.
 
     Each pattern is scored again with these tokens counted. So one like ``of the``, which precedes a few seeds and a
-    great many ordinary words, vouches for none of the words.
+    great many ordinary words, vouches for none of the words. More tokens can only lower a score, so the texts are
+    searched in growing parts, each for the patterns that are still good. That gives the same findings as one search,
+    without listing every slot of a pattern that has already failed.
     """
     taken = store(merged_spans(mentions.select("doc_id", "start", "end")))
-    anchors = store(patterns.select(F.regexp_extract("pattern", r"(\p{L}++)(?: _ |:)", 1).alias("anchor")).distinct())
-    anchor = F.regexp_extract(F.lower(F.right("near", F.lit(_CONTEXT_CHARS))), rf"(\p{{L}}++){_GAP}*+\z", 1)
-    anchored = skew_join(_tokens(texts, taken).withColumn("anchor", anchor), anchors, ["anchor"])
-    place, around = ["doc_id", "offset", "number"], _patterns(F.concat("far", "near"), F.col("after"))
-    slots = anchored.select(*place, "value", F.explode(around).alias("pattern"))
-    filled = store(skew_join(slots, patterns, ["pattern"]))
-
-    counts = filled.groupBy(*patterns.columns).agg(F.count_distinct("value").alias("n_more"))
-    scores = counts.selectExpr("pattern", "confidence * n_seen / (n_seen + n_more) AS confidence")
-    good = store(scores.where(F.col("confidence") >= min_confidence))
-    vouched = skew_join(filled.select(*place, "pattern"), good, ["pattern"])
+    place, filled, good = ["doc_id", "offset", "number"], [], store(patterns.select("pattern", "confidence"))
+    for part in _growing_parts(texts):
+        filled.append(_filled_slots(_tokens(part, taken), good.select("pattern"), place))
+        counts = union_all(filled).groupBy("pattern").agg(F.count_distinct("value").alias("n_more"))
+        counted = patterns.join(counts, "pattern", "left").fillna(0, "n_more")
+        scores = counted.selectExpr("pattern", "confidence * n_seen / (n_seen + n_more) AS confidence")
+        release(good)
+        good = store(scores.where(F.col("confidence") >= min_confidence))
+    vouched = skew_join(union_all(filled).select(*place, "pattern"), good, ["pattern"])
     hits = store(vouched.groupBy(*place).agg(F.max("confidence").alias("confidence")))
 
     end = F.col("offset") + F.sum("width").over(Window.partitionBy("doc_id", "offset").orderBy("number"))
     located = _tokens(texts.join(hits, "doc_id", "left_semi"), taken).withColumn("end", end).join(hits, place)
     start = (F.col("end") - F.length("value")).alias("start")
     fillers = store(located.select("doc_id", F.lit(IDENTIFIER).alias("kind"), start, "end", "value", "confidence"))
-    release(taken, anchors, filled, good, hits)
+    release(taken, *filled, good, hits)
     return fillers
 
 
+def _growing_parts(texts: DataFrame) -> Iterator[DataFrame]:
+    """Parts that together hold every text exactly once, drawn by a hash of the ids."""
+    total = max(texts.count(), 1)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(total))
+    start, end = 0, _FIRST_PART_TEXTS
+    while start < total:
+        yield texts.where((lot >= start) & (lot < end))
+        start, end = end, end * _PART_GROWTH
+
+
+def _filled_slots(tokens: DataFrame, patterns: DataFrame, place: list[str]) -> DataFrame:
+    """Store the ``place`` and ``value`` of each token, once for each ``pattern`` in whose slot it stands."""
+    anchors = store(patterns.select(F.regexp_extract("pattern", r"(\p{L}++)(?: _ |:)", 1).alias("anchor")).distinct())
+    anchor = F.regexp_extract(F.lower(F.right("near", F.lit(_CONTEXT_CHARS))), rf"(\p{{L}}++){_GAP}*+\z", 1)
+    anchored = skew_join(tokens.withColumn("anchor", anchor), anchors, ["anchor"])
+    around = _patterns(F.concat("far", "near"), F.col("after"))
+    slots = anchored.select(*place, "value", F.explode(around).alias("pattern"))
+    filled = store(skew_join(slots, patterns, ["pattern"]))
+    release(anchors)
+    return filled
+
+
 def _tokens(texts: DataFrame, taken: DataFrame) -> DataFrame:
     """Each token outside the ``taken`` spans, by its ``number`` in the stretch of text that starts at ``offset``.
 

@@ -6,9 +6,12 @@ All addresses and numbers here are made up for the tests.
 import random
 import re
 
+import pytest
+
 from starloom.frames import literal_frame
 from starloom.llm.personal_data import IDENTIFIER, find_personal_data, redact
 from tests.llm.corpora import by_id, documents, prose, untidy
+from tests.support import count_written_rows
 
 
 def passes_luhn(digits):
@@ -83,6 +86,17 @@ def test_good_patterns_find_handles_of_any_shape_and_loose_ones_no_words(spark):
     assert found == list(enumerate([*handles, "jd"]))
 
 
+def test_a_loose_pattern_is_given_up_early_and_a_good_one_searches_all_texts(spark, monkeypatch):
+    lines = [f"Reach me on user{number}@example.org, one of the x{number}@example.org" for number in range(30)]
+    lines += [f"One of the {number}" for number in range(12_000)]
+    lines += [f"Reach me on {name}" for name in ("ama", "kofi") * 50]
+    written = count_written_rows(monkeypatch)
+    findings = find_personal_data(documents(spark, dict(enumerate(lines))), iterations=1).collect()
+    found = {row.doc_id: row.confidence for row in findings if row.kind == IDENTIFIER}
+    assert found == pytest.approx(dict.fromkeys(range(12_030, 12_130), 30 / 34))
+    assert max(written) < 3000
+
+
 def test_given_seeds_and_redaction(spark):
     texts = {1: "😀 Badge AB-1234, call +1 411 111 111 1110 or mail 10.0.0.1@example.org.", 2: "Nothing here", 3: None}
     docs = untidy(documents(spark, texts), "spans")
