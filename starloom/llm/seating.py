@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.arrays import changes, hash_columns, number_distinct
+from starloom.llm.arrays import changes, hash_columns, number_distinct, run_numbers, stable_sort
 
 # Up to so many customers, a dish's tables are drawn from their exact distribution.
 _EXACT_CUSTOMERS = 256
@@ -47,7 +47,7 @@ class TableSampler:
             logs = self.log_stirling[1 : most + 1].take(cases, axis=1) + np.arange(most)[:, None] * np.log(weights)
             running = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
             drawn = running[-1][case] * random.random(len(dishes))
-            tables[dishes] = 1 + sum(up_to[case] < drawn for up_to in running[:-1])
+            tables[dishes] = 1 + (running[:-1, case] < drawn).sum(axis=0, dtype=np.int16)
             most *= 2
         dishes = np.flatnonzero(is_many)
         cases, weights, case = _distinct_cases(customers, weight, dishes)
@@ -67,6 +67,16 @@ class TableSampler:
         return np.minimum(mean / customers, 1)
 
 
+_samplers: dict[float, TableSampler] = {}
+
+
+def _sampler_for(discount: float) -> TableSampler:
+    """One sampler for all shards of a task. Unlike ``functools.cache``, a dict travels with the task's code."""
+    if discount not in _samplers:
+        _samplers[discount] = TableSampler(discount)
+    return _samplers[discount]
+
+
 def _distinct_cases(customers: np.ndarray, weight: np.ndarray | float, dishes: np.ndarray) -> tuple:
     """The customers and weights for which some dishes need a distribution, and which of those each dish needs."""
     if np.ndim(weight):
@@ -83,15 +93,23 @@ class _Menu(NamedTuple):
     parent: np.ndarray
 
 
-def _menus(ngrams: Sequence[np.ndarray]) -> Iterator[tuple[_Menu, np.ndarray]]:
-    """The menu of each context length from 0 up, with the dish that each n-gram orders there."""
-    example, word = number_distinct(ngrams[-1])
-    dish, restaurant, words = word, np.zeros(len(word), np.int32), np.int64(len(example))
-    yield _Menu(example, restaurant[example], restaurant[example]), dish
+def _menus(ngrams: Sequence[np.ndarray]) -> Iterator[tuple[_Menu, np.ndarray, np.ndarray]]:
+    """The menu of each context length from 0 up, with the n-grams in the order of its dishes and the dish of each.
+
+    A stable sort by the longer context keeps the words of a restaurant in order, so each length takes one sort.
+    """
+    order, words = stable_sort(ngrams[-1])
+    opens = changes(words)
+    dish, restaurant, firsts = run_numbers(opens), np.zeros(len(order), np.int32), np.flatnonzero(opens)
+    yield _Menu(order[firsts], restaurant[firsts], restaurant[firsts]), order, dish
     for earlier in reversed(ngrams[:-1]):
-        restaurant = number_distinct(restaurant * (np.int64(earlier.max()) + 1) + earlier.astype(np.int64))[1]
-        shorter, (example, dish) = dish, number_distinct(restaurant * words + word)
-        yield _Menu(example, restaurant[example], shorter[example]), dish
+        contexts = restaurant * (np.int64(earlier.max()) + 1)
+        moves, contexts = stable_sort(np.add(contexts, earlier[order], out=contexts, dtype=np.int64, casting="unsafe"))
+        order, shorter, is_new = order[moves], dish[moves], changes(contexts)
+        opens = is_new | changes(shorter)
+        dish, restaurant, firsts = run_numbers(opens), run_numbers(is_new), np.flatnonzero(opens)
+        # These serve as indexes in every sweep, and NumPy would widen them each time.
+        yield _Menu(order[firsts], restaurant[firsts].astype(np.intp), shorter[firsts].astype(np.intp)), order, dish
 
 
 class Level:
@@ -103,7 +121,7 @@ class Level:
     """
 
     def __init__(self, menu: _Menu, counts: np.ndarray, is_shared: np.ndarray, discount: float, strength: float):
-        self.menu, self.discount, self.strength, self.sampler = menu, discount, strength, TableSampler(discount)
+        self.menu, self.discount, self.strength, self.sampler = menu, discount, strength, _sampler_for(discount)
         is_free = (counts > 1) | is_shared
         self.free, self.place_among_free = np.flatnonzero(is_free), np.cumsum(is_free, dtype=np.int32) - 1
         self.shared = np.flatnonzero(is_shared[self.free])
@@ -125,7 +143,7 @@ class Level:
 
     def reseat(self, from_parent: np.ndarray | float, random: np.random.Generator) -> None:
         """Draw the tables of the free dishes anew, given their probabilities in the parent restaurant."""
-        openness = self.discount * random.standard_gamma(self._visited_totals()[1] + self.strength / self.discount)
+        openness = self.discount * random.standard_gamma(self._visited_tables() + self.strength / self.discount)
         weight = (openness[self.restaurant] if np.ndim(from_parent) else openness[0]) * from_parent
         customers = np.rint(self.own_customers + self.remote).astype(np.int64)
         self.seat(self.sampler.draw(customers, np.maximum(weight, 1e-30), random))
@@ -155,11 +173,15 @@ class Level:
         seated = self.fixed * (1 - self.discount)
         seated[self.free] = self.own_customers + self.remote - self.discount * self.tables
         seated += (self.strength + self.discount * tables)[restaurant] * from_parent
-        return seated / (self.strength + customers)[restaurant]
+        seated /= (self.strength + customers)[restaurant]
+        return seated
 
     def _visited_totals(self) -> tuple[np.ndarray, np.ndarray]:
         customers = self.other_customers[self.visited] + np.bincount(self.restaurant, self.own_customers)
-        return customers, self.other_tables[self.visited] + np.bincount(self.restaurant, self.own_tables)
+        return customers, self._visited_tables()
+
+    def _visited_tables(self) -> np.ndarray:
+        return self.other_tables[self.visited] + np.bincount(self.restaurant, self.own_tables)
 
 
 class Franchise:
@@ -176,20 +198,21 @@ class Franchise:
     ):
         """``ngrams`` are columns of word ids, the predicted word last. Equal n-grams are never in different shards."""
         self.uniform, self.levels, self.shared_restaurants, keys = 1 / vocabulary, [], [], []
-        for depth, (menu, self.dish_of) in enumerate(_menus(ngrams)):
+        for depth, (menu, order, dish) in enumerate(_menus(ngrams)):
             in_shared = is_split[menu.example] | (depth == 0)
             is_shared = in_shared & (depth < len(ngrams) - 1)
-            self.levels.append(Level(menu, np.bincount(self.dish_of, counts), is_shared, discounts[depth], strength))
+            self.levels.append(Level(menu, np.bincount(dish, counts[order]), is_shared, discounts[depth], strength))
             firsts = np.flatnonzero(in_shared & changes(menu.restaurant))
             self.shared_restaurants.append(menu.restaurant[firsts])
             words = ngrams[-depth - 1 :]
             keys += [_keys(depth, words, menu.example[is_shared]), _keys(depth, words[:-1], menu.example[firsts])]
-        self.shared_keys = np.concatenate(keys)
+        self.shared_keys, self.dish_of = np.concatenate(keys), np.empty(len(order), np.intp)
+        self.dish_of[order] = dish
 
         # For each level but the root: the free parent of each free dish, and what its fixed dishes send to those.
         self.links = [
             (
-                parent.place_among_free[level.menu.parent[level.free]],
+                parent.place_among_free[level.menu.parent[level.free]].astype(np.intp),
                 np.bincount(level.menu.parent, level.fixed)[parent.free],
             )
             for parent, level in pairwise(self.levels)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm.arrays import stable_sort
 from starloom.llm.language_model import PitmanYor, score_documents
 from starloom.llm.seating import Franchise, TableSampler
 from tests.llm.corpora import by_id, documents, prose, untidy, words_of
@@ -115,3 +116,18 @@ def test_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, {})).isEmpty()
     [row] = score_documents(documents(spark, {1: "a b"}), F.lit(True), PitmanYor(discounts=(0.5, 0.5))).collect()
     assert tuple(row) == (1, True, 3, 0, 0, 0.0, 0.0, 1.0)
+
+
+@pytest.mark.parametrize("scale", [1, 2**58], ids=["narrow", "wide"])
+def test_equal_values_keep_their_order_when_sorted(scale):
+    values = np.random.default_rng(1).integers(0, 9, 500) * scale
+    order, ordered = stable_sort(values)
+    assert order.tolist() == sorted(range(500), key=values.__getitem__) and ordered.tolist() == sorted(values)
+
+
+def test_shards_list_their_dishes_by_context_and_share_their_samplers():
+    ngrams = list(np.random.default_rng(1).integers(0, 9, (3, 500)))
+    first, second = (Franchise(ngrams, np.ones(500), np.zeros(500, bool), (0.5, 0.7, 0.8), 1.0, 9) for _ in range(2))
+    expected = np.unique(np.stack([ngrams[1], ngrams[0], ngrams[2]], axis=1), axis=0, return_inverse=True)[1]
+    assert first.dish_of.tolist() == expected.ravel().tolist()
+    assert all(one.sampler is other.sampler for one, other in zip(first.levels, second.levels, strict=True))
