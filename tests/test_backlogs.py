@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.star.upsert import song_id_lookup
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES, SONG_CATALOG
 from tests.rows import as_json, deliver, play, song
@@ -33,3 +34,10 @@ def collected(spark, source, monkeypatch):
 def test_a_lookup_collects_only_the_bounds_of_four_portions(spark, source, collected):
     assert rows_of(song_id_lookup(spark, source, title="Song 119"), "song_id") == [("S119",)]
     assert set(collected) == {song(f"A{n:03}")["source_file"] for n in (0, 29, 30, 59, 60, 89, 90, 119)}
+
+
+def test_compaction_adds_a_file_between_known_ones_and_collects_only_bounds(spark, source, target, collected):
+    assert rows_of(music_feeds_compact(spark, source, target)) == [("listen_log", 2, 2), ("song_catalog", 120, 120)]
+    deliver(source, SONG_CATALOG, [song("A010b"), song("A100b")])
+    assert rows_of(music_feeds_compact(spark, source, target)) == [("listen_log", 2, 2), ("song_catalog", 122, 122)]
+    assert len(collected) <= 12
