@@ -3,7 +3,7 @@
 import pytest
 
 from starloom.plans.staging.compaction import music_feeds_compact
-from starloom.plans.star.upsert import song_id_lookup
+from starloom.plans.star.upsert import song_id_lookup, star_upsert_load
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES, SONG_CATALOG
 from tests.rows import as_json, deliver, play, song
 from tests.support import rows_of
@@ -41,3 +41,8 @@ def test_compaction_adds_a_file_between_known_ones_and_collects_only_bounds(spar
     deliver(source, SONG_CATALOG, [song("A010b"), song("A100b")])
     assert rows_of(music_feeds_compact(spark, source, target)) == [("listen_log", 2, 2), ("song_catalog", 122, 122)]
     assert len(collected) <= 12
+
+
+def test_the_star_load_collects_only_bounds(spark, source, collected):
+    assert rows_of(star_upsert_load(spark, source), "song_id") == [("S0",), ("S119",)]
+    assert len(collected) <= 10
