@@ -3,6 +3,7 @@
 import pytest
 
 from starloom.plans.staging.compaction import music_feeds_compact
+from starloom.plans.star.backlog import raw_backlog_load
 from starloom.plans.star.upsert import song_id_lookup, star_upsert_load
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES, SONG_CATALOG
 from tests.rows import as_json, deliver, play, song
@@ -46,3 +47,8 @@ def test_compaction_adds_a_file_between_known_ones_and_collects_only_bounds(spar
 def test_the_star_load_collects_only_bounds(spark, source, collected):
     assert rows_of(star_upsert_load(spark, source), "song_id") == [("S0",), ("S119",)]
     assert len(collected) <= 10
+
+
+def test_the_raw_load_collects_only_bounds(spark, source, collected):
+    assert rows_of(raw_backlog_load(spark, source), "commit_no", "loaded", "new_users") == [(5, 1, 1), (6, 1, 0)]
+    assert len(collected) <= 10
