@@ -4,6 +4,7 @@ import pytest
 
 from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.star.backlog import raw_backlog_load
+from starloom.plans.star.drills import songplays_late_catalog_repair
 from starloom.plans.star.upsert import song_id_lookup, star_upsert_load
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES, SONG_CATALOG
 from tests.rows import as_json, deliver, play, song
@@ -52,3 +53,9 @@ def test_the_star_load_collects_only_bounds(spark, source, collected):
 def test_the_raw_load_collects_only_bounds(spark, source, collected):
     assert rows_of(raw_backlog_load(spark, source), "commit_no", "loaded", "new_users") == [(5, 1, 1), (6, 1, 0)]
     assert len(collected) <= 10
+
+
+def test_a_repair_collects_only_bounds(spark, source, collected):
+    plays = songplays_late_catalog_repair(spark, source, known_before="song_data/A/A/A/A020")
+    assert rows_of(plays, "song_id", "matched_by") == [("S0", "load"), ("S119", "repair")]
+    assert len(collected) <= 12
