@@ -4,7 +4,7 @@ import pytest
 
 from starloom.plans.staging.compaction import music_feeds_compact
 from starloom.plans.star.backlog import raw_backlog_load
-from starloom.plans.star.drills import songplays_late_catalog_repair
+from starloom.plans.star.drills import songplays_late_catalog_repair, star_upsert_resume
 from starloom.plans.star.upsert import song_id_lookup, star_upsert_load
 from starloom.sources.music import LISTEN_LOG, LOG_JSON_LINES, SONG_CATALOG
 from tests.rows import as_json, deliver, play, song
@@ -59,3 +59,9 @@ def test_a_repair_collects_only_bounds(spark, source, collected):
     plays = songplays_late_catalog_repair(spark, source, known_before="song_data/A/A/A/A020")
     assert rows_of(plays, "song_id", "matched_by") == [("S0", "load"), ("S119", "repair")]
     assert len(collected) <= 12
+
+
+def test_a_restart_collects_only_bounds(spark, source, collected):
+    counts = star_upsert_resume(spark, source, stop_at="log_data/2019").where("table_name LIKE 'song%'")
+    assert rows_of(counts, "table_name", "rows_at_stop", "rows_final") == [("songplays", 1, 2), ("songs", 120, 120)]
+    assert len(collected) <= 10
