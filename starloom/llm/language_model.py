@@ -3,7 +3,8 @@
 The model is as large as the corpus and is never in one place. Restaurants are dealt to shards by the last word of
 their context, which keeps each with its parents, up to the root that all share. A frequent word's restaurants are
 split over several shards. Shards run Gibbs sweeps on their own, and in between exchange their counts for whatever
-they share, as in Newman et al. (Distributed Algorithms for Topic Models, 2009).
+they share, as in Newman et al. (Distributed Algorithms for Topic Models, 2009). The n-grams travel twice, to open
+the restaurants and to be predicted; the sweeps in between need only a much smaller outline of each shard.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import hash_columns, mix, number_distinct, run_sums, stable_order
 from starloom.llm.corpus import store, texts_of
 from starloom.llm.packed import Gathered, deal, hash_range, keep, map_groups, map_rows, of_kind
-from starloom.llm.seating import Franchise
+from starloom.llm.seating import Franchise, Seating
 from starloom.llm.word_blocks import BLOCK_BYTES, Block, groups_for, word_blocks
 from starloom.storage.scratch import release
 
@@ -63,6 +64,21 @@ class _Tokens(NamedTuple):
     held_out: np.ndarray
 
 
+class _Ngrams(NamedTuple):
+    """The n-gram that ends at each token of a block, as ``columns`` of word ids, and its ``shard``.
+
+    The tokens in ``dealt`` are sent, in that order. Those in ``split`` follow a word that is split over shards, and
+    ``listed[number]`` are sent in their place.
+    """
+
+    columns: list[np.ndarray]
+    shard: np.ndarray
+    dealt: np.ndarray
+    split: np.ndarray
+    listed: np.ndarray
+    number: np.ndarray
+
+
 def score_documents(
     docs: DataFrame, held_out: Column | None = None, model: PitmanYor | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -107,15 +123,21 @@ def score_documents(
 
 def _sample(ngrams: DataFrame, model: PitmanYor, shards: int, vocabulary: int) -> DataFrame:
     """Run the sampler, and store the averaged probability of each n-gram for the block that dealt it."""
-    inputs, earlier = ngrams, ()
-    for exchange in range(model.exchanges):
-        seated = store(map_groups(inputs, shards, partial(_sweep_shard, model, vocabulary, shards, exchange)))
-        release(*earlier)
-        state = store(map_groups(of_kind(seated, "shared"), shards, _sum_of_others).union(of_kind(seated, "tables")))
-        release(seated)
-        inputs, earlier = ngrams.union(state), (state,)
-    probabilities = store(map_groups(inputs, shards, partial(_predict_in_shard, model, vocabulary)))
-    release(*earlier)
+
+    def swept(inputs: DataFrame, exchange: int) -> DataFrame:
+        return store(map_groups(inputs, shards, partial(_sweep_shard, model, vocabulary, shards, exchange)))
+
+    def exchanged(seated: DataFrame) -> DataFrame:
+        return map_groups(of_kind(seated, "shared"), shards, _sum_of_others).union(of_kind(seated, "tables", "outline"))
+
+    seated = swept(ngrams, 0)
+    for exchange in range(1, model.exchanges):
+        earlier, seated = seated, swept(exchanged(seated), exchange)
+        release(earlier)
+    state = store(exchanged(seated))
+    release(seated)
+    probabilities = store(map_groups(ngrams.union(state), shards, partial(_predict_in_shard, model, vocabulary)))
+    release(state)
     return probabilities
 
 
@@ -159,50 +181,52 @@ def _number_tokens(group: int, block: Gathered, numbers: Gathered) -> Iterator[p
     yield keep("tokens", group, *tokens)
 
 
-def _block_ngrams(tokens: _Tokens, order: int, shards: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """A block's n-grams as columns of codes, their ascending shards, and which of them each token ends.
+def _block_ngrams(tokens: _Tokens, order: int, shards: int) -> _Ngrams:
+    """A block's n-grams, to be dealt in the order of their shards.
 
     Those after a word that is split over shards are listed once per block, so that no frequent n-gram crowds a shard.
     """
-    columns = [np.roll(tokens.codes, 1), tokens.codes]
+    before = np.roll(tokens.codes, 1).astype(np.intp)
+    columns, end = [tokens.word_ids[before]], tokens.word_ids[0]
+    columns.append(np.roll(columns[0], -1))
     while len(columns) < order:
-        columns.insert(0, np.roll(columns[0], 1) * (columns[0] > 0))
-    shard = hash_range(mix(tokens.word_ids), shards)[columns[-2]]
-    split = np.flatnonzero((tokens.lanes > 1)[columns[-2]])
-    hashes = hash_columns(*(tokens.word_ids[codes[split]] for codes in columns))
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][columns[1] == end] = end
+    home = hash_range(mix(tokens.word_ids), shards)
+    shard = _narrow(np.where(tokens.lanes > 1, shards, home))[before]
+    split = np.flatnonzero(shard == shards)
+    hashes = hash_columns(*(ids[split] for ids in columns))
     examples, number = number_distinct(hashes)
     listed = split[examples]
-    lanes = (shard[listed] + hashes[examples].astype(np.uint32) % tokens.lanes[columns[-2][listed]]) % shards
-    shard[split] = shards
-    shard[listed] = lanes
-
-    by_shard = stable_order(shard)[: len(shard) - len(split) + len(listed)]
-    ngram_of = np.empty(len(shard), np.int32)
-    ngram_of[by_shard] = np.arange(len(by_shard), dtype=np.int32)
-    ngram_of[split] = ngram_of[listed][number]
-    return [codes[by_shard] for codes in columns], shard[by_shard], ngram_of
+    shard[listed] = (home[before[listed]] + hashes[examples].astype(np.uint32) % tokens.lanes[before[listed]]) % shards
+    # NumPy sorts numbers of up to two bytes by counting.
+    by_shard = np.argsort(shard, kind="stable") if shard.itemsize <= 2 else stable_order(shard)
+    return _Ngrams(columns, shard, by_shard[: len(shard) - len(split) + len(listed)], split, listed, number)
 
 
 def _deal_ngrams(order: int, shards: int, origin: int, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
     tokens = _Tokens(*arrays)
-    columns, shard, ngram_of = _block_ngrams(tokens, order, shards)
-    counts = _narrow(np.bincount(ngram_of[np.repeat(~tokens.held_out, tokens.lengths)], minlength=len(shard)))
-    is_split = (tokens.lanes > 1).take(columns[-2])
-    yield deal("ngrams", origin, shard, counts, is_split, *map(tokens.word_ids.take, columns))
+    columns, shard, dealt, split, listed, number = _block_ngrams(tokens, order, shards)
+    in_training = np.repeat(~tokens.held_out, tokens.lengths)
+    listed_counts = _narrow(np.bincount(number[in_training[split]], minlength=len(listed)))
+    counts, is_split = in_training.astype(listed_counts.dtype), np.zeros(len(shard), bool)
+    counts[listed], is_split[listed] = listed_counts, True
+    yield deal("ngrams", origin, *(values.take(dealt) for values in (shard, counts, is_split, *columns)))
 
 
-def _open_shard(
-    model: PitmanYor, vocabulary: int, ngrams: Gathered, tables: Gathered | None, remote: Gathered | None
-) -> tuple[Franchise, np.ndarray]:
-    """A shard's restaurants as the last exchange left them, and the order in which it deals its shared keys."""
+def _open_shard(model: PitmanYor, vocabulary: int, ngrams: Gathered) -> Franchise:
     counts, is_split, *words = ngrams.arrays
-    franchise = Franchise(words, counts, is_split, model.discounts, model.strength, vocabulary)
-    by_key = stable_order(franchise.shared_keys >> 33)
+    return Franchise(words, counts, is_split, model.discounts, model.strength, vocabulary)
+
+
+def _catch_up(seating: Seating, tables: Gathered | None, remote: Gathered | None) -> np.ndarray:
+    """Seat a shard as the last exchange left it, and return the order in which it deals its shared keys."""
+    by_key = stable_order(seating.shared_keys >> 33)
     if tables:
         elsewhere = np.empty((2, len(by_key)))
-        elsewhere[:, by_key] = remote.arrays
-        franchise.resume(tables.arrays, *elsewhere)
-    return franchise, by_key
+        elsewhere[0][by_key], elsewhere[1][by_key] = remote.arrays
+        seating.resume(tables.arrays, *elsewhere)
+    return by_key
 
 
 def _sweep_shard(
@@ -211,16 +235,23 @@ def _sweep_shard(
     shards: int,
     exchange: int,
     shard: int,
-    ngrams: Gathered,
+    ngrams: Gathered | None = None,
+    outline: Gathered | None = None,
     tables: Gathered | None = None,
     remote: Gathered | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    franchise, by_key = _open_shard(model, vocabulary, ngrams, tables, remote)
+    if outline:
+        seating = Seating.of(outline.arrays, model.discounts, model.strength, vocabulary)
+    else:
+        seating = _open_shard(model, vocabulary, ngrams)
+    by_key = _catch_up(seating, tables, remote)
     random = np.random.default_rng([model.seed, exchange, shard])
     for _ in range(model.sweeps):
-        franchise.sweep(random)
-    yield keep("tables", shard, *(_narrow(np.ceil(level.tables)) for level in franchise.levels))
-    keys, known = franchise.shared_keys[by_key], np.array(franchise.shared_counts())[:, by_key]
+        seating.sweep(random)
+    if exchange + 1 < model.exchanges:
+        yield keep("outline", shard, *map(_narrow, seating.outline()))
+    yield keep("tables", shard, *(_narrow(np.ceil(level.tables)) for level in seating.levels))
+    keys, known = seating.shared_keys[by_key], np.take(seating.shared_counts(), by_key, axis=1)
     own = np.maximum(known - remote.arrays, 0) if remote else known
     yield deal("shared", shard, hash_range(keys >> 33 << 33, shards), keys, *own.astype(np.float32))
 
@@ -234,24 +265,29 @@ def _sum_of_others(group: int, shared: Gathered) -> Iterator[pa.RecordBatch]:
 def _predict_in_shard(
     model: PitmanYor, vocabulary: int, shard: int, ngrams: Gathered, tables: Gathered, remote: Gathered
 ) -> Iterator[pa.RecordBatch]:
-    franchise, _ = _open_shard(model, vocabulary, ngrams, tables, remote)
+    franchise = _open_shard(model, vocabulary, ngrams)
+    _catch_up(franchise, tables, remote)
     random = np.random.default_rng([model.seed, model.exchanges, shard])
     total = 0.0
     for _ in range(model.samples):
         franchise.sweep(random)
-        total += franchise.predict()
-    yield ngrams.answer("probabilities", shard, np.minimum(total / model.samples, 1).astype(np.float32))
+        total += franchise.predict_dishes()
+    averaged = np.minimum(total / model.samples, 1).astype(np.float32)
+    yield ngrams.answer("probabilities", shard, averaged.take(franchise.dish_of))
 
 
 def _add_up_scores(
     order: int, shards: int, smoothed_total: int, _: int, tokens: Gathered, probabilities: Gathered
 ) -> Iterator[pa.RecordBatch]:
     block = _Tokens(*tokens.arrays)
-    ngram_of = _block_ngrams(block, order, shards)[2]
+    ngrams = _block_ngrams(block, order, shards)
+    predicted = np.empty(len(block.codes), np.float32)
+    predicted[ngrams.dealt] = probabilities.arrays[0]
+    predicted[ngrams.split] = predicted[ngrams.listed].take(ngrams.number)
     per_token = {
-        "n_known": (block.train_counts > 0).astype(np.int64)[block.codes],
-        "base_score": np.log10((block.train_counts + 1.0) / smoothed_total)[block.codes],
-        "score": np.log10(probabilities.arrays[0], dtype=np.float64)[ngram_of],
+        "n_known": (block.train_counts > 0).take(block.codes).astype(np.int64),
+        "base_score": np.log10((block.train_counts + 1.0) / smoothed_total).take(block.codes),
+        "score": np.log10(predicted, dtype=np.float64),
     }
     sums = {name: run_sums(values, block.lengths) for name, values in per_token.items()}
     yield pa.record_batch({"doc_id": block.doc_ids, "held_out": block.held_out, "n_tokens": block.lengths, **sums})

@@ -8,7 +8,7 @@ parent's probabilities and one Gamma variable per restaurant, dishes are indepen
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -42,12 +42,13 @@ class TableSampler:
         left, most = np.flatnonzero((plausible > 1) & ~is_many), 2
         while len(left):
             fits = plausible[left] <= most
-            dishes, left = left[fits], left[~fits]
+            dishes, left = left.compress(fits), left.compress(~fits)
             cases, weights, case = _distinct_cases(customers, weight, dishes)
             logs = self.log_stirling[1 : most + 1].take(cases, axis=1) + np.arange(most)[:, None] * np.log(weights)
             running = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
-            drawn = running[-1][case] * random.random(len(dishes))
-            tables[dishes] = 1 + (running[:-1, case] < drawn).sum(axis=0, dtype=np.int16)
+            running = running if np.ndim(weight) else running.take(case, axis=1)
+            drawn = running[-1] * random.random(len(dishes))
+            tables[dishes] = 1 + (running[:-1] < drawn).sum(axis=0, dtype=np.int16)
             most *= 2
         dishes = np.flatnonzero(is_many)
         cases, weights, case = _distinct_cases(customers, weight, dishes)
@@ -112,6 +113,31 @@ def _menus(ngrams: Sequence[np.ndarray]) -> Iterator[tuple[_Menu, np.ndarray, np
         yield _Menu(order[firsts], restaurant[firsts].astype(np.intp), shorter[firsts].astype(np.intp)), order, dish
 
 
+class _Outline(NamedTuple):
+    """All that a sweep needs to know of one context length. The fixed dishes appear only in its sums.
+
+    Each free dish has a ``restaurant``, a ``parent`` among the free dishes above, and the ``customers`` that it has in
+    any seating. Only the restaurants that are shared or have a free dish are numbered and have ``fixed_customers``.
+    """
+
+    restaurant: np.ndarray
+    parent: np.ndarray
+    customers: np.ndarray
+    is_shared: np.ndarray
+    fixed_customers: np.ndarray
+    shared_restaurants: np.ndarray
+
+
+class _Dishes(NamedTuple):
+    """A whole menu with the customers of its fixed dishes, and which dishes and restaurants are in its outline."""
+
+    menu: _Menu
+    fixed: np.ndarray
+    fixed_customers: np.ndarray
+    free: np.ndarray
+    restaurants: np.ndarray
+
+
 class Level:
     """A shard's restaurants with contexts of one length, and their dishes.
 
@@ -120,19 +146,16 @@ class Level:
     shared or can have several customers. All others have just one seating, so only the free ones are ever visited.
     """
 
-    def __init__(self, menu: _Menu, counts: np.ndarray, is_shared: np.ndarray, discount: float, strength: float):
-        self.menu, self.discount, self.strength, self.sampler = menu, discount, strength, _sampler_for(discount)
-        is_free = (counts > 1) | is_shared
-        self.free, self.place_among_free = np.flatnonzero(is_free), np.cumsum(is_free, dtype=np.int32) - 1
-        self.shared = np.flatnonzero(is_shared[self.free])
-        self.fixed = np.where(is_free, 0, counts)
+    def __init__(self, outline: _Outline, discount: float, strength: float):
+        self.outline, self.discount, self.strength, self.sampler = outline, discount, strength, _sampler_for(discount)
+        self.shared, self.parent = np.flatnonzero(outline.is_shared), outline.parent.astype(np.intp)
         # Per restaurant, the customers and tables of its fixed dishes and of other shards.
-        self.other_customers = np.bincount(menu.restaurant, self.fixed)
+        self.other_customers = outline.fixed_customers.astype(np.float64)
         self.other_tables = self.other_customers.copy()
-        opens = changes(menu.restaurant[self.free])
-        self.visited, self.restaurant = menu.restaurant[self.free[opens]], np.cumsum(opens) - 1
+        opens = changes(outline.restaurant)
+        self.visited, self.restaurant = outline.restaurant[opens].astype(np.intp), np.cumsum(opens) - 1
 
-        self.own_customers, self.remote = counts[self.free], np.zeros(len(self.free))
+        self.own_customers, self.remote = outline.customers.astype(np.float64), np.zeros(len(opens))
         self.tables = self.own_tables = np.minimum(self.own_customers, 1)
 
     def seat(self, tables: np.ndarray) -> None:
@@ -155,9 +178,9 @@ class Level:
         dishes = np.flatnonzero(np.bincount(wanted))
         customers, tables = (values[self.restaurant[dishes]] for values in self._visited_totals())
         seated = (self.own_customers + self.remote - self.discount * self.tables)[dishes]
-        from_parent = np.broadcast_to(from_parent, len(self.free))[dishes]
+        from_parent = np.broadcast_to(from_parent, len(self.tables))[dishes]
         evidence = seated + (self.strength + self.discount * tables) * from_parent
-        drawn = np.zeros(len(self.free))
+        drawn = np.zeros(len(self.tables))
         drawn[dishes] = random.beta(np.maximum(evidence, 1e-30), np.maximum(customers + self.strength - evidence, 1e-9))
         return drawn[wanted]
 
@@ -167,11 +190,12 @@ class Level:
         customers[self.visited], tables[self.visited] = self._visited_totals()
         return customers, tables
 
-    def predict(self, from_parent: np.ndarray | float) -> np.ndarray:
+    def predict(self, dishes: _Dishes, from_parent: np.ndarray | float) -> np.ndarray:
         """The probability that its restaurant's next customer orders a dish, for all dishes."""
-        (customers, tables), restaurant = self.totals(), self.menu.restaurant
-        seated = self.fixed * (1 - self.discount)
-        seated[self.free] = self.own_customers + self.remote - self.discount * self.tables
+        customers, tables = (dishes.fixed_customers.copy() for _ in range(2))
+        customers[dishes.restaurants], tables[dishes.restaurants] = self.totals()
+        seated, restaurant = dishes.fixed * (1 - self.discount), dishes.menu.restaurant
+        seated[dishes.free] = self.own_customers + self.remote - self.discount * self.tables
         seated += (self.strength + self.discount * tables)[restaurant] * from_parent
         seated /= (self.strength + customers)[restaurant]
         return seated
@@ -184,54 +208,47 @@ class Level:
         return self.other_tables[self.visited] + np.bincount(self.restaurant, self.own_tables)
 
 
-class Franchise:
-    """The restaurants that the n-grams of one shard visit, from the empty context to the longest."""
+class Seating:
+    """The levels of one shard, from the empty context to the longest. It can be swept without its n-grams."""
 
     def __init__(
         self,
-        ngrams: Sequence[np.ndarray],
-        counts: np.ndarray,
-        is_split: np.ndarray,
+        shared_keys: np.ndarray,
+        outlines: Sequence[_Outline],
         discounts: Sequence[float],
         strength: float,
         vocabulary: int,
     ):
-        """``ngrams`` are columns of word ids, the predicted word last. Equal n-grams are never in different shards."""
-        self.uniform, self.levels, self.shared_restaurants, keys = 1 / vocabulary, [], [], []
-        for depth, (menu, order, dish) in enumerate(_menus(ngrams)):
-            in_shared = is_split[menu.example] | (depth == 0)
-            is_shared = in_shared & (depth < len(ngrams) - 1)
-            self.levels.append(Level(menu, np.bincount(dish, counts[order]), is_shared, discounts[depth], strength))
-            firsts = np.flatnonzero(in_shared & changes(menu.restaurant))
-            self.shared_restaurants.append(menu.restaurant[firsts])
-            words = ngrams[-depth - 1 :]
-            keys += [_keys(depth, words, menu.example[is_shared]), _keys(depth, words[:-1], menu.example[firsts])]
-        self.shared_keys, self.dish_of = np.concatenate(keys), np.empty(len(order), np.intp)
-        self.dish_of[order] = dish
-
-        # For each level but the root: the free parent of each free dish, and what its fixed dishes send to those.
-        self.links = [
-            (
-                parent.place_among_free[level.menu.parent[level.free]].astype(np.intp),
-                np.bincount(level.menu.parent, level.fixed)[parent.free],
-            )
-            for parent, level in pairwise(self.levels)
-        ]
-        for depth in reversed(range(len(self.levels))):
+        self.shared_keys, self.uniform = shared_keys, 1 / vocabulary
+        self.levels = [Level(*level, strength) for level in zip(outlines, discounts, strict=True)]
+        for depth, level in reversed(list(enumerate(self.levels))):
+            level.tables = level.own_tables = np.minimum(level.own_customers, 1)
             self._send_up(depth)
 
+    def outline(self) -> list[np.ndarray]:
+        """What no sweep changes, as arrays of whole numbers that aren't negative."""
+        return [self.shared_keys, *(values for level in self.levels for values in level.outline)]
+
+    @classmethod
+    def of(cls, outline: Sequence[np.ndarray], discounts: Sequence[float], strength: float, vocabulary: int) -> Self:
+        """The seating that gave an ``outline``, as it was before its first sweep."""
+        width = len(_Outline._fields)
+        levels = [_Outline(*outline[start : start + width]) for start in range(1, len(outline), width)]
+        return cls(outline[0], levels, discounts, strength, vocabulary)
+
     def shared_counts(self) -> list[np.ndarray]:
         """The customers and the tables that this shard knows of for each of ``shared_keys``, remote ones included."""
         parts = []
-        for level, restaurants in zip(self.levels, self.shared_restaurants, strict=True):
+        for level in self.levels:
             parts.append(((level.own_customers + level.remote)[level.shared], np.zeros(len(level.shared))))
-            parts.append([values[restaurants] for values in level.totals()])
+            parts.append([values[level.outline.shared_restaurants] for values in level.totals()])
         return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
     def resume(self, tables: Sequence[np.ndarray], remote_customers: np.ndarray, remote_tables: np.ndarray) -> None:
         """Take up a saved seating, with what all other shards hold for each of ``shared_keys``."""
         start = 0
-        for level, restaurants in zip(self.levels, self.shared_restaurants, strict=True):
+        for level in self.levels:
+            restaurants = level.outline.shared_restaurants
             middle = start + len(level.shared)
             end = middle + len(restaurants)
             level.remote[level.shared] = remote_customers[start:middle]
@@ -245,25 +262,75 @@ class Franchise:
     def sweep(self, random: np.random.Generator) -> None:
         """Draw the parents' probabilities from the root down, then reseat all dishes from the longest contexts up."""
         from_parent = [self.uniform]
-        for level, (parents, _) in zip(self.levels, self.links, strict=False):
-            from_parent.append(level.draw_probabilities(parents, from_parent[-1], random))
+        for level, below in pairwise(self.levels):
+            from_parent.append(level.draw_probabilities(below.parent, from_parent[-1], random))
         for depth in reversed(range(len(self.levels))):
             self.levels[depth].reseat(from_parent[depth], random)
             self._send_up(depth)
 
-    def predict(self) -> np.ndarray:
-        """The probability of the last word of each n-gram under the present seating."""
-        probabilities = np.array([self.uniform])
-        for level in self.levels:
-            probabilities = level.predict(probabilities[level.menu.parent])
-        return probabilities[self.dish_of]
-
     def _send_up(self, depth: int) -> None:
         """Make each table of a level a customer of the level above."""
         if depth:
-            parents, fixed = self.links[depth - 1]
-            sent = np.bincount(parents, self.levels[depth].own_tables, len(fixed))
-            self.levels[depth - 1].own_customers = fixed + sent
+            above, level = self.levels[depth - 1 : depth + 1]
+            sent = np.bincount(level.parent, level.own_tables, len(above.tables))
+            above.own_customers = np.add(above.outline.customers, sent, dtype=np.float64)
+
+
+class Franchise(Seating):
+    """The restaurants that the n-grams of one shard visit, with the fixed dishes that predictions also need."""
+
+    def __init__(
+        self,
+        ngrams: Sequence[np.ndarray],
+        counts: np.ndarray,
+        is_split: np.ndarray,
+        discounts: Sequence[float],
+        strength: float,
+        vocabulary: int,
+    ):
+        """``ngrams`` are columns of word ids, the predicted word last. Equal n-grams are never in different shards."""
+        menus, (*_, self._order), (*_, self._dish) = zip(*_menus(ngrams), strict=True)
+        counts = customers = np.bincount(self._dish, counts[self._order])
+        self.dishes, outlines, keys = [], [], []
+        for depth, menu in reversed(list(enumerate(menus))):
+            in_shared = is_split[menu.example] | (depth == 0)
+            is_shared = in_shared & (depth < len(ngrams) - 1)
+            is_free = (counts > 1) | is_shared
+            free, firsts = np.flatnonzero(is_free), np.flatnonzero(in_shared & changes(menu.restaurant))
+            fixed = counts * ~is_free
+            fixed_customers = np.bincount(menu.restaurant, fixed)
+            named = menu.restaurant[np.concatenate([free, firsts])]
+            examples, numbers = number_distinct(named)
+            restaurants, (restaurant, shared) = named[examples], np.split(numbers, [len(free)])
+            if outlines:
+                place_among_free = np.cumsum(is_free, dtype=np.int32) - 1
+                outlines[0] = outlines[0]._replace(parent=place_among_free[outlines[0].parent])
+            of_dishes = restaurant, menu.parent[free], customers[free], is_shared[free]
+            outlines.insert(0, _Outline(*of_dishes, fixed_customers[restaurants], shared))
+            self.dishes.insert(0, _Dishes(menu, fixed, fixed_customers, free, restaurants))
+            words = ngrams[-depth - 1 :]
+            keys[:0] = _keys(depth, words, menu.example[is_shared]), _keys(depth, words[:-1], menu.example[firsts])
+            customers = np.bincount(menu.parent, fixed)
+            counts = customers + np.bincount(menu.parent[free], counts[free], len(customers))
+        super().__init__(np.concatenate(keys), outlines, discounts, strength, vocabulary)
+
+    @property
+    def dish_of(self) -> np.ndarray:
+        """The dish of each n-gram among those of the longest contexts."""
+        dish_of = np.empty_like(self._dish)
+        dish_of[self._order] = self._dish
+        return dish_of
+
+    def predict(self) -> np.ndarray:
+        """The probability of the last word of each n-gram under the present seating."""
+        return self.predict_dishes().take(self.dish_of)
+
+    def predict_dishes(self) -> np.ndarray:
+        """The probability of each dish of the longest contexts under the present seating."""
+        probabilities = np.array([self.uniform])
+        for level, dishes in zip(self.levels, self.dishes, strict=True):
+            probabilities = level.predict(dishes, probabilities[dishes.menu.parent])
+        return probabilities
 
 
 def _keys(depth: int, words: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:

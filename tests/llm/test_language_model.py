@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import language_model
 from starloom.llm.arrays import stable_sort
 from starloom.llm.language_model import PitmanYor, score_documents
-from starloom.llm.seating import Franchise, TableSampler
+from starloom.llm.seating import Franchise, Seating, TableSampler
 from tests.llm.corpora import by_id, documents, prose, untidy, words_of
 
 
@@ -131,3 +132,32 @@ def test_shards_list_their_dishes_by_context_and_share_their_samplers():
     expected = np.unique(np.stack([ngrams[1], ngrams[0], ngrams[2]], axis=1), axis=0, return_inverse=True)[1]
     assert first.dish_of.tolist() == expected.ravel().tolist()
     assert all(one.sampler is other.sampler for one, other in zip(first.levels, second.levels, strict=True))
+
+
+def test_ngrams_are_dealt_twice_however_often_shards_exchange(spark, monkeypatch):
+    deals, deal_ngrams = spark.sparkContext.accumulator(0), language_model._deal_ngrams
+
+    def counted(*arguments):
+        deals.add(1)
+        return deal_ngrams(*arguments)
+
+    monkeypatch.setattr(language_model, "_deal_ngrams", counted)
+    [row] = score_documents(documents(spark, {1: chain_text(1, 200)}), model=PitmanYor(exchanges=3)).collect()
+    assert deals.value == 2 and row.base_score < row.score < 0
+
+
+@pytest.mark.parametrize(("words", "split_words"), [(9, 3), (40, 0), (10**6, 0)])
+def test_an_outline_is_swept_exactly_like_the_whole_shard(words, split_words):
+    draw, model = np.random.default_rng(1), ((0.5, 0.7, 0.8), 1.0, words)
+    ngrams = list(draw.integers(0, words, (3, 900)))
+    whole = Franchise(ngrams, draw.integers(0, 2, 900), ngrams[1] < split_words, *model)
+    outlined = Seating.of([language_model._narrow(values) for values in whole.outline()], *model)
+    remote = draw.integers(1, 400, len(whole.shared_keys)).astype(float)
+
+    def swept(seating):
+        seating.resume([level.tables + 1 for level in seating.levels], remote, remote / 2)
+        for seed in range(3):
+            seating.sweep(np.random.default_rng(seed))
+        return [values.tolist() for values in (*seating.shared_counts(), *(level.tables for level in seating.levels))]
+
+    assert swept(outlined) == swept(whole)
