@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
 import pytest
 
-from starloom.llm import bwt
+from starloom.llm import bwt, corpus
+from starloom.llm.queries import repeated_passages
 from starloom.llm.repeats import remove_repeats
+from starloom.storage.scratch import materialize
 from tests.llm.corpora import by_id, documents, prose, untidy
 
 
@@ -59,6 +62,29 @@ def test_texts_of_megabytes(spark):
     assert (bytes(rows[1].kept), bytes(rows[2].kept)) == (long[1_500_000].encode(), b"#")
 
 
+def test_many_small_partitions_do_not_become_as_many_files(spark, source, target, monkeypatch):
+    cores, session, files = spark.sparkContext.defaultParallelism, spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    session.conf.set("spark.sql.files.minPartitionNum", 3 * cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = {key: f"{prose(key, 30)} {prose(0, 90)} {prose(10**6 + key // 2, 90)}" for key in range(1, 12 * cores)}
+    documents(session, texts, 3 * cores).write.parquet(f"{source}/documents.parquet")
+
+    def counting_files(rows, **options):
+        stored = materialize(rows, **options)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(corpus, "materialize", counting_files)
+    repeated_passages(session, source).write.parquet(target)
+    report = session.read.parquet(target)
+    assert max(files) == cores
+    assert len(report.inputFiles()) <= cores
+    expected = {key: (*counts, sha256(kept).hexdigest()) for key, (*counts, kept) in brute_force(texts, 400).items()}
+    assert {key: row[1:] for key, row in by_id(report).items()} == expected
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: prose(1, 200)}])
 def test_nothing_to_remove(spark, texts):
     assert outcome(remove_repeats(documents(spark, texts))) == brute_force(texts, 400)

@@ -21,7 +21,7 @@ from starloom.operators.numbering import with_dense_ids
 from starloom.operators.overlap import most_similar
 from starloom.operators.page_rank import page_rank
 from starloom.operators.ranking import exact_median, top_per_group
-from starloom.operators.sizing import on_all_cores
+from starloom.operators.sizing import in_few_files, on_all_cores
 from starloom.operators.sketches import sketch_per_key
 from starloom.operators.slicing import MAX_CUTS, find_cuts
 from starloom.operators.timeline import Timeline, with_trailing
@@ -155,6 +155,15 @@ def test_only_inputs_too_small_for_the_cluster_are_dealt_out(spark):
     assert ["Exchange" in plan_of(rows) for rows in (tiny, small, large)] == [False, True, False]
 
 
+def test_the_number_of_files_follows_the_size_of_the_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    # A row of a range has eight bytes, so these give each core 1, 200 and 8,000 MB.
+    known = [spark.range(cores * megabytes * 2**17, numPartitions=10 * cores) for megabytes in (1, 200, 8000)]
+    unknown = spark.sparkContext.parallelize([(1,)], 10 * cores).toDF("id bigint")
+    files = [in_few_files(rows).rdd.getNumPartitions() for rows in (*known, unknown)]
+    assert files == [cores, 4 * cores, 10 * cores, 10 * cores]
+
+
 def test_trailing_mean_leaves_out_the_row_exactly_one_span_back(spark, random):
     values = {clock: random.choice([1e-4, 3.0, 1e12]) for clock in random.sample(range(-60, 60), 70)}
     rows = literal_frame(spark, [("a", *item) for item in values.items()], "key string, clock bigint, value double")
